@@ -1,6 +1,6 @@
 """From raw reports to the clean table."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +33,7 @@ def drop_copies(reports: DataFrame) -> DataFrame:
     return reports.distinct()
 
 
-def distinct_reports(reports: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
+def distinct_reports(reports: DataFrame, columns: Iterable[Column | str]) -> DataFrame:
     """`columns` and a fingerprint of each distinct report.
 
     A report that needs five of 120 columns shuffles those five and 16 bytes, not whole rows.

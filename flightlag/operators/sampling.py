@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlag.functions.values import quoted
+from flightlag.session import materialize
 
 SEED = 42
 SAMPLE_SIZE = 1000
@@ -20,9 +21,22 @@ def uniform_draw(names: Sequence[str], seed: int = SEED) -> Column:
     return F.expr(f"pmod(xxhash64({seed}, {', '.join(map(quoted, names))}), {_DRAWS}) / {_DRAWS}")
 
 
-def take_sample(rows: DataFrame, size: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
-    """`size` rows, or all if there are fewer: those with the lowest draws."""
-    return rows.orderBy(uniform_draw(rows.columns, seed), *map(quoted, rows.columns)).limit(size)
+def take_sample(
+    rows: DataFrame, size: int = SAMPLE_SIZE, seed: int = SEED, n_rows: int | None = None
+) -> DataFrame:
+    """`size` rows, or all if there are fewer: those with the lowest draws.
+
+    A plain limit would send `size` rows from every task to one. So only draws below a bound
+    compete, which is raised in the rare case that too few do. Give `n_rows` if it is known.
+    """
+    draw = uniform_draw(rows.columns, seed)
+    bound = 4 * size / max(rows.count() if n_rows is None else n_rows, 1)
+    while True:
+        lowest = rows.where(draw < bound).orderBy(draw, *map(quoted, rows.columns)).limit(size)
+        sample = materialize(lowest)
+        if bound >= 1 or sample.count() == size:
+            return sample
+        bound *= 16
 
 
 def is_held_out(flights: DataFrame, share: float = TEST_SHARE, seed: int = SEED) -> Column:

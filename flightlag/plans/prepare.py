@@ -55,9 +55,9 @@ def prepare_deliveries(
     return _write_clean(reports, clean_path, sample_path, wrap_midnight, single_file)
 
 
-def write_sample(flights: DataFrame, path: str) -> DataFrame:
+def write_sample(flights: DataFrame, path: str, n_rows: int | None = None) -> DataFrame:
     """Replace the streaming sample at `path` with one of `flights`, and return it as written."""
-    write_csv(take_sample(flights), path)
+    write_csv(take_sample(flights, n_rows=n_rows), path)
     return read_csv(flights.sparkSession, path, dict(flights.dtypes))
 
 
@@ -81,5 +81,5 @@ def _write_clean(
         prepared.distinct_rows,
         prepared.clean_rows,
     )
-    write_sample(prepared.flights, sample_path)
+    write_sample(prepared.flights, sample_path, prepared.clean_rows)
     return prepared

@@ -12,6 +12,7 @@ from flightlag.functions.delays import LABELLED_LATE, REPORTED_LATE, delay_band,
 from flightlag.models.inputs import STANDARD
 from flightlag.operators.ordering import exact_percentiles
 from flightlag.schemas import CODES
+from flightlag.session import materialize
 
 ROUTE = ("Origin", "Dest")
 CUBE_DIMENSIONS = ("Month", "DayOfWeek", "Operating_Airline", "Origin")
@@ -107,7 +108,7 @@ def airline_monthly_ranking(flights: DataFrame) -> DataFrame:
     """Each airline's late rate and rank per month, beside those of the calendar month before."""
     key = ["Year", "Month", "Operating_Airline"]
     by_rate = Window.partitionBy("Year", "Month").orderBy("late_rate")
-    ranked = (
+    ranked = materialize(
         late_counts(flights.dropna(subset=["Operating_Airline"]), key)
         .select("*", _late_rate())
         .withColumn("late_rank", F.rank().over(by_rate))
@@ -164,14 +165,13 @@ def approx_busiest_routes(flights: DataFrame, min_share: float = 0.0025) -> Data
         F.expr(f"approx_top_k_accumulate(route, {TRACKED_ROUTES})").alias("sketch"),
         F.count("*").alias("n_rows"),
     )
-    merged = sketches.agg(
+    # Grouped by a constant, because Spark fails when it combines no sketches at all.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {TRACKED_ROUTES})").alias("sketch"),
         F.sum("n_rows").alias("n_total"),
     )
     most = min(math.ceil(1 / min_share), TRACKED_ROUTES)
-    estimates = merged.where(F.col("n_total") > 0).select(
-        F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})")), "n_total"
-    )
+    estimates = merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})")), "n_total")
     route = F.from_json("item", "Origin string, Dest string")
     return estimates.where(F.col("count") >= min_share * F.col("n_total")).select(
         *(route[end].alias(end) for end in ROUTE), F.col("count").alias("n_late"), "n_total"

@@ -75,31 +75,34 @@ def threshold_sweep(scores: DataFrame) -> DataFrame:
     """Confusion counts and rates of each version at every whole percent, with the best marked.
 
     A score is placed once, at the lowest threshold that it does not exceed. The counts at all
-    thresholds are running sums over those 102 places.
+    thresholds are sums over those 102 places.
     """
     probability = F.col("probability")
     # The product can be a hair off, so the nearest percent is compared as the threshold it is.
     nearest = F.least(F.greatest(F.rint(probability * 100), F.lit(0.0)), F.lit(100.0))
     place = nearest.cast("int") + (probability > nearest / 100).cast("int")
-    counts = scores.groupBy(VERSION, place.alias("threshold_pct")).agg(*class_counts())
-    every_threshold = counts.select(VERSION).distinct().select(
-        VERSION, F.explode(F.sequence(F.lit(0), F.lit(100))).alias("threshold_pct")
+    places = (
+        scores.groupBy(VERSION, place.alias("place"))
+        .agg(*class_counts())
+        .groupBy(VERSION)
+        .agg(F.collect_list(F.struct("place", "n_late", "n_on_time")).alias("places"))
+        .withColumn("threshold_pct", F.explode(F.sequence(F.lit(0), F.lit(100))))
     )
-    version = Window.partitionBy(VERSION)
-    at_or_below = version.orderBy("threshold_pct")
-    fn, tn = (F.sum(name).over(at_or_below) for name in ("n_late", "n_on_time"))
-    confusion = (
-        counts.join(every_threshold, [VERSION, "threshold_pct"], "full")
-        .fillna(0)
-        .select(
-            VERSION,
-            "threshold_pct",
-            (F.sum("n_late").over(version) - fn).alias("tp"),
-            (F.sum("n_on_time").over(version) - tn).alias("fp"),
-            fn.alias("fn"),
-            tn.alias("tn"),
-        )
-        .where(F.col("threshold_pct") <= 100)
+
+    def total(count: str, predicted_late: bool) -> Column:
+        def add(so_far: Column, entry: Column) -> Column:
+            on_this_side = (entry["place"] > F.col("threshold_pct")) == predicted_late
+            return so_far + F.when(on_this_side, entry[count]).otherwise(0)
+
+        return F.aggregate("places", F.lit(0).cast("bigint"), add)
+
+    confusion = places.select(
+        VERSION,
+        "threshold_pct",
+        total("n_late", True).alias("tp"),
+        total("n_on_time", True).alias("fp"),
+        total("n_late", False).alias("fn"),
+        total("n_on_time", False).alias("tn"),
     )
     tp, fp, fn, tn = map(F.col, ("tp", "fp", "fn", "tn"))
     rates = confusion.withColumns(
@@ -110,7 +113,7 @@ def threshold_sweep(scores: DataFrame) -> DataFrame:
             "late_f1": ratio_or_zero(2 * tp, 2 * tp + fp + fn),
         }
     )
-    best_first = version.orderBy(F.desc("late_f1"), "threshold_pct")
+    best_first = Window.partitionBy(VERSION).orderBy(F.desc("late_f1"), "threshold_pct")
     return rates.withColumn("is_best", F.row_number().over(best_first) == 1)
 
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlag.operators.cleaning import FINGERPRINT, clean, clean_columns, distinct_reports
-from flightlag.schemas import CLEAN, ddl
+from flightlag.operators.cleaning import FINGERPRINT, clean, distinct_reports
+from flightlag.schemas import CLEAN, REPORT, ddl
 from flightlag.sources import storage
 
 MONTH = ("Year", "Month")
@@ -30,7 +30,8 @@ class CleanTable:
     def add(self, reports: DataFrame) -> None:
         """Clean `reports` and append those not stored yet. Only their months are read or written."""
         storage.make_folder(self._spark, self._path)
-        rows = clean(distinct_reports(reports, clean_columns(reports)), carry=[FINGERPRINT])
+        # Fingerprints of different loads agree only if their columns come in the same order.
+        rows = clean(distinct_reports(reports.selectExpr(*REPORT), CLEAN), carry=[FINGERPRINT])
         # Copies share their month, and a table cannot have more months than Spark can list folders.
         months = reports.select(*MONTH).dropna().distinct().collect()
         in_months = _month_number(F.col("Year"), F.col("Month")).isin(

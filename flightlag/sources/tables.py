@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightlag.functions.values import quoted
+from flightlag.operators.cleaning import keep_clean_columns
 from flightlag.schemas import CLEAN
 from flightlag.sources import storage
 from flightlag.sources.csv_files import read_csv
@@ -36,15 +36,11 @@ def read_clean(spark: SparkSession, path: str, as_text: bool = False) -> DataFra
     CSV columns get the clean table's types, with no pass to infer them, unless `as_text`.
     """
     if not is_csv(spark, path):
-        return spark.read.parquet(path)
-    texts = read_csv(spark, path)
+        return keep_clean_columns(spark.read.parquet(path))
+    texts = keep_clean_columns(read_csv(spark, path))
     if as_text:
         return texts
-    return texts.selectExpr(*(_typed_sql(name) for name in texts.columns))
-
-
-def _typed_sql(name: str) -> str:
-    return f"CAST({quoted(name)} AS {CLEAN.get(name, 'string')}) AS {quoted(name)}"
+    return texts.selectExpr(*(f"CAST({name} AS {CLEAN[name]}) AS {name}" for name in texts.columns))
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
