@@ -17,7 +17,7 @@ from flightlag.plans.prepare import prepare_deliveries, prepare_reports
 from flightlag.plans.publish import publish
 from flightlag.plans.score import score_table
 from flightlag.plans.train import train_and_save
-from flightlag.queries import analysis, evaluation, preparation, realtime, training
+from flightlag.queries import analysis, evaluation, preparation, realtime, steps, training
 from flightlag.sources.clean_table import CleanTable
 from flightlag.sources.csv_files import stream_lines, write_csv
 from flightlag.sources.tables import read_clean, replace_table
@@ -30,7 +30,7 @@ SHOWN_ROWS = 20
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
-    for module in (preparation, analysis, training, evaluation, realtime)
+    for module in (preparation, analysis, training, evaluation, realtime, steps)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
@@ -112,7 +112,8 @@ def _load_clean(spark: SparkSession, args: Arguments) -> None:
 
 def _merge_filings(spark: SparkSession, args: Arguments) -> None:
     """Merge a Parquet load of raw reports into the table of current flights."""
-    upkeep.merge_filings(upkeep.current_flights(spark, args.table), spark.read.parquet(args.reports))
+    table = upkeep.current_flights(spark, args.table)
+    upkeep.merge_filings(table, spark.read.parquet(args.reports))
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
@@ -140,7 +141,8 @@ def _retrain(spark: SparkSession, args: Arguments) -> None:
     """Retrain on a clean table and the labelled messages of a topic, promoting each model."""
     messages, history = open_topic(args.topic).stream(spark), read_clean(spark, args.clean)
     registry, job = ModelRegistry(spark, args.registry), StreamJob(args.folder, args.every)
-    retraining.retrain_on_messages(messages, history, registry, job, _boosting(args)).awaitTermination()
+    query = retraining.retrain_on_messages(messages, history, registry, job, _boosting(args))
+    query.awaitTermination()
 
 
 def _query(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -199,7 +201,7 @@ def _parser() -> argparse.ArgumentParser:
     query = command(_query, "")
     query.add_argument("name", metavar="NAME", choices=sorted(QUERIES), help="one of: %(choices)s")
     query.add_argument("tables", metavar="TABLES")
-    query.add_argument("--output", help="store the result here as Parquet, replacing an earlier one")
+    query.add_argument("--output", help="a Parquet table to replace with the result")
     return parser
 
 

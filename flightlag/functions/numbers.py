@@ -7,18 +7,17 @@ DECIMAL_NUMBER = r"\A *[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)
 PLAIN_DIGITS = r"\A[0-9]+\z"
 # A number format with room for every fraction digit that a double can need.
 FULL_DECIMAL_FORMAT = "0.0" + "#" * 339
-INT_LIMIT = float(2**31)
 
 
 def read_number(text: Column) -> Column:
     """The finite decimal number that `text` spells, or null if it spells none."""
-    number = F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
-    return F.when(F.abs(number) < float("inf"), number)
+    number = text.try_cast("double")
+    return F.when(text.rlike(DECIMAL_NUMBER) & (F.abs(number) < float("inf")), number)
 
 
 def cut_to_int(number: Column) -> Column:
     """The number cut toward zero, or null if the result does not fit 32 bits."""
-    return F.when((number > -INT_LIMIT - 1) & (number < INT_LIMIT), number.cast("int"))
+    return number.try_cast("int")
 
 
 def read_identifier(text: Column) -> Column:

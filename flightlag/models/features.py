@@ -37,7 +37,7 @@ class FittedFeatures:
 
     def count_unseen_codes(self, flights: DataFrame) -> DataFrame:
         """Add ``n_unseen_codes``: how many of a flight's codes are null or were not fitted."""
-        indexers = [stage for stage in self.pipeline.stages if isinstance(stage, StringIndexerModel)]
+        indexers = [s for s in self.pipeline.stages if isinstance(s, StringIndexerModel)]
         n_labels = [len(labels) for indexer in indexers for labels in indexer.labelsArray]
         unseen = [F.col(name) == n for name, n in zip(self.inputs.index_columns, n_labels)]
         n_unseen = sum(flag.cast("int") for flag in unseen)
@@ -74,7 +74,8 @@ def fit_features(flights: DataFrame, inputs: Inputs = STANDARD) -> FittedFeature
     indexes: scaling makes the trees treat them as ordered numbers, so that hundreds of airports
     need no more bins than any other input.
     """
-    n_rows, *n_codes = flights.agg(F.count("*"), *map(F.approx_count_distinct, inputs.codes)).first()
+    sizes = flights.agg(F.count("*"), *map(F.approx_count_distinct, inputs.codes))
+    n_rows, *n_codes = sizes.first()
     if n_rows == 0:
         raise ValueError("There are no flights to fit on")
     if max(n_codes, default=0) > MAX_CODES:
@@ -108,4 +109,5 @@ def category_index(flights: DataFrame, codes: Sequence[str] = CODES) -> DataFram
     )
     order = [F.isnull("code"), F.desc("n_rows"), "code"]
     ranked = running_totals(counts, ["feature"], order, ["codes"])
-    return ranked.select("feature", "code", F.col("codes_before").cast("double").alias("idx"), "n_rows")
+    index = F.col("codes_before").cast("double").alias("idx")
+    return ranked.select("feature", "code", index, "n_rows")

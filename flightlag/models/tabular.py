@@ -21,7 +21,7 @@ from flightlag.models import leaf_masks
 from flightlag.models.boosted import with_verdict
 from flightlag.models.features import MAX_CODES, refuse_to_replace
 from flightlag.models.inputs import Inputs
-from flightlag.schemas import CODES
+from flightlag.schemas import CODES, ddl
 from flightlag.sources.tables import read_table, table_path
 
 FEATURES_TABLE, TREES_TABLE = "saved_features", "saved_trees"
@@ -30,6 +30,10 @@ FEATURES_TABLE, TREES_TABLE = "saved_features", "saved_trees"
 MAX_INPUTS = 64
 MAX_TREES = 1000
 
+# Per number of trees: the summed loss of a task's rows, their count, and how many of them are
+# predicted late and predicted right.
+_TREE_SUMS = {"n_trees": "int", "loss": "double", **dict.fromkeys(("n", "late", "right"), "bigint")}
+
 # The lookup code travels with the tables it reads, so executors need not have the package.
 cloudpickle.register_pickle_by_value(leaf_masks)
 
@@ -80,8 +84,8 @@ class TabularFeatures:
         indexes = dict(zip(inputs.index_columns, map(self.index, inputs.codes)))
         divisors = dict(zip(self.table["feature"].to_pylist(), self.table["divisor"].to_pylist()))
         scaled = {
-            target: F.col(source) / divisors[name] if divisors[name] else F.lit(0.0)
-            for name, source, target in zip(inputs.names, inputs.slot_columns, inputs.scaled_columns)
+            f"{name}_scaled": F.col(source) / divisors[name] if divisors[name] else F.lit(0.0)
+            for name, source in zip(inputs.names, inputs.slot_columns)
         }
         return inputs.derive(flights).withColumns(indexes).withColumns(scaled)
 
@@ -136,12 +140,10 @@ class TabularModel:
                     counts[1] += (margins > 0).sum(axis=0)
                     counts[2] += ((margins > 0) == late).sum(axis=0)
             n_trees = np.arange(1, masks.n_trees + 1, dtype=np.int32)
-            yield pa.record_batch([n_trees, loss, *counts], ["n_trees", "loss", "n", "late", "right"])
+            yield pa.record_batch([n_trees, loss, *counts], names=list(_TREE_SUMS))
 
         prepared = self.features.apply(examples).select(*self._slots, "delayed")
-        sums = prepared.mapInArrow(
-            task_sums, "n_trees int, loss double, n bigint, late bigint, right bigint"
-        )
+        sums = prepared.mapInArrow(task_sums, ddl(_TREE_SUMS))
         return sums.groupBy("n_trees").agg(
             F.try_divide(F.sum("loss"), F.sum("n")).alias("log_loss"),
             F.sum("late").alias("n_predicted_late"),

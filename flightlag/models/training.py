@@ -10,7 +10,7 @@ from flightlag.operators.sampling import TEST, TRAIN, with_side
 
 
 def split_examples(flights: DataFrame, inputs: Inputs = STANDARD) -> DataFrame:
-    """The model table with any ``flight_id`` and a ``side``; a random fifth of flights is "test"."""
+    """The model table with any ``flight_id``, and a random fifth of flights as its test side."""
     identity = [name for name in ["flight_id"] if name in flights.columns]
     return inputs.model_table(with_side(flights), keep=[*identity, "side"])
 

@@ -18,7 +18,8 @@ from flightlag.functions.values import quoted
 from flightlag.schemas import Schema, ddl
 from flightlag.session import literal_table
 
-CSV_FORMAT = {"escape": '"'}
+# A quote inside quotes is doubled. Left unset, the second option would swallow NUL characters.
+CSV_FORMAT = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 HEADER, EMPTY, FIELD_COUNT, BAD_VALUE = "header", "empty", "field_count", "bad_value"
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
@@ -60,7 +61,11 @@ def has_fields(count: int) -> Column:
 
 def fits(text: Column, data_type: str) -> Column:
     """True where a field's text is a value of the type, spelled as deliveries spell it."""
-    return text.rlike(rf"\A(?:{SPELLINGS[data_type]})\z") & text.try_cast(data_type).isNotNull()
+    spelled = text.rlike(rf"\A(?:{SPELLINGS[data_type]})\z")
+    if data_type == "int":
+        # A failing cast is slow, and every id would fail this one.
+        return spelled & text.try_cast("bigint").between(-(2**31), 2**31 - 1).eqNullSafe(True)
+    return spelled & text.try_cast(data_type).isNotNull()
 
 
 def classify_lines(lines: DataFrame, schema: Schema) -> DataFrame:

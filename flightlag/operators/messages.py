@@ -34,10 +34,9 @@ def parse_payloads(messages: DataFrame, keys: Sequence[str]) -> DataFrame:
     seal = F.xxhash64("payload").cast("string")
     sealed = F.concat(F.lit("["), "payload", F.lit(f',{{"{_SEAL}":'), seal, F.lit("}]"))
     element = ddl(dict.fromkeys([*keys, _SEAL], "string"))
-    elements = F.from_json(sealed, f"array<struct<{element}>>", STRICT_JSON)
-
-    # Filters are not pushed through a generator, so none of them parses the payload again.
-    parsed = messages.withColumn("fields", F.explode(F.array(elements)))
+    parsed = messages.withColumn(
+        "fields", F.from_json(sealed, f"array<struct<{element}>>", STRICT_JSON)
+    )
     is_object = (F.size("fields") == 2) & (F.get("fields", 1)[_SEAL] == seal)
     return parsed.withColumn("fields", F.when(is_object, F.get("fields", 0)))
 
@@ -55,8 +54,12 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     typed = parse_payloads(messages, [*RECORD_FIELDS, "flight_id", "ArrDelay"]).withColumns(numbers)
 
     unreadable = F.coalesce(*(F.when(F.isnull(name), name) for name in RECORD_NUMBERS))
-    checked = typed.withColumn("field_name", unreadable)
-    valid = fields.isNotNull() & F.isnull("field_name")
+    # Spark would copy the whole parse into every filter on these columns and run it again there.
+    # It does not push filters through a generator, and each column below depends on this one.
+    checked = typed.withColumn("field_name", unreadable).withColumn(
+        "is_valid", F.explode(F.array(fields.isNotNull() & F.isnull("field_name")))
+    )
+    valid = F.col("is_valid")
     reason = (
         F.when(valid, None)
         .when(fields.isNotNull(), "bad_field")
@@ -71,9 +74,9 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     }
     return checked.select(
         *messages.columns,
-        valid.alias("is_valid"),
+        valid,
         reason.alias("reason"),
-        "field_name",
+        F.when(~valid, F.col("field_name")).alias("field_name"),
         *(F.when(valid, value).alias(name) for name, value in record.items()),
     )
 

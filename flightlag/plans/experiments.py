@@ -8,7 +8,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlag.models.boosted import BoostedModel, Boosting, fit_classifier, model_paths, training_set
+from flightlag.models.boosted import (
+    BoostedModel,
+    Boosting,
+    fit_classifier,
+    model_paths,
+    training_set,
+)
 from flightlag.models.features import fit_features, refuse_to_replace
 from flightlag.models.inputs import STANDARD
 from flightlag.models.registry import Model, ModelRegistry
@@ -26,6 +32,31 @@ SEARCH_GRID = (
 )
 VALIDATION_SEED = SEED + 1
 
+_CURVE = {
+    "n_trees": "int",
+    "n_rows": "bigint",
+    "train_loss": "double",
+    "holdout_loss": "double",
+    "is_best": "boolean",
+}
+_TRIALS = {
+    "setting_no": "int",
+    "n_trees": "int",
+    "max_depth": "int",
+    "step_size": "double",
+    "n_rows": "bigint",
+    "validation_auc": "double",
+    "is_best": "boolean",
+    "test_auc": "double",
+}
+_CONTEST = {
+    "n_train": "bigint",
+    "n_test": "bigint",
+    "saved_auc": "double",
+    "candidate_auc": "double",
+    "promoted": "boolean",
+}
+
 
 def split_by_year(flights: DataFrame) -> DataFrame:
     """The model table with the latest year as its test side."""
@@ -64,20 +95,11 @@ def boosting_curve(flights: DataFrame, boosting: Boosting = Boosting()) -> DataF
     train_losses = model.loss_by_tree(training_side(examples))
     holdout_losses = model.loss_by_tree(held_out_side(examples))
     best, n_rows = holdout_losses.index(min(holdout_losses)), flights.count()
-    return literal_table(
-        flights.sparkSession,
-        [
-            (tree + 1, n_rows, *losses, tree == best)
-            for tree, losses in enumerate(zip(train_losses, holdout_losses))
-        ],
-        {
-            "n_trees": "int",
-            "n_rows": "bigint",
-            "train_loss": "double",
-            "holdout_loss": "double",
-            "is_best": "boolean",
-        },
-    )
+    curve = [
+        (tree + 1, n_rows, train_loss, holdout_loss, tree == best)
+        for tree, (train_loss, holdout_loss) in enumerate(zip(train_losses, holdout_losses))
+    ]
+    return literal_table(flights.sparkSession, curve, _CURVE)
 
 
 def tune(
@@ -112,25 +134,13 @@ def tune(
     winner = train(examples, boosting=grid[best], fit_features_on_all=False)
     winner.save(spark, model_folder, overwrite)
     (test_auc,) = areas_under_curve([winner], held_out_side(examples))
-    n_rows = flights.count()
-    return literal_table(
-        spark,
-        [
-            (number + 1, setting.n_trees, setting.max_depth, setting.step_size, n_rows, areas[number])
-            + ((True, test_auc) if number == best else (False, None))
-            for number, setting in enumerate(grid)
-        ],
-        {
-            "setting_no": "int",
-            "n_trees": "int",
-            "max_depth": "int",
-            "step_size": "double",
-            "n_rows": "bigint",
-            "validation_auc": "double",
-            "is_best": "boolean",
-            "test_auc": "double",
-        },
-    )
+
+    trials, n_rows = [], flights.count()
+    for number, (setting, area) in enumerate(zip(grid, areas)):
+        tried = (setting.n_trees, setting.max_depth, setting.step_size)
+        won = number == best
+        trials.append((number + 1, *tried, n_rows, area, won, test_auc if won else None))
+    return literal_table(spark, trials, _TRIALS)
 
 
 def retrain_and_promote(
@@ -139,25 +149,22 @@ def retrain_and_promote(
     """Train `version` on the earlier years, and promote it if it ranks the latest one better.
 
     The candidate is kept either way, and the decision is recorded with both areas. Returns the
-    one row of figures that it rests on.
+    one row of figures that it rests on. A table of a single year gives no candidate.
     """
     examples = split_by_year(flights)
     sizes = dict(examples.groupBy("side").count().collect())
+    figures = {"n_train": sizes.get(TRAIN, 0), "n_test": sizes.get(TEST, 0)}
     serving_version, serving = registry.in_service()
-    models = [serving]
-    if TRAIN in sizes:
-        models.append(train(examples, boosting=boosting, fit_features_on_all=False))
-        registry.add(version, models[1])
-    saved_auc, candidate_auc, *_ = *areas_under_curve(models, held_out_side(examples)), None
 
+    if TRAIN not in sizes:
+        (saved_auc,) = areas_under_curve([serving], examples)
+        outcome = (*figures.values(), saved_auc, None, False)
+        return literal_table(flights.sparkSession, [outcome], _CONTEST)
+
+    candidate = train(examples, boosting=boosting, fit_features_on_all=False)
+    registry.add(version, candidate)
+    saved_auc, candidate_auc = areas_under_curve([serving, candidate], held_out_side(examples))
+    figures |= {"saved_auc": saved_auc, "candidate_auc": candidate_auc}
     promoted = candidate_auc is not None and candidate_auc > saved_auc
-    figures = {
-        "n_train": sizes.get(TRAIN, 0),
-        "n_test": sizes.get(TEST, 0),
-        "saved_auc": saved_auc,
-        "candidate_auc": candidate_auc,
-    }
-    if TRAIN in sizes:
-        registry.decide(version, promoted, compared_with=serving_version, **figures)
-    types = dict(zip([*figures, "promoted"], ("bigint", "bigint", "double", "double", "boolean")))
-    return literal_table(flights.sparkSession, [(*figures.values(), promoted)], types)
+    registry.decide(version, promoted, compared_with=serving_version, **figures)
+    return literal_table(flights.sparkSession, [(*figures.values(), promoted)], _CONTEST)

@@ -34,8 +34,9 @@ def prepare_reports(
     wrap_midnight: bool = False,
     single_file: bool = False,
 ) -> Prepared:
-    """Clean the reports at `source`, a Parquet table or CSV with a header, replacing both outputs."""
-    return _write_clean(read_reports(spark, source), clean_path, sample_path, wrap_midnight, single_file)
+    """Clean the reports at `source`, in Parquet or CSV with a header; replaces both outputs."""
+    reports = read_reports(spark, source)
+    return _write_clean(reports, clean_path, sample_path, wrap_midnight, single_file)
 
 
 def prepare_deliveries(
@@ -74,7 +75,8 @@ def _write_clean(
     flights = cleaning.clean(counted, wrap_midnight)
     write_csv(flights, clean_path, single_file)
 
-    prepared = Prepared(read_csv(reports.sparkSession, clean_path, dict(flights.dtypes)), **counts.get)
+    written = read_csv(reports.sparkSession, clean_path, dict(flights.dtypes))
+    prepared = Prepared(written, **counts.get)
     log.info(
         "Rows as read: %d, without copies: %d, clean: %d",
         prepared.raw_rows,

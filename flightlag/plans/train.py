@@ -29,7 +29,7 @@ class TrainingRun:
     n_train: int
 
     def summary(self) -> DataFrame:
-        """One row: the sizes of table, late class and both sides, and the quality on the test side."""
+        """One row: the sizes of table, late class and sides, and the quality on the test side."""
         scored = self.model.score(held_out_side(self.examples))
         sizes = {
             "n_rows": self.n_rows,

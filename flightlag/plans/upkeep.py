@@ -55,6 +55,7 @@ def backfill_outcomes(table: KeyedTable, reports: DataFrame) -> None:
     waiting = stored.where(F.isnull("ArrDelay") & F.isnotnull("flight_id")).drop("ArrDelay")
     salted = waiting.withColumn("salt", F.pmod(F.xxhash64("score_id"), FLIGHT_SALTS))
     key = ["flight_id", "salt"]
-    outcomes = salted.select(*key).distinct().join(filed_outcomes(reports).hint("merge"), "flight_id")
+    wanted = salted.select(*key).distinct()
+    outcomes = wanted.join(filed_outcomes(reports).hint("merge"), "flight_id")
     filled = salted.join(outcomes, key).withColumn("source", F.lit("report"))
     table.upsert(filled.select(*stored.columns))

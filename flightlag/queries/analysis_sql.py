@@ -116,7 +116,8 @@ AIRLINE_RANKING = f"""
         SELECT Year, Month, Operating_Airline, {_LATE_COUNTS}
         FROM flight_history WHERE Operating_Airline IS NOT NULL GROUP BY 1, 2, 3
     ), ranked AS (
-        SELECT *, CAST(rank() OVER (PARTITION BY Year, Month ORDER BY late_rate) AS INT) AS late_rank
+        SELECT *,
+            CAST(rank() OVER (PARTITION BY Year, Month ORDER BY late_rate) AS INT) AS late_rank
         FROM months
     )
     SELECT cur.*, prev.late_rank AS previous_rank, prev.late_rate AS previous_rate
@@ -137,7 +138,9 @@ TOP_LATE_ROUTES = f"""
 ROUTE_PERCENTILES = """
     SELECT Origin, Dest, len(delays) AS n_flights, delays[(50 * n_flights + 99) // 100] AS p50,
         delays[(90 * n_flights + 99) // 100] AS p90, delays[(99 * n_flights + 99) // 100] AS p99
-    FROM (SELECT Origin, Dest, list_sort(list(ArrDelay)) AS delays FROM flight_history GROUP BY 1, 2)
+    FROM (
+        SELECT Origin, Dest, list_sort(list(ArrDelay)) AS delays FROM flight_history GROUP BY 1, 2
+    )
 """
 
 # The true counts that `approx_busiest_routes` estimates, for every route.
@@ -158,8 +161,8 @@ ROLLING_LATE_RATE = f"""
         WHERE Origin IS NOT NULL AND FlightDate IS NOT NULL AND ArrDelay IS NOT NULL GROUP BY 1, 2
     )
     SELECT d.Origin, d.FlightDate, d.n_flights, d.n_late,
-        CAST(sum(w.n_flights) AS BIGINT) AS n_flights_7d, CAST(sum(w.n_late) AS BIGINT) AS n_late_7d,
-        n_late_7d / n_flights_7d AS late_rate_7d
+        CAST(sum(w.n_flights) AS BIGINT) AS n_flights_7d,
+        CAST(sum(w.n_late) AS BIGINT) AS n_late_7d, n_late_7d / n_flights_7d AS late_rate_7d
     FROM days d JOIN days w ON w.Origin = d.Origin
         AND w.FlightDate BETWEEN d.FlightDate - 6 AND d.FlightDate
     GROUP BY 1, 2, 3, 4
@@ -184,8 +187,8 @@ CANCELLATIONS = f"""
         FROM ({LATEST_FILINGS})
     )
     SELECT Year, Month, Origin, count(*) AS n_flights,
-        count(*) FILTER (Cancelled = 1) AS n_cancelled, count(*) FILTER (Diverted = 1) AS n_diverted,
-        n_cancelled / n_flights AS cancel_rate,
+        count(*) FILTER (Cancelled = 1) AS n_cancelled,
+        count(*) FILTER (Diverted = 1) AS n_diverted, n_cancelled / n_flights AS cancel_rate,
         first(CancellationCode ORDER BY code_count DESC, CancellationCode)
             FILTER (Cancelled = 1 AND CancellationCode IS NOT NULL) AS top_code
     FROM filings GROUP BY 1, 2, 3

@@ -41,7 +41,8 @@ AREA_INTERVALS = f"""
     FROM (
         SELECT model_version, {_CLASS_SIZES}, {_AUC} AS auc,
             sqrt(var_samp(others_below) FILTER (late) / n_on_time / n_on_time / n_late
-                + var_samp(others_below) FILTER (NOT late) / n_late / n_late / n_on_time) AS std_error
+                + var_samp(others_below) FILTER (NOT late) / n_late / n_late / n_on_time
+            ) AS std_error
         FROM placed GROUP BY model_version
     )
 """
@@ -49,7 +50,8 @@ AREA_INTERVALS = f"""
 # Every point of the curves from which `auc_roc_binned` picks its own.
 FULL_ROC_CURVES = f"""
     SELECT DISTINCT model_version,
-        sum(1 - y) OVER from_top / sum(1 - y) OVER (PARTITION BY model_version) AS false_positive_rate,
+        sum(1 - y) OVER from_top / sum(1 - y) OVER (PARTITION BY model_version)
+            AS false_positive_rate,
         sum(y) OVER from_top / sum(y) OVER (PARTITION BY model_version) AS true_positive_rate
     FROM ({_JUDGED}) WINDOW from_top AS (PARTITION BY model_version ORDER BY probability DESC)
 """
@@ -69,7 +71,8 @@ VERSION_QUALITY = f"""
 """
 
 QUALITY_BY_ORIGIN = f"""
-    SELECT model_version, Origin, {confusion("late", "probability > 0.5")}, {_ACCURACY}, {_AUC} AS auc
+    SELECT model_version, Origin, {confusion("late", "probability > 0.5")},
+        {_ACCURACY}, {_AUC} AS auc
     FROM ({_ranked(_JUDGED, "model_version, Origin")}) GROUP BY model_version, Origin
 """
 
@@ -141,10 +144,12 @@ HISTORY_SCORES = f"""
 
 LOSS_BY_TREE = f"""
     WITH {tree_scores("SELECT * FROM flight_history")}, staged AS (
-        SELECT row_no, CAST(row_number() OVER so_far AS INT) AS n_trees, sum(score) OVER so_far AS margin
+        SELECT row_no, CAST(row_number() OVER so_far AS INT) AS n_trees,
+            sum(score) OVER so_far AS margin
         FROM leaves WINDOW so_far AS (PARTITION BY row_no ORDER BY tree_id)
     )
-    SELECT n_trees, avg(ln(1 + exp(CASE WHEN ArrDelay > 25 THEN -2 ELSE 2 END * margin))) AS log_loss,
+    SELECT n_trees,
+        avg(ln(1 + exp(CASE WHEN ArrDelay > 25 THEN -2 ELSE 2 END * margin))) AS log_loss,
         count(*) FILTER (margin > 0) AS n_predicted_late,
         avg(CAST((margin > 0) = (ArrDelay > 25) AS INT)) AS accuracy
     FROM staged JOIN inputs USING (row_no) GROUP BY n_trees
@@ -170,6 +175,7 @@ UNSEEN_CODES = f"WITH records AS MATERIALIZED ({VALID_RECORDS}) " + " UNION ALL
     for name in CODES
 )
 
+_SHARE = "count(*) / sum(count(*)) OVER ()"
 _BUCKETS = {
     "Month": "Month",
     "DayOfWeek": "DayOfWeek",
@@ -184,8 +190,8 @@ INPUT_DRIFT = f"WITH records AS MATERIALIZED ({VALID_RECORDS}) " + " UNION ALL "
         (SELECT count(*) FROM records) AS n_messages,
         sum(abs(coalesce(past, 0) - coalesce(live, 0))) / 2 AS drift,
         coalesce(sum(live) FILTER (past IS NULL), 0) AS new_share
-    FROM (SELECT {bucket} AS b, count(*) / sum(count(*)) OVER () AS past FROM flight_history GROUP BY b)
-    FULL JOIN (SELECT {bucket} AS b, count(*) / sum(count(*)) OVER () AS live FROM records GROUP BY b)
+    FROM (SELECT {bucket} AS b, {_SHARE} AS past FROM flight_history GROUP BY b)
+    FULL JOIN (SELECT {bucket} AS b, {_SHARE} AS live FROM records GROUP BY b)
     USING (b)"""
     for name, bucket in _BUCKETS.items()
 )

@@ -42,7 +42,8 @@ CLEANING_LOSS = f"""
     SELECT Operating_Airline, count(*) AS n_reports,
         count(*) FILTER (kept) AS n_kept,
         count(*) FILTER (NOT kept AND Cancelled = 1) AS n_lost_cancelled,
-        count(*) FILTER (NOT kept AND Cancelled IS DISTINCT FROM 1 AND Diverted = 1) AS n_lost_diverted,
+        count(*) FILTER (NOT kept AND Cancelled IS DISTINCT FROM 1 AND Diverted = 1)
+            AS n_lost_diverted,
         n_reports - n_kept - n_lost_cancelled - n_lost_diverted AS n_lost_other,
         1 - n_kept / n_reports AS loss_rate
     FROM (SELECT DISTINCT *, {IS_COMPLETE} AS kept FROM flight_reports)
@@ -53,14 +54,14 @@ _RULES = {
     "bad_clock": " OR ".join(f"{c} < 0 OR {c} > 2400 OR {c} % 100 >= 60" for c in CLOCKS),
     "bad_calendar": "Month NOT BETWEEN 1 AND 12 OR DayOfWeek NOT BETWEEN 1 AND 7",
     "bad_distance": "Distance <= 0",
-    "bad_airport": "NOT (regexp_full_match(Origin, '[A-Z]{3}') AND regexp_full_match(Dest, '[A-Z]{3}'))",
+    "bad_airport": "Origin NOT SIMILAR TO '[A-Z]{3}' OR Dest NOT SIMILAR TO '[A-Z]{3}'",
     "same_airport": "Origin = Dest",
     "elapsed_mismatch": "abs(TaxiOut + AirTime + TaxiIn - ActualElapsedTime) > 0.5",
     "missing_clock": f"Cancelled = 0 AND Diverted = 0 AND {' + '.join(CLOCKS)} IS NULL",
 }
 
 BROKEN_RULES = f"WITH known AS ({KNOWN_REPORTS}) " + " UNION ALL ".join(
-    f"SELECT flight_id, '{rule}' AS rule, count(*) AS n_rows FROM known WHERE {test} GROUP BY flight_id"
+    f"SELECT flight_id, '{rule}' AS rule, count(*) AS n_rows FROM known WHERE {test} GROUP BY 1"
     for rule, test in _RULES.items()
 )
 
@@ -79,7 +80,10 @@ MIDNIGHT_LABELS = f"""
         count(*) FILTER (ArrDelay > 25 AND plain <= 25) AS n_missed_late,
         count(*) FILTER (ArrDelay <= 25 AND plain > 25) AS n_false_late,
         count(*) FILTER ((ArrDelay > 25) <> ({wrapped("plain")} > 25)) AS n_wrong_wrapped
-    FROM (SELECT DISTINCT *, {minutes("ArrTime")} - {minutes("CRSArrTime")} AS plain FROM flight_reports)
+    FROM (
+        SELECT DISTINCT *, {minutes("ArrTime")} - {minutes("CRSArrTime")} AS plain
+        FROM flight_reports
+    )
     WHERE NOT isnan(plain + ArrDelay)
     GROUP BY arrival_hour
 """
@@ -102,7 +106,8 @@ FAULTY_LINES = f"""
 
 FLIGHTS_AFTER_CSV = "SELECT {} FROM flight_history".format(
     ", ".join(
-        f"nullif({name}, '') AS {name}" if kind == "string" else name for name, kind in CLEAN.items()
+        f"nullif({name}, '') AS {name}" if kind == "string" else name
+        for name, kind in CLEAN.items()
     )
 )
 
@@ -113,8 +118,8 @@ BACKFILLED_SCORES = f"""
             QUALIFY filed_at = max(filed_at) OVER (PARTITION BY flight_id)
         ) GROUP BY flight_id
     ), scores AS (
-        SELECT DISTINCT score_id, flight_id, model_version, nullif(probability, 'NaN') AS probability,
-            nullif(ArrDelay, 'NaN') AS logged_delay
+        SELECT DISTINCT score_id, flight_id, model_version,
+            nullif(probability, 'NaN') AS probability, nullif(ArrDelay, 'NaN') AS logged_delay
         FROM score_log
     )
     SELECT score_id, flight_id, model_version, probability,

@@ -10,7 +10,7 @@ from flightlag.queries.shared_sql import (
     saved_inputs,
     scored,
 )
-from flightlag.schemas import CLEAN, CODES, RECORD_FIELDS
+from flightlag.schemas import CODES, RECORD_FIELDS
 
 _SCORED_RECORDS = scored(VALID_RECORDS)
 _LABEL = "CASE WHEN prediction = 1 THEN 'ATRASADO ✈ ' ELSE 'A TEMPO ✅' END"
@@ -20,18 +20,18 @@ PUBLISHED_MESSAGES = f"""
     SELECT flight_id, {", ".join(RECORD_FIELDS)},
         concat('Enviado: ', Origin, ' → ', Dest, ' | ArrDelay: ', ArrDelay) AS sent_line,
         CAST(to_json(texts) AS VARCHAR) AS payload
-    FROM (SELECT {", ".join(f"CAST({name} AS VARCHAR) AS {name}" for name in CLEAN)} FROM flight_history) texts
+    FROM (SELECT CAST(COLUMNS(*) AS VARCHAR) FROM flight_history) texts
 """
 
 VERDICTS = f"""
-    SELECT message_id, is_valid IS NOT NULL AS is_valid, {", ".join(CODES)}, probability, prediction,
-        CASE WHEN is_valid THEN {_LABEL} END AS label, {_LINE} AS line
+    SELECT message_id, is_valid IS NOT NULL AS is_valid, {", ".join(CODES)},
+        probability, prediction, CASE WHEN is_valid THEN {_LABEL} END AS label, {_LINE} AS line
     FROM flight_messages LEFT JOIN ({_SCORED_RECORDS}) USING (message_id)
 """
 
+_CODES_OR_EMPTY = ", ".join(f"coalesce({code}, '') AS {code}" for code in CODES)
 _PUBLISHED_RECORDS = f"""
-    SELECT * REPLACE (trunc(DepDelay) AS DepDelay, {", ".join(f"coalesce({c}, '') AS {c}" for c in CODES)})
-    FROM flight_history
+    SELECT * REPLACE (trunc(DepDelay) AS DepDelay, {_CODES_OR_EMPTY}) FROM flight_history
 """
 
 VERDICTS_ON_HISTORY = f"""

@@ -68,7 +68,8 @@ def fits(text: str, data_type: str) -> str:
         "date": day,
         "timestamp": day + r"T([01]\d|2[0-3]):\d\d:\d\dZ",
     }[data_type]
-    return f"(regexp_full_match({text}, '{spelling}') AND TRY_CAST({text} AS {data_type}) IS NOT NULL)"
+    in_range = f"TRY_CAST({text} AS {data_type}) IS NOT NULL"
+    return f"(regexp_full_match({text}, '{spelling}') AND {in_range})"
 
 
 _FIRST_MISFIT = " ".join(
@@ -117,7 +118,7 @@ DECODED_MESSAGES = f"""
         FROM flight_messages
     ), typed AS (
         SELECT *,
-            {", ".join(f"{_record_number(*field)} AS {field[0]}" for field in RECORD_NUMBERS.items())},
+            {", ".join(f"{_record_number(n, kind)} AS {n}" for n, kind in RECORD_NUMBERS.items())},
             {", ".join(f"coalesce(json_extract_string(body, '$.{c}'), '') AS {c}" for c in CODES)},
             TRY_CAST(regexp_extract(json_extract_string(body, '$.flight_id'), '^[0-9]+$') AS BIGINT)
                 AS flight_id,
@@ -173,8 +174,8 @@ def fitted_inputs(fitted: str, applied: str) -> str:
     )
     sources = {name: f"{name}_idx" if name in CODES else name for name in _SLOTS}
     scaled = ", ".join(
-        f"coalesce({source} / nullif((SELECT stddev_samp({source}) FROM fit), 0), 0) AS {name}_scaled"
-        for name, source in sources.items()
+        f"coalesce({x} / nullif((SELECT stddev_samp({x}) FROM fit), 0), 0) AS {name}_scaled"
+        for name, x in sources.items()
     )
     indexed = f"SELECT *, floor(CRSDepTime / 100) AS hour, {indexes} FROM"
     return f"""
@@ -184,7 +185,7 @@ def fitted_inputs(fitted: str, applied: str) -> str:
 
 
 def tree_scores(rows: str) -> str:
-    """Table expressions ``inputs``, the numbered `rows`, and ``leaves``, their score by each tree."""
+    """Named subqueries: ``inputs`` numbers `rows`, and ``leaves`` has each tree's scores."""
     step = """
         SELECT row_no, x, w.tree_id, CASE WHEN slot = -1 THEN w.pos
             WHEN x[slot + 1] <= threshold THEN left_pos ELSE right_pos END AS pos
@@ -202,7 +203,8 @@ def tree_scores(rows: str) -> str:
                 unnest(nodes, recursive := true)
             FROM saved_trees
         ), leaves AS (
-            SELECT row_no, tree_id, weight * score AS score FROM ({walk}) JOIN nodes USING (tree_id, pos)
+            SELECT row_no, tree_id, weight * score AS score
+            FROM ({walk}) JOIN nodes USING (tree_id, pos)
         )
     """
 
@@ -212,7 +214,8 @@ def scored(rows: str) -> str:
     return f"""
         WITH {tree_scores(rows)},
         margins AS (SELECT row_no, sum(score) AS margin FROM leaves GROUP BY row_no)
-        SELECT *, 1 / (1 + exp(-2 * margin)) AS probability, CAST(margin > 0 AS DOUBLE) AS prediction
+        SELECT *, 1 / (1 + exp(-2 * margin)) AS probability,
+            CAST(margin > 0 AS DOUBLE) AS prediction
         FROM inputs JOIN margins USING (row_no)
     """
 

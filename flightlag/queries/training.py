@@ -29,6 +29,11 @@ def _train(spark: SparkSession, tables: str, **options) -> tuple[TrainingRun, st
     return train_and_save(spark, table_path(tables, "flight_history"), folder, **options), folder
 
 
+def _transformed_columns(examples: DataFrame) -> DataFrame:
+    """`examples` with the transform's columns but no rows, for when there is nothing to fit on."""
+    return examples.withColumns(dict.fromkeys(_TRANSFORMED, F.lit(0.0))).limit(0)
+
+
 def derive_features(spark: SparkSession, tables: str) -> DataFrame:
     """The model table: stored and derived inputs and the label, and nothing known only later."""
     derived = STANDARD.derive(_history(spark, tables))
@@ -43,7 +48,8 @@ def category_index(spark: SparkSession, tables: str) -> DataFrame:
 def scaled_features(spark: SparkSession, tables: str) -> DataFrame:
     """Each flight's indexes and scaled inputs, under a transform fitted on the whole table."""
     examples = STANDARD.model_table(_history(spark, tables), keep=["flight_id"])
-    return fit_features(examples).apply(examples).select("flight_id", *_TRANSFORMED, "delayed")
+    transform = _transformed_columns if examples.isEmpty() else fit_features(examples).apply
+    return transform(examples).select("flight_id", *_TRANSFORMED, "delayed")
 
 
 def feature_transform_reload(spark: SparkSession, tables: str) -> DataFrame:
@@ -51,7 +57,7 @@ def feature_transform_reload(spark: SparkSession, tables: str) -> DataFrame:
     examples = experiments.split_by_year(_history(spark, tables))
     earlier, latest = training_side(examples), held_out_side(examples)
     if earlier.isEmpty():
-        return earlier.select("flight_id", *(F.lit(0.0).alias(name) for name in _TRANSFORMED))
+        return _transformed_columns(latest).select("flight_id", *_TRANSFORMED)
     folder = scratch_folder(spark, "features")
     fit_features(earlier).save(spark, folder)
     return FittedFeatures.load(spark, folder).apply(latest).select("flight_id", *_TRANSFORMED)

@@ -15,7 +15,7 @@ DISTANCE_BAND_MILES = 250
 
 
 def unseen_codes(records: DataFrame, labels: Mapping[str, Sequence[str]]) -> DataFrame:
-    """The codes in scoring records that are not among a model's `labels`, and how common they are."""
+    """The codes in scoring records that a model's `labels` lack, and how common they are."""
     counts = (
         records.unpivot("sent_at", list(labels), "feature", "code")
         .groupBy("feature", "code")

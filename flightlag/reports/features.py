@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flightlag.functions.delays import LABELLED_LATE, delay_label
 from flightlag.models.inputs import CALENDAR, STANDARD
 from flightlag.schemas import KNOWN_AFTER_LANDING, MEASURES
+from flightlag.session import literal_table
 
 LABEL_THRESHOLDS = (0, 15, 25, 45, 60)
 
@@ -37,12 +38,12 @@ def label_correlations(flights: DataFrame) -> DataFrame:
     value, late = F.col("value"), F.col("delayed") == 1
     both_vary = (F.min(value) < F.max(value)) & (F.min("delayed") < F.max("delayed"))
     spread = F.stddev_pop(value) * F.stddev_pop("delayed")
-    return (
-        values.groupBy("feature")
-        .agg(
-            F.when(both_vary, F.try_divide(F.covar_pop(value, "delayed"), spread)).alias("corr"),
-            F.avg(F.when(late, value)).alias("mean_late"),
-            F.avg(F.when(~late, value)).alias("mean_on_time"),
-        )
-        .withColumn("after_landing", F.col("feature").isin(*KNOWN_AFTER_LANDING))
+    figures = values.groupBy("feature").agg(
+        F.when(both_vary, F.try_divide(F.covar_pop(value, "delayed"), spread)).alias("corr"),
+        F.avg(F.when(late, value)).alias("mean_late"),
+        F.avg(F.when(~late, value)).alias("mean_on_time"),
+    )
+    names = literal_table(flights.sparkSession, zip(candidates), {"feature": "string"})
+    return names.join(figures, "feature", "left").withColumn(
+        "after_landing", F.col("feature").isin(*KNOWN_AFTER_LANDING)
     )

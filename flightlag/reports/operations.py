@@ -12,7 +12,7 @@ from flightlag.functions.delays import is_late
 from flightlag.functions.values import nan_to_null
 from flightlag.operators.filings import latest_filings
 from flightlag.operators.ordering import running_totals
-from flightlag.reports.punctuality import late_arrivals, late_counts
+from flightlag.reports.punctuality import PERCENTS, late_arrivals, late_counts
 from flightlag.schemas import DELAY_CAUSES
 
 # An estimated quantile's position is off by at most its group's size over this number.
@@ -100,7 +100,7 @@ def aircraft_delay_chains(reports: DataFrame) -> DataFrame:
     return chains.where(F.col("n_legs") >= 2).drop("punctual_before")
 
 
-def approx_delay_quantiles(reports: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+def approx_delay_quantiles(reports: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
     """Estimated percentiles of the filed arrival delay per airport, over all reports as filed."""
     shares = [percent / 100 for percent in percents]
     estimates = (

@@ -15,6 +15,7 @@ from flightlag.schemas import CODES
 from flightlag.session import materialize
 
 ROUTE = ("Origin", "Dest")
+PERCENTS = (50, 90, 99)
 CUBE_DIMENSIONS = ("Month", "DayOfWeek", "Operating_Airline", "Origin")
 # A sketch that tracks this many routes is off by less than 0.03% of all rows.
 TRACKED_ROUTES = 10_000
@@ -145,7 +146,7 @@ def top_late_routes(flights: DataFrame, places: int = 10) -> DataFrame:
     )
 
 
-def route_delay_percentiles(flights: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+def route_delay_percentiles(flights: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
     """Exact percentiles of the arrival delay on each route, without interpolation."""
     percentiles = exact_percentiles(flights, ROUTE, "ArrDelay", percents)
     return percentiles.withColumnRenamed("n_rows", "n_flights")

@@ -170,9 +170,8 @@ def version_comparison(score_log: DataFrame) -> DataFrame:
         "only_b_right": ~a & b,
         "both_wrong": ~a & ~b,
     }
-    return sides.groupBy(
-        F.least(VERSION, "rival").alias("version_a"), F.greatest(VERSION, "rival").alias("version_b")
-    ).agg(
+    version_a, version_b = F.least(VERSION, "rival"), F.greatest(VERSION, "rival")
+    return sides.groupBy(version_a.alias("version_a"), version_b.alias("version_b")).agg(
         shared.alias("n_flights"),
         *(
             F.sum(F.when(is_a & outcome, F.col("n")).otherwise(0)).alias(name)

@@ -41,6 +41,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def persisted(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors for the block. Any that are lost there are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -> DataFrame:
     """A handful of Python values as a DataFrame whose size the planner knows."""
     columns = list(zip(*rows)) or [()] * len(schema)
@@ -49,13 +58,16 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: Schema)
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of `settings` that the session has not chosen itself."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply `settings` within the block. A stream that is started there keeps them."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

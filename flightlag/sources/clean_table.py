@@ -1,10 +1,11 @@
 """The clean table as a store that grows load by load."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlag.operators.cleaning import FINGERPRINT, clean, distinct_reports
 from flightlag.schemas import CLEAN, REPORT, ddl
+from flightlag.session import persisted
 from flightlag.sources import storage
 
 MONTH = ("Year", "Month")
@@ -28,23 +29,26 @@ class CleanTable:
         return self._stored().select(*CLEAN)
 
     def add(self, reports: DataFrame) -> None:
-        """Clean `reports` and append those not stored yet. Only their months are read or written."""
-        storage.make_folder(self._spark, self._path)
+        """Clean `reports` and append the rows not stored yet. Other months are not even read."""
         # Fingerprints of different loads agree only if their columns come in the same order.
         rows = clean(distinct_reports(reports.selectExpr(*REPORT), CLEAN), carry=[FINGERPRINT])
-        # Copies share their month, and a table cannot have more months than Spark can list folders.
-        months = reports.select(*MONTH).dropna().distinct().collect()
-        in_months = _month_number(F.col("Year"), F.col("Month")).isin(
-            [_month_number(year, month) for year, month in months]
-        )
-        known = self._stored().where(in_months).select(FINGERPRINT)
-        new = rows.join(known, FINGERPRINT, "left_anti").select(*_STORED).hint("rebalance", *MONTH)
-        new.write.partitionBy(*MONTH).mode("append").parquet(self._path)
+        if not storage.first_data_file(self._spark, self._path):
+            self._append(rows)
+            return
+        with persisted(rows):
+            # Copies share their month. There are no more of these than the table has folders.
+            months = [row[0] for row in rows.select(_month_number()).distinct().collect()]
+            known = self._stored().where(_month_number().isin(months)).select(FINGERPRINT)
+            self._append(rows.join(known, FINGERPRINT, "left_anti"))
+
+    def _append(self, rows: DataFrame) -> None:
+        by_month = rows.selectExpr(*_STORED).hint("rebalance", *MONTH)
+        by_month.write.partitionBy(*MONTH).mode("append").parquet(self._path)
 
     def _stored(self) -> DataFrame:
         return self._spark.read.schema(ddl(_STORED)).parquet(self._path)
 
 
-def _month_number(year, month):
-    """One 64-bit number for a year and a month, as Python values or as columns."""
-    return year * 2**32 + month
+def _month_number() -> Column:
+    """One number that tells any year and month from any other."""
+    return F.col("Year").cast("bigint") * 2**32 + F.col("Month")

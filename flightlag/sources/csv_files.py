@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlag.operators.csv_lines import text_records
+from flightlag.operators.csv_lines import CSV_FORMAT, text_records
 from flightlag.schemas import Schema, ddl
 
 # Spark's defaults trim text and escape with backslashes, which loses data both ways.
 _DIALECT = {
+    **CSV_FORMAT,
     "header": "true",
-    "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

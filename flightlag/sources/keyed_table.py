@@ -7,11 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from flightlag.session import persisted
 from flightlag.sources.storage import Journal
 
 MAX_PARTS = 4096
 _PART = "part"
 
+Combine = Callable[[DataFrame], DataFrame]
+
 
 def id_range(name: str, ids_per_range: int = 2**22) -> Column:
     """A part number that keeps neighbouring ids together, as they tend to change together."""
@@ -57,9 +60,7 @@ class KeyedTable:
 
         self._change(rows, replace)
 
-    def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_no: int | None = None
-    ) -> None:
+    def merge(self, rows: DataFrame, combine: Combine, batch_no: int | None = None) -> None:
         """Fold `rows` into the table with `combine`, which reduces rows to one per key.
 
         A combination that counts must not see a batch twice: number such batches in rising
@@ -81,14 +82,11 @@ class KeyedTable:
         state = self._journal.last() or {"schema": changes.schema.jsonValue(), "parts": {}}
         if batch_no is not None and batch_no <= state.get("batch_no", -1):
             return
-        changes = changes.persist()
-        try:
+        with persisted(changes):
             touched = [str(row[0]) for row in changes.select(self._part).distinct().collect()]
             stored = [part for part in touched if part in state["parts"]]
             rows = apply(self._read(state, stored), changes) if stored else changes
             written = self._write(rows, touched) if touched else {}
-        finally:
-            changes.unpersist()
         progress = {} if batch_no is None else {"batch_no": batch_no}
         self._journal.append({**state, **progress, "parts": state["parts"] | written}, entry_no)
 

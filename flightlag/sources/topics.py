@@ -43,7 +43,7 @@ class FolderTopic:
         spark = payloads.sparkSession
         first_id = 0
         if storage.first_data_file(spark, self.path):
-            first_id = self.read(spark).agg(F.coalesce(F.max("message_id") + 1, F.lit(0))).first()[0]
+            first_id = self.read(spark).agg(F.max("message_id") + 1).first()[0] or 0
         messages = payloads.select(
             (F.monotonically_increasing_id() + first_id).alias("message_id"),
             F.current_timestamp().alias("sent_at"),

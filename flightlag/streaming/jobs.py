@@ -6,10 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from flightlag.session import temporary_settings
 from flightlag.sources.keyed_table import KeyedTable
 from flightlag.sources.storage import Journal
 
 RESULT = "result"
+# Every state partition writes files in every batch. Rows are summed before they get there, so a
+# few partitions do, however many the cluster uses for its shuffles.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
 
 @dataclass(frozen=True)
@@ -52,15 +56,22 @@ class StreamJob:
     def update(
         self, aggregate: DataFrame, keys: Sequence[str], part: Column | None = None
     ) -> StreamingQuery:
-        """Keep the result equal to a streaming aggregate, writing only groups that change."""
-        table = self.live_table(aggregate.sparkSession, keys, part)
+        """Keep the result equal to a streaming aggregate, writing only groups that change.
+
+        The number of groups must not grow with the number of rows.
+        """
+        spark = aggregate.sparkSession
+        table = self.live_table(spark, keys, part)
         writer = aggregate.writeStream.outputMode("update")
-        return self._start(writer.foreachBatch(lambda changed, _: table.upsert(changed)))
+        with temporary_settings(spark, SMALL_STATE):
+            return self._start(writer.foreachBatch(lambda changed, _: table.upsert(changed)))
 
-    def each_batch(self, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    def each_batch(
+        self, rows: DataFrame, handle: Callable[[DataFrame, int], None]
+    ) -> StreamingQuery:
         """Call `handle` with each batch and its number. After a failure, the last comes again."""
         return self._start(rows.writeStream.foreachBatch(handle))
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.option("checkpointLocation", self.path("checkpoint")).trigger(**trigger).start()
+        return writer.trigger(**trigger).start(checkpointLocation=self.path("checkpoint"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flightlag.functions.calendar import weekday_name
-from flightlag.functions.clock import utc_date, utc_month
+from flightlag.functions.clock import SECONDS_PER_DAY, utc_date
 from flightlag.functions.delays import LABELLED_LATE, is_late
 from flightlag.models.registry import Model
 from flightlag.operators.messages import valid_records
@@ -20,9 +20,9 @@ from flightlag.streaming.serving import verdicts
 EPISODE_GAP_MINUTES = 60
 
 
-def _month_part(instant: str) -> Column:
-    month = utc_month(instant)
-    return 12 * F.year(month) + F.month(month)
+def _week(instant: str) -> Column:
+    """The part of a live table that an instant belongs to: a batch rewrites only its weeks."""
+    return F.floor(F.unix_seconds(instant) / (7 * SECONDS_PER_DAY))
 
 
 def track_weekdays(messages: DataFrame, job: StreamJob) -> StreamingQuery:
@@ -53,7 +53,7 @@ def track_hourly_predictions(messages: DataFrame, model: Model, job: StreamJob)
             F.sum("probability").alias("expected_late"),
         )
     )
-    return job.update(hours, ["Origin", "window_start"], _month_part("window_start"))
+    return job.update(hours, ["Origin", "window_start"], _week("window_start"))
 
 
 def track_accuracy(messages: DataFrame, model: Model, job: StreamJob) -> StreamingQuery:
@@ -90,13 +90,14 @@ def track_delayed_departures(
         F.count("*").alias("n_messages"),
         F.max("DepDelay").alias("max_dep_delay"),
     )
-    return job.update(slots, ["Origin", "slot"], _month_part("slot"))
+    return job.update(slots, ["Origin", "slot"], _week("slot"))
 
 
 def delay_episodes(slots: DataFrame, gap_minutes: int = EPISODE_GAP_MINUTES) -> DataFrame:
     """Chain the slots of `track_delayed_departures` into spells with no longer gap inside."""
     in_time_order = Window.partitionBy("Origin").orderBy("slot")
-    pause = F.unix_micros("first_sent_at") - F.unix_micros(F.lag("last_sent_at").over(in_time_order))
+    previous = F.lag("last_sent_at").over(in_time_order)
+    pause = F.unix_micros("first_sent_at") - F.unix_micros(previous)
     return (
         slots.withColumn("opens", pause > gap_minutes * 60 * 10**6)
         .withColumn("episode", F.count_if("opens").over(in_time_order))

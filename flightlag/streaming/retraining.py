@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flightlag.functions.delays import delay_label
 from flightlag.models.boosted import Boosting
 from flightlag.models.inputs import STANDARD
 from flightlag.models.registry import ModelRegistry
@@ -55,8 +54,9 @@ def quality_by_version(served: DataFrame) -> DataFrame:
     spans = scored.groupBy("model_version").agg(
         F.min("batch_no").cast("bigint").alias("first_batch_no"), F.count("*").alias("n_scored")
     )
-    judged = scored.dropna(subset=["ArrDelay"]).withColumn("delayed", delay_label(F.col("ArrDelay")))
+    judged = scored.dropna(subset=["ArrDelay"]).select("*", STANDARD.label())
+    n_judged = (F.col("n_late") + F.col("n_on_time")).alias("n_judged")
     quality = evaluate(judged, ["model_version"]).select(
-        "model_version", (F.col("n_late") + F.col("n_on_time")).alias("n_judged"), "auc", "accuracy", "f1"
+        "model_version", n_judged, "auc", "accuracy", "f1"
     )
     return spans.join(quality, "model_version", "left").fillna(0, ["n_judged"])

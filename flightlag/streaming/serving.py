@@ -14,7 +14,7 @@ from flightlag.models.registry import Model, ModelRegistry
 from flightlag.models.tabular import TabularFeatures
 from flightlag.operators.messages import decode_messages, valid_records
 from flightlag.schemas import CODES, RECORD_FIELDS, RECORD_NUMBERS
-from flightlag.session import default_settings
+from flightlag.session import temporary_settings
 from flightlag.sources.keyed_table import id_range
 from flightlag.sources.tables import write_batch
 from flightlag.streaming.jobs import StreamJob
@@ -60,7 +60,9 @@ def serve(messages: DataFrame, model: Model, job: StreamJob) -> StreamingQuery:
     return job.append(verdicts(messages, model).withColumn("run_no", F.lit(run_no)))
 
 
-def serve_from_registry(messages: DataFrame, registry: ModelRegistry, job: StreamJob) -> StreamingQuery:
+def serve_from_registry(
+    messages: DataFrame, registry: ModelRegistry, job: StreamJob
+) -> StreamingQuery:
     """`serve` with whichever version is in service when a batch begins.
 
     Each row names its ``model_version`` and its ``batch_no``.
@@ -100,7 +102,7 @@ def score_once(messages: DataFrame, model: Model, job: StreamJob) -> StreamingQu
 
     first_seen = records.mapInArrow(drop_nearby_retries, records.schema).dropDuplicates(["digest"])
     scored = model.score(first_seen).select("flight_id", *CODES, "probability", "prediction")
-    with default_settings(messages.sparkSession, STATE_ON_DISK):
+    with temporary_settings(messages.sparkSession, STATE_ON_DISK):
         return job.append(scored)
 
 

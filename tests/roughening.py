@@ -15,6 +15,7 @@ HOT_VALUES = {
     "score_log": {"Origin": "XMK", "model_version": "v2"},
 }
 NEVER_NULL = {"flight_id", "filed_at", "score_id", "model_version", "scored_at"}
+OTHER_TABLES = ("flight_messages", "flight_csv_lines", "saved_features", "saved_trees")
 FILES_PER_TABLE = 3
 
 
@@ -43,7 +44,7 @@ def _roughen(name: str, table: pa.Table, rng: random.Random) -> list[dict]:
 def write_rough_tables(source: str, target: Path) -> None:
     """Copy the flight tables, each shuffled and cut into several files."""
     rng = random.Random(11)
-    for name in (*HOT_VALUES, "flight_messages", "flight_csv_lines", "saved_features", "saved_trees"):
+    for name in (*HOT_VALUES, *OTHER_TABLES):
         table = pq.read_table(f"{source}/{name}.parquet")
         rows = _roughen(name, table, rng) if name in HOT_VALUES else table.to_pylist()
         if name == "flight_messages":

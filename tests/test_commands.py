@@ -38,9 +38,10 @@ def test_prepare_reads_csv_and_replaces_its_outputs(spark, small_tables, tmp_pat
     table = read_table(spark, small_tables, "flight_reports")
     write_csv(table, f"{tmp_path}/raw")
     reports(spark, report()).write.parquet(f"{tmp_path}/other")
+    outputs = (tmp_path / "clean", tmp_path / "sample")
     with caplog.at_level(logging.INFO, "flightlag"):
         for source in ("other", "raw"):
-            run("prepare", tmp_path / source, tmp_path / "clean", tmp_path / "sample", "--single-file")
+            run("prepare", tmp_path / source, *outputs, "--single-file")
 
     expected = rows_of(prepare(table.replace("", None)))
     assert_rows(read_clean(spark, f"{tmp_path}/clean"), expected)
@@ -64,7 +65,8 @@ def test_prepare_sets_broken_deliveries_aside(spark, tmp_path):
     outputs = (tmp_path / "clean", tmp_path / "sample", "--quarantine", tmp_path / "aside")
     run("prepare", tmp_path / "in.csv", *outputs, "--wrap-midnight")
     assert_rows(read_clean(spark, f"{tmp_path}/clean").select("DepDelay"), [(30.0,)])
-    assert_rows(spark.read.parquet(f"{tmp_path}/aside"), [("in.csv", "1,2025", "field_count", None)])
+    set_aside = spark.read.parquet(f"{tmp_path}/aside")
+    assert_rows(set_aside, [("in.csv", "1,2025", "field_count", None)])
 
 
 def test_explore_reads_csv_and_replaces_its_reports(spark, work, tmp_path, capsys):
@@ -120,7 +122,8 @@ def test_upkeep_commands(spark, small_tables, raw, work, tmp_path):
     run("backfill", f"{small_tables}/score_log.parquet", raw, tmp_path / "log")
     n_flights = spark.read.parquet(raw).select("flight_id").distinct().count()
     assert upkeep.current_flights(spark, f"{tmp_path}/flights").read().count() == n_flights
-    assert not upkeep.outcome_log(spark, f"{tmp_path}/log").read().where("source = 'report'").isEmpty()
+    log = upkeep.outcome_log(spark, f"{tmp_path}/log").read()
+    assert not log.where("source = 'report'").isEmpty()
 
 
 def test_run_refuses_a_used_folder(spark, raw, tmp_path, capsys):

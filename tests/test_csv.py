@@ -11,6 +11,7 @@ from flightlag.sources.csv_files import read_csv, read_deliveries_as_text, read_
 from tests.builders import CSV_HEADER, csv_line, report, reports
 from tests.comparing import assert_rows, rows_of
 
+AWKWARD_CHARACTERS = '"",,\\ a#\t\r\0\x01\x85\u2028\ufeff\uffffé😀'
 TEXTS = {"id": "int", "first": "string", "last": "string"}
 
 
@@ -21,7 +22,8 @@ def awkward_texts(alphabet: str) -> list[str]:
 
 
 def classified(spark, lines):
-    return csv_lines.classify_lines(literal_table(spark, zip(lines), {"line_text": "string"}), REPORT)
+    texts = literal_table(spark, zip(lines), {"line_text": "string"})
+    return csv_lines.classify_lines(texts, REPORT)
 
 
 def test_each_line_gets_its_first_reason(spark):
@@ -48,7 +50,7 @@ def test_each_line_gets_its_first_reason(spark):
 
 
 def test_records_keep_their_text_and_types(spark):
-    texts = awkward_texts('",\\ a#\té😀')
+    texts = awkward_texts(AWKWARD_CHARACTERS)
     rows = [report(flight_id=n, Origin=text, _c119=text) for n, text in enumerate(texts)]
     records = csv_lines.typed_records(classified(spark, map(csv_line, rows)), REPORT)
     assert records.dtypes == list(REPORT.items())
@@ -63,7 +65,7 @@ def test_empty_fields_are_null_quoted_or_not(spark):
 
 def test_only_the_first_line_may_be_a_header(spark):
     schema = {"line_no": "bigint", "line_text": "string"}
-    lines = literal_table(spark, [(1, CSV_HEADER), (2, csv_line(report())), (3, CSV_HEADER)], schema)
+    lines = literal_table(spark, enumerate([CSV_HEADER, csv_line(report()), CSV_HEADER], 1), schema)
     faulty = csv_lines.faulty_lines(lines, REPORT)
     assert_rows(faulty.select("line_no", "reason"), [(3, "stray_header")])
 
@@ -87,7 +89,7 @@ def test_lines_name_their_file_as_it_is_called(spark, tmp_path):
 
 @pytest.mark.parametrize("single_file", [False, True])
 def test_any_text_survives_a_round_trip(spark, tmp_path, single_file):
-    texts = [*awkward_texts('",\\ a#\t\n\ré😀'), "", None]
+    texts = [*awkward_texts(AWKWARD_CHARACTERS + "\n"), "", None]
     rows = [(n, text, text) for n, text in enumerate(texts)]
     write_csv(literal_table(spark, rows, TEXTS).repartition(3), str(tmp_path), single_file)
     assert len(list(tmp_path.glob("*.csv"))) == (1 if single_file else 3)

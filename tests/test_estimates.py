@@ -26,9 +26,14 @@ def folder(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+def keyed(result, width: int) -> dict:
+    """The rows of a result by their first `width` values."""
+    return {row[:width]: row[width:] for row in rows_of(result)}
+
+
 def test_distinct_counts_are_within_five_percent(spark, folder):
-    exact = {row[:3]: row[3:] for row in rows_of(run_sql(preparation_sql.EXACT_DISTINCT_COUNTS, folder))}
-    estimated = {row[:3]: row[3:] for row in rows_of(preparation.approx_distinct_counts(spark, folder))}
+    exact = keyed(run_sql(preparation_sql.EXACT_DISTINCT_COUNTS, folder), 3)
+    estimated = keyed(preparation.approx_distinct_counts(spark, folder), 3)
     assert estimated.keys() == exact.keys()
     for key, (n_rows, *counts) in exact.items():
         assert estimated[key][0] == n_rows
@@ -48,14 +53,14 @@ def test_quantiles_are_near_their_positions(spark, folder):
 
 
 def test_busiest_routes_are_all_found(spark, folder):
-    exact = {row[:2]: row[2:] for row in rows_of(run_sql(analysis_sql.EXACT_LATE_ROUTES, folder))}
-    found = {row[:2]: row[2:] for row in rows_of(analysis.approx_busiest_routes(spark, folder))}
-    assert found == {route: (n, total) for route, (n, total) in exact.items() if n >= 0.0025 * total}
+    exact = keyed(run_sql(analysis_sql.EXACT_LATE_ROUTES, folder), 2)
+    busiest = {route: (n, total) for route, (n, total) in exact.items() if n >= 0.0025 * total}
+    assert keyed(analysis.approx_busiest_routes(spark, folder), 2) == busiest
 
 
 def test_busiest_routes_stand_out_from_more_routes_than_the_sketch_holds(spark):
-    number = F.col("id")
-    origin = F.when(number % 1000 < 3, "busy").when(number % 1000 < 5, "quiet").otherwise(number.cast("string"))
+    per_mille, unique = F.col("id") % 1000, F.col("id").cast("string")
+    origin = F.when(per_mille < 3, "busy").when(per_mille < 5, "quiet").otherwise(unique)
     late = spark.range(400_000, numPartitions=8).select(
         origin.alias("Origin"), F.lit("X").alias("Dest"), F.lit(60.0).alias("ArrDelay")
     )
@@ -71,7 +76,8 @@ def test_no_late_flights_give_no_busiest_routes(spark):
 def test_binned_curves_lie_on_the_full_ones(spark, folder):
     full = set(rows_of(run_sql(evaluation_sql.FULL_ROC_CURVES, folder)))
     points = evaluation.auc_roc_binned(spark, folder).orderBy("point_no").collect()
-    for version, n_late, n_on_time, auc in rows_of(run_sql(evaluation_sql.AREAS_UNDER_CURVE, folder)):
+    areas = rows_of(run_sql(evaluation_sql.AREAS_UNDER_CURVE, folder))
+    for version, n_late, n_on_time, auc in areas:
         curve = [point for point in points if point.model_version == version]
         rates = [point[2:4] for point in curve]
         area = sum((x1 - x0) * (y0 + y1) / 2 for (x0, y0), (x1, y1) in zip(rates, rates[1:]))
@@ -83,7 +89,7 @@ def test_binned_curves_lie_on_the_full_ones(spark, folder):
 
 
 def test_the_saved_model_relies_on_the_departure_delay(spark, tables):
-    losses = evaluation.permutation_importance(spark, tables).orderBy(F.desc("importance")).collect()
+    losses = evaluation.permutation_importance(spark, tables).sort(F.desc("importance")).collect()
     whole_model = rows_of(run_sql(f"{evaluation_sql.LOSS_BY_TREE} ORDER BY n_trees", tables))[-1]
     assert len(losses) == 8 and losses[0].feature == "DepDelay"
     assert losses[0].importance > 10 * losses[1].importance

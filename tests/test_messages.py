@@ -83,7 +83,8 @@ def test_invalid_messages_have_a_reason_and_no_record(spark):
         | dict.fromkeys(NOT_OBJECTS, ("not_object", None))
         | {payload: ("bad_field", name) for payload, name in BAD_FIELDS.items()}
     )
-    records = decoded(spark, faults).select("payload", "is_valid", "reason", "field_name", *DEFAULTS)
+    shown = ("payload", "is_valid", "reason", "field_name", *DEFAULTS)
+    records = decoded(spark, faults).select(*shown)
     nothing = [None] * len(DEFAULTS)
     assert_rows(records, [(payload, False, *fault, *nothing) for payload, fault in faults.items()])
 

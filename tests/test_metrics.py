@@ -5,7 +5,6 @@ import statistics
 
 import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.sql import functions as F
 
 from flightlag.operators.metrics import QUALITY, auc_interval, evaluate
 from flightlag.reports import score_log
@@ -57,7 +56,7 @@ def test_weighted_measures(spark, late, expected):
 
 def test_measures_agree_with_mllib(spark):
     rows = scored(spark, random_scores(80, 0.6), random_scores(300, 0.3))
-    predicted = rows.select("delayed", (F.col("probability") > 0.5).cast("double").alias("prediction"))
+    predicted = rows.selectExpr("delayed", "double(probability > 0.5) AS prediction")
     expected = [
         MulticlassClassificationEvaluator(labelCol="delayed", metricName=name).evaluate(predicted)
         for name in ("accuracy", "f1", "weightedPrecision", "weightedRecall")
@@ -70,7 +69,7 @@ def test_interval_is_delongs(spark):
     late_places = [statistics.mean(wins(a, b) for b in on_time) for a in late]
     on_time_places = [statistics.mean(wins(a, b) for a in late) for b in on_time]
     auc = statistics.mean(late_places)
-    error = (statistics.variance(late_places) / 40 + statistics.variance(on_time_places) / 150) ** 0.5
+    error = sum(statistics.variance(p) / len(p) for p in (late_places, on_time_places)) ** 0.5
     expected = (40, 150, auc, error, auc - 1.96 * error, auc + 1.96 * error)
     assert_rows(auc_interval(scored(spark, late, on_time)), [expected])
 

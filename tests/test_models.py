@@ -116,7 +116,7 @@ def test_last_loss_of_the_curve_is_that_of_the_model(model, history):
     assert_rows(loss, [(model.loss_by_tree(examples)[-1],)])
 
 
-def test_a_saved_model_scores_the_same_and_is_replaced_only_on_request(spark, model, history, tmp_path):
+def test_a_saved_model_scores_the_same_and_is_not_replaced_unasked(spark, model, history, tmp_path):
     model.save(spark, str(tmp_path))
     with pytest.raises(FileExistsError):
         model.save(spark, str(tmp_path))

@@ -60,7 +60,7 @@ def test_an_empty_batch_makes_an_empty_table(spark, keyed):
 
 def test_a_merge_that_fails_leaves_the_earlier_state(spark, keyed):
     def fail_on_the_sum(rows):
-        return add_up(rows).withColumn("n", F.when(F.col("n") > 1, F.raise_error(F.lit("stop"))).otherwise(F.col("n")))
+        return add_up(rows).selectExpr("key", "if(n > 1, raise_error('stop'), n) AS n")
 
     keyed.merge(counts(spark, (1, 1), (25, 1)), add_up, 0)
     with pytest.raises(PySparkException):
@@ -84,13 +84,19 @@ def test_a_late_older_filing_replaces_nothing(spark, tmp_path):
 
 
 def test_backfill_never_changes_a_known_outcome(spark, tmp_path):
-    schema = {"score_id": "bigint", "flight_id": "bigint", "probability": "double", "ArrDelay": "double"}
-    rows = [(1, 1, 0.5, 7.0), (2, 1, NAN, NAN), (2, 1, NAN, NAN), (3, None, 0.5, None), (4, 9, 0.5, None)]
+    schema = dict(score_id="bigint", flight_id="bigint", probability="double", ArrDelay="double")
+    rows = [(1, 1, 0.5, 7.0), *[(2, 1, NAN, NAN)] * 2, (3, None, 0.5, None), (4, 9, 0.5, None)]
     table = upkeep.outcome_log(spark, str(tmp_path))
     for filed in (30.0, 99.0):
         upkeep.store_scores(table, literal_table(spark, rows, schema))
-        upkeep.backfill_outcomes(table, reports(spark, report(ArrDelay=filed), report(ArrDelay=NAN)))
-    expected = [(1, 0.5, 7.0, "log"), (2, None, 30.0, "report"), (3, 0.5, None, "none"), (4, 0.5, None, "none")]
+        filings = reports(spark, report(ArrDelay=filed), report(ArrDelay=NAN))
+        upkeep.backfill_outcomes(table, filings)
+    expected = [
+        (1, 0.5, 7.0, "log"),
+        (2, None, 30.0, "report"),
+        (3, 0.5, None, "none"),
+        (4, 0.5, None, "none"),
+    ]
     assert_rows(table.read().drop("flight_id"), expected)
 
 

@@ -122,7 +122,10 @@ def test_accuracy_is_kept_per_utc_day(spark, feed, job, saved_model):
     first = [message(1, DAYS - 1, DepDelay=95, ArrDelay=25.5), message(2, DAYS, payload=BROKEN)]
     second = [message(3, 0, ArrDelay=26), message(4, 0, ArrDelay=None)]
     feed(lambda stream: monitors.track_accuracy(stream, saved_model, job), first, second)
-    expected = [(date(2025, 3, 1), 3, 0, 1, 1, 0, 1, 0, 0.5), (date(2025, 3, 2), 1, 1, 0, 0, 0, 0, 0, None)]
+    expected = [
+        (date(2025, 3, 1), 3, 0, 1, 1, 0, 1, 0, 0.5),
+        (date(2025, 3, 2), 1, 1, 0, 0, 0, 0, 0, None),
+    ]
     assert_rows(job.read_live(spark), expected)
 
 
@@ -169,7 +172,7 @@ def test_a_delivery_is_loaded_once(spark, tmp_path, job):
     assert_rows(job.read(spark, ingest.REJECTED).select("line_text"), [(sound[:40],)])
 
 
-def test_a_retrained_model_is_served_without_a_restart(spark, tmp_path, topic, job, feed, saved_model):
+def test_a_retrained_model_is_served_at_once(spark, tmp_path, topic, job, feed, saved_model):
     registry = ModelRegistry(spark, str(tmp_path / "registry"))
     registry.put_into_service("saved", saved_model)
     history = flights(spark, *learnable_flights(200))

@@ -53,8 +53,8 @@ def held_out(scored: pd.DataFrame, history: pd.DataFrame) -> pd.DataFrame:
 
 
 def test_summary_describes_the_held_out_predictions(result, history):
-    summary, scored = result(training.train_and_evaluate).iloc[0], result(training.holdout_predictions)
-    test = held_out(scored, history)
+    summary = result(training.train_and_evaluate).iloc[0]
+    test = held_out(result(training.holdout_predictions), history)
     cells = [(1, 1.0), (0, 1.0), (1, 0.0), (0, 0.0)]
     counts = [((test.delayed == late) & (test.prediction == said)).sum() for late, said in cells]
     assert (summary.n_rows, summary.n_late) == (len(history), (history.ArrDelay > 25).sum())
@@ -86,12 +86,14 @@ def test_corrected_model_learns_the_mended_label(result, history):
 def test_class_weights_catch_more_late_flights(result, history):
     weighted = held_out(result(training.class_weighted_model), history)
     plain = held_out(result(training.holdout_predictions), history)
-    assert weighted.query("delayed == 1").prediction.mean() > plain.query("delayed == 1").prediction.mean()
+    caught = [scored.query("delayed == 1").prediction.mean() for scored in (weighted, plain)]
+    assert caught[0] > caught[1]
     assert auc(weighted) > LEAST_AUC
 
 
 def test_backtest_scores_the_latest_year_as_the_candidate_does(result, history):
-    scored, contest = result(training.backtest_latest_year), result(training.retrain_and_promote).iloc[0]
+    scored = result(training.backtest_latest_year)
+    contest = result(training.retrain_and_promote).iloc[0]
     assert len(scored) == contest.n_test == (history.Year == history.Year.max()).sum()
     assert contest.candidate_auc == pytest.approx(auc(scored)) and auc(scored) > LEAST_AUC
     assert contest.promoted == (contest.candidate_auc > contest.saved_auc)
