@@ -71,7 +71,7 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
 
 def _serve(spark: SparkSession, args: Arguments) -> None:
     """Score the messages of a topic and append the verdicts to FOLDER/result."""
-    messages, job = open_topic(args.topic).stream(spark), StreamJob(args.folder, args.every)
+    messages, job = _messages(spark, args), StreamJob(args.folder, args.every)
     if args.registry:
         query = serving.serve_from_registry(messages, ModelRegistry(spark, args.model), job)
     elif args.classifier:
@@ -83,7 +83,7 @@ def _serve(spark: SparkSession, args: Arguments) -> None:
 
 def _watch(spark: SparkSession, args: Arguments) -> None:
     """Score the messages of a topic and print the first verdicts of each batch."""
-    messages, job = open_topic(args.topic).stream(spark), StreamJob(args.folder, args.every)
+    messages, job = _messages(spark, args), StreamJob(args.folder, args.every)
     lines = serving.verdicts(messages, load_model(spark, args.model)).select("line").dropna()
     job.each_batch(lines, lambda batch, _: batch.show(SHOWN_ROWS, False)).awaitTermination()
 
@@ -101,8 +101,8 @@ def _export(spark: SparkSession, args: Arguments) -> None:
 
 def _load_deliveries(spark: SparkSession, args: Arguments) -> None:
     """Load CSV files from an inbox into FOLDER/raw, each once, and keep a manifest."""
-    job = StreamJob(args.folder, args.every)
-    ingest.load_deliveries(stream_lines(spark, args.inbox), job).awaitTermination()
+    lines, job = stream_lines(spark, args.inbox, args.max_files), StreamJob(args.folder, args.every)
+    ingest.load_deliveries(lines, job).awaitTermination()
 
 
 def _load_clean(spark: SparkSession, args: Arguments) -> None:
@@ -139,7 +139,7 @@ def _challenge(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _retrain(spark: SparkSession, args: Arguments) -> None:
     """Retrain on a clean table and the labelled messages of a topic, promoting each model."""
-    messages, history = open_topic(args.topic).stream(spark), read_clean(spark, args.clean)
+    messages, history = _messages(spark, args), read_clean(spark, args.clean)
     registry, job = ModelRegistry(spark, args.registry), StreamJob(args.folder, args.every)
     query = retraining.retrain_on_messages(messages, history, registry, job, _boosting(args))
     query.awaitTermination()
@@ -151,6 +151,10 @@ def _query(spark: SparkSession, args: Arguments) -> DataFrame:
     return replace_table(result, args.output) if args.output else result
 
 
+def _messages(spark: SparkSession, args: Arguments) -> DataFrame:
+    return open_topic(args.topic, args.max_files).stream(spark)
+
+
 def _boosting(args: Arguments) -> Boosting:
     return Boosting(args.trees, args.depth, args.step)
 
@@ -165,6 +169,7 @@ def _parser() -> argparse.ArgumentParser:
     boosted.add_argument("--step", type=float, default=Boosting.step_size)
     streamed = argparse.ArgumentParser(add_help=False)
     streamed.add_argument("--every", help='keep running, with a batch every "10 seconds", say')
+    streamed.add_argument("--max-files", type=int, help="take a backlog in batches of this size")
 
     def command(handler: Callable, operands: str, *parents) -> argparse.ArgumentParser:
         name, summary = handler.__name__.lstrip("_").replace("_", "-"), handler.__doc__

@@ -20,8 +20,10 @@ DECISION_THRESHOLD = 0.5
 SMALLEST_PROBABILITY = 1e-15
 CALIBRATION_BINS = 10
 
-# A ROC curve is cut at this many quantiles of each class, which keeps its area within 0.003.
+# A ROC curve is cut at this many quantiles of each class, each off by one row in CUT_ACCURACY at
+# most. That keeps its area within 0.003 of the exact one.
 CUTS_PER_CLASS = 500
+CUT_ACCURACY = 2000
 # Each version's cuts take 8 KB; those of up to this many versions are sent to every task.
 MAX_BROADCAST_VERSIONS = 1000
 
@@ -192,7 +194,7 @@ def roc_curves(scores: DataFrame, max_broadcast: int = MAX_BROADCAST_VERSIONS) -
     shares = [(cut + 1) / CUTS_PER_CLASS for cut in range(CUTS_PER_CLASS)]
     cuts = materialize(
         scores.groupBy(VERSION, "delayed")
-        .agg(F.percentile_approx("probability", shares).alias("cuts"))
+        .agg(F.percentile_approx("probability", shares, CUT_ACCURACY).alias("cuts"))
         .groupBy(VERSION)
         .agg(F.collect_list("cuts").alias("cuts"))
         .where(F.size("cuts") == 2)

@@ -43,14 +43,16 @@ def read_csv(
     schema: Schema | None = None,
     infer: bool = False,
     keep_empty_text: bool = True,
+    line_breaks: bool = True,
     sep: str = ",",
 ) -> DataFrame:
     """Read a CSV file or folder with headers; a value that misfits its type stops the job.
 
     `schema` lists the files' columns in order. Without it they are named by the header and are
-    text, or with `infer` get the types that an extra pass over the data finds.
+    text, or with `infer` get the types that an extra pass over the data finds. A file whose text
+    may hold `line_breaks` is read by one task, so turn that off for large files that have none.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", sep=sep)
+    reader = spark.read.options(**_DIALECT, multiLine=line_breaks, mode="FAILFAST", sep=sep)
     if keep_empty_text:
         reader = reader.option("nullValue", _NO_SUCH_TEXT)
     if schema is None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flightlag.session import persisted
-from flightlag.sources.storage import Journal
+from flightlag.sources.storage import Journal, list_names
 
 MAX_PARTS = 4096
 _PART = "part"
@@ -82,19 +82,23 @@ class KeyedTable:
         state = self._journal.last() or {"schema": changes.schema.jsonValue(), "parts": {}}
         if batch_no is not None and batch_no <= state.get("batch_no", -1):
             return
-        with persisted(changes):
-            touched = [str(row[0]) for row in changes.select(self._part).distinct().collect()]
-            stored = [part for part in touched if part in state["parts"]]
-            rows = apply(self._read(state, stored), changes) if stored else changes
-            written = self._write(rows, touched) if touched else {}
+        if not state["parts"]:
+            written = self._write(changes)
+        else:
+            with persisted(changes):
+                touched = [str(row[0]) for row in changes.select(self._part).distinct().collect()]
+                stored = self._read(state, [part for part in touched if part in state["parts"]])
+                written = self._write(apply(stored, changes)) if touched else {}
         progress = {} if batch_no is None else {"batch_no": batch_no}
         self._journal.append({**state, **progress, "parts": state["parts"] | written}, entry_no)
 
-    def _write(self, rows: DataFrame, parts: Sequence[str]) -> dict[str, str]:
-        folder = f"data/{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        """Write `rows` to a new folder, and return the subfolder of each part among them."""
+        folder, prefix = f"data/{uuid.uuid4().hex}", f"{_PART}="
         placed = rows.withColumn(_PART, self._part).hint("rebalance", _PART)
         placed.write.partitionBy(_PART).parquet(f"{self._path}/{folder}")
-        return {part: f"{folder}/{_PART}={part}" for part in parts}
+        names = list_names(self._spark, f"{self._path}/{folder}")
+        return {n.removeprefix(prefix): f"{folder}/{n}" for n in names if n.startswith(prefix)}
 
     def _read(self, state: dict, parts: Sequence[str]) -> DataFrame:
         folders = [f"{self._path}/{state['parts'][part]}" for part in parts]

@@ -29,6 +29,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders directly in `folder`."""
+    file_system, location = _locate(spark, folder)
+    return [status.getPath().getName() for status in file_system.listStatus(location)]
+
+
 def first_data_file(spark: SparkSession, path: str) -> str | None:
     """The name of some file at or below `path` that Spark would read, if there is one."""
     file_system, location = _locate(spark, path)

@@ -24,9 +24,9 @@ def is_csv(spark: SparkSession, path: str) -> bool:
 
 
 def read_reports(spark: SparkSession, path: str) -> DataFrame:
-    """Raw reports from Parquet, or from well-formed CSV with a header and inferred types."""
+    """Raw reports from Parquet, or from CSV with a header, a line per report and inferred types."""
     if is_csv(spark, path):
-        return read_csv(spark, path, infer=True, keep_empty_text=False)
+        return read_csv(spark, path, infer=True, keep_empty_text=False, line_breaks=False)
     return spark.read.parquet(path)
 
 

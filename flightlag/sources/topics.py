@@ -107,9 +107,9 @@ def from_kafka(records: DataFrame) -> DataFrame:
     )
 
 
-def open_topic(address: str) -> Topic:
+def open_topic(address: str, max_files: int | None = None) -> Topic:
     """The topic at ``kafka://host:port/name?option=value``, or else in the folder `address`."""
     parts = urlsplit(address)
     if parts.scheme == "kafka":
         return KafkaTopic(parts.netloc, parts.path.lstrip("/"), dict(parse_qsl(parts.query)))
-    return FolderTopic(address)
+    return FolderTopic(address, max_files)

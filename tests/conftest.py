@@ -9,19 +9,22 @@ from pyspark.sql import SparkSession
 from flightlag.models.tabular import TabularModel
 from tests.roughening import write_rough_tables
 
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "4g",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Far from UTC, so that nothing can depend on the session's time zone unnoticed.
+    "spark.sql.session.timeZone": "Asia/Kathmandu",
+    # Bookkeeping that costs thousands of tiny jobs more than it gives them.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "4")
-        .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        # Far from UTC, so that nothing can depend on the session's time zone unnoticed.
-        .config("spark.sql.session.timeZone", "Asia/Kathmandu")
-        .getOrCreate()
-    )
+    session = SparkSession.builder.master("local[*]").config(map=SETTINGS).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -88,7 +88,7 @@ def test_train_replaces_a_model_only_when_told_to(work, tmp_path, capsys):
 def test_served_verdicts_equal_batch_scores(spark, work, tmp_path, capsys):
     run("score", work / "sample", work / "model", tmp_path / "scores")
     run("publish", work / "sample", tmp_path / "topic")
-    run("serve", tmp_path / "topic", work / "model", tmp_path / "served")
+    run("serve", tmp_path / "topic", work / "model", tmp_path / "served", "--max-files", 1)
     run("watch", tmp_path / "topic", work / "model", tmp_path / "watched")
     served, scores = (
         spark.read.parquet(f"{tmp_path}/{name}").select("flight_id", "probability")
