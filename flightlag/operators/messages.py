@@ -9,8 +9,12 @@ from flightlag.functions.numbers import cut_to_int, decimal_text, read_identifie
 from flightlag.functions.values import quoted
 from flightlag.schemas import CODES, RECORD_FIELDS, RECORD_NUMBERS, ddl
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_SEAL = "_seal"
+_SEAL, _FAULT = "_seal", "_fault"
+STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _FAULT,
+}
 
 
 def encode_flights(flights: DataFrame) -> DataFrame:
@@ -29,16 +33,18 @@ def parse_payloads(messages: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Spark's parser ignores whatever follows the first value. So the payload is read as the first
     element of an array whose second holds the payload's hash: that seal is reached only if the
-    payload ends exactly where its object does.
+    payload ends exactly where its object does. The parser also reads on after some errors, which
+    it then only notes in its column for corrupt records.
     """
     seal = F.xxhash64("payload").cast("string")
-    sealed = F.concat(F.lit("["), "payload", F.lit(f',{{"{_SEAL}":'), seal, F.lit("}]"))
-    element = ddl(dict.fromkeys([*keys, _SEAL], "string"))
-    parsed = messages.withColumn(
-        "fields", F.from_json(sealed, f"array<struct<{element}>>", STRICT_JSON)
-    )
-    is_object = (F.size("fields") == 2) & (F.get("fields", 1)[_SEAL] == seal)
-    return parsed.withColumn("fields", F.when(is_object, F.get("fields", 0)))
+    sealed = F.concat(F.lit('{"items":['), "payload", F.lit(f',{{"{_SEAL}":'), seal, F.lit("}]}"))
+    item = ddl(dict.fromkeys([*keys, _SEAL], "string"))
+    envelope = F.from_json(sealed, f"items array<struct<{item}>>, {_FAULT} string", STRICT_JSON)
+
+    items, faultless = F.col("fields.items"), F.isnull(f"fields.{_FAULT}")
+    is_object = faultless & (F.size(items) == 2) & (F.get(items, 1)[_SEAL] == seal)
+    parsed = messages.withColumn("fields", envelope)
+    return parsed.withColumn("fields", F.when(is_object, F.get(items, 0)))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:

@@ -85,6 +85,20 @@ def message(message_id: int, minutes: float = 0, payload: str | None = None, **f
     return {"message_id": message_id, "sent_at": at(minutes), "payload": payload}
 
 
+def garbled(text: str, characters: str, count: int) -> list[str]:
+    """Made-up damage: copies of `text` that are cut short, or lose or gain a few characters."""
+    rng = random.Random(9)
+    copies = []
+    for _ in range(count):
+        copy = text
+        for _ in range(rng.randint(1, 3)):
+            place = rng.randint(0, len(copy))
+            rest = rng.choice([copy[place + 1 :], copy[place:], copy[place:], ""])
+            copy = copy[:place] + rng.choice(["", *characters]) + rest
+        copies.append(copy)
+    return copies
+
+
 def table(spark: SparkSession, rows: Iterable[dict], schema: Schema) -> DataFrame:
     """Rows as a DataFrame; columns that a row does not name are null."""
     return literal_table(spark, [[row.get(name) for name in schema] for row in rows], schema)

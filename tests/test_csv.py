@@ -5,11 +5,12 @@ import random
 import pytest
 
 from flightlag.operators import csv_lines
+from flightlag.queries import preparation, preparation_sql
 from flightlag.schemas import REPORT
 from flightlag.session import literal_table
 from flightlag.sources.csv_files import read_csv, read_deliveries_as_text, read_lines, write_csv
-from tests.builders import CSV_HEADER, csv_line, report, reports
-from tests.comparing import assert_rows, rows_of
+from tests.builders import CSV_HEADER, csv_line, garbled, report, reports
+from tests.comparing import assert_matches_sql, assert_rows, rows_of
 
 AWKWARD_CHARACTERS = '"",,\\ a#\t\r\0\x01\x85\u2028\ufeff\uffffé😀'
 TEXTS = {"id": "int", "first": "string", "last": "string"}
@@ -49,6 +50,21 @@ def test_each_line_gets_its_first_reason(spark):
     assert_rows(classified(spark, cases), [(line, *verdict) for line, verdict in cases.items()])
 
 
+def test_garbled_lines_are_judged_as_by_sql(spark, tmp_path):
+    sound = csv_line(report(FlightDate="2024-02-28", Year=214748364, Origin='a "b", c'))
+    texts = garbled(sound, '",09.-Z ', 3000)
+    rows = [(n, "a.csv", n + 2, text) for n, text in enumerate(texts)]
+    schema = dict(line_id="bigint", file_name="string", line_no="bigint", line_text="string")
+    literal_table(spark, rows, schema).write.parquet(f"{tmp_path}/flight_csv_lines.parquet")
+    faulty = preparation.csv_quarantine(spark, str(tmp_path))
+    assert_matches_sql(faulty, preparation_sql.FAULTY_LINES, str(tmp_path))
+    assert faulty.where("reason = 'bad_value'").count() > 100
+
+    lines = classified(spark, texts)
+    n_records = csv_lines.typed_records(lines, REPORT).where("filed_at IS NOT NULL").count()
+    assert n_records == len(texts) - faulty.count() > 100
+
+
 def test_records_keep_their_text_and_types(spark):
     texts = awkward_texts(AWKWARD_CHARACTERS)
     rows = [report(flight_id=n, Origin=text, _c119=text) for n, text in enumerate(texts)]

@@ -1,12 +1,14 @@
 """Encoding flights as messages and decoding them. The broken payloads are made up for the test."""
 
 import json
+import math
+import re
 
 from flightlag.operators.messages import decode_messages, encode_flights
-from flightlag.schemas import CLEAN, RECORD_FIELDS
+from flightlag.schemas import CLEAN, RECORD_FIELDS, RECORD_NUMBERS
 from flightlag.session import literal_table
 from flightlag.sources.topics import FolderTopic, KafkaTopic, from_kafka, open_topic
-from tests.builders import START, flight, flights, messages
+from tests.builders import START, flight, flights, garbled, messages
 from tests.comparing import assert_rows, rows_of
 
 DEFAULTS = dict(zip(RECORD_FIELDS, (0, 0, 0, 0.0, 0, "", "", ""))) | {
@@ -51,7 +53,8 @@ NOT_OBJECTS = [
     "{}{}",
     "{},{}",
     "{}]",
-    '{},{"_seal":"1"}]',
+    '{},{"_seal":"1"}]}',
+    '{"Month": "7\t, "DayOfWeek": 5}',
     "\t",
 ]
 
@@ -89,6 +92,40 @@ def test_invalid_messages_have_a_reason_and_no_record(spark):
     assert_rows(records, [(payload, False, *fault, *nothing) for payload, fault in faults.items()])
 
 
+def numbers_by_hand(payload: str) -> list | None:
+    """The five numbers of a valid message, by Python's own JSON parser."""
+
+    def refuse(constant):
+        raise ValueError(constant)
+
+    try:
+        body = json.loads(payload, parse_int=str, parse_float=str, parse_constant=refuse)
+    except ValueError:
+        return None
+    if not isinstance(body, dict):
+        return None
+    numbers = []
+    for name, data_type in RECORD_NUMBERS.items():
+        text = "0" if body.get(name) in (None, "") else str(body[name])
+        if not re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", text):
+            return None
+        number = float(text)
+        if math.isinf(number) or (data_type == "int" and not -(2**31) <= int(number) < 2**31):
+            return None
+        numbers.append(int(number) if data_type == "int" else number)
+    return numbers
+
+
+def test_garbled_messages_are_judged_as_by_python(spark):
+    sound = '{"Month": "7", "DayOfWeek":5, "x": [{}, "\\n"], "Distance": 2.5e3, "DepDelay": "-4.0"}'
+    payloads = garbled(sound, '{}[]",:\\ \t09e.-+', 6000)
+    by_hand = [numbers_by_hand(payload) for payload in payloads]
+    assert 200 < sum(map(bool, by_hand)) < 5000
+    expected = [(n, bool(row), *(row or [None] * 5)) for n, row in enumerate(by_hand)]
+    records = decoded(spark, payloads).select("message_id", "is_valid", *RECORD_NUMBERS)
+    assert_rows(records, expected)
+
+
 def test_a_filter_does_not_parse_payloads_again(spark, small_tables):
     topic = FolderTopic(f"{small_tables}/flight_messages.parquet")
     filtered = decode_messages(topic.read(spark)).where("is_valid AND Month > 3")
