@@ -20,12 +20,25 @@ from flightlag.plans.train import train_and_save
 from flightlag.queries import analysis, evaluation, preparation, realtime, steps, training
 from flightlag.sources.clean_table import CleanTable
 from flightlag.sources.csv_files import stream_lines, write_csv
+from flightlag.sources.keyed_table import KeyedTable
 from flightlag.sources.tables import read_clean, replace_table
 from flightlag.sources.topics import open_topic
-from flightlag.streaming import ingest, retraining, serving
+from flightlag.streaming import ingest, monitors, retraining, serving
 from flightlag.streaming.jobs import StreamJob
 
 INPUT_SETS = {"standard": STANDARD, "pre-departure": PRE_DEPARTURE, "corrected": CORRECTED}
+PLAIN_STREAMS = {
+    "records": ingest.ingest_messages,
+    "dead-letters": ingest.route_messages,
+    "weekdays": monitors.track_weekdays,
+    "delayed-departures": monitors.track_delayed_departures,
+}
+SCORING_STREAMS = {
+    "score-once": serving.score_once,
+    "latest-verdicts": serving.keep_latest_verdicts,
+    "hourly-predictions": monitors.track_hourly_predictions,
+    "accuracy": monitors.track_accuracy,
+}
 SHOWN_ROWS = 20
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -88,6 +101,28 @@ def _watch(spark: SparkSession, args: Arguments) -> None:
     job.each_batch(lines, lambda batch, _: batch.show(SHOWN_ROWS, False)).awaitTermination()
 
 
+def _follow(spark: SparkSession, args: Arguments) -> None:
+    """Run one of the other jobs on the messages of a topic, with its tables in FOLDER."""
+    messages, job = _messages(spark, args), StreamJob(args.folder, args.every)
+    if args.kind in PLAIN_STREAMS:
+        query = PLAIN_STREAMS[args.kind](messages, job)
+    elif args.model:
+        query = SCORING_STREAMS[args.kind](messages, load_model(spark, args.model), job)
+    else:
+        raise SystemExit(f"{args.kind} needs --model")
+    query.awaitTermination()
+
+
+def _snapshot(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Copy the present rows of a table that is updated by key into plain Parquet."""
+    return replace_table(KeyedTable(spark, args.table).read(), args.output)
+
+
+def _tune(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Try several settings of the classifier, and save a model with the best."""
+    return experiments.tune(read_clean(spark, args.clean), args.model, overwrite=args.overwrite)
+
+
 def _run(spark: SparkSession, args: Arguments) -> DataFrame:
     """Prepare, train, publish and serve in one go, inside a new folder."""
     return run_all(spark, args.reports, args.folder, _boosting(args))
@@ -194,6 +229,11 @@ def _parser() -> argparse.ArgumentParser:
     model_kind.add_argument("--registry", action="store_true", help="MODEL is a registry to follow")
     model_kind.add_argument("--classifier", help="a saved MLlib classifier; MODEL is its pipeline")
     command(_watch, "topic model folder", streamed)
+    follow = command(_follow, "topic folder", streamed)
+    follow.add_argument("kind", choices=[*PLAIN_STREAMS, *SCORING_STREAMS])
+    follow.add_argument("--model", help="the model's folder, for the kinds that score")
+    command(_snapshot, "table output")
+    command(_tune, "clean model").add_argument("--overwrite", action="store_true")
     command(_run, "reports folder", boosted)
     command(_export, "clean output").add_argument("--single-file", action="store_true")
     command(_load_deliveries, "inbox folder", streamed)

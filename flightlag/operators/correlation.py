@@ -1,14 +1,15 @@
 """Pearson and Spearman correlation of many columns in one pass over the rows."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
+from functools import partial
 from itertools import product
 
-import numpy as np
-import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlag.functions.values import is_known
+from flightlag.operators import moments
 from flightlag.operators.ordering import value_positions
 from flightlag.schemas import ddl
 from flightlag.session import literal_table, materialize
@@ -16,18 +17,8 @@ from flightlag.session import literal_table, materialize
 MAX_GROUPS_PER_TASK = 10_000
 MAX_BROADCAST_RANKS = 100_000
 
-# What a task knows of two columns within a group: the row count, both means, and the sums of
-# squares and of products around those means.
-_MOMENTS = {
-    "col_a": "string",
-    "col_b": "string",
-    "n": "bigint",
-    "mean_a": "double",
-    "mean_b": "double",
-    "sum_aa": "double",
-    "sum_bb": "double",
-    "sum_ab": "double",
-}
+# The code for the moments travels with the job, so executors need not have the package.
+cloudpickle.register_pickle_by_value(moments)
 
 
 def pair_correlations(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -37,16 +28,26 @@ def pair_correlations(rows: DataFrame, columns: Sequence[str], by: Sequence[str]
     its rows down to moments with one matrix product per batch; only those are shuffled, so the
     size of a group does not matter.
     """
+    # Renamed, as a column may be both grouped by and correlated.
     numbers = rows.select(*by, *(F.col(name).cast("double").alias(f"_{name}") for name in columns))
-    types = dict(numbers.dtypes)
-    schema = ddl({**{name: types[name] for name in by}, **_MOMENTS})
-    moments = numbers.mapInArrow(_task_moments(list(columns), list(by)), schema)
+    key_types = dict(numbers.dtypes[: len(by)])
+    per_task = numbers.mapInArrow(
+        partial(moments.task_moments, by=by, names=columns, max_groups=MAX_GROUPS_PER_TASK),
+        ddl(key_types | moments.MOMENTS),
+    )
+    pairs = _merge_moments(per_task, [*by, "col_a", "col_b"])
+    clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "corr"))
+    return pairs.withColumn("corr", F.when(is_known("corr"), clamped))
+
+
+def _merge_moments(per_task: DataFrame, pair: Sequence[str]) -> DataFrame:
+    """``n_rows`` and ``corr`` from the moments that all tasks found for a pair.
 
-    # Means are measured from those of the largest part, which keeps the merge exact for a
-    # constant column and accurate for one that lies far from zero.
-    pair = [*by, "col_a", "col_b"]
+    Means are measured from those of the largest task, which keeps the merge exact for a constant
+    column and accurate for one that lies far from zero.
+    """
     largest = F.max(F.struct("n", "mean_a", "mean_b")).over(Window.partitionBy(*pair))
-    shifted = moments.withColumns(
+    shifted = per_task.withColumns(
         {f"shift_{side}": F.col(f"mean_{side}") - largest[f"mean_{side}"] for side in "ab"}
     )
 
@@ -56,57 +57,7 @@ def pair_correlations(rows: DataFrame, columns: Sequence[str], by: Sequence[str]
         return around_largest - F.sum(n * shift_x) * F.sum(n * shift_y) / F.sum(n)
 
     corr = F.try_divide(merged("a", "b"), F.sqrt(merged("a", "a")) * F.sqrt(merged("b", "b")))
-    pairs = shifted.groupBy(*pair).agg(F.sum("n").alias("n_rows"), corr.alias("corr"))
-    clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "corr"))
-    return pairs.withColumn("corr", F.when(is_known("corr"), clamped))
-
-
-def _task_moments(columns: list[str], by: list[str]) -> Callable:
-    """The function that turns a task's Arrow batches into moments per group and column pair."""
-    first, second = np.triu_indices(len(columns), k=1)
-    names = np.array(columns)
-    moment_names, max_groups = list(_MOMENTS), MAX_GROUPS_PER_TASK
-
-    def split(batch):
-        measures = batch.columns[len(by) :]
-        values = np.column_stack([column.to_numpy(zero_copy_only=False) for column in measures])
-        if not by:
-            yield (), values
-            return
-        keys = pa.table(batch.select(by)).append_column("_row", pa.array(np.arange(len(batch))))
-        groups = keys.group_by(by, use_threads=False).aggregate([("_row", "list")])
-        for key, members in zip(groups.select(by).to_pylist(), groups["_row_list"]):
-            yield tuple(key.values()), values[members.values.to_numpy()]
-
-    def add(moments, values):
-        n, mean, sums = moments or (0, values[0], 0.0)
-        shifted = values - mean
-        shift = shifted.mean(axis=0)
-        centred = shifted - shift
-        share = len(values) / (n + len(values))
-        between = np.outer(shift, shift) * n * share
-        return n + len(values), mean + shift * share, sums + centred.T @ centred + between
-
-    def emit(groups, key_types):
-        for key, (n, mean, sums) in groups.items():
-            keys = [pa.repeat(pa.scalar(*typed), len(first)) for typed in zip(key, key_types)]
-            labels = [names[first], names[second], np.full(len(first), n)]
-            squares = [sums[first, first], sums[second, second], sums[first, second]]
-            arrays = [*keys, *labels, mean[first], mean[second], *squares]
-            yield pa.record_batch(arrays, names=[*by, *moment_names])
-
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups, key_types = {}, []
-        for batch in filter(len, batches):
-            key_types = batch.schema.types[: len(by)]
-            for key, values in split(batch):
-                groups[key] = add(groups.get(key), values)
-            if len(groups) > max_groups:
-                yield from emit(groups, key_types)
-                groups = {}
-        yield from emit(groups, key_types)
-
-    return summarize
+    return shifted.groupBy(*pair).agg(F.sum("n").alias("n_rows"), corr.alias("corr"))
 
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -202,26 +202,27 @@ def roc_curves(scores: DataFrame, max_broadcast: int = MAX_BROADCAST_VERSIONS) -
     )
     strategy = "broadcast" if cuts.count() <= max_broadcast else "merge"
     placed = _count_cuts_below(scores.join(cuts.hint(strategy), VERSION), 2 * CUTS_PER_CLASS)
+    return _trace_curves(placed.groupBy(VERSION, "cuts_below").agg(*class_counts()))
 
+
+def _trace_curves(stretches: DataFrame) -> DataFrame:
+    """The curves' points, from the class counts of the thousand stretches between the cuts."""
     version = Window.partitionBy(VERSION)
     from_top = version.orderBy(F.desc("cuts_below"))
     n_late, n_on_time = F.sum("n_late").over(version), F.sum("n_on_time").over(version)
     late_so_far = F.sum("n_late").over(from_top)
     trapezoid = F.col("n_on_time") / n_on_time * (late_so_far - F.col("n_late") / 2) / n_late
-    points = (
-        placed.groupBy(VERSION, "cuts_below")
-        .agg(*class_counts())
-        .select(
-            VERSION,
-            F.row_number().over(from_top).alias("point_no"),
-            (F.sum("n_on_time").over(from_top) / n_on_time).alias("false_positive_rate"),
-            (late_so_far / n_late).alias("true_positive_rate"),
-            trapezoid.alias("area"),
-            n_late.alias("n_late"),
-            n_on_time.alias("n_on_time"),
-        )
-        .withColumn("auc", F.sum("area").over(version))
-    )
+    points = stretches.select(
+        VERSION,
+        F.row_number().over(from_top).alias("point_no"),
+        (F.sum("n_on_time").over(from_top) / n_on_time).alias("false_positive_rate"),
+        (late_so_far / n_late).alias("true_positive_rate"),
+        trapezoid.alias("area"),
+        n_late.alias("n_late"),
+        n_on_time.alias("n_on_time"),
+    ).withColumn("auc", F.sum("area").over(version))
+
+    # Each curve also gets the point that it starts from.
     rates = ("false_positive_rate", "true_positive_rate")
     point = F.struct("point_no", *rates)
     start = F.struct(F.lit(0).alias("point_no"), *(F.lit(0.0).alias(rate) for rate in rates))

@@ -26,11 +26,12 @@ class KeyedTable:
 
     `part` is a whole number that depends on the keys alone. A change writes new files for the
     parts that it touches and then names them in a journal entry. Until that entry exists readers
-    see the earlier state, so a job may stop at any point. One job may write at a time.
+    see the earlier state, so a job may stop at any point. One job may write at a time; readers
+    need neither `keys` nor `part`.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], part: Column | None = None
+        self, spark: SparkSession, path: str, keys: Sequence[str] = (), part: Column | None = None
     ):
         self._spark = spark
         self._path = path

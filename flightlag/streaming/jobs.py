@@ -37,13 +37,7 @@ class StreamJob:
 
     def read_live(self, spark: SparkSession) -> DataFrame:
         """The table that the job updates."""
-        return self.live_table(spark).read()
-
-    def live_table(
-        self, spark: SparkSession, keys: Sequence[str] = (), part: Column | None = None
-    ) -> KeyedTable:
-        """The store behind `read_live`."""
-        return KeyedTable(spark, self.path(), keys, part)
+        return KeyedTable(spark, self.path()).read()
 
     def count_start(self, spark: SparkSession) -> int:
         """Note a start of the job and return its number, counted from 1."""
@@ -61,7 +55,7 @@ class StreamJob:
         The number of groups must not grow with the number of rows.
         """
         spark = aggregate.sparkSession
-        table = self.live_table(spark, keys, part)
+        table = KeyedTable(spark, self.path(), keys, part)
         writer = aggregate.writeStream.outputMode("update")
         with temporary_settings(spark, SMALL_STATE):
             return self._start(writer.foreachBatch(lambda changed, _: table.upsert(changed)))

@@ -15,7 +15,7 @@ from flightlag.models.tabular import TabularFeatures
 from flightlag.operators.messages import decode_messages, valid_records
 from flightlag.schemas import CODES, RECORD_FIELDS, RECORD_NUMBERS
 from flightlag.session import temporary_settings
-from flightlag.sources.keyed_table import id_range
+from flightlag.sources.keyed_table import KeyedTable, id_range
 from flightlag.sources.tables import write_batch
 from flightlag.streaming.jobs import StreamJob
 
@@ -108,7 +108,7 @@ def score_once(messages: DataFrame, model: Model, job: StreamJob) -> StreamingQu
 
 def keep_latest_verdicts(messages: DataFrame, model: Model, job: StreamJob) -> StreamingQuery:
     """Keep one row per flight: the verdict on its newest valid message, and its message count."""
-    table = job.live_table(messages.sparkSession, ["flight_id"], id_range("flight_id"))
+    table = KeyedTable(messages.sparkSession, job.path(), ["flight_id"], id_range("flight_id"))
     shown = ["message_id", "sent_at", "Origin", "Dest", "DepDelay", "probability", "prediction"]
 
     def newest(rows: DataFrame) -> DataFrame:

@@ -98,6 +98,17 @@ def test_served_verdicts_equal_batch_scores(spark, work, tmp_path, capsys):
     assert "Previsão: A TEMPO ✅" in capsys.readouterr().out
 
 
+def test_follow_keeps_a_table_that_snapshot_copies(spark, work, tmp_path):
+    topic = tmp_path / "topic"
+    run("publish", work / "sample", topic)
+    with pytest.raises(SystemExit):
+        run("follow", topic, tmp_path / "live", "accuracy")
+    run("follow", topic, tmp_path / "live", "accuracy", "--model", work / "model")
+    run("snapshot", tmp_path / "live" / "result", tmp_path / "copy")
+    days = spark.read.parquet(f"{tmp_path}/copy").collect()
+    assert sum(day.n_messages for day in days) == spark.read.parquet(str(topic)).count()
+
+
 def test_registry_commands(spark, work, tmp_path):
     registry, topic = tmp_path / "registry", tmp_path / "topic"
     run("promote", registry, "first", "--model", work / "model")
