@@ -9,7 +9,9 @@ from flightlag.session import persisted
 from flightlag.sources import storage
 
 MONTH = ("Year", "Month")
-_STORED = {**CLEAN, FINGERPRINT: "struct<high: bigint, low: bigint>"}
+# The filing time as a plain number, for which Parquet keeps each file's minimum and maximum.
+_FILED = "report_filed_micros"
+_STORED = {**CLEAN, _FILED: "bigint", FINGERPRINT: "struct<high: bigint, low: bigint>"}
 
 
 class CleanTable:
@@ -29,17 +31,28 @@ class CleanTable:
         return self._stored().select(*CLEAN)
 
     def add(self, reports: DataFrame) -> None:
-        """Clean `reports` and append the rows not stored yet. Other months are not even read."""
+        """Clean `reports` and append the rows that are not stored yet, each to its month."""
+        filed = F.coalesce(F.unix_micros("filed_at"), F.lit(0)).alias(_FILED)
         # Fingerprints of different loads agree only if their columns come in the same order.
-        rows = clean(distinct_reports(reports.selectExpr(*REPORT), CLEAN), carry=[FINGERPRINT])
+        distinct = distinct_reports(reports.selectExpr(*REPORT), [*CLEAN, filed])
+        rows = clean(distinct, carry=[_FILED, FINGERPRINT])
         if not storage.first_data_file(self._spark, self._path):
             self._append(rows)
             return
         with persisted(rows):
-            # Copies share their month. There are no more of these than the table has folders.
-            months = [row[0] for row in rows.select(_month_number()).distinct().collect()]
-            known = self._stored().where(_month_number().isin(months)).select(FINGERPRINT)
-            self._append(rows.join(known, FINGERPRINT, "left_anti"))
+            self._append(rows.join(self._possible_copies(rows), FINGERPRINT, "left_anti"))
+
+    def _possible_copies(self, rows: DataFrame) -> DataFrame:
+        """The stored fingerprints that any of `rows` could have.
+
+        A copy shares month and filing time with its original, so other months are skipped by
+        folder and earlier loads by their files' statistics.
+        """
+        months, first, last = rows.agg(
+            F.collect_set(_month_number()), F.min(_FILED), F.max(_FILED)
+        ).first()
+        same_period = _month_number().isin(months) & F.col(_FILED).between(first, last)
+        return self._stored().where(same_period).select(FINGERPRINT)
 
     def _append(self, rows: DataFrame) -> None:
         by_month = rows.selectExpr(*_STORED).hint("rebalance", *MONTH)

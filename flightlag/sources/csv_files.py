@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlag.functions.values import quoted
 from flightlag.operators.csv_lines import CSV_FORMAT, text_records
 from flightlag.schemas import Schema, ddl
 
@@ -60,6 +61,12 @@ def read_csv(
     return reader.csv(path, schema=ddl(schema))
 
 
+def has_line_breaks(rows: DataFrame) -> bool:
+    """Whether any text in `rows` would span lines in a CSV file."""
+    texts = [quoted(name) for name, data_type in rows.dtypes if data_type == "string"]
+    return not rows.where(F.concat_ws("", *texts).rlike("[\r\n]")).isEmpty()
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name`` and ``line_text`` of every line of the files at `path`."""
     return _named_lines(spark.read.text(path, lineSep="\n"))

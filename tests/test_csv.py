@@ -7,8 +7,14 @@ import pytest
 from flightlag.operators import csv_lines
 from flightlag.queries import preparation, preparation_sql
 from flightlag.schemas import REPORT
-from flightlag.session import literal_table
-from flightlag.sources.csv_files import read_csv, read_deliveries_as_text, read_lines, write_csv
+from flightlag.session import literal_table, temporary_settings
+from flightlag.sources.csv_files import (
+    has_line_breaks,
+    read_csv,
+    read_deliveries_as_text,
+    read_lines,
+    write_csv,
+)
 from tests.builders import CSV_HEADER, csv_line, garbled, report, reports
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
 
@@ -112,18 +118,26 @@ def test_any_text_survives_a_round_trip(spark, tmp_path, single_file):
     assert_rows(read_csv(spark, str(tmp_path), TEXTS), rows)
 
 
+def test_a_file_without_line_breaks_can_be_read_in_splits(spark, tmp_path):
+    texts = awkward_texts(AWKWARD_CHARACTERS.replace("\r", ""))
+    rows = [(n, text, text) for n, text in enumerate(texts)]
+    written = literal_table(spark, rows, TEXTS)
+    assert not has_line_breaks(written)
+    assert has_line_breaks(literal_table(spark, [(1, None, "a\rb")], TEXTS))
+    write_csv(written, str(tmp_path), single_file=True)
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        assert_rows(read_csv(spark, str(tmp_path), TEXTS, line_breaks=False), rows)
+
+
 def test_empty_text_can_be_read_as_null(spark, tmp_path):
     write_csv(literal_table(spark, [(1, "", " ")], TEXTS), str(tmp_path))
     assert_rows(read_csv(spark, str(tmp_path), TEXTS, keep_empty_text=False), [(1, None, " ")])
 
 
 def test_an_export_leaves_nothing_of_the_one_before(spark, tmp_path):
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
+    with temporary_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         for ids in ([1, 2], [2, 3]):
             rows = literal_table(spark, [(n, "a", "b") for n in ids], TEXTS)
             write_csv(rows, str(tmp_path), partition_by=["id"])
-    finally:
-        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
     assert sorted(folder.name for folder in tmp_path.glob("id=*")) == ["id=2", "id=3"]
     assert {file.read_text() for file in tmp_path.glob("*/*.csv")} == {"first,last\na,b\n"}

@@ -101,9 +101,10 @@ def test_backfill_never_changes_a_known_outcome(spark, tmp_path):
 
 
 def test_loads_add_up_to_one_preparation(spark, tmp_path):
-    march = [report(), report(), report(Tail_Number="XQ-2"), report(flight_id=2, Dest=None)]
+    undated = report(flight_id=5, filed_at=None)
+    march = [report(), report(), report(Tail_Number="XQ-2"), report(Dest=None), undated]
     april = [report(flight_id=3, Month=4, Origin="")]
-    late = [report(), report(DepDelay=99.0), report(flight_id=4, Year=None)]
+    late = [report(), report(DepDelay=99.0), report(flight_id=4, Year=None), undated]
     table = CleanTable(spark, str(tmp_path))
 
     def april_files():
@@ -111,8 +112,8 @@ def test_loads_add_up_to_one_preparation(spark, tmp_path):
 
     table.add(reports(spark, *march, *april))
     before = april_files()
-    for _ in range(2):
-        table.add(reports(spark, *late))
+    for load in (late, [], late):
+        table.add(reports(spark, *load))
     assert april_files() == before
     assert_rows(table.read(), rows_of(prepare(reports(spark, *march, *april, *late))))
 
