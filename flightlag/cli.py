@@ -18,6 +18,7 @@ from flightlag.plans.publish import publish
 from flightlag.plans.score import score_table
 from flightlag.plans.train import train_and_save
 from flightlag.queries import analysis, evaluation, preparation, realtime, steps, training
+from flightlag.session import shared_folder
 from flightlag.sources.clean_table import CleanTable
 from flightlag.sources.csv_files import stream_lines, write_csv
 from flightlag.sources.keyed_table import KeyedTable
@@ -26,6 +27,8 @@ from flightlag.sources.topics import open_topic
 from flightlag.streaming import ingest, monitors, retraining, serving
 from flightlag.streaming.jobs import StreamJob
 
+log = logging.getLogger("flightlag")
+
 INPUT_SETS = {"standard": STANDARD, "pre-departure": PRE_DEPARTURE, "corrected": CORRECTED}
 PLAIN_STREAMS = {
     "records": ingest.ingest_messages,
@@ -254,7 +257,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command in the current Spark session, or in a new one as Spark is configured."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
-    logging.getLogger("flightlag").setLevel(logging.INFO)
-    result = args.handler(SparkSession.builder.appName("flightlag").getOrCreate(), args)
+    log.setLevel(logging.INFO)
+    spark = SparkSession.builder.appName("flightlag").getOrCreate()
+    log.info("Intermediate data goes to %s", shared_folder(spark))
+    result = args.handler(spark, args)
     if result is not None:
         result.show(SHOWN_ROWS, truncate=False)

@@ -6,13 +6,18 @@ from pyspark.sql import functions as F
 from flightlag.models.boosted import BoostedModel, Boosting, fit_classifier, training_set
 from flightlag.models.features import fit_features
 from flightlag.models.inputs import STANDARD, Inputs
-from flightlag.operators.sampling import TEST, TRAIN, with_side
+from flightlag.operators.sampling import TEST, TRAIN, id_columns, in_latest_year, with_side
 
 
 def split_examples(flights: DataFrame, inputs: Inputs = STANDARD) -> DataFrame:
     """The model table with any ``flight_id``, and a random fifth of flights as its test side."""
-    identity = [name for name in ["flight_id"] if name in flights.columns]
-    return inputs.model_table(with_side(flights), keep=[*identity, "side"])
+    return inputs.model_table(with_side(flights), keep=[*id_columns(flights), "side"])
+
+
+def split_by_year(flights: DataFrame, inputs: Inputs = STANDARD) -> DataFrame:
+    """The model table with any ``flight_id``, and the latest year as its test side."""
+    sides = with_side(flights, in_latest_year(flights))
+    return inputs.model_table(sides, keep=[*id_columns(flights), "side"])
 
 
 def training_side(examples: DataFrame) -> DataFrame:

@@ -39,13 +39,17 @@ def take_sample(
         bound *= 16
 
 
+def id_columns(flights: DataFrame) -> list[str]:
+    """``flight_id``, if the table has it. Reports straight from an airline do not."""
+    return ["flight_id"] if "flight_id" in flights.columns else []
+
+
 def is_held_out(flights: DataFrame, share: float = TEST_SHARE, seed: int = SEED) -> Column:
     """True for about `share` of the flights. All rows of a flight get the same answer.
 
     In a table without flight ids, each distinct row counts as a flight.
     """
-    identity = ["flight_id"] if "flight_id" in flights.columns else flights.columns
-    return uniform_draw(identity, seed) < share
+    return uniform_draw(id_columns(flights) or flights.columns, seed) < share
 
 
 def with_side(flights: DataFrame, held_out: Column | None = None) -> DataFrame:

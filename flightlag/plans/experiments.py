@@ -16,11 +16,16 @@ from flightlag.models.boosted import (
     training_set,
 )
 from flightlag.models.features import fit_features, refuse_to_replace
-from flightlag.models.inputs import STANDARD
 from flightlag.models.registry import Model, ModelRegistry
-from flightlag.models.training import held_out_side, split_examples, train, training_side
+from flightlag.models.training import (
+    held_out_side,
+    split_by_year,
+    split_examples,
+    train,
+    training_side,
+)
 from flightlag.operators.metrics import evaluate
-from flightlag.operators.sampling import SEED, TEST, TRAIN, in_latest_year, is_held_out, with_side
+from flightlag.operators.sampling import SEED, TEST, TRAIN, is_held_out, with_side
 from flightlag.session import literal_table
 
 # The usual setting first, then smaller models that would be cheaper to train and to serve.
@@ -58,11 +63,6 @@ _CONTEST = {
 }
 
 
-def split_by_year(flights: DataFrame) -> DataFrame:
-    """The model table with the latest year as its test side."""
-    return STANDARD.model_table(with_side(flights, in_latest_year(flights)), ["flight_id", "side"])
-
-
 def areas_under_curve(models: Sequence[Model], examples: DataFrame) -> list[float | None]:
     """The exact area under the ROC curve of each model on the same examples."""
     margins = [

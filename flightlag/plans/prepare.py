@@ -10,6 +10,7 @@ from flightlag.functions.values import quoted
 from flightlag.operators import cleaning, csv_lines
 from flightlag.operators.sampling import take_sample
 from flightlag.schemas import REPORT
+from flightlag.session import materialize
 from flightlag.sources.csv_files import read_csv, read_lines, write_csv
 from flightlag.sources.tables import describe_columns, read_reports, replace_table
 
@@ -73,7 +74,9 @@ def _write_clean(
         counts, *cleaning.row_counts(F.col("_copies"), cleaning.is_complete(reports))
     )
     flights = cleaning.clean(counted, wrap_midnight)
-    write_csv(flights, clean_path, single_file)
+    # Only a job's last stage counts each task once, even if it has to run again. A single file
+    # needs a further shuffle, so its rows are counted into the shared folder first.
+    write_csv(materialize(flights) if single_file else flights, clean_path, single_file)
 
     written = read_csv(reports.sparkSession, clean_path, dict(flights.dtypes))
     prepared = Prepared(written, **counts.get)

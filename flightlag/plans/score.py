@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlag.models.registry import load_model
+from flightlag.operators.sampling import id_columns
 from flightlag.sources.tables import read_clean, replace_table
 
 
@@ -12,8 +13,7 @@ def score_table(spark: SparkSession, source: str, model_folder: str, output: str
     Each row has any ``flight_id``, the model's verdict and the true label ``delayed``.
     """
     model, flights = load_model(spark, model_folder), read_clean(spark, source)
-    identity = [name for name in ["flight_id"] if name in flights.columns]
     scores = model.score(flights).select(
-        *identity, "margin", "probability", "prediction", model.features.inputs.label()
+        *id_columns(flights), "margin", "probability", "prediction", model.features.inputs.label()
     )
     return replace_table(scores, output)

@@ -7,7 +7,7 @@ from flightlag.models import features
 from flightlag.models.features import FittedFeatures, fit_features
 from flightlag.models.inputs import CORRECTED, DERIVED, PRE_DEPARTURE, STANDARD
 from flightlag.models.registry import ModelRegistry, load_model
-from flightlag.models.training import held_out_side, training_side
+from flightlag.models.training import held_out_side, split_by_year, training_side
 from flightlag.operators.sampling import with_side
 from flightlag.plans import experiments
 from flightlag.plans.end_to_end import run_all
@@ -54,7 +54,7 @@ def scaled_features(spark: SparkSession, tables: str) -> DataFrame:
 
 def feature_transform_reload(spark: SparkSession, tables: str) -> DataFrame:
     """The latest year under a transform that was fitted on earlier years, saved and loaded."""
-    examples = experiments.split_by_year(_history(spark, tables))
+    examples = split_by_year(_history(spark, tables))
     earlier, latest = training_side(examples), held_out_side(examples)
     if earlier.isEmpty():
         return _transformed_columns(latest).select("flight_id", *_TRANSFORMED)

@@ -7,6 +7,8 @@ from flightlag.schemas import CLEAN
 from flightlag.sources import storage
 from flightlag.sources.csv_files import read_csv
 
+CSV_SUFFIXES = (".csv", ".csv.gz", ".csv.bz2", ".csv.zst")
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a folder of Parquet tables keeps the table `name`."""
@@ -20,7 +22,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def is_csv(spark: SparkSession, path: str) -> bool:
     """Whether the file or folder at `path` holds CSV, compressed or not, judged by file name."""
-    return ".csv" in (storage.first_data_file(spark, path) or path.rpartition("/")[2]).lower()
+    name = storage.first_data_file(spark, path) or path
+    return name.lower().endswith(CSV_SUFFIXES)
 
 
 def read_reports(spark: SparkSession, path: str) -> DataFrame:

@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Far from UTC, so that nothing can depend on the session's time zone unnoticed.
     "spark.sql.session.timeZone": "Asia/Kathmandu",
+    # One test module loses shuffle output far more often than any cluster would.
+    "spark.stage.maxConsecutiveAttempts": "100",
     # Bookkeeping that costs thousands of tiny jobs more than it gives them.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",

@@ -137,11 +137,16 @@ def test_upkeep_commands(spark, small_tables, raw, work, tmp_path):
     assert not log.where("source = 'report'").isEmpty()
 
 
-def test_run_refuses_a_used_folder(spark, raw, tmp_path, capsys):
-    run("run", raw, tmp_path, *FEW_TREES)
-    assert "n_mismatched" in capsys.readouterr().out
+def test_run_takes_plain_csv_without_ids_but_no_used_folder(spark, raw, tmp_path, capsys):
+    write_csv(spark.read.parquet(raw).drop("flight_id", "filed_at"), f"{tmp_path}/in", True)
+    (source,) = tmp_path.glob("in/*.csv")
+    run("run", source, tmp_path / "out", *FEW_TREES)
+    shown = capsys.readouterr().out.replace(" ", "").split()
+    header, figures = (line.split("|") for line in shown[1:4:2])
+    summary = dict(zip(header, figures))
+    assert summary["n_scored"] == summary["clean_rows"] and summary["n_mismatched"] == "0"
     with pytest.raises(FileExistsError):
-        run("run", raw, tmp_path, *FEW_TREES)
+        run("run", source, tmp_path / "out", *FEW_TREES)
 
 
 def test_query_stores_its_result(spark, small_tables, tmp_path):
