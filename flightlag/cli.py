@@ -17,12 +17,13 @@ from flightlag.plans.prepare import prepare_deliveries, prepare_reports
 from flightlag.plans.publish import publish
 from flightlag.plans.score import score_table
 from flightlag.plans.train import train_and_save
-from flightlag.queries import analysis, evaluation, preparation, realtime, steps, training
+from flightlag.queries import TABLES, analysis, evaluation, preparation, realtime, steps, training
 from flightlag.session import shared_folder
 from flightlag.sources.clean_table import CleanTable
 from flightlag.sources.csv_files import stream_lines, write_csv
 from flightlag.sources.keyed_table import KeyedTable
-from flightlag.sources.tables import read_clean, replace_table
+from flightlag.sources.storage import refuse_overlap
+from flightlag.sources.tables import read_clean, replace_table, table_path
 from flightlag.sources.topics import open_topic
 from flightlag.streaming import ingest, monitors, retraining, serving
 from flightlag.streaming.jobs import StreamJob
@@ -118,6 +119,7 @@ def _follow(spark: SparkSession, args: Arguments) -> None:
 
 def _snapshot(spark: SparkSession, args: Arguments) -> DataFrame:
     """Copy the present rows of a table that is updated by key into plain Parquet."""
+    refuse_overlap(spark, [args.output], [args.table])
     return replace_table(KeyedTable(spark, args.table).read(), args.output)
 
 
@@ -133,6 +135,7 @@ def _run(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _export(spark: SparkSession, args: Arguments) -> None:
     """Export a clean table as CSV, one folder per month or one file in all."""
+    refuse_overlap(spark, [args.output], [args.clean])
     by_month = () if args.single_file else ("Year", "Month")
     write_csv(read_clean(spark, args.clean), args.output, args.single_file, by_month)
 
@@ -185,8 +188,10 @@ def _retrain(spark: SparkSession, args: Arguments) -> None:
 
 def _query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a named query on a folder of Parquet tables."""
-    result = QUERIES[args.name](spark, args.tables)
-    return replace_table(result, args.output) if args.output else result
+    if not args.output:
+        return QUERIES[args.name](spark, args.tables)
+    refuse_overlap(spark, [args.output], [table_path(args.tables, name) for name in TABLES])
+    return replace_table(QUERIES[args.name](spark, args.tables), args.output)
 
 
 def _messages(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -248,7 +253,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_retrain, "topic clean registry folder", boosted, streamed)
     query = command(_query, "")
     query.add_argument("name", metavar="NAME", choices=sorted(QUERIES), help="one of: %(choices)s")
-    query.add_argument("tables", metavar="TABLES")
+    query.add_argument("tables", metavar="TABLES", help=f"a folder with {', '.join(TABLES)}")
     query.add_argument("--output", help="a Parquet table to replace with the result")
     return parser
 

@@ -23,9 +23,17 @@ def prepare(reports: DataFrame, wrap: bool = False) -> DataFrame:
     return clean(drop_copies(reports), wrap)
 
 
+def prepare_columns(reports: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """`columns` of `prepare`, shuffling only those and a fingerprint to find the copies."""
+    marked = reports.withColumn(FINGERPRINT, fingerprint(reports.columns))
+    cleaned = clean(marked, carry=[FINGERPRINT])
+    return cleaned.select(*columns, FINGERPRINT).distinct().drop(FINGERPRINT)
+
+
 def clean(reports: DataFrame, wrap: bool = False, carry: Sequence[str] = ()) -> DataFrame:
     """The row-by-row part of `prepare`. Columns named in `carry` are kept as well."""
-    return drop_incomplete(convert_clocks(keep_clean_columns(reports, carry), wrap))
+    converted = convert_clocks(keep_clean_columns(reports, carry), wrap)
+    return drop_incomplete(converted, clean_columns(reports))
 
 
 def drop_copies(reports: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from flightlag.operators.correlation import correlation_matrix
 from flightlag.reports.punctuality import delays_by_weekday
 from flightlag.schemas import MEASURES
+from flightlag.sources.storage import refuse_overlap
 from flightlag.sources.tables import describe_columns, read_clean, replace_table
 
 log = logging.getLogger(__name__)
@@ -39,9 +40,11 @@ class Exploration:
 
 def explore(spark: SparkSession, source: str, output: str) -> Exploration:
     """Write both reports on the clean table at `source` under `output`, replacing earlier ones."""
+    correlation_path, weekday_path = f"{output}/correlation", f"{output}/late_by_weekday"
+    refuse_overlap(spark, [correlation_path, weekday_path], [source])
     flights = read_clean(spark, source)
     log.info("Input columns: %s", describe_columns(flights))
     return Exploration(
-        replace_table(correlation_matrix(flights, MEASURES), f"{output}/correlation"),
-        replace_table(delays_by_weekday(flights), f"{output}/late_by_weekday"),
+        replace_table(correlation_matrix(flights, MEASURES), correlation_path),
+        replace_table(delays_by_weekday(flights), weekday_path),
     )

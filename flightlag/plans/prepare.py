@@ -12,6 +12,7 @@ from flightlag.operators.sampling import take_sample
 from flightlag.schemas import REPORT
 from flightlag.session import materialize
 from flightlag.sources.csv_files import read_csv, read_lines, write_csv
+from flightlag.sources.storage import refuse_overlap
 from flightlag.sources.tables import describe_columns, read_reports, replace_table
 
 log = logging.getLogger(__name__)
@@ -36,6 +37,7 @@ def prepare_reports(
     single_file: bool = False,
 ) -> Prepared:
     """Clean the reports at `source`, in Parquet or CSV with a header; replaces both outputs."""
+    refuse_overlap(spark, [clean_path, sample_path], [source])
     reports = read_reports(spark, source)
     return _write_clean(reports, clean_path, sample_path, wrap_midnight, single_file)
 
@@ -50,6 +52,7 @@ def prepare_deliveries(
     single_file: bool = False,
 ) -> Prepared:
     """Clean delivered CSV files by the declared schema, setting broken lines aside."""
+    refuse_overlap(spark, [clean_path, sample_path, quarantine_path], [source])
     lines = csv_lines.classify_lines(read_lines(spark, source), REPORT)
     set_aside = replace_table(csv_lines.rejected_lines(lines), quarantine_path)
     log.info("Lines set aside in %s: %d", quarantine_path, set_aside.count())

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightlag.models.registry import load_model
 from flightlag.operators.sampling import id_columns
+from flightlag.sources.storage import refuse_overlap
 from flightlag.sources.tables import read_clean, replace_table
 
 
@@ -12,6 +13,7 @@ def score_table(spark: SparkSession, source: str, model_folder: str, output: str
 
     Each row has any ``flight_id``, the model's verdict and the true label ``delayed``.
     """
+    refuse_overlap(spark, [output], [source, model_folder])
     model, flights = load_model(spark, model_folder), read_clean(spark, source)
     scores = model.score(flights).select(
         *id_columns(flights), "margin", "probability", "prediction", model.features.inputs.label()

@@ -1,9 +1,18 @@
 """Every job and report as a function of a session and a folder of Parquet tables.
 
-The folder holds ``flight_reports``, ``flight_csv_lines``, ``flight_history``, ``flight_messages``,
-``score_log``, ``saved_features`` and ``saved_trees``, each as ``<name>.parquet``. A query that
-writes does so in a new folder under ``spark.checkpoint.dir``.
+A query that writes does so in a new folder under ``spark.checkpoint.dir``.
 
 Beside each module lies one ending in ``_sql``, which states the same results in DuckDB's SQL.
 The tests hold the two against each other.
 """
+
+# What the folder holds, each as <name>.parquet.
+TABLES = {
+    "flight_reports": "raw reports as filed, with copies, corrections and errors",
+    "flight_csv_lines": "delivered CSV files, a row per line with its file_name and line_no",
+    "flight_history": "clean flights of earlier years",
+    "flight_messages": "the topic that the scoring jobs read",
+    "score_log": "the probability that a model_version gave a flight, and any known ArrDelay",
+    "saved_features": "the feature transform of the model in service",
+    "saved_trees": "the trees of the model in service",
+}

@@ -20,7 +20,8 @@ def _history(spark: SparkSession, tables: str) -> DataFrame:
 
 def delays_by_weekday(spark: SparkSession, tables: str) -> DataFrame:
     """Late arrivals on each weekday, straight from raw reports."""
-    return punctuality.delays_by_weekday(cleaning.prepare(_reports(spark, tables)))
+    flights = cleaning.prepare_columns(_reports(spark, tables), ["DayOfWeek", "ArrDelay"])
+    return punctuality.delays_by_weekday(flights)
 
 
 def explore_flights(spark: SparkSession, tables: str) -> DataFrame:

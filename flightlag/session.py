@@ -1,6 +1,7 @@
 """What the jobs need from a Spark session: shared scratch space and small literal tables."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flightlag.schemas import Schema, ddl
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SETTINGS_LOCK = threading.RLock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -60,14 +62,15 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: Schema)
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply `settings` within the block. A stream that is started there keeps them."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+    with _SETTINGS_LOCK:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

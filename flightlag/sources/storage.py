@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -50,6 +51,20 @@ def first_data_file(spark: SparkSession, path: str) -> str | None:
     return None
 
 
+def refuse_overlap(spark: SparkSession, outputs: Sequence[str], inputs: Sequence[str]) -> None:
+    """Raise if replacing one of `outputs` would also remove an input or another output."""
+
+    def as_folder(path: str) -> str:
+        file_system, location = _locate(spark, path)
+        return file_system.makeQualified(location).toString().rstrip("/") + "/"
+
+    folders = [as_folder(path) for path in (*outputs, *inputs)]
+    for position, output in enumerate(folders[: len(outputs)]):
+        for other in folders[:position] + folders[position + 1 :]:
+            if other.startswith(output):
+                raise ValueError(f"Replacing {output} would remove {other}")
+
+
 def read_json(spark: SparkSession, path: str) -> dict:
     """The content of a small JSON file."""
     file_system, location = _locate(spark, path)

@@ -12,6 +12,7 @@ def test_prepare_drops_copies_before_columns(spark):
     clean = cleaning.prepare(raw)
     assert clean.dtypes == list(CLEAN.items())
     assert clean.count() == 2
+    assert_rows(cleaning.prepare_columns(raw, ["Origin", "DepDelay"]), [("XAA", 5.0)] * 2)
 
 
 def test_only_kept_columns_can_make_a_report_incomplete(spark):

@@ -52,6 +52,14 @@ def test_prepare_reads_csv_and_replaces_its_outputs(spark, small_tables, tmp_pat
     assert f"clean: {len(expected)}" in caplog.text
 
 
+@pytest.mark.parametrize("clean, sample", [("in", "b"), (".", "../b"), ("a", "a/b"), ("a/", "a")])
+def test_prepare_never_replaces_its_input_or_its_other_output(spark, tmp_path, clean, sample):
+    reports(spark, report()).write.parquet(f"{tmp_path}/in")
+    with pytest.raises(ValueError, match="would remove"):
+        run("prepare", tmp_path / "in", f"{tmp_path}/{clean}", f"{tmp_path}/{sample}")
+    assert spark.read.parquet(f"{tmp_path}/in").count() == 1
+
+
 def test_prepare_counts_an_empty_input(spark, tmp_path):
     reports(spark).write.parquet(f"{tmp_path}/raw")
     prepared = prepare_reports(spark, f"{tmp_path}/raw", f"{tmp_path}/clean", f"{tmp_path}/sample")
