@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightlag.models.boosted import BoostedModel, Boosting
+from flightlag.models.boosted import BoostedModel, Boosting, model_paths
 from flightlag.models.inputs import CORRECTED, PRE_DEPARTURE, STANDARD
 from flightlag.models.registry import ModelRegistry, load_model
 from flightlag.plans import experiments, upkeep
@@ -125,6 +125,7 @@ def _snapshot(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _tune(spark: SparkSession, args: Arguments) -> DataFrame:
     """Try several settings of the classifier, and save a model with the best."""
+    refuse_overlap(spark, model_paths(args.model), [args.clean])
     return experiments.tune(read_clean(spark, args.clean), args.model, overwrite=args.overwrite)
 
 

@@ -13,6 +13,7 @@ from flightlag.models.training import held_out_side, split_examples, train, with
 from flightlag.operators.metrics import CONFUSION, QUALITY, evaluate
 from flightlag.operators.sampling import TRAIN
 from flightlag.session import materialize
+from flightlag.sources.storage import refuse_overlap
 from flightlag.sources.tables import read_clean
 
 log = logging.getLogger(__name__)
@@ -58,6 +59,7 @@ def train_and_save(
 
     A saved model is replaced only with `overwrite`, which is checked before the work starts.
     """
+    refuse_overlap(spark, model_paths(model_folder), [source])
     refuse_to_replace(spark, model_paths(model_folder), overwrite)
     # Training passes over the rows several times, so the few columns it needs are set aside once.
     examples = materialize(split_examples(read_clean(spark, source), inputs))

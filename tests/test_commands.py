@@ -93,6 +93,12 @@ def test_train_replaces_a_model_only_when_told_to(work, tmp_path, capsys):
     assert "weighted_recall" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("command", ["train", "tune"])
+def test_a_model_never_replaces_the_table_it_learns_from(spark, tmp_path, command):
+    with pytest.raises(ValueError, match="would remove"):
+        run(command, tmp_path / "features", tmp_path, "--overwrite")
+
+
 def test_served_verdicts_equal_batch_scores(spark, work, tmp_path, capsys):
     run("score", work / "sample", work / "model", tmp_path / "scores")
     run("publish", work / "sample", tmp_path / "topic")
