@@ -8,10 +8,12 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flightlag.schemas import Schema, ddl
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MAX_BROADCAST_ROWS = 1_000_000
 _SETTINGS_LOCK = threading.RLock()
 
 
@@ -43,6 +45,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Count these narrow `rows`, and mark them to be broadcast if few and to be shuffled if not."""
+    return F.broadcast(rows) if rows.count() <= max_rows else rows.hint("merge")
+
+
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the block. Any that are lost there are computed again."""
