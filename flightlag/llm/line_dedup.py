@@ -20,13 +20,12 @@ from pyspark.sql import functions as F
 
 from flightlag.llm.corpus import identified, map_chunks
 from flightlag.llm.exchange import Sieve, records_with_shared_keys
-from flightlag.llm.words import GOLDEN, mix
+from flightlag.llm.words import GOLDEN, GOLDEN_INVERSE, mix
 from flightlag.session import materialize
 
 _PLACE = ["doc_id", "line_no"]
 _ANCHOR_CHARS = 24
 _GAP_BITS = 31
-_INVERSE = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
 
 
 def repeated_lines(docs: DataFrame, max_edits: int = 1, min_length: int = 10) -> DataFrame:
@@ -183,12 +182,12 @@ def _variants(line: str, max_edits: int) -> np.ndarray:
     powers = np.cumprod(np.full(len(characters), GOLDEN))
     prefix = np.concatenate([np.zeros(1, np.uint64), np.cumsum(characters * powers)])
     whole = prefix[-1:]
-    hashes = [whole, prefix[:-1] + (whole - prefix[1:]) * _INVERSE]
+    hashes = [whole, prefix[:-1] + (whole - prefix[1:]) * GOLDEN_INVERSE]
     gaps = [np.zeros(1, np.int64), np.arange(1, len(prefix))]
     if max_edits > 1:
         first, second = np.triu_indices(len(characters), 1)
         between, after = prefix[second] - prefix[first + 1], whole - prefix[second + 1]
-        hashes.append(prefix[first] + (between + after * _INVERSE) * _INVERSE)
+        hashes.append(prefix[first] + (between + after * GOLDEN_INVERSE) * GOLDEN_INVERSE)
         gaps.append(first + 1 | second << _GAP_BITS)
     return np.stack([np.concatenate(hashes).view(np.int64), np.concatenate(gaps)])
 

@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 
 from flightlag.llm.decontamination import find_contamination
 from flightlag.llm.jaccard_join import similarity_components
+from flightlag.llm.language_model import fit_language_model
 from flightlag.llm.line_dedup import drop_repeated_lines
 from flightlag.llm.packing import pack_documents
+from flightlag.llm.quality import fit_quality
+from flightlag.llm.substring_dedup import remove_repeated_spans
 from flightlag.llm.toxicity import fit_toxicity
 from flightlag.sources.tables import read_table
 
+GOOD_FROM = 0.3
 TOXIC_FROM = 0.5
 
 
@@ -46,6 +50,13 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being good text."""
+    docs = read_table(spark, folder, "documents")
+    scored = fit_quality(docs, training_labels(spark, folder)).score(docs)
+    return scored.select(*_verdict("quality", GOOD_FROM), "size_difference")
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity, and how many of its sentences offend."""
     docs = read_table(spark, folder, "documents")
@@ -54,6 +65,22 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(*_verdict("toxicity", TOXIC_FROM), n_offending)
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model of all folds but fold 1."""
+    docs = read_table(spark, folder, "documents")
+    model = fit_language_model(docs.where(~F.coalesce(in_fold(1), F.lit(False))))
+    return model.score(docs).select(
+        "doc_id",
+        in_fold(1).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of documents that are linked by 85% of their four-word shingles."""
     docs = read_table(spark, folder, "documents")
@@ -66,6 +93,13 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines_removed", "text")
 
 
+def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each text without the windows of 35 words that occur twice."""
+    cut = remove_repeated_spans(read_table(spark, folder, "documents"))
+    spaced = F.regexp_replace("text", r"[ \x09-\x0D]{2,}|[\x09-\x0D]", " ")
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.trim(spaced), 256).alias("kept_sha256"))
+
+
 def _verdict(score: str, threshold: float) -> list[Column]:
     return [
         F.col("doc_id"),

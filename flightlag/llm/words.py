@@ -12,6 +12,7 @@ ALPHANUMERIC = np.array([byte > 127 or bytes([byte]).isalnum() for byte in range
 
 # An odd multiplier with well spread bits: 2**64 divided by the golden ratio.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+GOLDEN_INVERSE = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
 
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _LONG_WORD = 64
@@ -77,6 +78,14 @@ def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(grams)
 
 
+def window_hashes(hashes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the `size` items from each of `starts` on, at a cost that `size` does not raise."""
+    prefix = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * np.cumprod(np.full(len(hashes), GOLDEN)), out=prefix[1:])
+    shift = np.cumprod(np.full(len(hashes), GOLDEN_INVERSE))
+    return mix((prefix[starts + size] - prefix[starts]) * shift[starts])
+
+
 def window_minima(hashes: np.ndarray, width: int) -> np.ndarray:
     """For the `width` hashes from each position on, the position of the least.
 
