@@ -2,7 +2,9 @@
 
 One Zstandard dictionary is built from good text and one from bad. A text compresses better with
 the dictionary of its kind, and a logistic curve, fitted on examples that neither dictionary has
-seen, turns the normalised difference of the two sizes into a probability.
+seen, turns the normalised difference of the two sizes into a probability. Text that only
+repeats itself needs no dictionary and shows no difference, so the curve also sees how far a text
+compresses at all.
 """
 
 from dataclasses import dataclass, replace
@@ -20,37 +22,42 @@ from flightlag.llm.examples import labelled_sample
 _BLOCK_BYTES = 1024
 _LEVEL = 3
 _RIDGE = 1e-2
+_MEASURES = ["size_difference", "log_ratio"]
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The two dictionaries, and the curve over the difference that they make."""
+    """The two dictionaries, and the intercept and the weights of `_MEASURES` in the curve."""
 
     good: bytes
     bad: bytes
-    intercept: float = 0.0
-    slope: float = 0.0
+    weights: tuple[float, ...] = (0.0, 0.0, 0.0)
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add ``size_difference`` and ``quality``, the probability that the whole text is good.
+        """Add ``quality``, the probability that the whole text is good, and what it rests on.
 
-        The difference is (bad - good) / (bad + good) of the compressed sizes, and 0 for a null or
-        empty text. Every row is kept, repeats too; columns of the new names are replaced.
+        That is ``size_difference``, the bytes that the good dictionary saves over the bad one
+        per byte of text, and ``log_ratio``, the logarithm of compressed over plain size. Both are
+        0 for a null or empty text. Every row is kept, repeats too, and columns of the new names
+        are replaced.
         """
         model = docs.sparkSession.sparkContext.broadcast(self)
-        measure = text_function(docs.sparkSession, lambda texts: model.value.measure(texts), "double")
-        measured = docs.withColumn("size_difference", measure("text"))
-        margin = self.intercept + self.slope * F.col("size_difference")
-        return measured.withColumn("quality", 1 / (1 + F.exp(-margin)))
-
-    def measure(self, texts: pa.Array) -> pa.Array:
-        """The normalised size difference of each text."""
+        returns = ", ".join(f"{name} double" for name in _MEASURES)
+        measure = text_function(docs.sparkSession, lambda texts: model.value.measure(texts), returns)
+        measures = {name: F.col("quality")[name] for name in _MEASURES}
+        intercept, *slopes = self.weights
+        margin = intercept + sum(slope * value for slope, value in zip(slopes, measures.values()))
+        measured = docs.withColumn("quality", measure("text"))
+        return measured.withColumns(measures | {"quality": 1 / (1 + F.exp(-margin))})
+
+    def measure(self, texts: pa.Array) -> pa.StructArray:
+        """The `_MEASURES` of each text."""
         blocks = [_blocks(text) for text in texts.to_pylist()]
-        good, bad = (
-            np.array([sum(len(compress(block)) for block in own) for own in blocks])
-            for compress in (_compressor(self.good).compress, _compressor(self.bad).compress)
+        good, bad, plain = (
+            np.array([sum(len(encode(block)) for block in own) or 1 for own in blocks])
+            for encode in (_compressor(self.good).compress, _compressor(self.bad).compress, bytes)
         )
-        return pa.array((bad - good) / np.maximum(bad + good, 1))
+        return pa.StructArray.from_arrays([(bad - good) / plain, np.log(good / plain)], _MEASURES)
 
 
 def fit_quality(
@@ -75,9 +82,9 @@ def fit_quality(
         for wanted in (1, 0)
     )
     model = QualityModel(good, bad)
-    measured = model.score(examples.where(~for_dictionaries)).select("size_difference", "label")
-    intercept, slope = _logistic_curve(*np.array(sorted(measured.collect())).reshape(-1, 2).T)
-    return replace(model, intercept=intercept, slope=slope)
+    measured = model.score(examples.where(~for_dictionaries)).select("label", *_MEASURES)
+    columns = np.array(sorted(measured.collect())).reshape(-1, 1 + len(_MEASURES)).T
+    return replace(model, weights=_logistic_curve(columns[1:], columns[0]))
 
 
 def _blocks(text: bytes) -> list[bytes]:
@@ -100,13 +107,14 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(_LEVEL, content, write_content_size=False, write_dict_id=False)
 
 
-def _logistic_curve(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Intercept and slope by Newton's method, with a ridge that keeps separable data finite."""
-    scale = values.std() if len(values) and values.std() else 1.0
-    design, weights = np.stack([np.ones_like(values), values / scale]), np.zeros(2)
+def _logistic_curve(values: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
+    """Intercept and slopes by Newton's method, with a ridge that keeps separable data finite."""
+    design = np.vstack([np.ones_like(labels), values])
+    scales = np.array([(row.std() if len(row) else 0) or 1 for row in design])
+    design, weights = design / scales[:, None], np.zeros(len(design))
     for _ in range(100):
         chances = 0.5 + 0.5 * np.tanh(weights @ design / 2)
-        curvature = design * (chances * (1 - chances)) @ design.T + _RIDGE * np.eye(2)
+        curvature = design * (chances * (1 - chances)) @ design.T + _RIDGE * np.eye(len(design))
         step = np.linalg.solve(curvature, design @ (labels - chances) - _RIDGE * weights)
         weights += step / max(1.0, np.abs(step).max())
-    return float(weights[0]), float(weights[1] / scale)
+    return tuple((weights / scales).tolist())
