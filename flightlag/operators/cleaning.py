@@ -50,8 +50,11 @@ def distinct_reports(reports: DataFrame, columns: Iterable[Column | str]) -> Dat
 
 
 def clean_columns(reports: DataFrame) -> list[str]:
-    """The clean table's columns that `reports` has. Sources without flight ids lack some."""
+    """The clean table's columns. `reports` may lack ``flight_id``, but none of the others."""
     present = set(reports.columns)
+    missing = [name for name in CLEAN if name not in present and name != "flight_id"]
+    if missing:
+        raise ValueError(f"The flights lack the columns {', '.join(missing)}")
     return [name for name in CLEAN if name in present]
 
 

@@ -10,7 +10,7 @@ from flightlag.functions.values import quoted
 from flightlag.operators import cleaning, csv_lines
 from flightlag.operators.sampling import take_sample
 from flightlag.schemas import REPORT
-from flightlag.session import materialize
+from flightlag.session import persisted
 from flightlag.sources.csv_files import read_csv, read_lines, write_csv
 from flightlag.sources.storage import refuse_overlap
 from flightlag.sources.tables import describe_columns, read_reports, replace_table
@@ -53,11 +53,17 @@ def prepare_deliveries(
 ) -> Prepared:
     """Clean delivered CSV files by the declared schema, setting broken lines aside."""
     refuse_overlap(spark, [clean_path, sample_path, quarantine_path], [source])
-    lines = csv_lines.classify_lines(read_lines(spark, source), REPORT)
-    set_aside = replace_table(csv_lines.rejected_lines(lines), quarantine_path)
-    log.info("Lines set aside in %s: %d", quarantine_path, set_aside.count())
-    reports = csv_lines.typed_records(lines, REPORT)
-    return _write_clean(reports, clean_path, sample_path, wrap_midnight, single_file)
+    with persisted(csv_lines.classify_lines(read_lines(spark, source), REPORT)) as lines:
+        quarantine(csv_lines.rejected_lines(lines), quarantine_path)
+        reports = csv_lines.typed_records(lines, REPORT)
+        return _write_clean(reports, clean_path, sample_path, wrap_midnight, single_file)
+
+
+def quarantine(rows: DataFrame, path: str) -> DataFrame:
+    """Replace the table at `path` with rows that were set aside, and report where they are."""
+    stored = replace_table(rows, path)
+    log.info("Rows set aside in %s: %d", path, stored.count())
+    return stored
 
 
 def write_sample(flights: DataFrame, path: str, n_rows: int | None = None) -> DataFrame:
@@ -77,9 +83,8 @@ def _write_clean(
         counts, *cleaning.row_counts(F.col("_copies"), cleaning.is_complete(reports))
     )
     flights = cleaning.clean(counted, wrap_midnight)
-    # Only a job's last stage counts each task once, even if it has to run again. A single file
-    # needs a further shuffle, so its rows are counted into the shared folder first.
-    write_csv(materialize(flights) if single_file else flights, clean_path, single_file)
+    # Only a job's last stage counts each task once, so no shuffle may follow the counts.
+    write_csv(flights, clean_path, single_file)
 
     written = read_csv(reports.sparkSession, clean_path, dict(flights.dtypes))
     prepared = Prepared(written, **counts.get)

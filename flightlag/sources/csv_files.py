@@ -1,13 +1,16 @@
 """CSV files with a header, written so that any text survives the trip."""
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 from flightlag.functions.values import quoted
 from flightlag.operators.csv_lines import CSV_FORMAT, text_records
-from flightlag.schemas import Schema, ddl
+from flightlag.schemas import Schema
+from flightlag.sources import storage
 
 # Spark's defaults trim text and escape with backslashes, which loses data both ways.
 _DIALECT = {
@@ -19,23 +22,40 @@ _DIALECT = {
 # Spark reads any field equal to its null value as null. With a value that no text has, only
 # fields without any characters remain null, and "" stays empty text.
 _NO_SUCH_TEXT = "\0no such text\0"
+_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+_MARKER = "_layout.json"
+_FOLDER_PREFIX = "of_"
+# Files whose text has line breaks cannot be split, so no file gets more than a task can take.
+MAX_ROWS_PER_FILE = 1_000_000
+# Set this to true to read CSV from other tools whose quoted text spans lines.
+LINE_BREAKS_SETTING = "spark.flightlag.csv.lineBreaks"
 
 
 def write_csv(
     rows: DataFrame, path: str, single_file: bool = False, partition_by: Sequence[str] = ()
 ) -> None:
-    """Replace the folder at `path` with CSV files that each have a header.
+    """Replace the folder at `path` with CSV files that each have a header and all columns.
 
-    `partition_by` gives one subfolder per combination of values. `single_file` is for handing
-    data to a tool that takes one file: the rows are still computed in parallel, but one task
-    has to write them all.
+    `partition_by` gives one subfolder per combination of values. With `single_file` the rows are
+    still encoded in parallel, and the parts then joined. A marker beside the files tells
+    `read_csv` whether any text spans lines.
     """
+    spark, seen = rows.sparkSession, Observation()
+    texts = [quoted(name) for name, data_type in rows.dtypes if data_type == "string"]
+    all_text = F.concat_ws("", F.lit(""), *texts)
+    spans_lines = all_text.contains("\n") | all_text.contains("\r")
+    folders = {f"{_FOLDER_PREFIX}{name}": F.col(name) for name in partition_by}
+    placed = rows.withColumns(folders).hint("rebalance", *folders) if folders else rows
+    writer = placed.observe(seen, F.count_if(spans_lines).alias("n")).write
+    writer.options(**_DIALECT, timestampFormat=_TIMESTAMP_FORMAT, partitionOverwriteMode="static")
     if single_file:
-        rows = rows.repartition(1)
-    elif partition_by:
-        rows = rows.hint("rebalance", *partition_by)
-    writer = rows.write.options(**_DIALECT, partitionOverwriteMode="static")
-    writer.partitionBy(*partition_by).mode("overwrite").csv(path)
+        head = spark.range(0, numPartitions=1).select([F.lit("").alias(n) for n in rows.columns])
+        write_head = partial(head.write.options(**_DIALECT).csv, mode="overwrite")
+        storage.write_as_one_file(spark, path, write_head, partial(writer.csv, header=False))
+    else:
+        writer.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy(*folders)
+        writer.csv(path, mode="overwrite")
+    storage.create_json(spark, f"{path}/{_MARKER}", {"line_breaks": seen.get.get("n", 0) > 0})
 
 
 def read_csv(
@@ -44,27 +64,56 @@ def read_csv(
     schema: Schema | None = None,
     infer: bool = False,
     keep_empty_text: bool = True,
-    line_breaks: bool = True,
+    line_breaks: bool | None = None,
     sep: str = ",",
 ) -> DataFrame:
-    """Read a CSV file or folder with headers; a value that misfits its type stops the job.
-
-    `schema` lists the files' columns in order. Without it they are named by the header and are
-    text, or with `infer` get the types that an extra pass over the data finds. A file whose text
-    may hold `line_breaks` is read by one task, so turn that off for large files that have none.
-    """
-    reader = spark.read.options(**_DIALECT, multiLine=line_breaks, mode="FAILFAST", sep=sep)
-    if keep_empty_text:
-        reader = reader.option("nullValue", _NO_SUCH_TEXT)
-    if schema is None:
-        return reader.csv(path, inferSchema=infer)
-    return reader.csv(path, schema=ddl(schema))
+    """Read a CSV file or folder with headers. A misfit value or a differing header stops the job.
 
+    `schema` has the types of the columns by name, and is used if it knows all in the header.
+    Otherwise they are text, or with `infer` get the types that an extra pass finds.
 
-def has_line_breaks(rows: DataFrame) -> bool:
-    """Whether any text in `rows` would span lines in a CSV file."""
-    texts = [quoted(name) for name, data_type in rows.dtypes if data_type == "string"]
-    return not rows.where(F.concat_ws("", *texts).rlike("[\r\n]")).isEmpty()
+    Files are read in splits, unless their text has `line_breaks`. For files of `write_csv` that
+    is known; for others it is what `LINE_BREAKS_SETTING` says, and by default false.
+    """
+    marked = _marked_line_breaks(spark, path)
+    if line_breaks is None:
+        configured = spark.conf.get(LINE_BREAKS_SETTING, "false").lower() == "true"
+        line_breaks = configured if marked is None else marked
+    null_value = _NO_SUCH_TEXT if keep_empty_text else ""
+    options = _DIALECT | {"multiLine": line_breaks, "sep": sep, "nullValue": null_value}
+
+    def reader():
+        return spark.read.options(**options, mode="FAILFAST")
+
+    headed = reader().csv(path)
+    names = [name for name in headed.columns if not name.startswith(_FOLDER_PREFIX)]
+    if schema and schema.keys() >= set(names):
+        types = [schema[name] for name in names]
+    else:
+        found = dict((reader().csv(path, inferSchema=True) if infer else headed).dtypes)
+        types = [found[name] for name in names]
+
+    # Spark calls a column with a blank header _c and its position, but checks it as the null value.
+    written = names
+    if f"_c{len(names) - 1}" == names[-1] and reader().csv(path, header=False).first()[len(names) - 1] is None:
+        written = [*names[:-1], null_value]
+    parsed = {kind: DataType.fromDDL(kind) for kind in set(types)}
+    fields = [StructField(name, parsed[kind]) for name, kind in zip(written, types)]
+    # All fields of other tools' lines are parsed, so that a line that was cut in two is noticed.
+    checked = reader().options(enforceSchema=False, columnPruning=marked is False)
+    rows = checked.csv(path, StructType(fields))
+    return rows.toDF(*names, *rows.columns[len(names) :]).selectExpr(*map(quoted, names))
+
+
+def _marked_line_breaks(spark: SparkSession, path: str) -> bool | None:
+    """What the marker says that lies in the folder at `path` or above its files, if there is one."""
+    folder = storage.qualified(spark, path)
+    if storage.is_file(spark, path):
+        folder = folder.rpartition("/")[0]
+    while folder.rpartition("/")[2].startswith(_FOLDER_PREFIX):
+        folder = folder.rpartition("/")[0]
+    marker = f"{folder}/{_MARKER}"
+    return storage.read_json(spark, marker)["line_breaks"] if storage.exists(spark, marker) else None
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

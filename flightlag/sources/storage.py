@@ -2,10 +2,12 @@
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import SparkSession
 
+_COPY_BUFFER_BYTES = 1 << 20
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -58,17 +60,62 @@ def first_data_file(spark: SparkSession, path: str) -> str | None:
 
 
 def refuse_overlap(spark: SparkSession, outputs: Sequence[str], inputs: Sequence[str]) -> None:
-    """Raise if replacing one of `outputs` would also remove an input or another output."""
+    """Raise if replacing one of `outputs` would remove all or part of an input or another output."""
+    folders = [f"{qualified(spark, path)}/" for path in (*outputs, *inputs)]
+    for position, output in enumerate(folders[: len(outputs)]):
+        for other in folders[position + 1 :]:
+            if other.startswith(output) or output.startswith(other):
+                raise ValueError(f"Replacing {output} would remove data of {other}")
+
+
+def write_as_one_file(
+    spark: SparkSession,
+    path: str,
+    write_head: Callable[[str], None],
+    write_parts: Callable[[str], None],
+) -> None:
+    """Let `write_head` make a folder of one file at `path`, and append what `write_parts` writes.
+
+    A store that can concatenate files, such as HDFS, moves no data for that. On any other the
+    bytes are streamed through this process.
+    """
+    write_head(path)
+    target, folder = f"{path}/{first_data_file(spark, path)}", f"{path}/_parts-{uuid.uuid4().hex}"
+    file_system, final = _locate(spark, target)
+    write_parts(folder)
+    (_, location), (_, joined) = _locate(spark, folder), _locate(spark, f"{folder}/joined")
+    parts = [
+        status.getPath()
+        for status in file_system.listStatus(location)
+        if status.getLen() and not status.getPath().getName().startswith(("_", "."))
+    ]
+    hadoop = spark._jvm.org.apache.hadoop
+    can_concat = file_system.hasPathCapability(joined, "fs.capability.paths.concat")
+    output = file_system.create(joined, False)
+    try:
+        for path in [final] if can_concat else [final, *parts]:
+            source = file_system.open(path)
+            try:
+                hadoop.io.IOUtils.copyBytes(source, output, _COPY_BUFFER_BYTES)
+            finally:
+                source.close()
+    finally:
+        output.close()
+    if can_concat and parts:
+        sources = spark.sparkContext._gateway.new_array(hadoop.fs.Path, len(parts))
+        for position, path in enumerate(parts):
+            sources[position] = path
+        file_system.concat(joined, sources)
+    file_system.delete(final, False)
+    move(spark, joined.toString(), target)
+    file_system.delete(location, True)
 
-    def as_folder(path: str) -> str:
-        file_system, location = _locate(spark, path)
-        return file_system.makeQualified(location).toString().rstrip("/") + "/"
 
-    folders = [as_folder(path) for path in (*outputs, *inputs)]
-    for position, output in enumerate(folders[: len(outputs)]):
-        for other in folders[:position] + folders[position + 1 :]:
-            if other.startswith(output):
-                raise ValueError(f"Replacing {output} would remove {other}")
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file, and raise if the store declines."""
+    file_system, location = _locate(spark, source)
+    if not file_system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}")
 
 
 def read_json(spark: SparkSession, path: str) -> dict:
@@ -117,6 +164,10 @@ class Journal:
         """All entries, the oldest first."""
         return [read_json(self._spark, self._path(number + 1)) for number in range(len(self))]
 
+    def newest_first(self) -> Iterator[dict]:
+        """The entries from the newest back, each read only when it is asked for."""
+        return (read_json(self._spark, self._path(number)) for number in range(len(self), 0, -1))
+
     def last(self) -> dict | None:
         """The newest entry, if there is one."""
         return read_json(self._spark, self._path(len(self))) if len(self) else None

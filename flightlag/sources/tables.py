@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlag.operators.cleaning import keep_clean_columns
-from flightlag.schemas import CLEAN
+from flightlag.schemas import CLEAN, REPORT
 from flightlag.sources import storage
 from flightlag.sources.csv_files import read_csv
 
@@ -27,14 +27,17 @@ def is_csv(spark: SparkSession, path: str) -> bool:
 
 
 def read_reports(spark: SparkSession, path: str) -> DataFrame:
-    """Raw reports from Parquet, or from CSV with a header, a line per report and inferred types."""
+    """Raw reports from Parquet, or from CSV with headers.
+
+    CSV with the declared columns gets their types, and any other those that an extra pass finds.
+    """
     if is_csv(spark, path):
-        return read_csv(spark, path, infer=True, keep_empty_text=False, line_breaks=False)
+        return read_csv(spark, path, REPORT, infer=True)
     return spark.read.parquet(path)
 
 
 def read_clean(spark: SparkSession, path: str, as_text: bool = False) -> DataFrame:
-    """Clean flights from Parquet, or from CSV with headers in any column order.
+    """Clean flights from Parquet, or from CSV files that share a header, in any column order.
 
     CSV columns get the clean table's types, with no pass to infer them, unless `as_text`.
     """

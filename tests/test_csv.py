@@ -3,13 +3,14 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from flightlag.operators import csv_lines
 from flightlag.queries import preparation, preparation_sql
 from flightlag.schemas import REPORT
 from flightlag.session import literal_table, temporary_settings
 from flightlag.sources.csv_files import (
-    has_line_breaks,
+    LINE_BREAKS_SETTING,
     read_csv,
     read_deliveries_as_text,
     read_lines,
@@ -118,15 +119,31 @@ def test_any_text_survives_a_round_trip(spark, tmp_path, single_file):
     assert_rows(read_csv(spark, str(tmp_path), TEXTS), rows)
 
 
-def test_a_file_without_line_breaks_can_be_read_in_splits(spark, tmp_path):
+@pytest.mark.parametrize("single_file", [False, True])
+def test_a_file_without_line_breaks_is_read_in_splits(spark, tmp_path, single_file):
     texts = awkward_texts(AWKWARD_CHARACTERS.replace("\r", ""))
     rows = [(n, text, text) for n, text in enumerate(texts)]
-    written = literal_table(spark, rows, TEXTS)
-    assert not has_line_breaks(written)
-    assert has_line_breaks(literal_table(spark, [(1, None, "a\rb")], TEXTS))
-    write_csv(written, str(tmp_path), single_file=True)
+    write_csv(literal_table(spark, rows, TEXTS).coalesce(1), str(tmp_path), single_file)
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        assert_rows(read_csv(spark, str(tmp_path), TEXTS, line_breaks=False), rows)
+        read = read_csv(spark, str(tmp_path), TEXTS)
+        assert read.select(F.spark_partition_id()).distinct().count() > 2
+        assert_rows(read, rows)
+
+
+def test_line_breaks_in_foreign_files_need_the_setting(spark, tmp_path):
+    (tmp_path / "in.csv").write_text('id,first,last\n1,a,"b\nc"\n')
+    with pytest.raises(Exception, match="MALFORMED|FAILED_READ"):
+        read_csv(spark, str(tmp_path)).select("id").collect()
+    with temporary_settings(spark, {LINE_BREAKS_SETTING: "true"}):
+        assert_rows(read_csv(spark, str(tmp_path), TEXTS), [(1, "a", "b\nc")])
+
+
+def test_columns_go_by_name_and_differing_headers_are_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("last,id,first,\nz,1,a,\n")
+    assert_rows(read_csv(spark, str(tmp_path), TEXTS | {"_c3": "string"}), [("z", 1, "a", None)])
+    (tmp_path / "b.csv").write_text("first,id,last,\na,2,z,\n")
+    with pytest.raises(Exception, match="header|FAILED_READ"):
+        read_csv(spark, str(tmp_path)).collect()
 
 
 def test_empty_text_can_be_read_as_null(spark, tmp_path):
@@ -139,5 +156,6 @@ def test_an_export_leaves_nothing_of_the_one_before(spark, tmp_path):
         for ids in ([1, 2], [2, 3]):
             rows = literal_table(spark, [(n, "a", "b") for n in ids], TEXTS)
             write_csv(rows, str(tmp_path), partition_by=["id"])
-    assert sorted(folder.name for folder in tmp_path.glob("id=*")) == ["id=2", "id=3"]
-    assert {file.read_text() for file in tmp_path.glob("*/*.csv")} == {"first,last\na,b\n"}
+    assert sorted(folder.name for folder in tmp_path.glob("*=*")) == ["of_id=2", "of_id=3"]
+    contents = {file.read_text() for file in tmp_path.glob("*/*.csv")}
+    assert contents == {"id,first,last\n2,a,b\n", "id,first,last\n3,a,b\n"}
