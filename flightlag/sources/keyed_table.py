@@ -1,7 +1,8 @@
 """A Parquet table with one row per key, which batches insert into and update."""
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,19 +25,27 @@ def id_range(name: str, ids_per_range: int = 2**22) -> Column:
 class KeyedTable:
     """The table in the folder `path`, with one row for each value of `keys`.
 
-    `part` is a whole number that depends on the keys alone. A change writes new files for the
-    parts that it touches and then names them in a journal entry. Until that entry exists readers
-    see the earlier state, so a job may stop at any point. One job may write at a time; readers
-    need neither `keys` nor `part`.
+    `part` is a whole number that depends on the keys alone. A change writes only its own rows,
+    as a new layer over the parts that it touches, and then names them in a journal entry. Until
+    that entry exists readers see the earlier state, so a job may stop at any point. Reading takes
+    each key from its newest layer, and a part with `max_layers` is rewritten as one.
+
+    One job may write at a time; readers need neither `keys` nor `part`.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str] = (), part: Column | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str] = (),
+        part: Column | None = None,
+        max_layers: int = 16,
     ):
         self._spark = spark
         self._path = path
         self._keys = list(keys)
         self._part = F.pmod(F.lit(0) if part is None else F.coalesce(part, F.lit(0)), MAX_PARTS)
+        self._max_layers = max_layers
         self._journal = Journal(spark, f"{path}/journal")
 
     def read(self) -> DataFrame:
@@ -47,19 +56,18 @@ class KeyedTable:
         return self._read(state, state["parts"])
 
     def folders(self) -> set[str]:
-        """The folders that hold the present rows. Other folders under ``data`` are history."""
+        """The folders that hold the present rows."""
         state = self._journal.last() or {"parts": {}}
-        return {f"{self._path}/{folder}" for folder in state["parts"].values()}
+        return {f"{self._path}/{folder}" for layers in state["parts"].values() for folder in layers}
+
+    def superseded_folders(self) -> set[str]:
+        """The folders that only earlier states used. They may go once no reader needs those."""
+        used = (layers for state in self._journal.entries() for layers in state["parts"].values())
+        return {f"{self._path}/{folder}" for layers in used for folder in layers} - self.folders()
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert `rows`, which have distinct keys, in place of stored rows with the same keys."""
-
-        def replace(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            keys = changes.select(F.struct(*self._keys).alias("_key"))
-            others = stored.join(keys, F.struct(*self._keys) == F.col("_key"), "left_anti")
-            return others.unionByName(changes)
-
-        self._change(rows, replace)
+        self._commit(self._state(rows), rows)
 
     def merge(self, rows: DataFrame, combine: Combine, batch_no: int | None = None) -> None:
         """Fold `rows` into the table with `combine`, which reduces rows to one per key.
@@ -67,31 +75,34 @@ class KeyedTable:
         A combination that counts must not see a batch twice: number such batches in rising
         order, and one that was merged before is skipped.
         """
-
-        def fold(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            return combine(stored.unionByName(changes))
-
-        self._change(combine(rows), fold, batch_no)
-
-    def _change(
-        self,
-        changes: DataFrame,
-        apply: Callable[[DataFrame, DataFrame], DataFrame],
-        batch_no: int | None = None,
-    ) -> None:
-        entry_no = len(self._journal)
-        state = self._journal.last() or {"schema": changes.schema.jsonValue(), "parts": {}}
-        if batch_no is not None and batch_no <= state.get("batch_no", -1):
-            return
+        changes = combine(rows)
+        state = self._state(changes)
+        if batch_no is not None:
+            if batch_no <= state.get("batch_no", -1):
+                return
+            state["batch_no"] = batch_no
         if not state["parts"]:
-            written = self._write(changes)
-        else:
-            with persisted(changes):
-                touched = [str(row[0]) for row in changes.select(self._part).distinct().collect()]
-                stored = self._read(state, [part for part in touched if part in state["parts"]])
-                written = self._write(apply(stored, changes)) if touched else {}
-        progress = {} if batch_no is None else {"batch_no": batch_no}
-        self._journal.append({**state, **progress, "parts": state["parts"] | written}, entry_no)
+            self._commit(state, changes)
+            return
+        with persisted(changes):
+            touched = {str(row[0]) for row in changes.select(self._part).distinct().collect()}
+            stored = self._read(state, touched & state["parts"].keys())
+            earlier = _by_keys(stored, changes, self._keys, "left_semi")
+            self._commit(state, combine(earlier.unionByName(changes)))
+
+    def _state(self, rows: DataFrame) -> dict:
+        """The last journal entry, or that of an empty table, with the number that it has."""
+        empty = {"schema": rows.schema.jsonValue(), "keys": self._keys, "parts": {}}
+        return {**(self._journal.last() or empty), "after": len(self._journal)}
+
+    def _commit(self, state: dict, rows: DataFrame) -> None:
+        parts = state["parts"]
+        for part, folder in self._write(rows).items():
+            parts[part] = [*parts.get(part, []), folder]
+        deep = [part for part, layers in parts.items() if len(layers) >= self._max_layers]
+        if deep:
+            parts |= {part: [folder] for part, folder in self._write(self._read(state, deep)).items()}
+        self._journal.append(state, state["after"])
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write `rows` to a new folder, and return the subfolder of each part among them."""
@@ -101,6 +112,25 @@ class KeyedTable:
         names = list_names(self._spark, f"{self._path}/{folder}")
         return {n.removeprefix(prefix): f"{folder}/{n}" for n in names if n.startswith(prefix)}
 
-    def _read(self, state: dict, parts: Sequence[str]) -> DataFrame:
-        folders = [f"{self._path}/{state['parts'][part]}" for part in parts]
-        return self._spark.read.schema(StructType.fromJson(state["schema"])).parquet(*folders)
+    def _read(self, state: dict, parts: Iterable[str]) -> DataFrame:
+        schema, stacks = StructType.fromJson(state["schema"]), [state["parts"][p] for p in parts]
+
+        def layer(depth: int) -> DataFrame:
+            folders = [f"{self._path}/{stack[depth]}" for stack in stacks if depth < len(stack)]
+            return self._spark.read.schema(schema).parquet(*folders)
+
+        depths = range(1, max(map(len, stacks), default=0))
+        if not depths:
+            return layer(0)
+        later = reduce(
+            lambda a, b: a.union(b), (layer(d).withColumn("_depth", F.lit(d)) for d in depths)
+        )
+        newest = F.max_by(F.struct(*schema.names), "_depth").alias("_row")
+        changed = later.groupBy(*state["keys"]).agg(newest).select("_row.*")
+        return _by_keys(layer(0), later, state["keys"], "left_anti").union(changed)
+
+
+def _by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """The `rows` whose keys are, or are not, among those of `others`. Null equals null."""
+    listed = others.select(F.struct(*keys).alias("_key"))
+    return rows.join(listed, F.struct(*keys) == F.col("_key"), how)

@@ -1,19 +1,15 @@
 """Where a streaming job keeps its results and its progress, and how often it runs."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from flightlag.session import temporary_settings
 from flightlag.sources.keyed_table import KeyedTable
 from flightlag.sources.storage import Journal
 
 RESULT = "result"
-# Every state partition writes files in every batch. Rows are summed before they get there, so a
-# few partitions do, however many the cluster uses for its shuffles.
-SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
 
 @dataclass(frozen=True)
@@ -47,18 +43,27 @@ class StreamJob:
         """Append each row of a stream to the result, exactly once."""
         return self._start(rows.writeStream.format("parquet").option("path", self.path()))
 
-    def update(
-        self, aggregate: DataFrame, keys: Sequence[str], part: Column | None = None
+    def accumulate(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        measures: Mapping[str, Column],
+        derived: Mapping[str, Column] | None = None,
+        part: Column | None = None,
     ) -> StreamingQuery:
-        """Keep the result equal to a streaming aggregate, writing only groups that change.
+        """Keep the result equal to an aggregate of all rows so far, however late they came.
 
-        The number of groups must not grow with the number of rows.
+        `measures` are aggregates of the columns of the same names that can be applied to their
+        own results, like sums and maxima; `derived` columns are computed from them. Each batch is
+        merged into the stored table once, by its number, so the stream itself keeps no state.
         """
-        spark = aggregate.sparkSession
-        table = KeyedTable(spark, self.path(), keys, part)
-        writer = aggregate.writeStream.outputMode("update")
-        with temporary_settings(spark, SMALL_STATE):
-            return self._start(writer.foreachBatch(lambda changed, _: table.upsert(changed)))
+        table = KeyedTable(rows.sparkSession, self.path(), keys, part)
+
+        def combine(some: DataFrame) -> DataFrame:
+            totals = some.groupBy(*keys).agg(*(value.alias(n) for n, value in measures.items()))
+            return totals.withColumns(dict(derived or {}))
+
+        return self.each_batch(rows, lambda batch, batch_no: table.merge(batch, combine, batch_no))
 
     def each_batch(
         self, rows: DataFrame, handle: Callable[[DataFrame, int], None]

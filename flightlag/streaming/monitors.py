@@ -1,7 +1,7 @@
 """Figures that are kept current from the message stream.
 
-Messages can be days late and must still count, so there are no watermarks. The state stays small
-regardless: it has a row per weekday, per day, or per airport and hour, never per message.
+Messages can be days late and must still count, so there are no watermarks. Nor is there any state
+on the executors: each batch is summed and merged into the stored table.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,7 +13,7 @@ from flightlag.functions.clock import SECONDS_PER_DAY, utc_date
 from flightlag.functions.delays import LABELLED_LATE, is_late
 from flightlag.models.registry import Model
 from flightlag.operators.messages import valid_records
-from flightlag.operators.metrics import accuracy, confusion_counts
+from flightlag.operators.metrics import accuracy
 from flightlag.streaming.jobs import StreamJob
 from flightlag.streaming.serving import verdicts
 
@@ -21,55 +21,56 @@ EPISODE_GAP_MINUTES = 60
 
 
 def _week(instant: str) -> Column:
-    """The part of a live table that an instant belongs to: a batch rewrites only its weeks."""
+    """The part of a live table that an instant belongs to: a batch reads only its weeks."""
     return F.floor(F.unix_seconds(instant) / (7 * SECONDS_PER_DAY))
 
 
+def _start_of(minutes: int) -> Column:
+    """The start of the slot of so many minutes, counted in UTC, in which a message was sent."""
+    sent = F.unix_micros("sent_at")
+    return F.timestamp_micros(sent - F.pmod(sent, F.lit(minutes * 60 * 10**6)))
+
+
+def _counting(rows: DataFrame, **conditions: Column) -> tuple[DataFrame, dict[str, Column]]:
+    """`rows` with a 0 or 1 for each condition, and the sums that count them."""
+    flags = {name: F.when(holds, 1).otherwise(0) for name, holds in conditions.items()}
+    return rows.withColumns(flags), {name: F.sum(name) for name in flags}
+
+
 def track_weekdays(messages: DataFrame, job: StreamJob) -> StreamingQuery:
     """Keep the count and rate of late arrivals per weekday, over messages that state a delay."""
-    n_flights, n_delayed = F.count("*"), F.count_if(is_late(F.col("ArrDelay")))
-    weekdays = (
-        valid_records(messages)
-        .dropna(subset=["ArrDelay"])
-        .groupBy("DayOfWeek")
-        .agg(
-            weekday_name(F.col("DayOfWeek")).alias("day_name"),
-            n_flights.alias("n_flights"),
-            n_delayed.alias("n_delayed"),
-            (n_delayed / n_flights).alias("delayed_rate"),
-        )
-    )
-    return job.update(weekdays, ["DayOfWeek"])
+    labelled = valid_records(messages).dropna(subset=["ArrDelay"])
+    named = labelled.withColumn("day_name", weekday_name(F.col("DayOfWeek")))
+    rows, counts = _counting(named, n_flights=F.lit(True), n_delayed=is_late(F.col("ArrDelay")))
+    rate = {"delayed_rate": F.col("n_delayed") / F.col("n_flights")}
+    return job.accumulate(rows.select("DayOfWeek", "day_name", *counts), ["DayOfWeek", "day_name"], counts, rate)
 
 
 def track_hourly_predictions(messages: DataFrame, model: Model, job: StreamJob) -> StreamingQuery:
     """Keep the number of predicted and of expected late arrivals per airport and UTC hour."""
-    hours = (
-        model.score(valid_records(messages))
-        .groupBy("Origin", F.window("sent_at", "1 hour")["start"].alias("window_start"))
-        .agg(
-            F.count("*").alias("n_scored"),
-            F.count_if(F.col("prediction") == 1.0).alias("n_predicted_late"),
-            F.sum("probability").alias("expected_late"),
-        )
+    scored = model.score(valid_records(messages)).withColumns(
+        {"window_start": _start_of(60), "expected_late": F.col("probability")}
     )
-    return job.update(hours, ["Origin", "window_start"], _week("window_start"))
+    rows, sums = _counting(scored, n_scored=F.lit(True), n_predicted_late=F.col("prediction") == 1)
+    keys, sums = ["Origin", "window_start"], sums | {"expected_late": F.sum("expected_late")}
+    return job.accumulate(rows.select(*keys, *sums), keys, sums, part=_week("window_start"))
 
 
 def track_accuracy(messages: DataFrame, model: Model, job: StreamJob) -> StreamingQuery:
     """Keep the model's confusion counts per UTC day, judged by the delay that messages carry."""
     late, predicted = F.col("ArrDelay") > LABELLED_LATE, F.col("prediction") == 1.0
-    days = (
-        verdicts(messages, model)
-        .groupBy(utc_date("sent_at").alias("sent_date"))
-        .agg(
-            F.count("*").alias("n_messages"),
-            F.count_if(~F.col("is_valid")).alias("n_invalid"),
-            F.count_if(F.col("is_valid") & F.isnull("ArrDelay")).alias("n_unlabelled"),
-            *confusion_counts(late, predicted),
-        )
+    rows, counts = _counting(
+        verdicts(messages, model),
+        n_messages=F.lit(True),
+        n_invalid=~F.col("is_valid"),
+        n_unlabelled=F.col("is_valid") & F.isnull("ArrDelay"),
+        tp=late & predicted,
+        fp=~late & predicted,
+        fn=late & ~predicted,
+        tn=~late & ~predicted,
     )
-    return job.update(days.withColumn("accuracy", accuracy()), ["sent_date"])
+    days = rows.select(utc_date("sent_at").alias("sent_date"), *counts)
+    return job.accumulate(days, ["sent_date"], counts, {"accuracy": accuracy()})
 
 
 def track_delayed_departures(
@@ -80,17 +81,28 @@ def track_delayed_departures(
     A slot is as long as the gap that ends an episode, so it never holds parts of two. Unlike a
     session window, slots are summed before the shuffle, and a late message only changes its own.
     """
-    slot = F.window("sent_at", f"{gap_minutes} minutes")["start"].alias("slot")
     delayed = valid_records(messages).where(
         (F.col("DepDelay") > LABELLED_LATE) & (F.col("Origin") != "")
     )
-    slots = delayed.groupBy("Origin", slot).agg(
-        F.min("sent_at").alias("first_sent_at"),
-        F.max("sent_at").alias("last_sent_at"),
-        F.count("*").alias("n_messages"),
-        F.max("DepDelay").alias("max_dep_delay"),
+    rows = delayed.select(
+        "Origin",
+        _start_of(gap_minutes).alias("slot"),
+        F.col("sent_at").alias("first_sent_at"),
+        F.col("sent_at").alias("last_sent_at"),
+        F.lit(1).alias("n_messages"),
+        F.col("DepDelay").alias("max_dep_delay"),
     )
-    return job.update(slots, ["Origin", "slot"], _week("slot"))
+    return job.accumulate(rows, ["Origin", "slot"], _spell(), part=_week("slot"))
+
+
+def _spell() -> dict[str, Column]:
+    """How delayed departures, or summaries of them, add up to a longer spell."""
+    return {
+        "first_sent_at": F.min("first_sent_at"),
+        "last_sent_at": F.max("last_sent_at"),
+        "n_messages": F.sum("n_messages"),
+        "max_dep_delay": F.max("max_dep_delay"),
+    }
 
 
 def delay_episodes(slots: DataFrame, gap_minutes: int = EPISODE_GAP_MINUTES) -> DataFrame:
@@ -102,11 +114,6 @@ def delay_episodes(slots: DataFrame, gap_minutes: int = EPISODE_GAP_MINUTES) ->
         slots.withColumn("opens", pause > gap_minutes * 60 * 10**6)
         .withColumn("episode", F.count_if("opens").over(in_time_order))
         .groupBy("Origin", "episode")
-        .agg(
-            F.min("first_sent_at").alias("first_sent_at"),
-            F.max("last_sent_at").alias("last_sent_at"),
-            F.sum("n_messages").alias("n_messages"),
-            F.max("max_dep_delay").alias("max_dep_delay"),
-        )
+        .agg(*(value.alias(name) for name, value in _spell().items()))
         .drop("episode")
     )

@@ -38,12 +38,27 @@ def test_journal_is_found_again_and_refuses_a_second_writer(spark, tmp_path):
         journal.append({}, after=10)
 
 
-def test_upsert_rewrites_only_the_parts_it_touches(spark, keyed):
+def test_upsert_replaces_rows_by_key(spark, keyed):
     keyed.upsert(counts(spark, (1, 1), (2, 1), (25, 1), (None, 1)))
     before = keyed.folders()
     keyed.upsert(counts(spark, (2, 5), (3, 5), (None, 5)))
     assert_rows(keyed.read(), [(1, 1), (2, 5), (3, 5), (25, 1), (None, 5)])
-    assert [Path(folder).name for folder in before & keyed.folders()] == ["part=2"]
+    assert [Path(folder).name for folder in keyed.folders() - before] == ["part=0"]
+
+
+def test_a_merge_writes_its_own_rows_until_the_part_is_compacted(spark, tmp_path):
+    def rows_on_disk():
+        return spark.read.parquet(f"{tmp_path}/data/*/part=*").count()
+
+    table = KeyedTable(spark, str(tmp_path), ["key"], id_range("key"), max_layers=4)
+    table.merge(spark.range(100_000).selectExpr("id AS key", "1L AS n"), add_up)
+    for _ in range(2):
+        table.merge(counts(spark, (7, 1)), add_up)
+    assert rows_on_disk() == 100_002 and not table.superseded_folders()
+    assert_rows(KeyedTable(spark, str(tmp_path)).read().where("n > 1"), [(7, 3)])
+    table.merge(counts(spark, (8, 1)), add_up)
+    assert (len(table.folders()), len(table.superseded_folders())) == (1, 3)
+    assert_rows(table.read().groupBy("n").count(), [(1, 99_998), (2, 1), (3, 1)])
 
 
 def test_a_numbered_batch_is_merged_once(spark, keyed):
