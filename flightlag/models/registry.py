@@ -1,6 +1,7 @@
 """Loading models of either kind, and keeping track of the one in service."""
 
 from datetime import UTC, datetime
+from itertools import count
 
 from pyspark.sql import SparkSession
 
@@ -63,6 +64,17 @@ class ModelRegistry:
         """Every decision, the oldest first."""
         return self._decisions.entries()
 
+    def last_decision(self, **grounds) -> dict:
+        """The newest decision that was made on these grounds, or an empty one."""
+        matching = (d for d in self._decisions.newest_first() if grounds.items() <= d.items())
+        return next(matching, {})
+
+    def unused_version(self, stem: str) -> str:
+        """The first name ``stem-1``, ``stem-2``, ... under which nothing, even half, is saved."""
+        folder = self._version_folder("")
+        taken = set(storage.list_names(self._spark, folder) if storage.exists(self._spark, folder) else ())
+        return next(name for number in count(1) if (name := f"{stem}-{number}") not in taken)
+
     def version_in_service(self) -> str | None:
         """The name of the version to score with, if one has been promoted."""
         return (self._decisions.last() or {}).get("in_service")

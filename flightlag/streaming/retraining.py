@@ -13,6 +13,7 @@ from flightlag.operators.metrics import evaluate
 from flightlag.operators.sampling import TRAIN
 from flightlag.schemas import RECORD_FIELDS
 from flightlag.session import materialize
+from flightlag.sources.storage import qualified
 from flightlag.sources.tables import write_batch
 from flightlag.streaming.jobs import StreamJob
 
@@ -30,20 +31,18 @@ def retrain_on_messages(
     once. This is a query of its own, so that `serve_from_registry` never waits for training.
     """
     spark = messages.sparkSession
+    job_name = qualified(spark, job.folder)
     labelled = valid_records(messages).dropna(subset=["ArrDelay"])
 
     def retrain(batch: DataFrame, batch_no: int) -> None:
-        if any(decision.get("batch_no") == batch_no for decision in registry.decisions()):
-            return
         n_new = write_batch(batch, job.path(), batch_no).count()
-        if n_new == 0:
+        if n_new == 0 or registry.last_decision(job=job_name).get("batch_no") == batch_no:
             return
         seen = job.read(spark).select(*batch.columns).distinct()
         examples = STANDARD.model_table(history).unionByName(STANDARD.model_table(seen))
         model = train(materialize(examples).withColumn("side", F.lit(TRAIN)), boosting=boosting)
-        # Numbered by attempt, as one that failed may have left its version half saved.
-        version = f"retrained-{job.count_start(spark)}"
-        registry.put_into_service(version, model, batch_no=batch_no, n_new_messages=n_new)
+        grounds = {"job": job_name, "batch_no": batch_no, "n_new_messages": n_new}
+        registry.put_into_service(registry.unused_version("retrained"), model, **grounds)
 
     return job.each_batch(labelled.select("flight_id", *RECORD_FIELDS, "ArrDelay"), retrain)
 

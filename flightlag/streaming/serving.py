@@ -60,6 +60,17 @@ def serve(messages: DataFrame, model: Model, job: StreamJob) -> StreamingQuery:
     return job.append(verdicts(messages, model).withColumn("run_no", F.lit(run_no)))
 
 
+def watch(messages: DataFrame, model: Model, job: StreamJob, n_shown: int = 20) -> StreamingQuery:
+    """Store the verdict on each message with its ``batch_no``, and print a few of each batch."""
+
+    def store_and_show(batch: DataFrame, batch_no: int) -> None:
+        lines = write_batch(batch, job.path(), batch_no).select("line").dropna()
+        print(f"Batch {batch_no}: {lines.count()} verdicts are in {job.path()}. A preview:")
+        lines.show(n_shown, truncate=False)
+
+    return job.each_batch(verdicts(messages, model), store_and_show)
+
+
 def serve_from_registry(
     messages: DataFrame, registry: ModelRegistry, job: StreamJob
 ) -> StreamingQuery:
