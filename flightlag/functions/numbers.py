@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DECIMAL_NUMBER = r"\A *[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
+_PARTS = r"([+-]?)(?=[0-9.])([0-9]*+)\.?([0-9]*+)[eE]?([+-]?[0-9]*+)"
 PLAIN_DIGITS = r"\A[0-9]+\z"
 # A number format with room for every fraction digit that a double can need.
 FULL_DECIMAL_FORMAT = "0.0" + "#" * 339
@@ -20,6 +21,20 @@ def cut_to_int(number: Column) -> Column:
     return number.try_cast("int")
 
 
+def read_int(text: Column) -> Column:
+    """The number that `text` spells, cut toward zero; null if there is none within 32 bits.
+
+    A double holds 15 digits. More might round up to the next whole number, so such text is cut
+    at its decimal point instead.
+    """
+    number = read_number(text)
+    sign, whole, fraction, exponent = (F.regexp_extract(text, _PARTS, n) for n in range(1, 5))
+    point = F.length(whole) + F.coalesce(exponent.try_cast("int"), F.lit(0)).cast("bigint")
+    digits = F.rpad(F.concat(F.lit("0"), whole, fraction), (point + 1).cast("int"), "0")
+    in_doubt = (F.length(text) > 15) & F.abs(number).between(1, 2**32)
+    return F.when(in_doubt, F.concat(sign, digits).try_cast("int")).otherwise(cut_to_int(number))
+
+
 def read_identifier(text: Column) -> Column:
     """The 64-bit id that `text` spells in plain digits, or null."""
     return F.when(text.rlike(PLAIN_DIGITS), text.try_cast("bigint"))

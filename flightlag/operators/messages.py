@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlag.functions.numbers import cut_to_int, decimal_text, read_identifier, read_number
+from flightlag.functions.numbers import decimal_text, read_identifier, read_int, read_number
 from flightlag.functions.values import quoted
 from flightlag.schemas import CODES, RECORD_FIELDS, RECORD_NUMBERS, ddl
 
@@ -14,7 +14,11 @@ STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": _FAULT,
+    # Keys that nobody reads may hold anything.
+    "maxNestingDepth": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
 }
+_JSON_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
 
 
 def encode_flights(flights: DataFrame) -> DataFrame:
@@ -34,10 +38,13 @@ def parse_payloads(messages: DataFrame, keys: Sequence[str]) -> DataFrame:
     Spark's parser ignores whatever follows the first value. So the payload is read as the first
     element of an array whose second holds the payload's hash: that seal is reached only if the
     payload ends exactly where its object does. The parser also reads on after some errors, which
-    it then only notes in its column for corrupt records.
+    it then only notes in its column for corrupt records. And it would rewrite a bare number as
+    a double, so those under `keys` are put in quotes first.
     """
+    bare_number = rf'("(?:{"|".join(keys)})"\s*+:\s*+)({_JSON_NUMBER})(?=\s*+[,}}])'
+    payload = F.regexp_replace("payload", bare_number, '$1"$2"')
     seal = F.xxhash64("payload").cast("string")
-    sealed = F.concat(F.lit('{"items":['), "payload", F.lit(f',{{"{_SEAL}":'), seal, F.lit("}]}"))
+    sealed = F.concat(F.lit('{"items":['), payload, F.lit(f',{{"{_SEAL}":'), seal, F.lit("}]}"))
     item = ddl(dict.fromkeys([*keys, _SEAL], "string"))
     envelope = F.from_json(sealed, f"items array<struct<{item}>>, {_FAULT} string", STRICT_JSON)
 
@@ -94,5 +101,5 @@ def valid_records(messages: DataFrame) -> DataFrame:
 
 def _number(text: Column, data_type: str) -> Column:
     """A record's number: 0 if absent or empty, and null if unreadable."""
-    number = F.when(text.isNull() | (text == ""), 0.0).otherwise(read_number(text))
-    return cut_to_int(number) if data_type == "int" else number
+    read = read_int if data_type == "int" else read_number
+    return F.when(text.isNull() | (text == ""), 0).otherwise(read(text))

@@ -35,6 +35,16 @@ VALID = {
     },
     '{"flight_id": 12, "ArrDelay": "25.5"}': {"flight_id": 12, "ArrDelay": 25.5},
     '{"flight_id": "12.0", "ArrDelay": "NaN"}': {},
+    '{"gate": ' + "[" * 1200 + "]" * 1200 + ', "Month": 4}': {"Month": 4},
+    '{"gate": ' + "9" * 1200 + ', "Month": 4}': {"Month": 4},
+    '{"DepDelay": "25.99999999999999999", "Month": -2599999999999999999e-17}': {
+        "DepDelay": 25,
+        "Month": -25,
+    },
+    '{"CRSDepTime": 2147483647.99999999999, "Month": "0.99999999999999999999"}': {
+        "CRSDepTime": 2**31 - 1,
+    },
+    '{"Origin": 1.50, "Dest" : 1e2 }': {"Origin": "1.50", "Dest": "1e2"},
     json.dumps({"remark": "x" * 100_000, "Month": "2"}): {"Month": 2},
 }
 
