@@ -10,25 +10,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlag.models.inputs import STANDARD, Inputs
+from flightlag.operators.lookups import with_indexes
 from flightlag.operators.ordering import running_totals
 from flightlag.schemas import CODES
-from flightlag.session import literal_table
+from flightlag.session import literal_table, materialize
 from flightlag.sources import storage
 
-# A model's lists of codes travel to every task. A column with more is no column of codes.
-MAX_CODES = 100_000
-_INPUTS_FILE = "inputs.json"
+# Up to here, the lists of codes are part of the pipeline, which travels to every task.
+LISTED_CODES, LISTED_CODE_BYTES = 100_000, 2**24
+_INPUTS_FILE, _INDEX_TABLE = "inputs.json", "index"
 
 
 @dataclass(frozen=True)
 class FittedFeatures:
-    """An MLlib pipeline together with the inputs that it was fitted on."""
+    """An MLlib pipeline together with the inputs that it was fitted on.
+
+    Codes that are too many to list in the pipeline stay in `index`, their `category_index`.
+    """
 
     inputs: Inputs
     pipeline: PipelineModel
+    index: DataFrame | None = None
 
     def apply(self, flights: DataFrame) -> DataFrame:
         """Add the derived inputs, the indexes, the scaled inputs and the vector ``features``."""
+        if self.index is not None:
+            flights = with_indexes(flights, self.index, self.inputs.codes)
         prepared = self.pipeline.transform(self.inputs.derive(flights))
         slots = vector_to_array("features")
         return prepared.withColumns(
@@ -39,6 +46,9 @@ class FittedFeatures:
         """Add ``n_unseen_codes``: how many of a flight's codes are null or were not fitted."""
         indexers = [s for s in self.pipeline.stages if isinstance(s, StringIndexerModel)]
         n_labels = [len(labels) for indexer in indexers for labels in indexer.labelsArray]
+        if self.index is not None:
+            unlisted = dict(self.index.where(F.isnull("code")).select("feature", "idx").collect())
+            n_labels = [unlisted[code] for code in self.inputs.codes]
         unseen = [F.col(name) == n for name, n in zip(self.inputs.index_columns, n_labels)]
         n_unseen = sum(flag.cast("int") for flag in unseen)
         return self.apply(flights).select(*flights.columns, n_unseen.alias("n_unseen_codes"))
@@ -46,7 +56,11 @@ class FittedFeatures:
     def save(self, spark: SparkSession, path: str, overwrite: bool = False) -> None:
         """Save to a folder. An existing one is replaced only with `overwrite`."""
         refuse_to_replace(spark, [path], overwrite)
+        # The index may have been loaded from the very folder that is being replaced.
+        index = None if self.index is None else materialize(self.index)
         self.pipeline.write().overwrite().save(path)
+        if index is not None:
+            index.write.parquet(f"{path}/{_INDEX_TABLE}")
         storage.create_json(spark, f"{path}/{_INPUTS_FILE}", asdict(self.inputs))
 
     @classmethod
@@ -56,7 +70,9 @@ class FittedFeatures:
         if storage.exists(spark, inputs_file):
             saved = storage.read_json(spark, inputs_file)
             inputs = Inputs(**saved | {key: tuple(saved[key]) for key in ("numbers", "codes")})
-        return cls(inputs, PipelineModel.load(path))
+        index_path = f"{path}/{_INDEX_TABLE}"
+        index = spark.read.parquet(index_path) if storage.exists(spark, index_path) else None
+        return cls(inputs, PipelineModel.load(path), index)
 
 
 def refuse_to_replace(spark: SparkSession, paths: Sequence[str], overwrite: bool) -> None:
@@ -74,20 +90,23 @@ def fit_features(flights: DataFrame, inputs: Inputs = STANDARD) -> FittedFeature
     indexes: scaling makes the trees treat them as ordered numbers, so that hundreds of airports
     need no more bins than any other input.
     """
-    sizes = flights.agg(F.count("*"), *map(F.approx_count_distinct, inputs.codes))
-    n_rows, *n_codes = sizes.first()
+    n_codes = F.greatest(F.lit(0), F.lit(0), *map(F.approx_count_distinct, inputs.codes))
+    longest = F.greatest(F.lit(0), F.lit(0), *(F.max(F.octet_length(c)) for c in inputs.codes))
+    n_rows, n_codes, longest = flights.agg(F.count("*"), n_codes, longest).first()
     if n_rows == 0:
         raise ValueError("There are no flights to fit on")
-    if max(n_codes, default=0) > MAX_CODES:
-        raise ValueError(f"One of {inputs.codes} has over {MAX_CODES} different codes")
     stages = [
-        StringIndexer(
-            inputCols=list(inputs.codes), outputCols=inputs.index_columns, handleInvalid="keep"
-        ),
         VectorAssembler(inputCols=inputs.slot_columns, outputCol="unscaled_features"),
         StandardScaler(inputCol="unscaled_features", outputCol="features"),
     ]
-    return FittedFeatures(inputs, Pipeline(stages=stages).fit(inputs.derive(flights)))
+    index = None
+    if n_codes > LISTED_CODES or n_codes * longest > LISTED_CODE_BYTES:
+        index = materialize(category_index(flights, inputs.codes))
+        flights = with_indexes(flights, index, inputs.codes)
+    else:
+        columns = {"inputCols": list(inputs.codes), "outputCols": inputs.index_columns}
+        stages.insert(0, StringIndexer(**columns, handleInvalid="keep"))
+    return FittedFeatures(inputs, Pipeline(stages=stages).fit(inputs.derive(flights)), index)
 
 
 def category_index(flights: DataFrame, codes: Sequence[str] = CODES) -> DataFrame:

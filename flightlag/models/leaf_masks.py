@@ -23,12 +23,17 @@ _ALL_LEAVES = 2**MAX_LEAVES - 1
 class LeafMasks:
     """Lookup tables for `trees`, each a ``weight`` and a list of ``nodes`` with the root first."""
 
-    def __init__(self, trees: Sequence[dict], n_slots: int):
+    def __init__(self, trees: Sequence[dict], n_slots: int, max_bytes: int = 2**28):
         self.n_trees = len(trees)
         self._scores = np.zeros((self.n_trees, MAX_LEAVES))
+        self._credits = np.zeros((n_slots, self.n_trees, MAX_LEAVES))
+        self.base_margin = float(sum(tree["weight"] * tree["nodes"][0]["score"] for tree in trees))
         splits = [[] for _ in range(n_slots)]
         for tree_no, tree in enumerate(trees):
             self._number_leaves(tree_no, tree, 0, 0, splits)
+        size = 8 * self.n_trees * sum(len({split[0] for split in own}) for own in splits)
+        if size > max_bytes:
+            raise ValueError(f"The lookup tables would take {size} bytes in every task")
         self._lookups = [self._lookup(slot_splits) for slot_splits in splits]
 
     def _number_leaves(self, tree_no: int, tree: dict, position: int, first: int, splits) -> int:
@@ -42,7 +47,11 @@ class LeafMasks:
         middle = self._number_leaves(tree_no, tree, node["left_pos"], first, splits)
         left_leaves = 2**middle - 2**first
         splits[node["slot"]].append((node["threshold"], tree_no, _ALL_LEAVES ^ left_leaves))
-        return self._number_leaves(tree_no, tree, node["right_pos"], middle, splits)
+        end = self._number_leaves(tree_no, tree, node["right_pos"], middle, splits)
+        for side, leaves in (("left_pos", slice(first, middle)), ("right_pos", slice(middle, end))):
+            step = tree["nodes"][node[side]]["score"] - node["score"]
+            self._credits[node["slot"], tree_no, leaves] += tree["weight"] * step
+        return end
 
     def _lookup(self, splits: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
         """An input's thresholds, and the leaves left to a value above none, one, ... of them."""
@@ -54,6 +63,17 @@ class LeafMasks:
 
     def tree_scores(self, slots: Sequence[np.ndarray]) -> Iterator[tuple[slice, np.ndarray]]:
         """Chunks of the rows, each with the weighted score of every tree for each of its rows."""
+        return ((rows, self._scores.take(leaves)) for rows, leaves in self._leaves(slots))
+
+    def effects(self, slots: Sequence[np.ndarray]) -> np.ndarray:
+        """For each input and row, what the splits on that input add to the roots' scores."""
+        effects = np.empty((len(slots), len(slots[0])))
+        for rows, leaves in self._leaves(slots):
+            effects[:, rows] = [credits.take(leaves).sum(axis=1) for credits in self._credits]
+        return effects
+
+    def _leaves(self, slots: Sequence[np.ndarray]) -> Iterator[tuple[slice, np.ndarray]]:
+        """Chunks of the rows, each with their leaves, numbered through all trees."""
         bins = [lookup[0].searchsorted(values) for lookup, values in zip(self._lookups, slots)]
         tree_starts = np.arange(self.n_trees) * MAX_LEAVES - 1
         for start in range(0, len(slots[0]), CHUNK_ROWS):
@@ -62,7 +82,7 @@ class LeafMasks:
             for (_, masks), slot_bins in zip(self._lookups[1:], bins[1:]):
                 left &= masks[slot_bins[rows]]
             up_to_lowest_bit = np.bitwise_count(left ^ (left - np.uint64(1)))
-            yield rows, self._scores.take(tree_starts + up_to_lowest_bit)
+            yield rows, tree_starts + up_to_lowest_bit
 
     def margins(self, slots: Sequence[np.ndarray]) -> np.ndarray:
         """The sum over all trees for each row."""

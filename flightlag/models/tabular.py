@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from flightlag.functions.values import text_array
 from flightlag.models import leaf_masks
 from flightlag.models.boosted import with_verdict
-from flightlag.models.features import MAX_CODES, refuse_to_replace
+from flightlag.models.features import refuse_to_replace
 from flightlag.models.inputs import Inputs
+from flightlag.operators.lookups import with_indexes
 from flightlag.schemas import CODES, ddl
 from flightlag.sources.tables import read_table, table_path
 
@@ -29,6 +30,8 @@ FEATURES_TABLE, TREES_TABLE = "saved_features", "saved_trees"
 # A model travels to every task, so its size is checked when it is loaded.
 MAX_INPUTS = 64
 MAX_TREES = 1000
+# Longer lists of labels are joined instead of searched.
+SEARCHED_LABELS = 2000
 
 # Per number of trees: the summed loss of a task's rows, their count, and how many of them are
 # predicted late and predicted right.
@@ -52,12 +55,11 @@ class TabularFeatures:
     table: pa.Table
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "TabularFeatures":
+    def load(
+        cls, spark: SparkSession, folder: str, max_inputs: int = MAX_INPUTS
+    ) -> "TabularFeatures":
         """Load the transform from a folder of Parquet tables."""
-        features = cls(_load_rows(spark, folder, FEATURES_TABLE, MAX_INPUTS, "slot"))
-        if any(len(labels) > MAX_CODES for labels in features.labels.values()):
-            raise ValueError(f"A feature in {folder} has over {MAX_CODES} labels")
-        return features
+        return cls(_load_rows(spark, folder, FEATURES_TABLE, max_inputs, "slot"))
 
     @cached_property
     def inputs(self) -> Inputs:
@@ -81,7 +83,13 @@ class TabularFeatures:
     def apply(self, flights: DataFrame) -> DataFrame:
         """Add the derived inputs, the indexes and the scaled inputs."""
         inputs = self.inputs
-        indexes = dict(zip(inputs.index_columns, map(self.index, inputs.codes)))
+        joined = [code for code in inputs.codes if len(self.labels[code]) > SEARCHED_LABELS]
+        indexes = {f"{code}_idx": self.index(code) for code in inputs.codes if code not in joined}
+        if joined:
+            rows = flights.sparkSession.createDataFrame(self.table.select(["feature", "labels"]))
+            listed = rows.select("feature", F.posexplode(F.array_append("labels", F.lit(None).cast("string"))))
+            index = listed.selectExpr("feature", "col AS code", "double(pos) AS idx")
+            flights = with_indexes(flights, index, joined)
         divisors = dict(zip(self.table["feature"].to_pylist(), self.table["divisor"].to_pylist()))
         scaled = {
             f"{name}_scaled": F.col(source) / divisors[name] if divisors[name] else F.lit(0.0)
@@ -98,9 +106,9 @@ class TabularModel:
     trees: pa.Table
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "TabularModel":
+    def load(cls, spark: SparkSession, folder: str, max_trees: int = MAX_TREES) -> "TabularModel":
         """Load both tables from a folder of Parquet tables."""
-        trees = _load_rows(spark, folder, TREES_TABLE, MAX_TREES, "tree_id")
+        trees = _load_rows(spark, folder, TREES_TABLE, max_trees, "tree_id")
         return cls(TabularFeatures.load(spark, folder), trees)
 
     def save(self, spark: SparkSession, folder: str, overwrite: bool = False) -> None:
@@ -122,6 +130,25 @@ class TabularModel:
         prepared = self.features.apply(flights)
         return with_verdict(prepared.select(*flights.columns, margin(*self._slots).alias("margin")))
 
+    def explain(self, flights: DataFrame) -> DataFrame:
+        """Add ``margin`` and its shares: ``base_margin`` and an ``<input>_effect`` for each input.
+
+        Each step down a tree changes the score, and the input that was tested gets the credit.
+        The base is what the roots score. Base and effects add up to the margin.
+        """
+        masks, names = self._masks, self.features.table["feature"].to_pylist()
+        shares = ["margin", *(f"{name}_effect" for name in names)]
+
+        @F.arrow_udf(ddl(dict.fromkeys(shares, "double")))
+        def divide(*slots: pa.Array) -> pa.Array:
+            values = [slot.to_numpy(zero_copy_only=False) for slot in slots]
+            return pa.StructArray.from_arrays([masks.margins(values), *masks.effects(values)], shares)
+
+        divided = self.features.apply(flights).withColumn("shares", divide(*self._slots))
+        margin, *effects = (F.col("shares")[name].alias(name) for name in shares)
+        base = F.lit(masks.base_margin).alias("base_margin")
+        return divided.select(*flights.columns, margin, base, *effects)
+
     def loss_by_tree(self, examples: DataFrame) -> DataFrame:
         """``log_loss``, ``n_predicted_late`` and ``accuracy`` of the first 1, 2, ... trees.
 
