@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlag.functions.delays import LABELLED_LATE, margin_loss
+from flightlag.functions.values import fingerprint
 from flightlag.models.inputs import STANDARD
 from flightlag.models.registry import Model
 from flightlag.operators.metrics import CONFUSION, evaluate
@@ -46,8 +47,8 @@ def permutation_importance(
     One shuffle thus serves all features, and is even however often a flight repeats.
     """
     circles = max(1, flights.count() // CIRCLE_SIZE)
-    dealt = flights.select(*RECORD_FIELDS, STANDARD.label(), F.rand(seed).alias("draw"))
-    circle = Window.partitionBy(F.floor(F.col("draw") * circles)).orderBy("draw")
+    dealt = _with_draws(flights.select(*RECORD_FIELDS, STANDARD.label()), seed)
+    circle = Window.partitionBy(F.pmod("draw", F.lit(circles))).orderBy("draw")
     own = F.struct(*features)
     neighbour = F.coalesce(F.lead(own).over(circle), F.first(own).over(circle))
 
@@ -71,3 +72,14 @@ def permutation_importance(
         .select("feature", "base_loss", "shuffled_loss")
         .withColumn("importance", F.col("shuffled_loss") - F.col("base_loss"))
     )
+
+
+def _with_draws(rows: DataFrame, seed: int) -> DataFrame:
+    """Add a random ``draw`` that depends on a row and on which of its copies it is, nothing else."""
+    counted = rows.groupBy(*rows.columns).count().withColumn("row", fingerprint(rows.columns))
+    # The copies of a frequent row are written out again by many tasks, a circle's worth each.
+    firsts = F.sequence(F.lit(0), F.col("count") - 1, F.lit(CIRCLE_SIZE))
+    spread = counted.withColumn("first", F.explode(firsts)).repartition("row", "first")
+    last = F.least(F.col("first") + CIRCLE_SIZE, "count") - 1
+    copies = spread.withColumn("copy", F.explode(F.sequence("first", last)))
+    return copies.select(*rows.columns, F.xxhash64(F.lit(seed), "row", "copy").alias("draw"))

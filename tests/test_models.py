@@ -1,5 +1,6 @@
 """Feature transforms, tree scoring, and saving and loading models."""
 
+import itertools
 import random
 
 import numpy as np
@@ -10,11 +11,12 @@ from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
 from pyspark.sql import functions as F
 
 from flightlag.functions.delays import margin_loss
-from flightlag.models import features, training
+from flightlag.models import features, tabular, training
 from flightlag.models.boosted import BoostedModel, Boosting
 from flightlag.models.inputs import CORRECTED, STANDARD, Inputs
 from flightlag.models.leaf_masks import LeafMasks
 from flightlag.models.registry import ModelRegistry, load_model
+from flightlag.operators import lookups
 from flightlag.plans import experiments
 from flightlag.reports.model_behaviour import permutation_importance
 from tests.builders import NAN, flight, flights, learnable_flights
@@ -44,6 +46,7 @@ def random_tree(rng: random.Random, depth: int, leaf_chance: float) -> dict:
             nodes[position] = {"slot": -1, "score": rng.uniform(-1, 1)}
         else:
             split = {"slot": rng.randrange(3), "threshold": float(rng.randint(0, 9))}
+            split["score"] = position / 100
             nodes[position] = split | {"left_pos": grow(levels - 1), "right_pos": grow(levels - 1)}
         return position
 
@@ -92,10 +95,47 @@ def test_inputs_are_scaled_but_not_centred(spark):
     assert_rows(scaled.select("Month_scaled", "Distance_scaled"), [((3 / 14) ** 0.5, 0.0)])
 
 
-def test_a_column_of_ids_is_not_taken_for_codes(history, monkeypatch):
-    monkeypatch.setattr(features, "MAX_CODES", 2)
-    with pytest.raises(ValueError, match="different codes"):
-        features.fit_features(history)
+def test_any_number_of_codes_is_indexed_saved_and_learned_from(spark, history, tmp_path):
+    many = spark.range(150_000).selectExpr("format_string('%06d', id) AS Origin", "id % 600 AS n")
+    rows = many.join(history.drop("Origin"), F.col("n") == F.col("flight_id") % 600).drop("n")
+    examples = training.split_examples(rows.unionByName(history.withColumn("Origin", F.lit("hub"))))
+    training.train(examples, boosting=Boosting(1, 2)).save(spark, str(tmp_path))
+    loaded = load_model(spark, str(tmp_path))
+    ranks = {"hub": 0.0, "000000": 1.0, "149999": 150_000.0, "new": 150_001.0, None: 150_001.0}
+    applied = flights(spark, *(flight(Origin=code) for code in ranks))
+    assert_rows(loaded.features.apply(applied).select("Origin", "Origin_idx"), ranks.items())
+    assert loaded.score(applied).where("probability > 0").count() == len(ranks)
+
+
+def test_joined_labels_score_as_searched_ones(saved_model, small_tables, spark, monkeypatch):
+    rows = spark.read.parquet(f"{small_tables}/flight_history.parquet")
+    searched = rows_of(saved_model.score(rows).select("flight_id", "margin"))
+    monkeypatch.setattr(tabular, "SEARCHED_LABELS", 2)
+    monkeypatch.setattr(lookups, "BROADCAST_CODES", 5)
+    assert_rows(saved_model.score(rows).select("flight_id", "margin"), searched)
+
+
+def test_effects_are_the_steps_of_a_walk():
+    rng = random.Random(5)
+    trees = [random_tree(rng, 5, chance) for chance in (0.0, 0.2, 0.3, 1.0)]
+    rows = np.array([[rng.randint(-1, 10) for _ in range(4)] for _ in range(700)])
+    expected = np.zeros((4, len(rows)))
+    for (row_no, row), tree in itertools.product(enumerate(rows), trees):
+        node = tree["nodes"][0]
+        while node["slot"] != -1:
+            side = "left_pos" if row[node["slot"]] <= node["threshold"] else "right_pos"
+            child = tree["nodes"][node[side]]
+            expected[node["slot"], row_no] += tree["weight"] * (child["score"] - node["score"])
+            node = child
+    masks = LeafMasks(trees, n_slots=4)
+    assert masks.effects(list(rows.T)) == pytest.approx(expected, abs=1e-12)
+    assert masks.base_margin + expected.sum(axis=0) == pytest.approx(masks.margins(list(rows.T)))
+
+
+def test_importances_do_not_depend_on_how_rows_are_split(saved_model, history):
+    rows = history.union(history.limit(50))
+    together = rows_of(permutation_importance(rows.coalesce(1), saved_model))
+    assert_rows(permutation_importance(rows.repartition(6), saved_model), together)
 
 
 def test_inputs_known_only_after_landing_are_refused():

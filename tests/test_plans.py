@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from flightlag.queries import analysis, evaluation, preparation, steps, training
-from flightlag.session import shared_folder
+from flightlag.session import shared_folder, temporary_settings
 
 
 def plan_of(result: DataFrame) -> str:
@@ -79,3 +79,10 @@ def test_a_cluster_must_name_its_shared_folder():
 
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(Cluster())
+
+
+def test_refiled_flights_shuffle_no_raw_reports(spark, small_tables, capsys):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        preparation.refiled_flight_report(spark, small_tables).explain("formatted")
+    widths = re.findall(r"\) Exchange\nInput \[(\d+)\]", capsys.readouterr().out)
+    assert widths and max(map(int, widths)) < 10
