@@ -10,21 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 from flightlag.models.boosted import BoostedModel, Boosting, model_paths
 from flightlag.models.inputs import CORRECTED, PRE_DEPARTURE, STANDARD
 from flightlag.models.registry import ModelRegistry, load_model
+from flightlag.operators.csv_lines import faulty_lines
 from flightlag.plans import experiments, upkeep
 from flightlag.plans.end_to_end import run_all
 from flightlag.plans.explore import explore
-from flightlag.plans.prepare import prepare_deliveries, prepare_reports
+from flightlag.plans.prepare import prepare_deliveries, prepare_reports, quarantine
 from flightlag.plans.publish import publish
-from flightlag.plans.score import score_table
+from flightlag.plans.score import recalibrate, score_table
 from flightlag.plans.train import train_and_save
 from flightlag.queries import TABLES, analysis, evaluation, preparation, realtime, steps, training
+from flightlag.reports import quality
+from flightlag.schemas import REPORT, ddl
 from flightlag.session import shared_folder
 from flightlag.sources.clean_table import CleanTable
-from flightlag.sources.csv_files import stream_lines, write_csv
+from flightlag.sources.csv_files import LINE_BREAKS_SETTING, read_lines, stream_lines, write_csv
 from flightlag.sources.keyed_table import KeyedTable
 from flightlag.sources.storage import refuse_overlap
-from flightlag.sources.tables import read_clean, replace_table, table_path
-from flightlag.sources.topics import open_topic
+from flightlag.sources.tables import read_clean, read_reports, replace_table, table_path
+from flightlag.sources.topics import open_topic, stream_parquet
 from flightlag.streaming import ingest, monitors, retraining, serving
 from flightlag.streaming.jobs import StreamJob
 
@@ -38,6 +41,7 @@ PLAIN_STREAMS = {
     "delayed-departures": monitors.track_delayed_departures,
 }
 SCORING_STREAMS = {
+    "features": lambda messages, model, job: serving.serve_features(messages, model.features, job),
     "score-once": serving.score_once,
     "latest-verdicts": serving.keep_latest_verdicts,
     "hourly-predictions": monitors.track_hourly_predictions,
@@ -83,7 +87,7 @@ def _score(spark: SparkSession, args: Arguments) -> None:
 
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """Send each clean flight to a topic as one JSON message."""
-    publish(spark, args.clean, open_topic(args.topic))
+    publish(spark, args.clean, open_topic(args.topic), args.log)
 
 
 def _serve(spark: SparkSession, args: Arguments) -> None:
@@ -99,10 +103,9 @@ def _serve(spark: SparkSession, args: Arguments) -> None:
 
 
 def _watch(spark: SparkSession, args: Arguments) -> None:
-    """Score the messages of a topic and print the first verdicts of each batch."""
+    """Score the messages of a topic into FOLDER/result, and print a preview of each batch."""
     messages, job = _messages(spark, args), StreamJob(args.folder, args.every)
-    lines = serving.verdicts(messages, load_model(spark, args.model)).select("line").dropna()
-    job.each_batch(lines, lambda batch, _: batch.show(SHOWN_ROWS, False)).awaitTermination()
+    serving.watch(messages, load_model(spark, args.model), job, SHOWN_ROWS).awaitTermination()
 
 
 def _follow(spark: SparkSession, args: Arguments) -> None:
@@ -117,6 +120,37 @@ def _follow(spark: SparkSession, args: Arguments) -> None:
     query.awaitTermination()
 
 
+def _episodes(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Store the spells of delayed departures that `follow ... delayed-departures` has seen."""
+    refuse_overlap(spark, [args.output], [args.folder])
+    slots = StreamJob(args.folder).read_live(spark)
+    return replace_table(monitors.delay_episodes(slots), args.output)
+
+
+def _clean_reports(spark: SparkSession, args: Arguments) -> None:
+    """Clean Parquet reports from an inbox as they arrive, into FOLDER/result."""
+    reports = stream_parquet(spark, args.inbox, ddl(REPORT), args.max_files)
+    ingest.clean_reports(reports, StreamJob(args.folder, args.every)).awaitTermination()
+
+
+def _validate(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Copy the reports with impossible values to QUARANTINE, and count them by flight and rule."""
+    refuse_overlap(spark, [args.quarantine], [args.reports])
+    impossible = quality.impossible_reports(read_reports(spark, args.reports))
+    return quality.broken_rule_counts(quarantine(impossible, args.quarantine))
+
+
+def _check_deliveries(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Copy the lines of delivered CSV files that cannot be loaded to QUARANTINE."""
+    refuse_overlap(spark, [args.quarantine], [args.inbox])
+    return quarantine(faulty_lines(read_lines(spark, args.inbox), REPORT), args.quarantine)
+
+
+def _recalibrate(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Fit a correction of each version's probabilities to a log of scores, and store it."""
+    return recalibrate(spark, args.scores, args.correction)
+
+
 def _snapshot(spark: SparkSession, args: Arguments) -> DataFrame:
     """Copy the present rows of a table that is updated by key into plain Parquet."""
     refuse_overlap(spark, [args.output], [args.table])
@@ -205,6 +239,9 @@ def _boosting(args: Arguments) -> Boosting:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="flightlag", description="Flight punctuality on Spark.")
+    parser.add_argument(
+        "--line-breaks", action="store_true", help="CSV from other tools has text that spans lines"
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     boosted = argparse.ArgumentParser(add_help=False)
@@ -233,7 +270,7 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--balance-classes", action="store_true", help="weigh both classes equally")
     train.add_argument("--overwrite", action="store_true", help="replace a saved model")
     command(_score, "clean model output")
-    command(_publish, "clean topic")
+    command(_publish, "clean topic").add_argument("--log", help="a table to add the sent lines to")
     model_kind = command(_serve, "topic model folder", streamed).add_mutually_exclusive_group()
     model_kind.add_argument("--registry", action="store_true", help="MODEL is a registry to follow")
     model_kind.add_argument("--classifier", help="a saved MLlib classifier; MODEL is its pipeline")
@@ -241,6 +278,11 @@ def _parser() -> argparse.ArgumentParser:
     follow = command(_follow, "topic folder", streamed)
     follow.add_argument("kind", choices=[*PLAIN_STREAMS, *SCORING_STREAMS])
     follow.add_argument("--model", help="the model's folder, for the kinds that score")
+    command(_episodes, "folder output")
+    command(_clean_reports, "inbox folder", streamed)
+    command(_validate, "reports quarantine")
+    command(_check_deliveries, "inbox quarantine")
+    command(_recalibrate, "scores correction")
     command(_snapshot, "table output")
     command(_tune, "clean model").add_argument("--overwrite", action="store_true")
     command(_run, "reports folder", boosted)
@@ -266,6 +308,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     log.setLevel(logging.INFO)
     spark = SparkSession.builder.appName("flightlag").getOrCreate()
     log.info("Intermediate data goes to %s", shared_folder(spark))
+    if args.line_breaks:
+        spark.conf.set(LINE_BREAKS_SETTING, "true")
     result = args.handler(spark, args)
     if result is not None:
         result.show(SHOWN_ROWS, truncate=False)

@@ -1,9 +1,12 @@
-"""The batch scoring job."""
+"""The batch scoring jobs."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flightlag.functions.values import is_known
+from flightlag.models.calibration import apply_correction, fit_correction
 from flightlag.models.registry import load_model
 from flightlag.operators.sampling import id_columns
+from flightlag.session import materialize
 from flightlag.sources.storage import refuse_overlap
 from flightlag.sources.tables import read_clean, replace_table
 
@@ -19,3 +22,15 @@ def score_table(spark: SparkSession, source: str, model_folder: str, output: str
         *id_columns(flights), "margin", "probability", "prediction", model.features.inputs.label()
     )
     return replace_table(scores, output)
+
+
+def recalibrate(spark: SparkSession, score_log: str, correction_path: str) -> DataFrame:
+    """Fit each version's correction to a log of scores, store it, and apply it to the log.
+
+    Returns each logged score once, with its ``calibrated`` probability.
+    """
+    refuse_overlap(spark, [correction_path], [score_log])
+    logged = spark.read.parquet(score_log).where(is_known("probability"))
+    scores = materialize(logged.select("score_id", "model_version", "probability", "ArrDelay").distinct())
+    correction = replace_table(fit_correction(scores), correction_path)
+    return apply_correction(scores.drop("ArrDelay"), correction)

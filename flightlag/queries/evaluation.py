@@ -6,7 +6,7 @@ from flightlag.models.inputs import STANDARD
 from flightlag.models.tabular import TabularFeatures, TabularModel
 from flightlag.operators import metrics
 from flightlag.operators.messages import valid_records
-from flightlag.plans.score import score_table
+from flightlag.plans.score import recalibrate, score_table
 from flightlag.reports import drift, model_behaviour, score_log
 from flightlag.reports.score_log import VERSION
 from flightlag.session import scratch_folder
@@ -108,3 +108,15 @@ def feature_drift(spark: SparkSession, tables: str) -> DataFrame:
     """How far each input's distribution in live messages is from that in the clean table."""
     records = valid_records(read_table(spark, tables, "flight_messages"))
     return drift.feature_drift(_history(spark, tables), records)
+
+
+def explain_predictions(spark: SparkSession, tables: str) -> DataFrame:
+    """Each flight's margin under the saved model, divided among the nine inputs."""
+    flights = _history(spark, tables)
+    explained = TabularModel.load(spark, tables).explain(flights)
+    return explained.select("flight_id", *explained.columns[len(flights.columns) :])
+
+
+def recalibrate_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Each logged probability beside its correction to the late rates that really followed."""
+    return recalibrate(spark, table_path(tables, "score_log"), scratch_folder(spark, "correction"))

@@ -13,6 +13,7 @@ from flightlag.plans import experiments
 from flightlag.plans.end_to_end import run_all
 from flightlag.plans.train import TrainingRun, train_and_save
 from flightlag.schemas import RECORD_FIELDS
+from flightlag.reports.recent_rates import recent_late_rates
 from flightlag.session import scratch_folder
 from flightlag.sources.tables import read_table, table_path
 
@@ -131,3 +132,8 @@ def retrain_and_promote(spark: SparkSession, tables: str) -> DataFrame:
 def end_to_end_run(spark: SparkSession, tables: str) -> DataFrame:
     """Prepare, train, publish and serve in one go, and report the figures of each step."""
     return run_all(spark, table_path(tables, "flight_reports"), scratch_folder(spark, "run"))
+
+
+def point_in_time_features(spark: SparkSession, tables: str) -> DataFrame:
+    """Each report with the late rates of its airline, origin and route as known before its day."""
+    return recent_late_rates(read_table(spark, tables, "flight_reports"))

@@ -36,3 +36,37 @@ LATEST_YEAR_INPUTS = f"""
     SELECT flight_id, {INDEX_COLUMNS}, {SCALED_COLUMNS}
     FROM ({fitted_inputs(_EARLIER_YEARS, _LATEST_YEAR)}) WHERE EXISTS ({_EARLIER_YEARS})
 """
+
+
+def _recent(group: str, codes: str) -> str:
+    return f"""
+        LEFT JOIN (
+            SELECT day, {codes}, count(*) AS {group}_n, avg(delayed) AS {group}_late_rate
+            FROM past GROUP BY ALL
+        ) USING (day, {codes})
+    """
+
+
+RECENT_LATE_RATES = f"""
+    WITH filings AS (
+        SELECT flight_id, filed_at, FlightDate, FlightDate AS day, Operating_Airline, Origin, Dest,
+            CASE WHEN NOT isnan(ArrDelay) THEN CAST(ArrDelay > 25 AS INT) END AS delayed
+        FROM (SELECT DISTINCT * FROM flight_reports)
+    ), known AS (
+        SELECT d.day, f.* EXCLUDE (day)
+        FROM (SELECT DISTINCT day FROM filings) d
+        JOIN filings f ON epoch_us(f.filed_at) < epoch_us(CAST(d.day AS TIMESTAMP))
+        QUALIFY f.filed_at = max(f.filed_at) OVER (PARTITION BY d.day, f.flight_id)
+    ), past AS (
+        SELECT * FROM known WHERE day - FlightDate BETWEEN 1 AND 28 AND delayed IS NOT NULL
+    )
+    SELECT flight_id, filed_at, FlightDate,
+        coalesce(airline_n, 0) AS airline_n, airline_late_rate,
+        coalesce(origin_n, 0) AS origin_n, origin_late_rate,
+        coalesce(route_n, 0) AS route_n, route_late_rate, delayed
+    FROM filings
+        {_recent("airline", "Operating_Airline")}
+        {_recent("origin", "Origin")}
+        {_recent("route", "Origin, Dest")}
+    WHERE day IS NOT NULL
+"""

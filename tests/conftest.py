@@ -45,6 +45,11 @@ def tables() -> str:
     return _tables("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_tables() -> str:
+    return _tables("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def rough_tables(small_tables, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("rough")

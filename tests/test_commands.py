@@ -8,9 +8,11 @@ from flightlag.cli import main
 from flightlag.operators.cleaning import prepare
 from flightlag.plans import upkeep
 from flightlag.plans.prepare import prepare_reports
+from flightlag.schemas import CLEAN
+from flightlag.sources.clean_table import CleanTable
 from flightlag.sources.csv_files import write_csv
 from flightlag.sources.tables import read_clean, read_table
-from tests.builders import CSV_HEADER, csv_line, report, reports
+from tests.builders import CSV_HEADER, csv_line, flight, flights, report, reports
 from tests.comparing import assert_rows, rows_of
 
 FEW_TREES = ("--trees", "2", "--depth", "2")
@@ -43,7 +45,7 @@ def test_prepare_reads_csv_and_replaces_its_outputs(spark, small_tables, tmp_pat
         for source in ("other", "raw"):
             run("prepare", tmp_path / source, *outputs, "--single-file")
 
-    expected = rows_of(prepare(table.replace("", None)))
+    expected = rows_of(prepare(table))
     assert_rows(read_clean(spark, f"{tmp_path}/clean"), expected)
     assert len(list(tmp_path.glob("clean/*.csv"))) == 1
     assert read_clean(spark, f"{tmp_path}/sample").count() == min(1000, len(expected))
@@ -52,7 +54,10 @@ def test_prepare_reads_csv_and_replaces_its_outputs(spark, small_tables, tmp_pat
     assert f"clean: {len(expected)}" in caplog.text
 
 
-@pytest.mark.parametrize("clean, sample", [("in", "b"), (".", "../b"), ("a", "a/b"), ("a/", "a")])
+@pytest.mark.parametrize(
+    "clean, sample",
+    [("in", "b"), (".", "../b"), ("a", "a/b"), ("a/b", "a"), ("a/", "a"), ("in/part=2024", "b")],
+)
 def test_prepare_never_replaces_its_input_or_its_other_output(spark, tmp_path, clean, sample):
     reports(spark, report()).write.parquet(f"{tmp_path}/in")
     with pytest.raises(ValueError, match="would remove"):
@@ -104,11 +109,13 @@ def test_served_verdicts_equal_batch_scores(spark, work, tmp_path, capsys):
     run("publish", work / "sample", tmp_path / "topic")
     run("serve", tmp_path / "topic", work / "model", tmp_path / "served", "--max-files", 1)
     run("watch", tmp_path / "topic", work / "model", tmp_path / "watched")
-    served, scores = (
+    served, watched, scores = (
         spark.read.parquet(f"{tmp_path}/{name}").select("flight_id", "probability")
-        for name in ("served/result", "scores")
+        for name in ("served/result", "watched/result", "scores")
     )
+    assert scores.count() > 200
     assert_rows(served, rows_of(scores))
+    assert_rows(watched, rows_of(scores))
     assert "Previsão: A TEMPO ✅" in capsys.readouterr().out
 
 
@@ -129,12 +136,14 @@ def test_registry_commands(spark, work, tmp_path):
     run("challenge", work / "clean", registry, "second", *FEW_TREES)
     run("publish", work / "sample", topic)
     run("retrain", topic, work / "clean", registry, tmp_path / "learned", *FEW_TREES)
+    run("retrain", topic, work / "clean", registry, tmp_path / "learned too", *FEW_TREES)
+    assert not spark.read.parquet(f"{tmp_path}/learned too/result").isEmpty()
     run("promote", registry, "first")
     run("serve", topic, registry, tmp_path / "served", "--registry")
     served = spark.read.parquet(f"{tmp_path}/served/result")
     assert_rows(served.select("model_version").distinct(), [("first",)])
     versions = {folder.name for folder in (registry / "versions").iterdir()}
-    assert versions == {"first", "second", "retrained-1"}
+    assert versions == {"first", "second", "retrained-1", "retrained-2"}
 
 
 def test_upkeep_commands(spark, small_tables, raw, work, tmp_path):
@@ -142,6 +151,8 @@ def test_upkeep_commands(spark, small_tables, raw, work, tmp_path):
     run("export", tmp_path / "months", tmp_path / "export")
     exported = read_clean(spark, f"{tmp_path}/export")
     assert_rows(exported, rows_of(read_clean(spark, f"{work}/clean")))
+    month = next(tmp_path.glob("export/*/*=*"))
+    assert read_clean(spark, str(month)).columns == exported.columns == list(CLEAN)
 
     run("merge-filings", raw, tmp_path / "flights")
     run("backfill", f"{small_tables}/score_log.parquet", raw, tmp_path / "log")
@@ -166,3 +177,47 @@ def test_run_takes_plain_csv_without_ids_but_no_used_folder(spark, raw, tmp_path
 def test_query_stores_its_result(spark, small_tables, tmp_path):
     run("query", "class_balance", small_tables, "--output", tmp_path)
     assert spark.read.parquet(str(tmp_path)).count() == 10
+
+
+def test_text_passes_through_csv_unchanged(spark, tmp_path):
+    rows = reports(spark, report(Origin=""), report(Dest=" X "), report(DestCityNameState="a\nb"))
+    write_csv(rows, f"{tmp_path}/raw")
+    run("prepare", tmp_path / "raw", tmp_path / "clean", tmp_path / "sample")
+    assert_rows(read_clean(spark, f"{tmp_path}/clean"), rows_of(prepare(rows)))
+
+
+def test_publish_logs_run_after_run_and_refuses_missing_columns(spark, tmp_path, caplog):
+    flights(spark, flight(Origin=None), flight(ArrDelay=2.0)).write.parquet(f"{tmp_path}/clean")
+    with caplog.at_level(logging.INFO, "flightlag"):
+        for _ in range(2):
+            run("publish", tmp_path / "clean", tmp_path / "topic", "--log", tmp_path / "log")
+    logged = spark.read.parquet(f"{tmp_path}/log")
+    assert_rows(logged.groupBy("run_no", "n_sent").count(), [(1, 2, 2), (2, 2, 2)])
+    assert logged.where("sent_line = 'Enviado: XAA → XBB | ArrDelay: 2.0'").count() == 2
+    assert "Messages sent: 2" in caplog.text
+    flights(spark, flight()).drop("Month").write.parquet(f"{tmp_path}/partial")
+    with pytest.raises(ValueError, match="lack the columns Month"):
+        run("publish", tmp_path / "partial", tmp_path / "topic")
+
+
+def test_episodes_and_features_come_from_followed_topics(spark, small_tables, tmp_path):
+    topic = f"{small_tables}/flight_messages.parquet"
+    run("follow", topic, tmp_path / "slots", "delayed-departures")
+    run("episodes", tmp_path / "slots", tmp_path / "episodes")
+    run("follow", topic, tmp_path / "inputs", "features", "--model", small_tables)
+    assert spark.read.parquet(f"{tmp_path}/episodes").where("max_dep_delay > 25").count() > 0
+    assert "Origin_scaled" in spark.read.parquet(f"{tmp_path}/inputs/result").columns
+
+
+def test_cleaning_resumes_and_faults_go_where_they_are_told(spark, tmp_path):
+    for flight_id in (1, 2):
+        arrived = reports(spark, report(flight_id=flight_id, Distance=flight_id - 1.0))
+        arrived.write.mode("append").parquet(f"{tmp_path}/inbox")
+        run("clean-reports", tmp_path / "inbox", tmp_path / "job")
+    assert CleanTable(spark, f"{tmp_path}/job/result").read().count() == 2
+    run("validate", tmp_path / "inbox", tmp_path / "impossible")
+    assert_rows(spark.read.parquet(f"{tmp_path}/impossible").select("flight_id").distinct(), [(1,)])
+    # The cut line is made up for the test.
+    (tmp_path / "in.csv").write_text("\n".join([CSV_HEADER, csv_line(report()), "1,2025"]))
+    run("check-deliveries", tmp_path / "in.csv", tmp_path / "lines")
+    assert_rows(spark.read.parquet(f"{tmp_path}/lines").select("reason"), [("field_count",)])

@@ -120,3 +120,20 @@ def test_the_whole_chain_loses_nothing(result, tables):
     assert [counts] == rows_of(run_sql(preparation_sql.ROW_COUNTS, tables))
     assert (run.n_published, run.n_scored, run.n_mismatched) == (1000, 1000, 0)
     assert run.auc > LEAST_AUC and run.n_predicted_late > 0
+
+
+def test_models_of_many_flights_reach_their_floors(spark, large_tables):
+    floors = {
+        training.holdout_predictions: 0.9,
+        training.corrected_feature_model: 0.91,
+        training.class_weighted_model: 0.89,
+        training.pre_departure_model: 0.57,
+    }
+
+    def held_out_scores(query):
+        return query(spark, large_tables).where("side = 'test'").toArrow().to_pandas()
+
+    with ThreadPoolExecutor(len(floors)) as pool:
+        scores = dict(zip(floors, pool.map(held_out_scores, floors)))
+    assert not {query for query, floor in floors.items() if auc(scores[query]) < floor}
+    assert scores[training.class_weighted_model].query("delayed == 1").prediction.mean() >= 0.73
