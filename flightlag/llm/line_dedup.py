@@ -9,9 +9,7 @@ and end both resemble no other line's has no neighbour, and emits nothing. And o
 reach a variant by deleting at the same places, only the earliest can be anyone's earliest match.
 """
 
-import itertools
 import math
-import operator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +18,7 @@ from pyspark.sql import functions as F
 
 from flightlag.llm.corpus import identified, map_chunks
 from flightlag.llm.exchange import Sieve, records_with_shared_keys
-from flightlag.llm.words import GOLDEN, GOLDEN_INVERSE, mix
+from flightlag.llm.words import GOLDEN, GOLDEN_INVERSE, mix, run_starts
 from flightlag.session import materialize
 
 _PLACE = ["doc_id", "line_no"]
@@ -147,8 +145,14 @@ def _near_copies(suspects: DataFrame, max_edits: int) -> DataFrame:
     def variants_of(chunk):
         variants = [_variants(text.decode(errors="replace"), max_edits) for text in chunk["text"].to_pylist()]
         hashes, gaps = np.concatenate(variants, axis=1)
-        counts = [own.shape[1] for own in variants]
-        return mix(hashes), gaps, *(np.repeat(chunk[name].to_numpy(), counts) for name in _PLACE)
+        line = np.repeat(np.arange(len(chunk)), [own.shape[1] for own in variants])
+        # In a run of one character many deletions give one variant. They make a single record.
+        keys = hashes + line * GOLDEN.view(np.int64)
+        order = np.argsort(keys)
+        first = np.flatnonzero(run_starts(keys[order]))
+        once, is_single = order[first], np.diff(first, append=len(order)) == 1
+        gaps = np.where(is_single, gaps[once], np.add.reduceat(mix(gaps[order]), first).view(np.int64))
+        return mix(hashes[once]), gaps, *(chunk[name].to_numpy()[line[once]] for name in _PLACE)
 
     per_line = F.pow(F.length("text") + 1, max_edits) / math.factorial(max_edits)
     expected = suspects.agg(F.sum(per_line)).first()[0] or 0
@@ -164,7 +168,6 @@ def _near_copies(suspects: DataFrame, max_edits: int) -> DataFrame:
     pairs = (
         shared.join(earliest, "variant")
         .where(F.col("earlier") < F.struct(*_PLACE))
-        .where(_edits(F.col("gaps"), F.col("earlier_gaps")) <= max_edits)
         .select(*_PLACE, "earlier")
         .distinct()
     )
@@ -190,18 +193,3 @@ def _variants(line: str, max_edits: int) -> np.ndarray:
         hashes.append(prefix[first] + (between + after * GOLDEN_INVERSE) * GOLDEN_INVERSE)
         gaps.append(first + 1 | second << _GAP_BITS)
     return np.stack([np.concatenate(hashes).view(np.int64), np.concatenate(gaps)])
-
-
-def _edits(gaps: Column, other_gaps: Column) -> Column:
-    """The edits that two sets of deletions amount to: two in the same gap are one replacement."""
-
-    def unpacked(packed: Column) -> list[Column]:
-        halves = [packed % (1 << _GAP_BITS), F.shiftright(packed, _GAP_BITS)]
-        return [F.nullif(half, F.lit(0)) for half in halves]
-
-    def count(conditions) -> Column:
-        return sum(F.when(holds, 1).otherwise(0) for holds in conditions)
-
-    own, other = unpacked(gaps), unpacked(other_gaps)
-    paired = [count(map(operator.eq, own, order)) for order in itertools.permutations(other)]
-    return count(gap.isNotNull() for gap in own + other) - F.greatest(*paired)
