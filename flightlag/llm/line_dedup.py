@@ -1,8 +1,8 @@
 """Removing lines that repeat an earlier line up to a few edits, by a deletion-neighbourhood join.
 
 Two lines within k edits have a variant in common: a string that each becomes by losing at most k
-characters. Lines emit the hashes of their variants, equal variants are joined, and Spark verifies
-the edit distance of the pairs found (Bocek, Hunt and Stiller, 2007).
+characters. Lines emit the hashes of their variants, equal variants are joined, and the edit
+distance of the pairs found is verified (Bocek, Hunt and Stiller, 2007).
 
 Three exact shortcuts keep this near linear. Equal lines are merged first. A line whose beginning
 and end both resemble no other line's has no neighbour, and emits nothing. And of the lines that
@@ -10,6 +10,7 @@ reach a variant by deleting at the same places, only the earliest can be anyone'
 """
 
 import math
+import os
 
 import numpy as np
 import pyarrow as pa
@@ -173,7 +174,21 @@ def _near_copies(suspects: DataFrame, max_edits: int) -> DataFrame:
     )
     earlier = suspects.select(F.struct(*_PLACE).alias("earlier"), F.col("text").alias("other"))
     compared = pairs.join(suspects, _PLACE).join(earlier, "earlier")
-    return compared.where(F.levenshtein("text", "other", max_edits) >= 0).select(*_PLACE).distinct()
+
+    def verify(chunk):
+        lines = zip(chunk["text"].to_pylist(), chunk["other"].to_pylist())
+        return chunk.filter([_within(a, b, max_edits) for a, b in lines]).select(_PLACE)
+
+    return map_chunks(compared, verify, "doc_id long, line_no long").distinct()
+
+
+def _within(a: str, b: str, edits: int) -> bool:
+    """Whether so many edits turn `a` into `b`. Spark's own function is quadratic on long lines."""
+    if a == b or edits == 0:
+        return a == b
+    same = len(os.path.commonprefix([a, b]))
+    steps = ((1, 1), (1, 0), (0, 1))
+    return any(_within(a[same + i :], b[same + j :], edits - 1) for i, j in steps)
 
 
 def _variants(line: str, max_edits: int) -> np.ndarray:
