@@ -49,6 +49,14 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text").alias("text"))
 
 
+def texts_in_order(docs: DataFrame) -> DataFrame:
+    """`texts_of`, sorted by id within partitions, for work whose output depends on the order.
+
+    A task that runs again after its executor was lost then does exactly what it did before.
+    """
+    return texts_of(docs).sortWithinPartitions("doc_id")
+
+
 def total_bytes(docs: DataFrame) -> int:
     """The size of all texts together."""
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -101,6 +101,7 @@ def records_with_shared_keys(
     `records_of` makes the records of a chunk of `rows`, about `expected` in all. Most keys are
     unique and never become Spark rows. A hot key does no harm: a chunk sends only one of its
     records to the key's shard, and spreads the others, which it knows to be shared, evenly.
+    So `rows` must come in the same order if a task runs again: sorted, or from stored files.
     """
     shards = shard_count(rows.sparkSession, expected)
 

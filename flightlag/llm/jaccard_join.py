@@ -112,8 +112,9 @@ def _shared_segments(
 
     n_shingles, n_docs = members.agg(F.sum("size"), F.count("*")).first()
     expected = 2 * ((n_shingles or 0) * float(1 / bands.threshold - 1) + n_docs)
-    fields = ["key", "doc_id", "band", "segment"]
-    shared = records_with_shared_keys(texts, segments_of, fields, expected).join(distinct, "doc_id")
+    fields, in_order = ["key", "doc_id", "band", "segment"], texts.sortWithinPartitions("doc_id")
+    shared = records_with_shared_keys(in_order, segments_of, fields, expected)
+    shared = shared.join(distinct, "doc_id")
     return materialize(shared.withColumn("indexed", F.col("size") < _of_band(bands.lows[1:])))
 
 

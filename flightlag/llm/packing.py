@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlag.llm.corpus import identified, ship_package, slices, texts_of
+from flightlag.llm.corpus import identified, ship_package, slices, texts_in_order
 from flightlag.llm.tokens import default_tokenizer, encoder_for
 from flightlag.llm.words import bounds_of
 
@@ -142,7 +142,7 @@ def pack_documents(
 
     ship_package(spark)
     schema = ", ".join(f"{name} {'binary' if name == 'ids' else 'long'}" for name in _PIECES.names)
-    return texts_of(identified(docs)).sortWithinPartitions("doc_id").mapInArrow(pack, schema)
+    return texts_in_order(identified(docs)).mapInArrow(pack, schema)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 2048) -> DataFrame:

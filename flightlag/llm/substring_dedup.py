@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlag.llm.corpus import identified, lists, map_chunks, texts_of, total_bytes
+from flightlag.llm.corpus import identified, lists, map_chunks, texts_in_order, texts_of, total_bytes
 from flightlag.llm.exchange import (
     BUNDLES,
     bundle_rows,
@@ -68,7 +68,7 @@ def repeated_spans(
         runs = _SuperKmers.of(chunk["text"], window, minimiser, heavy.value)
         return runs.bundles(chunk["doc_id"].to_numpy(), shards)
 
-    bundles = map_chunks(texts, send, BUNDLES)
+    bundles = map_chunks(texts_in_order(docs), send, BUNDLES)
     spans = "doc_id long, start long, end long"
     return map_shards(bundles, lambda _, own: _count_windows(own, window), spans)
 
