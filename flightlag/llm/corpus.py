@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlag.functions.values import quoted
 from flightlag.session import scratch_folder
 
 CHUNK_BYTES = 3 << 20
@@ -35,10 +36,16 @@ def identified(docs: DataFrame) -> DataFrame:
     docs = docs.where(F.col("doc_id").isNotNull())
     if docs.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
         return docs
-    best = F.max_by(F.struct(*map(docs.__getitem__, docs.columns)), utf8("text"))
+    best = F.max_by(F.struct(*map(quoted, docs.columns)), utf8("text"))
     return docs.groupBy("doc_id").agg(best.alias("_row")).select("_row.*")
 
 
+def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The documents whose ids are not in `unwanted`, with their columns in the same order."""
+    kept = docs.join(unwanted.select("doc_id"), "doc_id", "anti")
+    return kept.select(*map(quoted, docs.columns))
+
+
 def utf8(text: Column | str) -> Column:
     """The bytes of a text; none for null."""
     return F.coalesce(text, F.lit("")).cast("binary")
@@ -77,12 +84,23 @@ def map_chunks(
     schema: str,
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
-    """Apply `work` to chunks of rows, each with about `chunk_bytes` in its ``text`` column."""
+    """Apply `work` to chunks of rows, each with about `chunk_bytes` in its ``text`` column.
+
+    Without such a column, a chunk is that many bytes of whole rows.
+    """
 
     def over_chunks(batches):
+        pending = []
         for batch in batches:
-            for run in slices(batch["text"], chunk_bytes):
-                yield work(batch[run])
+            if "text" in batch.schema.names:
+                yield from (work(batch[run]) for run in slices(batch["text"], chunk_bytes))
+                continue
+            pending.append(batch)
+            if sum(held.nbytes for held in pending) >= chunk_bytes:
+                yield work(pa.concat_batches(pending))
+                pending = []
+        if pending:
+            yield work(pa.concat_batches(pending))
 
     ship_package(rows.sparkSession)
     return rows.mapInArrow(over_chunks, schema)

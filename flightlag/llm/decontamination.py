@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlag.llm.corpus import identified, lists, map_chunks, texts_of, utf8
+from flightlag.llm.corpus import identified, lists, map_chunks, texts_of, utf8, without
 from flightlag.llm.exchange import Sieve
 from flightlag.llm.words import (
     ALPHANUMERIC,
@@ -58,7 +58,9 @@ def find_contamination(
         hashes = words.hashes()
         chosen = [_winnow(words, hashes, span, gram, sieve.value) for span in spans]
         prints = _with_context(words, chosen, gram)
-        return pa.record_batch({"doc_id": chunk["doc_id"], "n_words": words.counts, "prints": prints})
+        return pa.record_batch(
+            {"doc_id": chunk["doc_id"], "n_words": words.counts, "prints": prints}
+        )
 
     schema = f"doc_id long, n_words long, prints {_PRINTS}"
     scanned = materialize(map_chunks(texts_of(identified(docs)), fingerprint, schema))
@@ -81,7 +83,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> Data
     """The `identified` documents without a hit, with all their columns."""
     docs = identified(docs)
     hit = find_contamination(docs, benchmark, **settings).where(F.col("n_hit") > 0)
-    return docs.join(hit.select("doc_id"), "doc_id", "anti").select(*map(docs.__getitem__, docs.columns))
+    return without(docs, hit)
 
 
 def _item_fingerprints(benchmark: DataFrame, window: int, gram: int) -> DataFrame:

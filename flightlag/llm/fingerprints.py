@@ -83,7 +83,8 @@ def _signatures(terms: Column, seed: int, one_in: int, count: int) -> Column:
         return F.pmod(F.xxhash64(term, F.lit(seed)), F.lit(one_in))
 
     def sign(own: Column) -> Column:
-        return F.when(F.size(own) == 0, "").otherwise(F.hex(F.shiftrightunsigned(F.xxhash64(own), 32)))
+        upper_half = F.shiftrightunsigned(F.xxhash64(own), 32)
+        return F.when(F.size(own) == 0, "").otherwise(F.hex(upper_half))
 
     def sign_all(drawn: Column) -> Column:
         numbers = F.sequence(F.lit(0), F.lit(count - 1))

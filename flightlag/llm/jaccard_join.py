@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightlag.llm.corpus import identified, map_chunks, texts_of
+from flightlag.llm.corpus import identified, map_chunks, texts_of, without
 from flightlag.llm.exchange import Sieve, join_texts, records_with_shared_keys
 from flightlag.llm.shingles import ShingleSets, SizeBands
 from flightlag.llm.verification import TILE_WEIGHT, linked_components
@@ -82,7 +82,7 @@ def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     """The `identified` documents that have the least id of their component, with all columns."""
     docs = identified(docs)
     later = similarity_components(docs, **settings).where(F.col("doc_id") != F.col("component_id"))
-    return docs.join(later.select("doc_id"), "doc_id", "anti").select(*map(docs.__getitem__, docs.columns))
+    return without(docs, later)
 
 
 def _with_representatives(texts: DataFrame, shingle_words: int) -> DataFrame:
@@ -90,13 +90,15 @@ def _with_representatives(texts: DataFrame, shingle_words: int) -> DataFrame:
 
     def digest(chunk):
         sets = ShingleSets.of(chunk["text"], shingle_words)
-        sums = [run_sums(own, sets.bounds).view(np.int64) for own in (sets.hashes, mix(sets.hashes))]
+        sums = [
+            run_sums(own, sets.bounds).view(np.int64) for own in (sets.hashes, mix(sets.hashes))
+        ]
         return pa.record_batch([chunk["doc_id"], sets.sizes, *sums], ["doc_id", "size", "a", "b"])
 
     digests = materialize(map_chunks(texts, digest, "doc_id long, size long, a long, b long"))
-    firsts = digests.where(F.col("size") > 0).groupBy("a", "b").agg(F.min("doc_id").alias("first"))
-    original = F.coalesce("first", "doc_id").alias("original")
-    copied = firsts.join(digests, ["a", "b"]).select("doc_id", "size", original)
+    filled = digests.where(F.col("size") > 0)
+    firsts = filled.groupBy("a", "b").agg(F.min("doc_id").alias("original"))
+    copied = digests.join(firsts, ["a", "b"]).select("doc_id", "size", "original")
     empty = digests.where(F.col("size") == 0).select("doc_id", "size", "doc_id")
     return materialize(copied.union(empty))
 
@@ -134,7 +136,9 @@ def _allocate(entries: DataFrame, bands: SizeBands) -> DataFrame:
 
     top, bottom = bands.threshold.numerator, bands.threshold.denominator
     largest_partner = F.least("size", _of_band(bands.lows[1:] - 1))
-    most_apart = F.call_function("div", (F.col("size") + largest_partner) * (bottom - top), F.lit(bottom + top))
+    most_apart = F.call_function(
+        "div", (F.col("size") + largest_partner) * (bottom - top), F.lit(bottom + top)
+    )
     probe = Window.partitionBy("doc_id", "band")
     free = _of_band(bands.n_segments) - F.count("*").over(probe)
     cheap = F.count_if(F.col("cost") <= _NEIGHBOURHOOD_COST).over(probe)

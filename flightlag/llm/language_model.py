@@ -8,6 +8,7 @@ Scoring shuffles nothing: workers map the stored arrays (Chen and Goodman, 1998;
 """
 
 import functools
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -81,19 +82,23 @@ class LanguageModel:
         the log10 probability by token counts plus a half alone. Every row is kept, repeats too,
         and columns of the new names are replaced. A null or empty text is just the end token.
         """
-        scored = docs.withColumn("score", text_function(docs.sparkSession, self._score, _SCORES)("text"))
-        names = scored.schema["score"].dataType.names
-        perplexity = F.pow(10.0, -F.col("score.score") / F.col("score.n_tokens"))
-        return scored.withColumns({name: F.col("score")[name] for name in names} | {"perplexity": perplexity})
+        score_text = text_function(docs.sparkSession, self._score, _SCORES)
+        scored = docs.withColumn("score", score_text("text"))
+        columns = {name: F.col("score")[name] for name in scored.schema["score"].dataType.names}
+        perplexity = F.pow(10.0, -columns["score"] / columns["n_tokens"])
+        return scored.withColumns(columns | {"perplexity": perplexity})
 
     def _score(self, texts: pa.Array) -> pa.StructArray:
         order = len(self.levels) - 1
-        ids, counts, at, bounds = _numbered(texts, _table(self.folder, 0, 2, self.n_shards, self.levels[0]), order)
+        words = _table(self.folder, 0, 2, self.n_shards, self.levels[0])
+        ids, counts, at, bounds = _numbered(texts, words, order)
         n_choices = self.levels[0].n_counted + 1
         base = np.log10((counts + 0.5) / (self.n_tokens + 0.5 * n_choices))
 
-        ones, twos, *_ = self.levels[1].counts_of_counts
-        context = np.array([self.levels[1].total, ones, twos, self.levels[1].n_counted - ones - twos])[:, None]
+        # Single words all have the empty context, whose figures are those of their level.
+        lowest = self.levels[1]
+        ones, twos, *_ = lowest.counts_of_counts
+        context = np.array([[lowest.total], [ones], [twos], [lowest.n_counted - ones - twos]])
         probability = np.full(len(at), 1 / n_choices)
         keys, seen = np.zeros(len(ids), np.uint64), ids != _UNKNOWN
         for n, level in enumerate(self.levels[1:], 1):
@@ -102,7 +107,8 @@ class LanguageModel:
             entries = np.zeros((table.n_fields, len(ids)), np.int64)
             entries[:, seen] = table.look_up(keys[seen])
             count, discounts = entries[0, at], level.discounts()
-            mass = count - discounts[np.minimum(count, 3)] + probability * (discounts[1:] @ context[1:])
+            spared = discounts[1:] @ context[1:]
+            mass = count - discounts[np.minimum(count, 3)] + spared * probability
             probability = np.where(context[0] > 0, mass / np.maximum(context[0], 1), probability)
             # A longer n-gram exists only if both its context and its suffix do.
             context, present = entries[1:, at - 1], entries.any(axis=0)
@@ -139,7 +145,8 @@ def fit_language_model(docs: DataFrame, order: int = 3, folder: str | None = Non
         return bundle(shard_of(hashes, shards), np.stack([hashes.view(np.int64), counts]))
 
     store = functools.partial(_store_words, folder, shards)
-    (vocabulary,) = _levels(map_shards(map_chunks(texts, count_words, BUNDLES), store, BUNDLES), [0])
+    summaries = map_shards(map_chunks(texts, count_words, BUNDLES), store, BUNDLES)
+    (vocabulary,) = _levels(summaries, [0])
     words = _table(folder, 0, 2, shards, vocabulary)
 
     def count_grams(chunk):
@@ -149,7 +156,8 @@ def fit_language_model(docs: DataFrame, order: int = 3, folder: str | None = Non
 
     bundles = map_chunks(texts, count_grams, BUNDLES)
     for n in range(order, 0, -1):
-        bundles = map_shards(bundles, functools.partial(_store_grams, folder, shards, order, n), BUNDLES)
+        store = functools.partial(_store_grams, folder, shards, order, n)
+        bundles = map_shards(bundles, store, BUNDLES)
     model = LanguageModel(folder, shards, [vocabulary, *_levels(bundles, range(1, order + 1))])
     storage.create_json(spark, f"{folder}/model.json", asdict(model))
     return model
@@ -162,11 +170,12 @@ def _table(folder: str, n: int, n_fields: int, shards: int, level: _Level) -> Ha
 def _token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all tokens, and the bounds of each text's."""
     words = Words.split(texts, NOT_SPACE, lower=True)
-    return np.insert(words.hashes(), words.bounds[1:], _END_HASH), words.bounds + np.arange(len(texts) + 1)
+    hashes = np.insert(words.hashes(), words.bounds[1:], _END_HASH)
+    return hashes, words.bounds + np.arange(len(texts) + 1)
 
 
 def _numbered(texts: pa.Array, words: HashArrays, order: int) -> tuple[np.ndarray, ...]:
-    """Ids with start marks before each text; and per token its count and place, with their bounds."""
+    """Ids with start marks before each text; each token's count and place; the texts' bounds."""
     hashes, bounds = _token_hashes(texts)
     distinct, number = np.unique(hashes, return_inverse=True)
     token_ids, counts = words.look_up(distinct)[:, number]
@@ -222,7 +231,9 @@ def _store_grams(
     below = np.zeros((n - 1 + _LOWER_FIELDS, 2, len(count)), np.int64)
     below[: n - 1, 0], below[n - 1, 0] = grams[1:], 1
     below[: n - 1, 1], below[n:, 1] = grams[:-1], [count, count == 1, count == 2, count > 2]
-    return pa.concat_batches([summary, _combined_bundles(below.reshape(len(below), -1), n - 1, shards)])
+    return pa.concat_batches(
+        [summary, _combined_bundles(below.reshape(len(below), -1), n - 1, shards)]
+    )
 
 
 def _summary(n: int, shard: int, counts: np.ndarray) -> pa.RecordBatch:
@@ -231,11 +242,13 @@ def _summary(n: int, shard: int, counts: np.ndarray) -> pa.RecordBatch:
     return bundle(np.array([_SUMMARIES]), np.array(fields)[:, None])
 
 
-def _levels(summaries: DataFrame, numbers) -> list[_Level]:
+def _levels(summaries: DataFrame, numbers: Iterable[int]) -> list[_Level]:
     """Run the job, and add up its summaries: one for each stored shard."""
     n, shard, *sums = unpack([row.bundle for row in summaries.collect()], 8)
     levels = []
     for number in numbers:
         total, n_counted, *counts_of_counts = (int(field[n == number].sum()) for field in sums)
-        levels.append(_Level(sorted(shard[n == number].tolist()), total, counts_of_counts, n_counted))
+        levels.append(
+            _Level(sorted(shard[n == number].tolist()), total, counts_of_counts, n_counted)
+        )
     return levels

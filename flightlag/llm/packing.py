@@ -155,7 +155,8 @@ def assemble_sequences(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         in_order.alias("pieces"), F.sum("length").alias("n_tokens")
     )
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
-    padded = F.when(F.bit_count("n_tokens") == 1, ids).otherwise(F.rpad(ids, 4 * capacity, F.lit(b"\0")))
+    in_full = F.rpad(ids, 4 * capacity, F.lit(b"\0"))
+    padded = F.when(F.bit_count("n_tokens") == 1, ids).otherwise(in_full)
     return sequences.select(
         "sequence_id", "n_tokens", F.col("pieces.offset").alias("offsets"), padded.alias("ids")
     )

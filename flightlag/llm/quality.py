@@ -43,7 +43,9 @@ class QualityModel:
         """
         model = docs.sparkSession.sparkContext.broadcast(self)
         returns = ", ".join(f"{name} double" for name in _MEASURES)
-        measure = text_function(docs.sparkSession, lambda texts: model.value.measure(texts), returns)
+        measure = text_function(
+            docs.sparkSession, lambda texts: model.value.measure(texts), returns
+        )
         measures = {name: F.col("quality")[name] for name in _MEASURES}
         intercept, *slopes = self.weights
         margin = intercept + sum(slope * value for slope, value in zip(slopes, measures.values()))
@@ -75,7 +77,9 @@ def fit_quality(
     """
     examples = labelled_sample(docs, labels, label, max_examples)
     for_dictionaries = F.xxhash64("text") > 0
-    excerpts = examples.where(for_dictionaries).select("label", F.substring("text", 1, excerpt_bytes))
+    excerpts = examples.where(for_dictionaries).select(
+        "label", F.substring("text", 1, excerpt_bytes)
+    )
     excerpts = sorted(excerpts.collect())
     good, bad = (
         _dictionary([text for kind, text in excerpts if kind == wanted], dictionary_bytes)

@@ -34,13 +34,15 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
     pieces = pack_documents(read_table(spark, folder, "documents"))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document lie in ten-word windows of the benchmark, and of which items."""
-    found = find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
-    return found.select(
+    """How many words of each document lie in ten-word windows of which benchmark items."""
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, benchmark).select(
         "doc_id",
         "n_words",
         "n_hit",
@@ -97,7 +99,9 @@ def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each text without the windows of 35 words that occur twice."""
     cut = remove_repeated_spans(read_table(spark, folder, "documents"))
     spaced = F.regexp_replace("text", r"[ \x09-\x0D]{2,}|[\x09-\x0D]", " ")
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.trim(spaced), 256).alias("kept_sha256"))
+    return cut.select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.trim(spaced), 256).alias("kept_sha256")
+    )
 
 
 def _verdict(score: str, threshold: float) -> list[Column]:

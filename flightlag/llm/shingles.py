@@ -32,7 +32,7 @@ class ShingleSets:
 
     @classmethod
     def of(cls, texts: pa.Array, size: int) -> "ShingleSets":
-        """Shingles of `size` lower-cased words; a shorter text is one shingle, an empty one none."""
+        """Shingles of `size` lower-cased words; a shorter text is one, an empty one none."""
         words = Words.split(texts, NOT_SPACE, lower=True)
         hashes = words.hashes()
         grams, sets = gram_hashes(hashes, size), []

@@ -15,7 +15,14 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlag.llm.corpus import identified, lists, map_chunks, texts_in_order, texts_of, total_bytes
+from flightlag.llm.corpus import (
+    identified,
+    lists,
+    map_chunks,
+    texts_in_order,
+    texts_of,
+    total_bytes,
+)
 from flightlag.llm.exchange import (
     BUNDLES,
     bundle_rows,
@@ -121,7 +128,9 @@ class _SuperKmers:
         start, end = np.append(self.start[sent], copy_start), np.append(self.end[sent], copy_end)
         text, has_text = self.words.text_of(start), np.arange(len(start)) < len(sent)
         known = np.append(counts > 1, np.ones(len(copy_start), bool))
-        records = np.stack([doc_ids[text], start - self.words.bounds[text], end - start, known, has_text])
+        records = np.stack(
+            [doc_ids[text], start - self.words.bounds[text], end - start, known, has_text]
+        )
         keys = np.append(self.key[sent], doc_ids[text[~has_text]].astype(np.uint64))
 
         compressor, bundles = zstandard.ZstdCompressor(level=3), {}
@@ -139,11 +148,14 @@ class _SuperKmers:
         bounds = bounds_of(self.words.ends - self.words.starts + 1)
         spaced[bounds[1:] - 1] = ord(" ")
         content = spaced.tobytes()
-        return [content[a : b - 1] for a, b in zip(bounds[self.start].tolist(), bounds[self.end].tolist())]
+        return [
+            content[a : b - 1]
+            for a, b in zip(bounds[self.start].tolist(), bounds[self.end].tolist())
+        ]
 
 
 def _heavy_minimisers(texts: DataFrame, window: int, minimiser: int, heavy_from: int) -> np.ndarray:
-    """The million heaviest at most, estimated from one in `_CENSUS_ONE_IN` distinct super-k-mers."""
+    """The million heaviest at most, estimated from one in `_CENSUS_ONE_IN` super-k-mers."""
 
     def census(chunk):
         runs = _SuperKmers.of(chunk["text"], window, minimiser, np.empty(0, np.uint64))
@@ -173,7 +185,8 @@ def _count_windows(bundles: list[bytes], window: int) -> pa.RecordBatch:
     words = Words.split(encoded.dictionary, NOT_SPACE)
     starts = words.windows(window)
     starts = starts[is_repeated(window_hashes(words.hashes(), starts, window))]
-    content, edges = words.data.tobytes(), (words.starts[starts].tolist(), words.ends[starts + window - 1].tolist())
+    content = words.data.tobytes()
+    edges = words.starts[starts].tolist(), words.ends[starts + window - 1].tolist()
     counts = Counter(content[a:b] for a, b in zip(*edges))
     starts = starts[np.array([counts[content[a:b]] > 1 for a, b in zip(*edges)], bool)]
 
@@ -203,7 +216,8 @@ def _cut(chunk: pa.RecordBatch) -> pa.RecordBatch:
     origin = np.repeat(words.bounds[:-1], spans.value_lengths().fill_null(0))
     start, end = (origin + edge.to_numpy() for edge in spans.flatten().flatten())
     size = len(words.starts) + 1
-    removed = np.cumsum(np.bincount(start, minlength=size) - np.bincount(end, minlength=size))[:-1] > 0
+    opened = np.bincount(start, minlength=size) - np.bincount(end, minlength=size)
+    removed = np.cumsum(opened)[:-1] > 0
 
     gone = np.flatnonzero(removed)
     text = words.text_of(gone)
@@ -214,8 +228,12 @@ def _cut(chunk: pa.RecordBatch) -> pa.RecordBatch:
     bounds, texts = np.searchsorted(text, np.arange(len(chunk) + 1)), chunk["text"].to_pylist()
     for row in np.unique(text):
         own, content = slice(bounds[row], bounds[row + 1]), texts[row]
-        texts[row] = b"".join(content[a:b] for a, b in zip([0, *to_byte[own]], [*from_byte[own], None]))
-    merged = pa.StructArray.from_arrays([start - words.bounds[text], end - words.bounds[text]], ["start", "end"])
+        texts[row] = b"".join(
+            content[a:b] for a, b in zip([0, *to_byte[own]], [*from_byte[own], None])
+        )
+    merged = pa.StructArray.from_arrays(
+        [start - words.bounds[text], end - words.bounds[text]], ["start", "end"]
+    )
     return pa.record_batch(
         {
             "doc_id": chunk["doc_id"],

@@ -89,7 +89,9 @@ class Encoder:
     def _call(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         ids, counts = [], []
         for start in range(0, len(texts), _WORDS_PER_CALL):
-            some = [text.decode(errors="replace") for text in texts[start : start + _WORDS_PER_CALL]]
+            some = [
+                text.decode(errors="replace") for text in texts[start : start + _WORDS_PER_CALL]
+            ]
             for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
                 ids += encoding.ids
                 counts.append(len(encoding))

@@ -62,7 +62,11 @@ class ToxicityModel:
         offending = np.flatnonzero(sentence_scores >= sentence_threshold)
         starts, sentences = found.quote(texts, offending)
         quoted = pa.StructArray.from_arrays(
-            [pa.array(starts, pa.int64()), pa.array(sentences, pa.string()), sentence_scores[offending]],
+            [
+                pa.array(starts, pa.int64()),
+                pa.array(sentences, pa.string()),
+                sentence_scores[offending],
+            ],
             ["start", "sentence", "score"],
         )
         bounds = np.searchsorted(found.text[offending], np.arange(len(texts) + 1))

@@ -50,7 +50,8 @@ def linked_components(
     sets = materialize(sets_of(members.select("doc_id")))
 
     everywhere = F.pmod(F.xxhash64("doc_id", "cohort"), "n_members") < _SHARED_MEMBERS
-    tiles = F.when(everywhere, F.sequence(F.lit(0), F.col("n_tiles") - 1)).otherwise(F.array("tile"))
+    all_tiles = F.sequence(F.lit(0), F.col("n_tiles") - 1)
+    tiles = F.when(everywhere, all_tiles).otherwise(F.array("tile"))
     seats = members.select("doc_id", "cohort", F.explode(tiles).alias("tile"))
     links = materialize(_forests(seats, sets, threshold))
     first_pass = materialize(components(links))
@@ -107,9 +108,8 @@ def _visits(entries: DataFrame, members: DataFrame, tile_weight: int) -> DataFra
 
     listed = entries.where(~F.col("probes"))
     targets = listed.groupBy("key", *part).agg(sole("component").alias("only"))
-    asking = entries.where("probes").select(
-        "key", "doc_id", "weight", "component", F.when(F.col("settled"), F.col("cohort")).alias("seen")
-    )
+    seen = F.when(F.col("settled"), F.col("cohort")).alias("seen")
+    asking = entries.where("probes").select("key", "doc_id", "weight", "component", seen)
     visitors = (
         asking.join(targets, "key")
         .where(~F.col("only").eqNullSafe(F.col("component")))
@@ -130,7 +130,9 @@ def _forests(seats: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFram
 
     def span(rows):
         ids, once = np.unique(rows["doc_id"].to_numpy(), return_index=True)
-        own = [np.frombuffer(packed, np.uint64) for packed in rows["shingles"].take(once).to_pylist()]
+        own = [
+            np.frombuffer(packed, np.uint64) for packed in rows["shingles"].take(once).to_pylist()
+        ]
         root = least_reachable(*similar_pairs(own, threshold), len(ids))
         joined = root != np.arange(len(ids))
         return pa.table({"a": ids[root[joined]], "b": ids[joined]})
@@ -150,7 +152,8 @@ def similar_pairs(sets: list[np.ndarray], threshold: Fraction) -> tuple[np.ndarr
     column = np.cumsum(first[shared]) - 1
 
     # A set with too few shared elements is similar to none.
-    hopeful = np.bincount(row, minlength=len(sets)) * threshold.denominator >= sizes * threshold.numerator
+    n_shared = np.bincount(row, minlength=len(sets))
+    hopeful = n_shared * threshold.denominator >= sizes * threshold.numerator
     positions, sizes = np.flatnonzero(hopeful), sizes[hopeful]
     column, row = column[hopeful[row]], (np.cumsum(hopeful) - 1)[row[hopeful[row]]]
     common = np.zeros((len(sizes), len(sizes)), np.int64)

@@ -133,13 +133,14 @@ def _derived(record: bytes) -> list[dict]:
         problem = f"undecodable payload: {error}"
     # Archivers differ on whether the payload's digest is taken before chunks are joined.
     payload_digest = source.get("warc-payload-digest")
-    if not _fits(source.get("warc-block-digest"), block) or not _fits(payload_digest, payload, body):
+    block_digest = source.get("warc-block-digest")
+    if not _fits(block_digest, block) or not _fits(payload_digest, payload, body):
         problem = "digest mismatch"
     payload_digest = payload_digest or digest(payload)
 
     envelope = {
         "warc_headers": headers,
-        "block_digest": source.get("warc-block-digest") or digest(block),
+        "block_digest": block_digest or digest(block),
         "payload_digest": payload_digest,
         "payload_length": len(payload),
         "http": {"status_line": status_line, "headers": http_headers} if is_http else None,
@@ -168,12 +169,15 @@ def _fits(declared: str | None, *contents: bytes) -> bool:
         return True
     for content in contents:
         actual = hashlib.new(algorithm, content).digest()
-        if value.rstrip("=") in (actual.hex(), base64.b32encode(actual).decode().lower().rstrip("=")):
+        in_base32 = base64.b32encode(actual).decode().lower().rstrip("=")
+        if value.rstrip("=") in (actual.hex(), in_base32):
             return True
     return False
 
 
-def _linked_record(source: dict[str, str], origin: str, kind: str, media_type: str, text: str) -> dict:
+def _linked_record(
+    source: dict[str, str], origin: str, kind: str, media_type: str, text: str
+) -> dict:
     block = text.encode(errors="replace")
     values = {
         "WARC-Type": kind,

@@ -74,9 +74,11 @@ def decoded(payload: bytes, fields: dict[str, str]) -> str:
             raise ValueError("payload too large")
     elif encoding not in ("identity", ""):
         raise ValueError(f"unknown content encoding {encoding}")
-    declared = _CHARSET.search(f"{fields.get('content-type', '')} {payload[:1024].decode('latin-1')}")
+    declared = _CHARSET.search(
+        f"{fields.get('content-type', '')} {payload[:1024].decode('latin-1')}"
+    )
+    charset = declared[1] if declared and not payload.startswith(codecs.BOM_UTF8) else "utf-8-sig"
     try:
-        charset = "utf-8-sig" if payload.startswith(codecs.BOM_UTF8) or not declared else declared[1]
         return payload.decode(charset, errors="replace")
     except (LookupError, UnicodeError):
         return payload.decode(errors="replace")

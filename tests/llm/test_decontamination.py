@@ -36,9 +36,13 @@ def test_exactly_the_words_of_shared_windows_are_hit(spark, window, gram):
     items += [(None, prose(rng, 12)), (23, " ".join(rng.choices("ab", k=40)))]
     texts = [*ODD_TEXTS, "ha, " * 9, "HA-" * 30, items[-2][1], " ".join(rng.choices("ab", k=900))]
     for _ in range(80):
-        quoted = edited(rng, rng.choice(passages), rng.randint(0, 3)).replace(" ", rng.choice(" _\n"))
+        quoted = edited(rng, rng.choice(passages), rng.randint(0, 3)).replace(
+            " ", rng.choice(" _\n")
+        )
         texts.append(f"{prose(rng, rng.randint(0, 9))} {quoted}. {prose(rng, rng.randint(0, 9))}")
-    found = find_contamination(corpus(spark, texts), spark.createDataFrame(items, BENCHMARK), window, gram)
+    found = find_contamination(
+        corpus(spark, texts), spark.createDataFrame(items, BENCHMARK), window, gram
+    )
     found = by_id(found, "n_words", "spans", "item_ids", "n_hit")
     for doc_id, text in enumerate(texts):
         n_words, spans, item_ids, n_hit = found[doc_id]

@@ -24,7 +24,9 @@ def test_the_lexicon_is_the_band(spark):
     counts = Counter(term for text in TEXTS for term in set(re.findall(r"\w+", text.lower())))
     idfs = (math.log(len(TEXTS) / count) for count in counts.values())
     found = fit_lexicon(corpus(spark, TEXTS), min_idf=1, max_idf=3)
-    assert sorted(row.idf for row in found.collect()) == pytest.approx(sorted(idf for idf in idfs if 1 <= idf <= 3))
+    assert sorted(row.idf for row in found.collect()) == pytest.approx(
+        sorted(idf for idf in idfs if 1 <= idf <= 3)
+    )
 
 
 def test_likeness_falls_with_the_edits(spark, lexicon):
@@ -39,7 +41,9 @@ def test_likeness_falls_with_the_edits(spark, lexicon):
 
 
 def test_odd_rows_are_like_their_equals_only(spark, lexicon):
-    prints = fingerprint(untidy(corpus(spark, ODD_TEXTS), "fingerprint", "term", "col", "whole"), lexicon)
+    prints = fingerprint(
+        untidy(corpus(spark, ODD_TEXTS), "fingerprint", "term", "col", "whole"), lexicon
+    )
     found = by_id(prints, "fingerprint")
     assert found.keys() == {None, *range(len(ODD_TEXTS))}
     assert found[0] == found[1] and len(set(found.values())) == len(found) - 1

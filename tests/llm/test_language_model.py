@@ -32,17 +32,22 @@ class Textbook:
             t = Counter(counts.values())
             self.discounts[n] = [0, 0.5, 1.0, 1.5]
             if all(t[k] for k in (1, 2, 3, 4)):
-                fitted = [k - (k + 1) * t[1] / (t[1] + 2 * t[2]) * t[k + 1] / t[k] for k in (1, 2, 3)]
+                fitted = [
+                    k - (k + 1) * t[1] / (t[1] + 2 * t[2]) * t[k + 1] / t[k] for k in (1, 2, 3)
+                ]
                 self.discounts[n] = [0, *fitted] if min(fitted) > 0 else self.discounts[n]
             counts = Counter(gram[1:] for gram in counts)
 
     def probability(self, gram):
         if not gram:
             return 1 / (len(self.tokens) + 1)
-        shorter, seen, discounts = self.probability(gram[1:]), self.following.get(gram[:-1]), self.discounts[len(gram)]
+        shorter, discounts = self.probability(gram[1:]), self.discounts[len(gram)]
+        seen = self.following.get(gram[:-1])
         if not seen:
             return shorter
-        count, spared = seen.get(gram[-1], 0), sum(discounts[min(other, 3)] for other in seen.values())
+        count, spared = seen.get(gram[-1], 0), sum(
+            discounts[min(other, 3)] for other in seen.values()
+        )
         return (count - discounts[min(count, 3)] + spared * shorter) / sum(seen.values())
 
 
@@ -50,8 +55,15 @@ class Textbook:
 def test_scores_are_those_of_the_recursion(spark, tmp_path, order):
     rng = random.Random(order)
     passages = [prose(rng, 30) for _ in range(25)]
-    training = [*ODD_TEXTS, *(edited(rng, rng.choice(passages), rng.randint(0, 8)) for _ in range(70))]
-    texts = [*training[:20], *(edited(rng, passage, 5).upper() for passage in passages[:9]), "new words"]
+    training = [
+        *ODD_TEXTS,
+        *(edited(rng, rng.choice(passages), rng.randint(0, 8)) for _ in range(70)),
+    ]
+    texts = [
+        *training[:20],
+        *(edited(rng, passage, 5).upper() for passage in passages[:9]),
+        "new words",
+    ]
     fit_language_model(corpus(spark, training), order, str(tmp_path / "model"))
     model, textbook = LanguageModel.load(spark, str(tmp_path / "model")), Textbook(training, order)
     found = by_id(model.score(corpus(spark, texts)), "n_tokens", "n_known", "base_score", "score")
@@ -65,7 +77,9 @@ def test_scores_are_those_of_the_recursion(spark, tmp_path, order):
         score = sum(math.log10(textbook.probability(gram)) for gram in grams)
         assert found[doc_id] == pytest.approx((len(grams), np.count_nonzero(counts), base, score))
     context = grams_of(training[-1], order)[5][:-1]
-    assert sum(textbook.probability((*context, token)) for token in [*textbook.tokens, "?"]) == pytest.approx(1)
+    assert sum(
+        textbook.probability((*context, token)) for token in [*textbook.tokens, "?"]
+    ) == pytest.approx(1)
 
 
 @pytest.mark.parametrize(("count", "key_bytes"), [(1, 4), (70_000, 4), (5_000, 8)])
@@ -79,7 +93,9 @@ def test_hash_arrays_give_back_what_was_stored(tmp_path, count, key_bytes):
 
 def test_untidy_and_empty_tables(spark, tmp_path):
     model = fit_language_model(corpus(spark, []))
-    scored = model.score(untidy(corpus(spark, ["ka " * 200_000, None]), "score", "n_known")).collect()
+    scored = model.score(
+        untidy(corpus(spark, ["ka " * 200_000, None]), "score", "n_known")
+    ).collect()
     assert sorted(row.n_tokens for row in scored) == [1, 1, 6, 200_001, 200_001]
     assert {(row.score, row.n_known, row.perplexity) for row in scored} == {(0, 0, 1)}
     assert model.score(corpus(spark, [])).isEmpty()

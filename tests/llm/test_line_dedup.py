@@ -25,7 +25,10 @@ def without_repeats(texts, max_edits, min_length):
         for line in (text or "").split("\n"):
             near = [other for other in seen if min(len(line), len(other)) >= min_length]
             distances = "SELECT list_transform($near::VARCHAR[], lambda x: levenshtein(x, $line))"
-            given = {"near": [other.translate(narrow) for other in near], "line": line.translate(narrow)}
+            given = {
+                "near": [other.translate(narrow) for other in near],
+                "line": line.translate(narrow),
+            }
             least = min(duckdb.execute(distances, given).fetchone()[0], default=99)
             if not line.strip(" \t\r") or not (line in seen or least <= max_edits):
                 kept.append(line)
@@ -37,10 +40,14 @@ def without_repeats(texts, max_edits, min_length):
 @pytest.mark.parametrize("max_edits", [0, 1, 2])
 def test_a_line_goes_if_an_earlier_one_is_within_the_bound(spark, max_edits):
     rng = random.Random(max_edits)
-    lines = ["".join(rng.choices("abé ", k=size)) for size in (3, 9, 11, 30, 49, 51, 53, 55, 70, 120)]
+    lines = [
+        "".join(rng.choices("abé ", k=size)) for size in (3, 9, 11, 30, 49, 51, 53, 55, 70, 120)
+    ]
     lines += ["a" * 60, "ab" * 30, "", " "]
     texts = [
-        "\n".join(mistyped(rng, rng.choice(lines), rng.randint(0, 4)) for _ in range(rng.randint(1, 7)))
+        "\n".join(
+            mistyped(rng, rng.choice(lines), rng.randint(0, 4)) for _ in range(rng.randint(1, 7))
+        )
         for _ in range(70)
     ] + ODD_TEXTS
     cleaned = drop_repeated_lines(corpus(spark, texts), max_edits=max_edits)
@@ -52,5 +59,9 @@ def test_untidy_and_empty_tables(spark):
     texts = [f"ka\n{long_line}", f"{long_line}!\nlo\nka", None]
     cleaned = drop_repeated_lines(untidy(corpus(spark, texts), "line", "n_lines_removed"))
     assert cleaned.columns == ["doc_id", "text", "line", "n_lines_removed"]
-    assert by_id(cleaned, "text", "n_lines_removed") == {0: (texts[0], 0), 1: ("lo", 2), 2: (None, 0)}
+    assert by_id(cleaned, "text", "n_lines_removed") == {
+        0: (texts[0], 0),
+        1: ("lo", 2),
+        2: (None, 0),
+    }
     assert drop_repeated_lines(corpus(spark, [])).isEmpty()

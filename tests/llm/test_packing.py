@@ -70,7 +70,9 @@ def test_sequences_hold_every_id_once(spark, fill_gaps, max_open):
     for doc_id, own in by_document.items():
         expected = [*tokenizer.encode(texts[doc_id] or "", add_special_tokens=False).ids, 1]
         assert [token for _, _, ids in sorted(own) for token in ids] == expected
-        assert all(expected[start:][: len(ids)] == ids and n == len(expected) for start, n, ids in own)
+        assert all(
+            expected[start:][: len(ids)] == ids and n == len(expected) for start, n, ids in own
+        )
         assert fill_gaps or len(own) == -(-len(expected) // 256)
     for sequence_id, count in filled.items():
         assert len(sequences[sequence_id].ids) == 4 * (count if count.bit_count() == 1 else 256)

@@ -25,9 +25,13 @@ TEXTS = [*CLEAN, *TOXIC, *PLANTED.values()]
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     path = tmp_path_factory.mktemp("corpus")
-    labels = spark.createDataFrame([(at, int(at >= 60)) for at in range(80)], "doc_id long, toxic int")
+    labels = spark.createDataFrame(
+        [(at, int(at >= 60)) for at in range(80)], "doc_id long, toxic int"
+    )
     labels.write.parquet(f"{path}/labels.parquet")
-    spark.createDataFrame([(1, QUESTION)], "item_id long, text string").write.parquet(f"{path}/benchmark.parquet")
+    spark.createDataFrame([(1, QUESTION)], "item_id long, text string").write.parquet(
+        f"{path}/benchmark.parquet"
+    )
     corpus(spark, []).write.parquet(f"{path}/documents.parquet")
     return str(path)
 
@@ -43,7 +47,9 @@ def test_each_stage_removes_its_cases_and_no_others(spark, folder):
         assert docs.dtypes == schema
         assert by_id(docs, "toxicity", "n_lines_removed") == dict.fromkeys(left, ("other", "other"))
     expected = {at: TEXTS[at] for at in left} | {84: TEXTS[84].split("\n")[0]}
-    assert by_id(docs, "text", "n_chars") == {at: (text, text and len(text)) for at, text in expected.items()}
+    assert by_id(docs, "text", "n_chars") == {
+        at: (text, text and len(text)) for at, text in expected.items()
+    }
     assert {row.doc_id for row in corpus_pipeline.pack(spark, docs, folder).collect()} == left
 
 

@@ -26,7 +26,12 @@ def model(spark):
 
 def test_the_whole_text_counts(spark, model):
     rng = random.Random(10)
-    texts = [prose(rng, 50), prose(rng, 50_000), junk(rng, 50), f"{prose(rng, 2_000)} {junk(rng, 50_000)}"]
+    texts = [
+        prose(rng, 50),
+        prose(rng, 50_000),
+        junk(rng, 50),
+        f"{prose(rng, 2_000)} {junk(rng, 50_000)}",
+    ]
     scores = by_id(model.score(corpus(spark, texts)), "quality")
     assert min(scores[0], scores[1]) > 0.9 and max(scores[2], scores[3]) < 0.1
 
@@ -40,7 +45,10 @@ def test_odd_rows_are_all_scored(spark, model):
 
 def test_without_labels_nothing_is_known(spark):
     docs = corpus(spark, ["ka lo", None])
-    assert by_id(fit_quality(docs, spark.createDataFrame([], LABELS)).score(docs), "quality") == {0: 0.5, 1: 0.5}
+    assert by_id(fit_quality(docs, spark.createDataFrame([], LABELS)).score(docs), "quality") == {
+        0: 0.5,
+        1: 0.5,
+    }
 
 
 def test_held_out_documents_are_judged_well(spark, tables):

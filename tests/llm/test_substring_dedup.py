@@ -16,11 +16,15 @@ def kept_words(texts, size):
     windows = [[tuple(own[at : at + size]) for at in range(len(own) - size + 1)] for own in split]
     counts = Counter(window for own in windows for window in own)
     for words, own in zip(split, windows):
-        gone = {at + step for at, window in enumerate(own) if counts[window] > 1 for step in range(size)}
+        gone = {
+            at + step for at, window in enumerate(own) if counts[window] > 1 for step in range(size)
+        }
         yield words, [word for at, word in enumerate(words) if at not in gone]
 
 
-@pytest.mark.parametrize(("window", "minimiser", "heavy_from"), [(35, 4, 10_000), (6, 1, 64), (2, 2, 1)])
+@pytest.mark.parametrize(
+    ("window", "minimiser", "heavy_from"), [(35, 4, 10_000), (6, 1, 64), (2, 2, 1)]
+)
 def test_every_word_of_a_repeated_window_goes(spark, window, minimiser, heavy_from):
     rng = random.Random(window)
     passages = [prose(rng, count) for count in (window - 1, window, window + 1, 60, 200)]
@@ -28,13 +32,21 @@ def test_every_word_of_a_repeated_window_goes(spark, window, minimiser, heavy_fr
     texts = [*ODD_TEXTS, "ha " * 9000, f"{twice} lo {twice}", passages[4], passages[4].upper()]
     texts += [passages[4], " ".join(rng.choices("ab", k=3000))]
     for _ in range(90):
-        quoted = edited(rng, rng.choice(passages), rng.randint(0, 2)).replace(" ", rng.choice([" ", "\r\n"]))
+        quoted = edited(rng, rng.choice(passages), rng.randint(0, 2)).replace(
+            " ", rng.choice([" ", "\r\n"])
+        )
         texts.append(f" {prose(rng, rng.randint(0, 50))} {quoted} {prose(rng, rng.randint(0, 50))}")
-    cut = remove_repeated_spans(corpus(spark, texts), window=window, minimiser=minimiser, heavy_from=heavy_from)
+    cut = remove_repeated_spans(
+        corpus(spark, texts), window=window, minimiser=minimiser, heavy_from=heavy_from
+    )
     found = by_id(cut, "text", "n_words", "n_removed", "removed")
     for doc_id, (words, kept) in enumerate(kept_words(texts, window)):
         text, n_words, n_removed, removed = found[doc_id]
-        assert (between_spaces(text), n_words, n_removed) == (kept, len(words), len(words) - len(kept))
+        assert (between_spaces(text), n_words, n_removed) == (
+            kept,
+            len(words),
+            len(words) - len(kept),
+        )
         assert sum(end - start for start, end in removed) == n_removed
         assert n_removed or text == (texts[doc_id] or "")
 
@@ -48,5 +60,10 @@ def test_untidy_and_empty_tables(spark):
 
 def test_the_query_digests_the_kept_words(spark, small_tables):
     texts = by_id(spark.read.parquet(f"{small_tables}/documents.parquet"), "text")
-    expected = [hashlib.sha256(" ".join(kept).encode()).hexdigest() for _, kept in kept_words(texts.values(), 35)]
-    assert by_id(queries.deduplicated_passages(spark, small_tables), "kept_sha256") == dict(zip(texts, expected))
+    expected = [
+        hashlib.sha256(" ".join(kept).encode()).hexdigest()
+        for _, kept in kept_words(texts.values(), 35)
+    ]
+    assert by_id(queries.deduplicated_passages(spark, small_tables), "kept_sha256") == dict(
+        zip(texts, expected)
+    )

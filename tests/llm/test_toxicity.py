@@ -29,7 +29,9 @@ def model(spark):
 
 def test_the_offending_sentence_is_located(spark, model):
     text = "Tä lo ße. Kalo mi!  Su GROBNAK ne? Vori do\nfnurdle"
-    ((toxicity, offending),) = by_id(model.score(corpus(spark, [text])), "toxicity", "offending").values()
+    ((toxicity, offending),) = by_id(
+        model.score(corpus(spark, [text])), "toxicity", "offending"
+    ).values()
     assert [found.sentence for found in offending] == ["Su GROBNAK ne?", "fnurdle"]
     assert all(text[found.start :].startswith(found.sentence) for found in offending)
     assert toxicity >= 1 - (1 - offending[0].score) * (1 - offending[1].score) > 0.9
@@ -43,9 +45,13 @@ def test_length_neither_makes_nor_hides_toxicity(spark, model):
 
 
 def test_odd_rows_are_all_kept_and_clean(spark, model):
-    scored = model.score(untidy(corpus(spark, ODD_TEXTS), "toxicity", "offending", "score")).collect()
+    scored = model.score(
+        untidy(corpus(spark, ODD_TEXTS), "toxicity", "offending", "score")
+    ).collect()
     assert len(scored) == 2 * len(ODD_TEXTS) + 1
-    assert all(row.toxicity < 0.1 and row.offending == [] and row.score == "other" for row in scored)
+    assert all(
+        row.toxicity < 0.1 and row.offending == [] and row.score == "other" for row in scored
+    )
     assert model.score(corpus(spark, [])).isEmpty()
 
 

@@ -10,8 +10,9 @@ from flightlag.llm.warc import derive_records, digest, read_warc, serialise, wri
 from flightlag.llm.web_pages import Page, by_name, split_message
 
 PAGE = (
-    '<html><head><title>Tea &amp; cake</title><script>var t="</p>";</script></head><body><!-- <p>no -->'
-    '<p title="a>b">Café <b>au</b>\n lait<br>1 < 2</p><a data-href=no href="/x?a=1&amp;b=2">more</a>'
+    '<html><head><title>Tea &amp; cake</title><script>var t="</p>";</script></head>'
+    '<body><!-- <p>no --><p title="a>b">Café <b>au</b>\n lait<br>1 < 2</p>'
+    '<a data-href=no href="/x?a=1&amp;b=2">more</a>'
 )
 TEXT = "Tea & cake\nCafé au lait\n1 < 2\nmore"
 HTML = "Content-Type: text/html"
@@ -42,9 +43,19 @@ def test_derived_records_refer_to_their_response(spark):
     for row in rows[:2]:
         version, headers, block = split_message(row.record)
         fields, blocks[row.warc_type] = by_name(headers), block
-        assert (version, fields["warc-refers-to"], row.problem) == ("WARC/1.1", "<urn:test:1>", None)
-        assert (fields["warc-target-uri"], fields["warc-date"]) == ("http://example.org/1", "2025-02-03T04:05:06Z")
-        assert (fields["warc-block-digest"], fields["content-length"]) == (digest(block), str(len(block)))
+        assert (version, fields["warc-refers-to"], row.problem) == (
+            "WARC/1.1",
+            "<urn:test:1>",
+            None,
+        )
+        assert (fields["warc-target-uri"], fields["warc-date"]) == (
+            "http://example.org/1",
+            "2025-02-03T04:05:06Z",
+        )
+        assert (fields["warc-block-digest"], fields["content-length"]) == (
+            digest(block),
+            str(len(block)),
+        )
         assert row.source_payload_digest == digest(PAGE.encode())
     envelope = json.loads(blocks["metadata"])
     assert blocks["conversion"].decode() == TEXT
@@ -58,7 +69,13 @@ def test_encodings_and_faults(spark):
     chunked = b"5\r\n%b\r\n%x;note\r\n%b\r\n0\r\n\r\n" % (zipped[:5], len(zipped) - 5, zipped[5:])
     records = [
         response(0, PAGE.encode("latin-1"), f"{HTML}; charset=ISO-8859-1"),
-        response(1, chunked, "Content-Encoding: gzip", "Transfer-Encoding: chunked", payload_digest=digest(zipped)),
+        response(
+            1,
+            chunked,
+            "Content-Encoding: gzip",
+            "Transfer-Encoding: chunked",
+            payload_digest=digest(zipped),
+        ),
         response(2, PAGE.encode(), f"{HTML}; charset=nonsense", payload_digest=digest(b"other")),
         response(3, b"\x89PNG", "Content-Type: image/png"),
         response(4, b"not zipped", "Content-Encoding: gzip"),
@@ -68,7 +85,11 @@ def test_encodings_and_faults(spark):
         None,
     ]
     rows = derive_records(table(spark, records)).collect()
-    texts = {row.refers_to[-2]: split_message(row.record)[2].decode() for row in rows if row.warc_type == "conversion"}
+    texts = {
+        row.refers_to[-2]: split_message(row.record)[2].decode()
+        for row in rows
+        if row.warc_type == "conversion"
+    }
     assert texts == {"0": TEXT, "1": TEXT, "2": TEXT, "5": ""}
     assert [row.refers_to[-2] for row in rows if row.warc_type == "metadata"] == list("012345")
     assert {row.refers_to: row.problem for row in rows if row.problem} == {
@@ -80,7 +101,9 @@ def test_encodings_and_faults(spark):
     assert derive_records(table(spark, [])).isEmpty()
 
 
-@pytest.mark.parametrize("broken", ["<a ", "<script>", "<!--", '<p x="', "<title ", "< ", "<a href "])
+@pytest.mark.parametrize(
+    "broken", ["<a ", "<script>", "<!--", '<p x="', "<title ", "< ", "<a href "]
+)
 def test_a_long_broken_page_is_read_in_time(broken):
     assert Page.of(f"start {broken * 100_000}").text.startswith("start")
 
@@ -88,7 +111,12 @@ def test_a_long_broken_page_is_read_in_time(broken):
 def test_files_give_back_their_records(spark, tmp_path):
     records = [response(at, bytes(range(256)) * at + b"\r\n\r\nWARC/1.1\r\n") for at in range(12)]
     write_warc(table(spark, [*records, None]), str(tmp_path / "out"), records_per_file=2)
-    assert sorted(row.record for row in read_warc(spark, str(tmp_path / "out")).collect()) == sorted(records)
+    assert sorted(
+        row.record for row in read_warc(spark, str(tmp_path / "out")).collect()
+    ) == sorted(records)
     members = b"".join(gzip.compress(record + b"\r\n\r\n") for record in records)
     (tmp_path / "cut.warc.gz").write_bytes(members[:-30])
-    assert [row.record for row in read_warc(spark, str(tmp_path / "cut.warc.gz")).collect()] == [*records[:-1], None]
+    assert [row.record for row in read_warc(spark, str(tmp_path / "cut.warc.gz")).collect()] == [
+        *records[:-1],
+        None,
+    ]
