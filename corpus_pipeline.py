@@ -10,6 +10,7 @@ empty text is clean, like no other, and packed as a lone end token. An empty tab
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlag.functions.values import quoted
 from flightlag.llm.corpus import identified
 from flightlag.llm.decontamination import drop_contaminated
 from flightlag.llm.jaccard_join import drop_near_duplicates
@@ -60,7 +61,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a folder, storing each result in the shared folder."""
+    """Apply all stages to a folder's ``documents``, storing each result in the shared folder."""
     rows, folder = read_table(spark, sf_dir, "documents"), scratch_folder(spark, "corpus")
     for name, stage in STAGES:
         stage(spark, rows, sf_dir).write.parquet(f"{folder}/{name}")
@@ -70,7 +71,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _wrapped(docs: DataFrame) -> DataFrame:
     """The id and text, with all other columns in a struct, where no operator can replace them."""
-    others = [docs[name] for name in docs.columns if name != "text"]
+    others = [quoted(name) for name in docs.columns if name != "text"]
     return docs.select("doc_id", "text", F.struct(*others).alias("others"))
 
 
