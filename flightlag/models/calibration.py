@@ -52,10 +52,15 @@ def apply_correction(scores: DataFrame, correction: DataFrame) -> DataFrame:
     bins = F.explode(F.sequence(_bin(low), _bin(high))).alias("_bin")
     filed = materialize(pieces.select(F.col(_VERSION).alias("_version"), "_left", "_right", bins))
     stated = F.col("probability")
-    within = [F.col(_VERSION) == F.col("_version"), _bin(stated) == F.col("_bin"), low <= stated, stated < high]
+    within = [
+        F.col(_VERSION) == F.col("_version"),
+        _bin(stated) == F.col("_bin"),
+        low <= stated,
+        stated < high,
+    ]
     between = left.y + (right.y - left.y) * ((stated - left.x) / (right.x - left.x))
     joined = scores.join(broadcast_if_small(filed), within, "left")
-    return joined.withColumn("calibrated", F.coalesce(between, left.y, right.y)).drop(*filed.columns)
+    return joined.select(*scores.columns, F.coalesce(between, left.y, right.y).alias("calibrated"))
 
 
 def _pooled(pools: DataFrame) -> DataFrame:

@@ -72,7 +72,9 @@ class ModelRegistry:
     def unused_version(self, stem: str) -> str:
         """The first name ``stem-1``, ``stem-2``, ... under which nothing, even half, is saved."""
         folder = self._version_folder("")
-        taken = set(storage.list_names(self._spark, folder) if storage.exists(self._spark, folder) else ())
+        taken = set(
+            storage.list_names(self._spark, folder) if storage.exists(self._spark, folder) else ()
+        )
         return next(name for number in count(1) if (name := f"{stem}-{number}") not in taken)
 
     def version_in_service(self) -> str | None:

@@ -87,7 +87,9 @@ class TabularFeatures:
         indexes = {f"{code}_idx": self.index(code) for code in inputs.codes if code not in joined}
         if joined:
             rows = flights.sparkSession.createDataFrame(self.table.select(["feature", "labels"]))
-            listed = rows.select("feature", F.posexplode(F.array_append("labels", F.lit(None).cast("string"))))
+            listed = rows.select(
+                "feature", F.posexplode(F.array_append("labels", F.lit(None).cast("string")))
+            )
             index = listed.selectExpr("feature", "col AS code", "double(pos) AS idx")
             flights = with_indexes(flights, index, joined)
         divisors = dict(zip(self.table["feature"].to_pylist(), self.table["divisor"].to_pylist()))
@@ -142,7 +144,9 @@ class TabularModel:
         @F.arrow_udf(ddl(dict.fromkeys(shares, "double")))
         def divide(*slots: pa.Array) -> pa.Array:
             values = [slot.to_numpy(zero_copy_only=False) for slot in slots]
-            return pa.StructArray.from_arrays([masks.margins(values), *masks.effects(values)], shares)
+            return pa.StructArray.from_arrays(
+                [masks.margins(values), *masks.effects(values)], shares
+            )
 
         divided = self.features.apply(flights).withColumn("shares", divide(*self._slots))
         margin, *effects = (F.col("shares")[name].alias(name) for name in shares)

@@ -42,11 +42,15 @@ def with_indexes(rows: DataFrame, index: DataFrame, codes: Sequence[str]) -> Dat
     for name in codes:
         own = index.where(F.col("feature") == name)
         (unlisted,) = own.where(F.isnull("code")).select("idx").first()
-        frequent = own.where(everywhere).select(F.col("code").alias("_code"), F.col("idx").alias("_near"))
+        frequent = own.where(everywhere).select(
+            F.col("code").alias("_code"), F.col("idx").alias("_near")
+        )
         rare = own.where(~everywhere).selectExpr("code AS _rare", "idx AS _far", "0L AS _salt")
         near = rows.join(F.broadcast(frequent), F.col(name) == F.col("_code"), "left")
         salt = F.when(F.isnull("_near") & F.isnotnull(name), 0).otherwise(spread)
-        both = near.join(rare.hint("merge"), (F.col(name) == F.col("_rare")) & (salt == F.col("_salt")), "left")
+        both = near.join(
+            rare.hint("merge"), (F.col(name) == F.col("_rare")) & (salt == F.col("_salt")), "left"
+        )
         indexed = both.withColumn(f"{name}_idx", F.coalesce("_near", "_far", F.lit(unlisted)))
         rows = indexed.drop(*frequent.columns, *rare.columns)
     return rows

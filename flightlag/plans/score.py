@@ -31,6 +31,8 @@ def recalibrate(spark: SparkSession, score_log: str, correction_path: str) -> Da
     """
     refuse_overlap(spark, [correction_path], [score_log])
     logged = spark.read.parquet(score_log).where(is_known("probability"))
-    scores = materialize(logged.select("score_id", "model_version", "probability", "ArrDelay").distinct())
+    scores = materialize(
+        logged.select("score_id", "model_version", "probability", "ArrDelay").distinct()
+    )
     correction = replace_table(fit_correction(scores), correction_path)
     return apply_correction(scores.drop("ArrDelay"), correction)

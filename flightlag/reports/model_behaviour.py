@@ -75,7 +75,7 @@ def permutation_importance(
 
 
 def _with_draws(rows: DataFrame, seed: int) -> DataFrame:
-    """Add a random ``draw`` that depends on a row and on which of its copies it is, nothing else."""
+    """Add a random ``draw`` that depends only on a row and on which of its copies it is."""
     counted = rows.groupBy(*rows.columns).count().withColumn("row", fingerprint(rows.columns))
     # The copies of a frequent row are written out again by many tasks, a circle's worth each.
     firsts = F.sequence(F.lit(0), F.col("count") - 1, F.lit(CIRCLE_SIZE))

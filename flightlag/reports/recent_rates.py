@@ -25,7 +25,9 @@ def recent_late_rates(reports: DataFrame, lookback_days: int = LOOKBACK_DAYS) ->
     group, and the sums per day are looked up.
     """
     delayed = (nan_to_null("ArrDelay") > LABELLED_LATE).cast("int").alias("delayed")
-    filings = materialize(distinct_reports(reports, ["flight_id", "filed_at", "FlightDate", *_CODES, delayed]))
+    filings = materialize(
+        distinct_reports(reports, ["flight_id", "filed_at", "FlightDate", *_CODES, delayed])
+    )
     runs = materialize(_counted_runs(filings, lookback_days))
 
     rows, columns = filings.dropna(subset=["FlightDate"]), []

@@ -95,8 +95,9 @@ def read_csv(
 
     # Spark calls a column with a blank header _c and its position, but checks it as the null value.
     written = names
-    if f"_c{len(names) - 1}" == names[-1] and reader().csv(path, header=False).first()[len(names) - 1] is None:
-        written = [*names[:-1], null_value]
+    if any(name == f"_c{position}" for position, name in enumerate(names)):
+        header = reader().csv(path, header=False).first()
+        written = [null_value if given is None else name for name, given in zip(names, header)]
     parsed = {kind: DataType.fromDDL(kind) for kind in set(types)}
     fields = [StructField(name, parsed[kind]) for name, kind in zip(written, types)]
     # All fields of other tools' lines are parsed, so that a line that was cut in two is noticed.
@@ -106,14 +107,16 @@ def read_csv(
 
 
 def _marked_line_breaks(spark: SparkSession, path: str) -> bool | None:
-    """What the marker says that lies in the folder at `path` or above its files, if there is one."""
+    """What the marker in or above the files at `path` says, if there is one."""
     folder = storage.qualified(spark, path)
     if storage.is_file(spark, path):
         folder = folder.rpartition("/")[0]
     while folder.rpartition("/")[2].startswith(_FOLDER_PREFIX):
         folder = folder.rpartition("/")[0]
     marker = f"{folder}/{_MARKER}"
-    return storage.read_json(spark, marker)["line_breaks"] if storage.exists(spark, marker) else None
+    if not storage.exists(spark, marker):
+        return None
+    return storage.read_json(spark, marker)["line_breaks"]
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

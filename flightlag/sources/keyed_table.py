@@ -101,7 +101,9 @@ class KeyedTable:
             parts[part] = [*parts.get(part, []), folder]
         deep = [part for part, layers in parts.items() if len(layers) >= self._max_layers]
         if deep:
-            parts |= {part: [folder] for part, folder in self._write(self._read(state, deep)).items()}
+            parts |= {
+                part: [folder] for part, folder in self._write(self._read(state, deep)).items()
+            }
         self._journal.append(state, state["after"])
 
     def _write(self, rows: DataFrame) -> dict[str, str]:

@@ -60,7 +60,7 @@ def first_data_file(spark: SparkSession, path: str) -> str | None:
 
 
 def refuse_overlap(spark: SparkSession, outputs: Sequence[str], inputs: Sequence[str]) -> None:
-    """Raise if replacing one of `outputs` would remove all or part of an input or another output."""
+    """Raise if replacing one of `outputs` would remove any of an input or another output."""
     folders = [f"{qualified(spark, path)}/" for path in (*outputs, *inputs)]
     for position, output in enumerate(folders[: len(outputs)]):
         for other in folders[position + 1 :]:

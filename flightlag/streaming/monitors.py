@@ -43,7 +43,9 @@ def track_weekdays(messages: DataFrame, job: StreamJob) -> StreamingQuery:
     named = labelled.withColumn("day_name", weekday_name(F.col("DayOfWeek")))
     rows, counts = _counting(named, n_flights=F.lit(True), n_delayed=is_late(F.col("ArrDelay")))
     rate = {"delayed_rate": F.col("n_delayed") / F.col("n_flights")}
-    return job.accumulate(rows.select("DayOfWeek", "day_name", *counts), ["DayOfWeek", "day_name"], counts, rate)
+    return job.accumulate(
+        rows.select("DayOfWeek", "day_name", *counts), ["DayOfWeek", "day_name"], counts, rate
+    )
 
 
 def track_hourly_predictions(messages: DataFrame, model: Model, job: StreamJob) -> StreamingQuery:

@@ -12,13 +12,21 @@ from flightlag.session import literal_table, temporary_settings
 from tests.builders import NAN
 from tests.comparing import assert_rows, rows_of, run_sql
 
-SCORES = {"score_id": "bigint", "model_version": "string", "probability": "double", "ArrDelay": "double"}
+SCORES = {
+    "score_id": "bigint",
+    "model_version": "string",
+    "probability": "double",
+    "ArrDelay": "double",
+}
 
 
 def test_base_and_effects_add_up_to_the_margin(spark, rough_tables):
     explained = evaluation.explain_predictions(spark, rough_tables)
     total = sum(F.col(name) for name in explained.columns[2:])
-    margins = run_sql(f"SELECT flight_id, margin, margin AS total FROM ({evaluation_sql.HISTORY_SCORES})", rough_tables)
+    margins = run_sql(
+        f"SELECT flight_id, margin, margin AS total FROM ({evaluation_sql.HISTORY_SCORES})",
+        rough_tables,
+    )
     assert len(explained.columns) == 12
     assert_rows(explained.select("flight_id", "margin", total), rows_of(margins))
 
@@ -29,11 +37,17 @@ def closest_rising_line(judged):
     n, late = np.bincount(number), np.bincount(number, [delay > 25 for _, delay in judged])
     places = range(len(stated))
     mean = {(i, j): late[i : j + 1].sum() / n[i : j + 1].sum() for i in places for j in places[i:]}
-    return stated, [max(min(mean[i, j] for j in places[at:]) for i in places[: at + 1]) for at in places]
+    return stated, [
+        max(min(mean[i, j] for j in places[at:]) for i in places[: at + 1]) for at in places
+    ]
 
 
 def test_the_correction_is_the_closest_rising_line(spark, tmp_path):
-    rng, rows = random.Random(7), [(-1, "unjudged", 0.4, None), (-2, "v1", NAN, 30.0), (-3, "v1", None, 1.0)]
+    rng, rows = random.Random(7), [
+        (-1, "unjudged", 0.4, None),
+        (-2, "v1", NAN, 30.0),
+        (-3, "v1", None, 1.0),
+    ]
     for score_id in range(900):
         stated = rng.randint(3, 60) / 64
         delay = 26.0 if rng.random() < stated**2 else 25.0
