@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flightlag.models.boosted import BoostedModel, Boosting, model_paths
 from flightlag.models.inputs import CORRECTED, PRE_DEPARTURE, STANDARD
 from flightlag.models.registry import ModelRegistry, load_model
-from flightlag.operators.csv_lines import faulty_lines
+from flightlag.operators.csv_lines import classify_lines, rejected_lines
 from flightlag.plans import experiments, upkeep
 from flightlag.plans.end_to_end import run_all
 from flightlag.plans.explore import explore
@@ -143,7 +143,8 @@ def _validate(spark: SparkSession, args: Arguments) -> DataFrame:
 def _check_deliveries(spark: SparkSession, args: Arguments) -> DataFrame:
     """Copy the lines of delivered CSV files that cannot be loaded to QUARANTINE."""
     refuse_overlap(spark, [args.quarantine], [args.inbox])
-    return quarantine(faulty_lines(read_lines(spark, args.inbox), REPORT), args.quarantine)
+    lines = classify_lines(read_lines(spark, args.inbox), REPORT)
+    return quarantine(rejected_lines(lines), args.quarantine)
 
 
 def _recalibrate(spark: SparkSession, args: Arguments) -> DataFrame:
