@@ -21,11 +21,13 @@ from flightlag.llm.examples import labelled_sample
 from flightlag.llm.words import ALPHANUMERIC, GOLDEN, Words, mix, run_starts
 
 _ENDS_SENTENCE = np.array([byte in b".!?\n" for byte in range(256)])
-_STEM_BYTES = 4
+_STEM_BYTES = (4, 6)
 _BIAS = -4.0
 _MIN_LEAK = 1e-4
-# A cue must be this surprising (a G-statistic, p < 0.001) and twice as toxic as the sample.
+# A cue must be this surprising (a G-statistic, p < 0.001) and thrice as toxic as the sample.
 _MIN_EVIDENCE = 11.0
+# A stem counts once for each different word of a text that has it, up to this many.
+_MAX_FORMS = 8
 _VERDICT = "score double, offending array<struct<start long, sentence string, score double>>"
 
 
@@ -79,21 +81,22 @@ def fit_toxicity(
     label: str = "toxic",
     max_examples: int = 40_000,
     max_cues: int = 5_000,
-    sparsity: float = 0.3,
+    doubt: float = 15.0,
 ) -> ToxicityModel:
     """Learn from a sample of at most `max_examples` labelled documents; see `labelled_sample`.
 
     Spark picks at most `max_cues` candidate words and stems and reduces each example to its
-    sentences that hold one; only those reach the optimiser. `sparsity` is the L1 penalty, which
-    leaves weight on the few cues that explain the labels. Without toxic examples, or without
-    clean ones, all texts get the same score.
+    sentences that hold one; only those reach the optimiser. A cue's L1 penalty is the cube of
+    `doubt` over its evidence, so chance associations get no weight and sure ones keep theirs even
+    where others explain the same labels. Without toxic examples, or without clean ones, all texts
+    get the same score.
     """
     examples = labelled_sample(docs, labels, label, max_examples)
     n_examples, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if n_toxic in (0, n_examples):
         share = (n_toxic + 0.1) / (n_examples + 1)
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), -np.log1p(-share))
-    cues = _candidate_cues(examples, n_toxic / n_examples, max_cues)
+    cues, evidence = _candidate_cues(examples, n_toxic / n_examples, max_cues)
 
     def as_bags(chunk):
         found = _Sentences.with_cues(chunk["text"], cues)
@@ -103,41 +106,54 @@ def fit_toxicity(
         return pa.record_batch({"label": chunk["label"], "bag": bags})
 
     bags = map_chunks(examples, as_bags, "label int, bag array<array<int>>").toArrow()
-    weights, leak = _maximise_likelihood(bags, len(cues), sparsity)
+    weights, leak = _maximise_likelihood(bags, (doubt / evidence) ** 3)
     return ToxicityModel(cues[weights > 0], weights[weights > 0], leak)
 
 
 def _features(words: Words) -> np.ndarray:
-    """The hashes of all words and, in a second row, of their stems."""
-    return np.stack([words.hashes(), mix(words.leading_bytes(_STEM_BYTES))])
+    """The hashes of all words and, in further rows, of their stems."""
+    stems = [mix(words.leading_bytes(size)) + np.uint64(size) for size in _STEM_BYTES]
+    return np.stack([words.hashes(), *stems])
 
 
-def _candidate_cues(examples: DataFrame, toxic_share: float, max_cues: int) -> np.ndarray:
-    def count_texts(chunk):
+def _candidate_cues(
+    examples: DataFrame, toxic_share: float, max_cues: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of the features that lean most to toxic texts, and the evidence for it."""
+
+    def count_forms(chunk):
         words = Words.split(chunk["text"], ALPHANUMERIC, lower=True)
-        text = np.tile(np.repeat(np.arange(len(chunk), dtype=np.uint64), words.counts), 2)
-        features = _features(words).ravel()
-        _, once = np.unique(features + text * GOLDEN, return_index=True)
+        text = np.repeat(np.arange(len(chunk), dtype=np.uint64), words.counts)
+        features = _features(words)
+        _, forms = np.unique(features[0] + text * GOLDEN, return_index=True)
+        features, text = features[:, forms].ravel(), np.tile(text[forms], len(features))
+        _, once, n = np.unique(features + text * GOLDEN, return_index=True, return_counts=True)
         distinct, number = np.unique(features[once], return_inverse=True)
-        toxic = np.bincount(number, chunk["label"].to_numpy()[text[once]], len(distinct))
-        counts = {"n": np.bincount(number), "n_toxic": toxic.astype(np.int64)}
-        return pa.record_batch({"cue": distinct.view(np.int64), **counts})
+        n, toxic = np.minimum(n, _MAX_FORMS), chunk["label"].to_numpy()[text[once]]
+        sums = [np.bincount(number, own).astype(np.int64) for own in (n, n * toxic, toxic)]
+        return pa.record_batch([distinct.view(np.int64), *sums], ["cue", *counts])
 
     def surprise(observed, share: float):
         return F.when(observed > 0, observed * F.log(observed / (F.col("n") * share))).otherwise(0)
 
+    counts = ["n", "n_toxic", "n_toxic_texts"]
     n, n_toxic = F.col("n"), F.col("n_toxic")
     evidence = 2 * (surprise(n_toxic, toxic_share) + surprise(n - n_toxic, 1 - toxic_share))
     chosen = (
-        map_chunks(examples, count_texts, "cue long, n long, n_toxic long")
+        map_chunks(examples, count_forms, ", ".join(f"{name} long" for name in ["cue", *counts]))
         .groupBy("cue")
-        .agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
-        .where(n_toxic >= n * min(2 * toxic_share, (1 + toxic_share) / 2))
-        .where(evidence >= _MIN_EVIDENCE)
-        .orderBy(evidence.desc(), "cue")
+        .agg(*(F.sum(name).alias(name) for name in counts))
+        .where(F.col("n_toxic_texts") > 1)
+        .where(n_toxic >= n * min(3 * toxic_share, (1 + toxic_share) / 2))
+        .select("cue", evidence.alias("evidence"))
+        .where(F.col("evidence") >= _MIN_EVIDENCE)
+        .orderBy(F.desc("evidence"), "cue")
         .limit(max_cues)
+        .toArrow()
     )
-    return np.sort(chosen.select("cue").toArrow()["cue"].to_numpy().view(np.uint64))
+    cues = chosen["cue"].to_numpy().view(np.uint64)
+    order = np.argsort(cues)
+    return cues[order], chosen["evidence"].to_numpy()[order]
 
 
 def _hazard(evidence: np.ndarray) -> np.ndarray:
@@ -145,10 +161,10 @@ def _hazard(evidence: np.ndarray) -> np.ndarray:
 
 
 def _maximise_likelihood(
-    bags: pa.Table, n_cues: int, sparsity: float, steps: int = 600
+    bags: pa.Table, penalties: np.ndarray, steps: int = 600
 ) -> tuple[np.ndarray, float]:
     """Non-negative cue weights and the leak, by projected Adam on all bags at once."""
-    toxic = bags["label"].to_numpy() == 1
+    toxic, n_cues = bags["label"].to_numpy() == 1, len(penalties)
     sentences = bags["bag"].combine_chunks()
     bag = sentences.value_parent_indices().to_numpy()
     sentence = sentences.flatten().value_parent_indices().to_numpy()
@@ -164,7 +180,7 @@ def _maximise_likelihood(
         hazards = leak + np.bincount(bag, _hazard(evidence), len(toxic))
         by_bag = np.where(toxic, np.exp(-hazards) / np.expm1(-hazards), 1.0)
         by_sentence = by_bag[bag] / (1 + np.exp(-_BIAS - evidence))
-        by_cue = np.bincount(cue, by_sentence[sentence], n_cues) + sparsity
+        by_cue = np.bincount(cue, by_sentence[sentence], n_cues) + penalties
         gradient = np.append(by_cue, by_bag.sum() * leak)
         mean += 0.1 * (gradient - mean)
         square += 0.05 * (gradient**2 - square)
