@@ -27,23 +27,23 @@ def least_reachable(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
 def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Each ``node`` that the links ``a``, ``b`` join to another, and the least it reaches.
 
-    The graph is contracted in rounds, each of which merges about a quarter of the nodes into a
+    The graph is contracted in steps, each of which merges about a quarter of the nodes into a
     neighbour, until at most `links_per_task` links are left for one task to finish.
     """
     ship_package(links.sparkSession)
-    roots = materialize(_roots(links, links_per_task, round_no=0))
+    roots = materialize(_roots(links, links_per_task, depth=0))
     least = roots.groupBy("root").agg(F.min("node").alias("component"))
     return roots.join(least, "root").select("node", "component")
 
 
-def _roots(links: DataFrame, links_per_task: int, round_no: int) -> DataFrame:
+def _roots(links: DataFrame, links_per_task: int, depth: int) -> DataFrame:
     ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     links = materialize(ordered.where(F.col("a") != F.col("b")).distinct())
     if links.count() <= links_per_task:
         return links.repartition(1).mapInArrow(_solve, "node long, root long")
 
     def stays(node: str):
-        return F.xxhash64(node, F.lit(round_no)) > 0
+        return F.xxhash64(node, F.lit(depth)) > 0
 
     both_ways = links.union(links.select("b", "a")).toDF("node", "neighbour")
     host = F.min(F.when(~stays("node") & stays("neighbour"), F.col("neighbour")))
@@ -53,7 +53,7 @@ def _roots(links: DataFrame, links_per_task: int, round_no: int) -> DataFrame:
         .join(hosts.toDF("b", "host_b"), "b")
         .select(F.col("host_a").alias("a"), F.col("host_b").alias("b"))
     )
-    above = _roots(contracted, links_per_task, round_no + 1).toDF("host", "root")
+    above = _roots(contracted, links_per_task, depth + 1).toDF("host", "root")
     rooted = hosts.join(above, "host", "left")
     return materialize(rooted.select("node", F.coalesce("root", "host").alias("root")))
 

@@ -113,17 +113,19 @@ def pack_documents(
 ) -> DataFrame:
     """One row per piece of a document, placed in a sequence of at most `capacity` ids.
 
-    `tokenizer` is a file of the `tokenizers` library that the driver can read. A document is its
-    ids and then `end_id`, so a null or empty text is that id alone. Documents are `identified`
-    and their other columns dropped. A piece has ``doc_id``, ``start`` and ``length`` within its
-    ``doc_tokens``, ``sequence_id``, ``offset``, and ``ids`` as little-endian 32-bit numbers.
+    `tokenizer` is a file of the `tokenizers` library on the machine that submits the job. A
+    document is its ids and then `end_id`, so a null or empty text is that id alone. Documents are
+    `identified` and their other columns dropped. A piece has ``doc_id``, ``start`` and ``length``
+    within its ``doc_tokens``, ``sequence_id``, ``offset``, and ``ids`` as little-endian 32-bit
+    numbers.
 
     Windows are closed when a partition ends or `max_open` are open. With `fill_gaps` all but one
     of them are then filled by cutting; without, a document that fits a window is never cut.
     Partitions are packed in the order of their ids, so a task that runs again packs the same.
     """
     spark = docs.sparkSession
-    definition = spark.sparkContext.broadcast(Path(tokenizer or default_tokenizer()).read_text())
+    path = Path(tokenizer or default_tokenizer())
+    definition = spark.sparkContext.broadcast(path.read_text(encoding="utf-8"))
 
     def pack(batches):
         # Spark runs a task on every core already.

@@ -120,8 +120,8 @@ def _visits(entries: DataFrame, members: DataFrame, tile_weight: int) -> DataFra
     )
     home = [*part, "home"]
     visitors = materialize(_in_tiles(visitors, home, tile_weight))
-    rounds = visitors.select(*home, "tile").distinct()
-    hosts = placed.withColumnRenamed("tile", "home").join(rounds, home)
+    sittings = visitors.select(*home, "tile").distinct()
+    hosts = placed.withColumnRenamed("tile", "home").join(sittings, home)
     return visitors.select("doc_id", *home, "tile").union(hosts.select("doc_id", *home, "tile"))
 
 
