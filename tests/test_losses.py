@@ -27,12 +27,14 @@ SECONDS_BETWEEN_LOSSES = 0.4
 
 
 @contextmanager
-def repeated_losses(spark: SparkSession) -> Iterator[None]:
+def repeated_losses(
+    spark: SparkSession, seconds_apart: float = SECONDS_BETWEEN_LOSSES
+) -> Iterator[None]:
     environment = spark._jvm.org.apache.spark.SparkEnv.get()
     finished = threading.Event()
 
     def lose_everything():
-        while not finished.wait(SECONDS_BETWEEN_LOSSES):
+        while not finished.wait(seconds_apart):
             environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
             for rdd_id in list(spark._jsc.getPersistentRDDs()):
                 environment.blockManager().master().removeRdd(rdd_id, False)
