@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlag.llm.corpus import CHUNK_BYTES, map_chunks, ship_package
-from flightlag.llm.words import GOLDEN, is_repeated, mix, run_starts
+from flightlag.llm.words import GOLDEN, bounds_of, is_repeated, mix, run_starts
 
 BUNDLES = "shard int, bundle binary"
 RECORDS_PER_SHARD = 1_000_000
@@ -44,31 +44,40 @@ def split_by_shard(shard: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 def pack(records: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
     """Compress a matrix of 64-bit numbers with a row per field.
 
-    The first field is stored as differences, and all are stored byte plane by byte plane, so
-    that small and sorted numbers take little room.
+    The first field is stored as differences, and all are stored byte plane by byte plane without
+    the planes of zeros, so that small and sorted numbers take little room and time.
     """
     records = records.astype(np.int64, order="C")
     records[0, 1:] = np.diff(records[0])
-    planes = records.view(np.uint8).reshape(len(records), -1, 8).transpose(0, 2, 1)
-    return compressor.compress(planes.tobytes())
+    used = np.bitwise_or.reduce(records, axis=1).view(np.uint8).reshape(-1, 8) > 0
+    head = records.shape[1].to_bytes(4) + np.packbits(used).tobytes()
+    return head + compressor.compress(_planes(records)[used].tobytes())
 
 
 def unpack(bundles: Sequence[bytes], fields: int) -> np.ndarray:
     """The records of all these bundles, side by side."""
     decompressor = zstandard.ZstdDecompressor()
-    matrices = [np.empty((fields, 0), np.int64)]
-    for packed in bundles:
-        planes = np.frombuffer(decompressor.decompress(packed), np.uint8).reshape(fields, 8, -1)
-        records = planes.transpose(0, 2, 1).copy().view(np.int64)[:, :, 0]
-        records[0] = np.cumsum(records[0])
-        matrices.append(records)
-    return np.concatenate(matrices, axis=1)
+    bounds = bounds_of([int.from_bytes(packed[:4]) for packed in bundles]).tolist()
+    records = np.zeros((fields, bounds[-1]), np.int64)
+    planes = _planes(records)
+    for packed, start, end in zip(bundles, bounds, bounds[1:]):
+        used = np.unpackbits(np.frombuffer(packed, np.uint8, fields, 4)).reshape(-1, 8) > 0
+        stored = np.frombuffer(decompressor.decompress(packed[4 + fields :]), np.uint8)
+        planes[used, start:end] = stored.reshape(-1, end - start)
+        records[0, start:end] = np.cumsum(records[0, start:end])
+    return records
+
+
+def _planes(records: np.ndarray) -> np.ndarray:
+    """A view by field, byte and record."""
+    return records.view(np.uint8).reshape(*records.shape, 8).transpose(0, 2, 1)
 
 
 def bundle(shard: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
     """One row of `BUNDLES` for each shard that gets some of the records."""
     compressor = zstandard.ZstdCompressor(level=1)
-    return bundle_rows({at: pack(records[:, own], compressor) for at, own in split_by_shard(shard)})
+    parts = split_by_shard(shard)
+    return bundle_rows({at: pack(records.take(own, axis=1), compressor) for at, own in parts})
 
 
 def bundle_rows(bundles: dict[int, bytes]) -> pa.RecordBatch:
@@ -107,7 +116,7 @@ def records_with_shared_keys(
 
     def send(chunk):
         records = np.stack([field.astype(np.int64) for field in records_of(chunk)])
-        records = records[:, np.argsort(records[0])]
+        records = records.take(np.argsort(records[0]), axis=1)
         follows = ~run_starts(records[0])
         spread = np.arange(len(follows), dtype=np.uint64) * follows * GOLDEN
         shard = shard_of(records[0].view(np.uint64) + spread, shards)

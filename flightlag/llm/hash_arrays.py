@@ -39,7 +39,7 @@ def write_shard(path: str, keys: np.ndarray, values: np.ndarray, key_bytes: int)
     file_system, location = fs.FileSystem.from_uri(path)
     draft = f"{location}.{uuid.uuid4().hex}.draft"
     with file_system.open_output_stream(draft) as stream:
-        for array in (header, values[:, first], directory, rests, codes):
+        for array in (header, values[:, first].T, directory, rests, codes):
             stream.write(array.tobytes() + bytes(-array.nbytes % 8))
     file_system.move(draft, location)
 
@@ -55,12 +55,15 @@ class HashArrays:
 
     def look_up(self, keys: np.ndarray) -> np.ndarray:
         """A column of values for each key, zeros if it is absent."""
-        values = np.zeros((self.n_fields, len(keys)), np.int64)
+        found, n_found = [np.zeros((1, self.n_fields), np.int64)], 1
+        row, hashes = np.zeros(len(keys), np.int64), mix(keys)
         for shard, own in split_by_shard(shard_of(keys, self.n_shards)):
             if shard in self.filled:
-                present, found = _open(f"{self.prefix}-{shard}").find(keys[own])
-                values[:, own[present]] = found
-        return values
+                present, values = _open(f"{self.prefix}-{shard}").find(hashes[own])
+                row[own[present]] = np.arange(n_found, n_found + len(values))
+                found.append(values)
+                n_found += len(values)
+        return np.concatenate(found).take(row, axis=0).T
 
 
 class _Shard:
@@ -74,14 +77,14 @@ class _Shard:
             return array
 
         n_keys, self._slot_bits, key_bytes, code_bytes, n_values, n_fields = read("<i8", 6).tolist()
-        self._values = read("<i8", n_fields * n_values).reshape(n_fields, n_values)
+        self._values = read("<i8", n_fields * n_values).reshape(n_values, n_fields)
         self._directory = read("<u4", (1 << self._slot_bits) + 1)
         self._rests = read(f"<u{key_bytes}", n_keys)
         self._codes = read(f"<u{code_bytes}", n_keys)
 
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which keys are present, and their values. All are searched for in step."""
-        slots, rests = _split(mix(keys), self._slot_bits, self._rests.itemsize)
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which hashes are present, and their rows of values. All are searched for in step."""
+        slots, rests = _split(hashes, self._slot_bits, self._rests.itemsize)
         at = self._directory[slots].astype(np.int64)
         left = self._directory[slots + 1] - at
         occupied = left > 0
@@ -90,7 +93,7 @@ class _Shard:
             at += half * (self._rests.take(at + half, mode="clip") <= rests)
             left -= half
         present = occupied & (self._rests.take(at, mode="clip") == rests)
-        return present, self._values[:, self._codes[at[present]]]
+        return present, self._values.take(self._codes[at[present]], axis=0)
 
 
 def _split(hashes: np.ndarray, slot_bits: int, key_bytes: int) -> tuple[np.ndarray, np.ndarray]:

@@ -98,21 +98,28 @@ class LanguageModel:
         # Single words all have the empty context, whose figures are those of their level.
         lowest = self.levels[1]
         ones, twos, *_ = lowest.counts_of_counts
-        context = np.array([[lowest.total], [ones], [twos], [lowest.n_counted - ones - twos]])
+        total = lowest.total
+        spared = lowest.discounts()[1:] @ [ones, twos, lowest.n_counted - ones - twos]
         probability = np.full(len(at), 1 / n_choices)
-        keys, seen = np.zeros(len(ids), np.uint64), ids != _UNKNOWN
+        keys, asked = np.zeros(len(ids), np.uint64), np.flatnonzero(ids != _UNKNOWN)
         for n, level in enumerate(self.levels[1:], 1):
             keys = _extended(np.roll(keys, 1), ids)
-            table = _table(self.folder, n, 1 if n == order else _LOWER_FIELDS, self.n_shards, level)
-            entries = np.zeros((table.n_fields, len(ids)), np.int64)
-            entries[:, seen] = table.look_up(keys[seen])
-            count, discounts = entries[0, at], level.discounts()
-            spared = discounts[1:] @ context[1:]
-            mass = count - discounts[np.minimum(count, 3)] + spared * probability
-            probability = np.where(context[0] > 0, mass / np.maximum(context[0], 1), probability)
-            # A longer n-gram exists only if both its context and its suffix do.
-            context, present = entries[1:, at - 1], entries.any(axis=0)
-            seen = present & np.roll(present, 1)
+            n_fields = 1 if n == order else _LOWER_FIELDS
+            # Each distinct n-gram is looked up once. The last entry stands for those not asked.
+            distinct, number = np.unique(keys[asked], return_inverse=True)
+            found = _table(self.folder, n, n_fields, self.n_shards, level).look_up(distinct)
+            entries, entry = np.pad(found, ((0, 0), (0, 1))), np.full(len(ids), len(distinct))
+            entry[asked] = number
+            kept = entries[0] - level.discounts()[np.minimum(entries[0], 3)]
+            mass = kept[entry[at]] + spared * probability
+            probability = np.where(total > 0, mass / np.maximum(total, 1), probability)
+            if n < order:
+                context = entry[at - 1]
+                weighted = zip(self.levels[n + 1].discounts()[1:], entries[2:])
+                total, spared = entries[1][context], sum(d * of for d, of in weighted)[context]
+                # A longer n-gram exists only if both its context and its suffix do.
+                present = (entries[0] + entries[1] > 0)[entry]
+                asked = np.flatnonzero(present & np.roll(present, 1))
 
         fields = {
             "n_tokens": np.diff(bounds),
@@ -178,7 +185,7 @@ def _numbered(texts: pa.Array, words: HashArrays, order: int) -> tuple[np.ndarra
     """Ids with start marks before each text; each token's count and place; the texts' bounds."""
     hashes, bounds = _token_hashes(texts)
     distinct, number = np.unique(hashes, return_inverse=True)
-    token_ids, counts = words.look_up(distinct)[:, number]
+    token_ids, counts = (field[number] for field in words.look_up(distinct))
     at = ranges(bounds[:-1] + (order - 1) * np.arange(1, len(bounds)), np.diff(bounds))
     ids = np.full(at[-1] + 1, _START)
     ids[at] = token_ids
@@ -195,15 +202,16 @@ def _combined(records: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     keys = functools.reduce(_extended, records[:n], np.uint64(0))
     order = np.argsort(keys)
     first = np.flatnonzero(run_starts(keys[order]))
-    sums = [np.add.reduceat(field[order], first) for field in records[n:]]
-    return keys[order[first]], np.vstack([records[:n, order[first]], *sums])
+    once, bounds = order[first], np.append(first, len(order))
+    sums = [run_sums(field.take(order), bounds) for field in records[n:]]
+    return keys[once], np.vstack([records[:n].take(once, axis=1), *sums])
 
 
 def _combined_bundles(records: np.ndarray, n: int, shards: int) -> pa.RecordBatch:
     keys, records = _combined(records, n)
     # Sorted by their first word, the records pack tighter.
     order = np.argsort(records[0])
-    return bundle(shard_of(keys[order], shards), records[:, order])
+    return bundle(shard_of(keys[order], shards), records.take(order, axis=1))
 
 
 def _store_words(folder: str, shards: int, shard: int, bundles: list[bytes]) -> pa.RecordBatch:
@@ -227,7 +235,7 @@ def _store_grams(
     summary = _summary(n, shard, records[n])
     if n == 1:
         return summary
-    *grams, count = records[: n + 1, records[n] > 0]
+    *grams, count = records[: n + 1].compress(records[n] > 0, axis=1)
     below = np.zeros((n - 1 + _LOWER_FIELDS, 2, len(count)), np.int64)
     below[: n - 1, 0], below[n - 1, 0] = grams[1:], 1
     below[: n - 1, 1], below[n:, 1] = grams[:-1], [count, count == 1, count == 2, count > 2]
