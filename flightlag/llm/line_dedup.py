@@ -13,13 +13,13 @@ import math
 import os
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlag.llm.corpus import identified, map_chunks
 from flightlag.llm.exchange import Sieve, records_with_shared_keys
 from flightlag.llm.words import GOLDEN, GOLDEN_INVERSE, mix, run_starts
+from flightlag.operators.lookups import probably_among
 from flightlag.session import materialize
 
 _PLACE = ["doc_id", "line_no"]
@@ -74,26 +74,31 @@ def drop_repeated_lines(docs: DataFrame, **settings) -> DataFrame:
     """
     docs = identified(docs)
     removed = F.sort_array(F.collect_list(F.col("line_no").cast("int"))).alias("n_lines_removed")
-    per_document = repeated_lines(docs, **settings).groupBy("doc_id").agg(removed)
+    per_document = materialize(repeated_lines(docs, **settings).groupBy("doc_id").agg(removed))
     others = docs.drop("n_lines_removed")
+    # Texts that surely lose nothing pass by the shuffle.
+    ids = per_document.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType))
+    touched, untouched = (probably_among(others, ids, "doc_id", rest) for rest in (False, True))
     gone, lines = F.col("n_lines_removed"), F.split("text", "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
     # The lines are bound to a name, or they would be split anew for each one that is kept.
     rebuilt = F.transform(
         F.array(lines), lambda own: F.array_join(F.transform(kept, lambda at: own[at]), "\n")
     )[0]
-    cleaned = others.join(per_document, "doc_id", "left").withColumns(
+    cleaned = touched.join(per_document, "doc_id", "left").withColumns(
         {
             "text": F.when(gone.isNull(), F.col("text")).otherwise(rebuilt),
             "n_lines_removed": F.coalesce(F.array_size(gone), F.lit(0)).cast("long"),
         }
     )
-    return cleaned.select(*map(cleaned.__getitem__, others.columns), "n_lines_removed")
+    return untouched.withColumn("n_lines_removed", F.lit(0).cast("long")).unionByName(cleaned)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     numbered = docs.select(F.col("doc_id").cast("long"), F.posexplode(F.split("text", "\n")))
-    lines = numbered.select("doc_id", F.col("pos").cast("long").alias("line_no"), F.col("col").alias("line"))
+    lines = numbered.select(
+        "doc_id", F.col("pos").cast("long").alias("line_no"), F.col("col").alias("line")
+    )
     return lines.where(F.col("line").rlike(r"\S"))
 
 
@@ -103,7 +108,8 @@ def _anchors(line: Column, max_edits: int) -> Column:
     One end of the two has at most half of the edits, so that the variants of that end meet.
     """
     anchors = []
-    for side, end in enumerate([F.left(line, F.lit(_ANCHOR_CHARS)), F.substring(line, -_ANCHOR_CHARS, _ANCHOR_CHARS)]):
+    for side, start in enumerate([1, -_ANCHOR_CHARS]):
+        end = F.substring(line, start, _ANCHOR_CHARS)
         variants = [end]
         if max_edits > 1:
             variants += [F.overlay(end, F.lit(""), at + 1, 1) for at in range(_ANCHOR_CHARS)]
@@ -113,17 +119,17 @@ def _anchors(line: Column, max_edits: int) -> Column:
 
 def _suspects(distinct: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
     """With its ``text``, each distinct line that is short or shares an anchor at a like length."""
-    anchored = distinct.select(*_PLACE, "length", F.explode("anchors").alias("anchor"))
-    sizes = anchored.groupBy("anchor", "length").count()
-    nearby = F.explode(F.sequence(F.col("length") - max_edits, F.col("length") + max_edits))
-    busy = sizes.groupBy("anchor").agg(F.sum("count").alias("n")).where(F.col("n") > 1)
-    crowded = (
-        sizes.join(busy, "anchor", "semi")
-        .select("anchor", "count", nearby.alias("length"))
-        .groupBy("anchor", "length")
-        .agg(F.sum("count").alias("n"))
-        .where(F.col("n") > 1)
+    every = distinct.select(F.explode("anchors").alias("anchor"), *_PLACE, "length")
+
+    def as_records(batch):
+        return [column.to_numpy() for column in batch.columns]
+
+    anchored = materialize(
+        records_with_shared_keys(every, as_records, every.columns, every.count())
     )
+    nearby = F.explode(F.sequence(F.col("length") - max_edits, F.col("length") + max_edits))
+    near = anchored.select("anchor", nearby.alias("length"))
+    crowded = near.groupBy("anchor", "length").count().where(F.col("count") > 1)
     short = distinct.where(F.col("length") < 2 * _ANCHOR_CHARS + 3 * max_edits)
     places = anchored.join(crowded, ["anchor", "length"], "semi").select(*_PLACE)
     places = materialize(places.union(short.select(*_PLACE)).distinct())
@@ -144,7 +150,10 @@ def _near_copies(suspects: DataFrame, max_edits: int) -> DataFrame:
     """The places of the suspects that are within `max_edits` of an earlier one."""
 
     def variants_of(chunk):
-        variants = [_variants(text.decode(errors="replace"), max_edits) for text in chunk["text"].to_pylist()]
+        variants = [
+            _variants(text.decode(errors="replace"), max_edits)
+            for text in chunk["text"].to_pylist()
+        ]
         hashes, gaps = np.concatenate(variants, axis=1)
         line = np.repeat(np.arange(len(chunk)), [own.shape[1] for own in variants])
         # In a run of one character many deletions give one variant. They make a single record.
@@ -152,7 +161,9 @@ def _near_copies(suspects: DataFrame, max_edits: int) -> DataFrame:
         order = np.argsort(keys)
         first = np.flatnonzero(run_starts(keys[order]))
         once, is_single = order[first], np.diff(first, append=len(order)) == 1
-        gaps = np.where(is_single, gaps[once], np.add.reduceat(mix(gaps[order]), first).view(np.int64))
+        gaps = np.where(
+            is_single, gaps[once], np.add.reduceat(mix(gaps[order]), first).view(np.int64)
+        )
         return mix(hashes[once]), gaps, *(chunk[name].to_numpy()[line[once]] for name in _PLACE)
 
     per_line = F.pow(F.length("text") + 1, max_edits) / math.factorial(max_edits)
@@ -161,7 +172,9 @@ def _near_copies(suspects: DataFrame, max_edits: int) -> DataFrame:
     # A character makes a record, so chunks are smaller than where a word does.
     chunk_bytes = 1 << (19 if max_edits == 1 else 13)
     shared = materialize(
-        records_with_shared_keys(as_bytes, variants_of, ["variant", "gaps", *_PLACE], expected, chunk_bytes)
+        records_with_shared_keys(
+            as_bytes, variants_of, ["variant", "gaps", *_PLACE], expected, chunk_bytes
+        )
     )
     earliest = shared.groupBy("variant", F.col("gaps").alias("earlier_gaps")).agg(
         F.min(F.struct(*_PLACE)).alias("earlier")
