@@ -20,7 +20,7 @@ from flightlag.llm.corpus import map_chunks, text_function, total_bytes, utf8
 from flightlag.llm.exchange import BUNDLES, bundle, map_shards, shard_count, shard_of, unpack
 from flightlag.llm.hash_arrays import HashArrays, write_shard
 from flightlag.llm.words import GOLDEN, NOT_SPACE, Words, mix, ranges, run_starts, run_sums
-from flightlag.session import scratch_folder
+from flightlag.session import scratch_folder, temporary_settings
 from flightlag.sources import storage
 
 _START, _UNKNOWN, _FIRST_ID = 1, 0, 2
@@ -32,6 +32,7 @@ _DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 _LOWER_FIELDS = 5
 # A pseudo-shard that carries each stored shard's summary through the remaining shuffles.
 _SUMMARIES = 1 << 30
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
 
 
@@ -252,7 +253,11 @@ def _summary(n: int, shard: int, counts: np.ndarray) -> pa.RecordBatch:
 
 def _levels(summaries: DataFrame, numbers: Iterable[int]) -> list[_Level]:
     """Run the job, and add up its summaries: one for each stored shard."""
-    n, shard, *sums = unpack([row.bundle for row in summaries.collect()], 8)
+    # What was shuffled is stored now, so its files need not wait for a garbage collection.
+    # Spark reads the setting when a DataFrame is made, hence the new one.
+    with temporary_settings(summaries.sparkSession, _FREE_SHUFFLE_FILES):
+        rows = summaries.select("bundle").collect()
+    n, shard, *sums = unpack([row.bundle for row in rows], 8)
     levels = []
     for number in numbers:
         total, n_counted, *counts_of_counts = (int(field[n == number].sum()) for field in sums)
