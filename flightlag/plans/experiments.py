@@ -1,4 +1,8 @@
-"""Jobs that train models in order to choose between them."""
+"""Jobs that train models in order to choose between them.
+
+Each passes over its model table many times, so it stores that table first and reads the flights,
+which may be CSV, only for that.
+"""
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -26,7 +30,7 @@ from flightlag.models.training import (
 )
 from flightlag.operators.metrics import evaluate
 from flightlag.operators.sampling import SEED, TEST, TRAIN, is_held_out, with_side
-from flightlag.session import literal_table
+from flightlag.session import literal_table, materialize
 
 # The usual setting first, then smaller models that would be cheaper to train and to serve.
 SEARCH_GRID = (
@@ -80,7 +84,7 @@ def backtest(flights: DataFrame, boosting: Boosting = Boosting()) -> DataFrame:
     ``n_unseen_codes`` counts a flight's codes that are null or new to the model. There are no
     rows if there is no earlier year.
     """
-    examples = split_by_year(flights)
+    examples = materialize(split_by_year(flights))
     if training_side(examples).isEmpty():
         unscored = {"n_unseen_codes": F.lit(0), "probability": F.lit(0.0), "prediction": F.lit(0.0)}
         return examples.withColumns(unscored).limit(0)
@@ -90,11 +94,11 @@ def backtest(flights: DataFrame, boosting: Boosting = Boosting()) -> DataFrame:
 
 def boosting_curve(flights: DataFrame, boosting: Boosting = Boosting()) -> DataFrame:
     """Training and held-out loss after each tree; ``is_best`` marks where the latter is lowest."""
-    examples = split_examples(flights)
+    examples = materialize(split_examples(flights))
     model = train(examples, boosting=boosting, fit_features_on_all=False)
     train_losses = model.loss_by_tree(training_side(examples))
     holdout_losses = model.loss_by_tree(held_out_side(examples))
-    best, n_rows = holdout_losses.index(min(holdout_losses)), flights.count()
+    best, n_rows = holdout_losses.index(min(holdout_losses)), examples.count()
     curve = [
         (tree + 1, n_rows, train_loss, holdout_loss, tree == best)
         for tree, (train_loss, holdout_loss) in enumerate(zip(train_losses, holdout_losses))
@@ -115,7 +119,7 @@ def tune(
     """
     spark = flights.sparkSession
     refuse_to_replace(spark, model_paths(model_folder), overwrite)
-    examples = split_examples(flights)
+    examples = materialize(split_examples(flights))
     tuning = training_side(examples)
     tuning = with_side(tuning, is_held_out(tuning, seed=VALIDATION_SEED))
 
@@ -135,7 +139,7 @@ def tune(
     winner.save(spark, model_folder, overwrite)
     (test_auc,) = areas_under_curve([winner], held_out_side(examples))
 
-    trials, n_rows = [], flights.count()
+    trials, n_rows = [], examples.count()
     for number, (setting, area) in enumerate(zip(grid, areas)):
         tried = (setting.n_trees, setting.max_depth, setting.step_size)
         won = number == best
@@ -151,7 +155,7 @@ def retrain_and_promote(
     The candidate is kept either way, and the decision is recorded with both areas. Returns the
     one row of figures that it rests on. A table of a single year gives no candidate.
     """
-    examples = split_by_year(flights)
+    examples = materialize(split_by_year(flights))
     sizes = dict(examples.groupBy("side").count().collect())
     figures = {"n_train": sizes.get(TRAIN, 0), "n_test": sizes.get(TEST, 0)}
     serving_version, serving = registry.in_service()
