@@ -41,9 +41,13 @@ class FolderTopic:
     def publish(self, payloads: DataFrame) -> None:
         """Append messages, numbered after those already there; one publisher at a time."""
         spark = payloads.sparkSession
-        first_id = 0
+        publications = storage.Journal(spark, f"{self.path}/_publications")
+        first_id = (publications.last() or {"first_id": 0})["first_id"]
         if storage.first_data_file(spark, self.path):
-            first_id = self.read(spark).agg(F.max("message_id") + 1).first()[0] or 0
+            # Parquet's statistics rule out the files from before the last publication unread.
+            recent = self.read(spark).where(F.col("message_id") >= first_id)
+            first_id = recent.agg(F.max("message_id") + 1).first()[0] or first_id
+        publications.append({"first_id": first_id})
         messages = payloads.select(
             (F.monotonically_increasing_id() + first_id).alias("message_id"),
             F.current_timestamp().alias("sent_at"),

@@ -142,6 +142,23 @@ def test_a_filter_does_not_parse_payloads_again(spark, small_tables):
     assert filtered._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
 
 
+def test_ids_keep_rising_past_empty_publications_and_foreign_files(spark, tmp_path):
+    topic = FolderTopic(str(tmp_path / "topic"))
+
+    def publish(payload, count):
+        topic.publish(spark.range(count).selectExpr(f"'{payload}' AS payload"))
+
+    publish("a", 3)
+    publish("none", 0)
+    publish("b", 2)
+    foreign = spark.sql(f"SELECT {2**50} AS message_id, now() AS sent_at, 'c' AS payload")
+    foreign.write.mode("append").parquet(topic.path)
+    publish("d", 2)
+    stored = sorted(topic.read(spark).select("message_id", "payload").collect())
+    assert "".join(payload for _, payload in stored) == "aaabbcdd"
+    assert len({message_id for message_id, _ in stored}) == len(stored)
+
+
 def test_payloads_give_back_the_flights(spark):
     odd = flight(Origin=None, Dest=' "\\\n😀', Distance=1e9, DepDelay=0.1 + 0.2, flight_id=2**62)
     ((payload,),) = rows_of(encode_flights(flights(spark, odd)))
