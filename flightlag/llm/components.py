@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlag.llm.corpus import ship_package
+from flightlag.llm.hot_groups import join_totals
 from flightlag.session import materialize
 
 LINKS = "a long, b long"
@@ -32,8 +33,8 @@ def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFr
     """
     ship_package(links.sparkSession)
     roots = materialize(_roots(links, links_per_task, depth=0))
-    least = roots.groupBy("root").agg(F.min("node").alias("component"))
-    return roots.join(least, "root").select("node", "component")
+    least = roots.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("n"))
+    return join_totals(roots, least, ["root"], "n", spread_by="node").select("node", "component")
 
 
 def _roots(links: DataFrame, links_per_task: int, depth: int) -> DataFrame:

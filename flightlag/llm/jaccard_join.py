@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from flightlag.llm.corpus import identified, map_chunks, texts_of, without
 from flightlag.llm.exchange import Sieve, join_texts, records_with_shared_keys
+from flightlag.llm.hot_groups import join_totals
 from flightlag.llm.shingles import ShingleSets, SizeBands
 from flightlag.llm.verification import TILE_WEIGHT, linked_components
 from flightlag.llm.words import GOLDEN, bounds_of, mix, ranges, run_sums
@@ -97,8 +98,8 @@ def _with_representatives(texts: DataFrame, shingle_words: int) -> DataFrame:
 
     digests = materialize(map_chunks(texts, digest, "doc_id long, size long, a long, b long"))
     filled = digests.where(F.col("size") > 0)
-    firsts = filled.groupBy("a", "b").agg(F.min("doc_id").alias("original"))
-    copied = digests.join(firsts, ["a", "b"]).select("doc_id", "size", "original")
+    firsts = filled.groupBy("a", "b").agg(F.min("doc_id").alias("original"), F.count("*").alias("n"))
+    copied = join_totals(filled, firsts, ["a", "b"], "n").select("doc_id", "size", "original")
     empty = digests.where(F.col("size") == 0).select("doc_id", "size", "doc_id")
     return materialize(copied.union(empty))
 
@@ -130,9 +131,11 @@ def _allocate(entries: DataFrame, bands: SizeBands) -> DataFrame:
     Every segment that lists nothing is a free unit. The missing units come from short lists
     (``probed``), then from the neighbourhoods of ``n_widened`` free segments, then from long lists.
     """
-    lengths = entries.where("indexed").groupBy("key").agg(F.count("*").alias("length"))
+    length = F.count_if("indexed").alias("length")
+    lists = entries.groupBy("key").agg(length, F.count("*").alias("n"))
+    listed = join_totals(entries, lists.where("length > 0 AND n > 1"), ["key"], "n")
     cost = F.col("length") - F.col("indexed").cast("long")
-    busy = entries.join(lengths, "key").withColumn("cost", cost).where(F.col("cost") > 0)
+    busy = listed.drop("n").withColumn("cost", cost).where(F.col("cost") > 0)
 
     top, bottom = bands.threshold.numerator, bands.threshold.denominator
     largest_partner = F.least("size", _of_band(bands.lows[1:] - 1))

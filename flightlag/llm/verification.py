@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlag.llm.components import LINKS, components, least_reachable
+from flightlag.llm.hot_groups import join_totals
 from flightlag.llm.words import run_starts
 from flightlag.session import materialize
 
@@ -76,22 +77,24 @@ def _live_entries(probes: DataFrame, index: DataFrame) -> DataFrame:
         )
         .where(F.col("meets") & (F.col("first") != F.col("last")))
     )
-    return materialize(both.join(live.select("key", "first", "length"), "key"))
+    return materialize(join_totals(both, live.select("key", "first", "length"), ["key"], "length"))
 
 
 def _in_tiles(rows: DataFrame, group: list[str], tile_weight: int) -> DataFrame:
     """Add the group's ``n_members`` and ``n_tiles``, and the ``tile`` of each row in it."""
     n_tiles = F.ceil(F.sum("weight") / tile_weight).alias("n_tiles")
     totals = rows.groupBy(*group).agg(n_tiles, F.count("*").alias("n_members"))
-    return rows.join(totals, group).withColumn("tile", F.pmod(F.xxhash64("doc_id"), "n_tiles"))
+    counted = join_totals(rows, totals, group, "n_members")
+    return counted.withColumn("tile", F.pmod(F.xxhash64("doc_id"), "n_tiles"))
 
 
 def _visits(entries: DataFrame, members: DataFrame, tile_weight: int) -> DataFrame:
     """Seats that put each probe together with the listed sets that it may still have to join."""
     # A large component of a cohort gets tiles of its own, which its members need not visit.
-    weights = members.groupBy("cohort", "component").agg(F.sum("weight").alias("total"))
+    group = ["cohort", "component"]
+    weights = members.groupBy(*group).agg(F.sum("weight").alias("total"), F.count("*").alias("n"))
     is_large = F.col("total") > tile_weight / 4
-    parted = members.join(weights, ["cohort", "component"]).select(
+    parted = join_totals(members, weights, group, "n").select(
         "doc_id",
         "weight",
         "component",
