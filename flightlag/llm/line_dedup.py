@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from flightlag.llm.corpus import identified, map_chunks
 from flightlag.llm.exchange import Sieve, records_with_shared_keys
+from flightlag.llm.hot_groups import join_totals
 from flightlag.llm.words import GOLDEN, GOLDEN_INVERSE, mix, run_starts
 from flightlag.operators.lookups import probably_among
 from flightlag.session import materialize
@@ -54,9 +55,10 @@ def repeated_lines(docs: DataFrame, max_edits: int = 1, min_length: int = 10) ->
         .agg(earliest.alias("first"), F.count("*").alias("n"))
         .select("digest", "n", "first.*")
     )
-    originals = distinct.where(F.col("n") > 1).select("digest", F.struct(*_PLACE).alias("first"))
+    repeated = distinct.where(F.col("n") > 1)
+    originals = repeated.select("digest", "n", F.struct(*_PLACE).alias("first"))
     copies = (
-        summaries.join(originals, "digest")
+        join_totals(summaries.select("digest", *_PLACE), originals, ["digest"], "n")
         .where(F.struct(*_PLACE) != F.col("first"))
         .select(*_PLACE)
     )
@@ -131,7 +133,7 @@ def _suspects(distinct: DataFrame, lines: DataFrame, max_edits: int) -> DataFram
     near = anchored.select("anchor", nearby.alias("length"))
     crowded = near.groupBy("anchor", "length").count().where(F.col("count") > 1)
     short = distinct.where(F.col("length") < 2 * _ANCHOR_CHARS + 3 * max_edits)
-    places = anchored.join(crowded, ["anchor", "length"], "semi").select(*_PLACE)
+    places = join_totals(anchored, crowded, ["anchor", "length"], "count").select(*_PLACE)
     places = materialize(places.union(short.select(*_PLACE)).distinct())
 
     key = F.xxhash64(*_PLACE).alias("key")
