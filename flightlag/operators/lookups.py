@@ -25,7 +25,7 @@ def probably_among(rows: DataFrame, keys: DataFrame, name: str, rest: bool = Fal
 
     word, bits = F.pmod(hashed, F.lit(BLOOM_WORDS)), bit(32).bitwiseOR(bit(40))
     words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    passes = (word == words["_word"]) & (words["_bits"].bitwiseAND(bits) == bits)
     return rows.join(F.broadcast(words), passes, "left_anti" if rest else "left_semi")
 
 
