@@ -6,44 +6,71 @@ text by itself keep every row as it comes.
 """
 
 import io
+import logging
 import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlag.functions.values import quoted
-from flightlag.session import scratch_folder
+from flightlag.operators.lookups import probably_among
+from flightlag.session import materialize, scratch_folder
 
 CHUNK_BYTES = 3 << 20
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _SHIPPED_TO = weakref.WeakSet()
+_IDENTIFIED_BY = weakref.WeakKeyDictionary()
+_LOG = logging.getLogger(__name__)
 
 
-def identified(docs: DataFrame) -> DataFrame:
-    """One row per ``doc_id``.
+def identified(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
+    """One row per `key`. A warning is logged with the number of rows that this sets aside.
 
-    Rows without an id are left out. Rows that share an id are one document, that with the
-    greatest text. Texts are shuffled only if the ids, which are looked at first, do repeat.
+    Rows without an id are left out. Of the rows that share an id, that with the greatest `content`
+    stays, and of several such the one that is greatest as JSON. Only the ids are shuffled unless
+    some do repeat; then the result is stored. It is not looked at again when it is passed on.
     """
-    docs = docs.where(F.col("doc_id").isNotNull())
-    if docs.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
-        return docs
-    best = F.max_by(F.struct(*map(quoted, docs.columns)), utf8("text"))
-    return docs.groupBy("doc_id").agg(best.alias("_row")).select("_row.*")
+    if _IDENTIFIED_BY.get(rows) == key:
+        return rows
+    n, has_id = F.col("count"), F.isnotnull(key)
+    odd = rows.groupBy(key).count().where((n > 1) | ~has_id)
+    no_id, repeats = odd.agg(F.sum(F.when(~has_id, n)), F.sum(F.when(has_id, n - 1))).first()
+    if no_id or repeats:
+        _LOG.warning("Set aside %d rows without %s and %d repeats", no_id or 0, key, repeats or 0)
+    rows = rows.where(has_id)
+    if repeats:
+        row = F.struct(*map(quoted, rows.columns))
+        best = F.max_by(row, F.struct(content, F.to_json(row)))
+        rows = materialize(rows.groupBy(key).agg(best.alias("row")).select("row.*"))
+    _IDENTIFIED_BY[rows] = key
+    return rows
+
+
+def split_by_ids(docs: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents whose ids may be among the stored `listed` ones, and all the others.
+
+    Neither part is shuffled, so a join with `listed` need only move the texts of the first.
+    """
+    ids = listed.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType))
+    return probably_among(docs, ids, "doc_id"), probably_among(docs, ids, "doc_id", rest=True)
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose ids are not in `unwanted`, with their columns in the same order."""
-    kept = docs.join(unwanted.select("doc_id"), "doc_id", "anti")
-    return kept.select(*map(quoted, docs.columns))
+    unwanted = materialize(unwanted.select("doc_id"))
+    suspected, others = split_by_ids(docs, unwanted)
+    cleared = suspected.join(unwanted, "doc_id", "anti")
+    return others.union(cleared.select(*map(quoted, docs.columns)))
 
 
 def utf8(text: Column | str) -> Column:
@@ -69,6 +96,16 @@ def total_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def locate(path: str) -> tuple[fs.FileSystem, str]:
+    """A full path as Hadoop writes it, with its spaces and percent signs, for a task to open."""
+    return fs.FileSystem.from_uri(quote(path, safe=":/@"))
+
+
 def slices(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Runs of whole texts of about `max_bytes`, which bounds the arrays made from a run."""
     reached = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlag.llm.corpus import identified, lists, map_chunks, texts_of, utf8, without
-from flightlag.llm.exchange import Sieve
+from flightlag.llm.sieve import Sieve
 from flightlag.llm.words import (
     ALPHANUMERIC,
     Words,

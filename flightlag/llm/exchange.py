@@ -1,31 +1,40 @@
 """Shuffling many tiny records cheaply.
 
-A Spark row costs more than the few numbers of an n-gram or a signature. So a task packs its
-records for each shard into one compressed bundle, Spark shuffles the bundles, and the task that
-gets a shard unpacks them. Shards are sized to fit in memory, and there are more as data grows.
+A Spark row costs more than the few numbers of an n-gram or a signature. So a task packs the
+records of a chunk into compressed bundles, Spark shuffles the bundles, and the task that gets a
+shard unpacks them. Shards are sized to fit in memory, and there are more as data grows.
+
+A chunk never makes more than `FAN_OUT` bundles. Where there are more shards than that, a bundle is
+for a range of them and goes to a relay: a task that merges the bundles of many chunks and cuts
+them into narrower ranges. So bundles stay large at any size of corpus. One relay serves a quarter
+of a million shards, and two serve over a hundred million.
 """
 
+import functools
+import itertools
 import math
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlag.llm.corpus import CHUNK_BYTES, map_chunks, ship_package
-from flightlag.llm.words import GOLDEN, bounds_of, is_repeated, mix, run_starts
+from flightlag.llm.bundles import Records, pack, unpack, unpacked_bytes
+from flightlag.llm.corpus import CHUNK_BYTES, map_chunks, shuffle_partitions
+from flightlag.llm.words import GOLDEN, is_repeated, run_starts
 
-BUNDLES = "shard int, bundle binary"
+BUNDLES = "shard long, bundle binary"
 RECORDS_PER_SHARD = 1_000_000
+FAN_OUT = 512
+FAN_OUT_SETTING = "spark.flightlag.exchange.fanOut"
+# The shard of a record that has to meet no other. Such records are spread evenly.
+ANYWHERE = -1
+_RELAYED_BYTES = 32 << 20
 
-
-def shard_count(spark: SparkSession, amount: float, per_shard: float = RECORDS_PER_SHARD) -> int:
-    """How many shards `amount` needs, so that every shuffle partition gets equally many."""
-    partitions = _shuffle_partitions(spark)
-    return partitions * max(1, math.ceil(amount / per_shard / partitions))
+Condense = Callable[[Records], Records]
 
 
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
@@ -33,69 +42,131 @@ def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     return ((hashes >> 32) * np.uint64(shards) >> 32).astype(np.int64)
 
 
-def split_by_shard(shard: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard that occurs, with the positions of its records in their given order."""
-    narrow = shard.astype(np.min_scalar_type(shard.max(initial=0)))
+def grouped(labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of some small numbers, and the bounds of the equal ones in that order."""
+    narrow = labels.astype(np.min_scalar_type(labels.max(initial=0)))
     order = np.argsort(narrow, kind="stable")
-    for positions in np.split(order, np.flatnonzero(run_starts(narrow[order])))[1:]:
-        yield int(shard[positions[0]]), positions
-
-
-def pack(records: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
-    """Compress a matrix of 64-bit numbers with a row per field.
-
-    The first field is stored as differences, and all are stored byte plane by byte plane without
-    the planes of zeros, so that small and sorted numbers take little room and time.
-    """
-    records = records.astype(np.int64, order="C")
-    records[0, 1:] = np.diff(records[0])
-    used = np.bitwise_or.reduce(records, axis=1).view(np.uint8).reshape(-1, 8) > 0
-    head = records.shape[1].to_bytes(4) + np.packbits(used).tobytes()
-    return head + compressor.compress(_planes(records)[used].tobytes())
-
-
-def unpack(bundles: Sequence[bytes], fields: int) -> np.ndarray:
-    """The records of all these bundles, side by side."""
-    decompressor = zstandard.ZstdDecompressor()
-    bounds = bounds_of([int.from_bytes(packed[:4]) for packed in bundles]).tolist()
-    records = np.zeros((fields, bounds[-1]), np.int64)
-    planes = _planes(records)
-    for packed, start, end in zip(bundles, bounds, bounds[1:]):
-        used = np.unpackbits(np.frombuffer(packed, np.uint8, fields, 4)).reshape(-1, 8) > 0
-        stored = np.frombuffer(decompressor.decompress(packed[4 + fields :]), np.uint8)
-        planes[used, start:end] = stored.reshape(-1, end - start)
-        records[0, start:end] = np.cumsum(records[0, start:end])
-    return records
-
-
-def _planes(records: np.ndarray) -> np.ndarray:
-    """A view by field, byte and record."""
-    return records.view(np.uint8).reshape(*records.shape, 8).transpose(0, 2, 1)
+    return order, np.append(np.flatnonzero(run_starts(narrow[order])), len(order))
 
 
-def bundle(shard: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
-    """One row of `BUNDLES` for each shard that gets some of the records."""
-    compressor = zstandard.ZstdCompressor(level=1)
-    parts = split_by_shard(shard)
-    return bundle_rows({at: pack(records.take(own, axis=1), compressor) for at, own in parts})
-
-
-def bundle_rows(bundles: dict[int, bytes]) -> pa.RecordBatch:
-    """Bundles by shard as rows of `BUNDLES`."""
-    shards, packed = pa.array(list(bundles), pa.int32()), pa.array(bundles.values(), pa.binary())
-    return pa.record_batch({"shard": shards, "bundle": packed})
-
+@dataclass(frozen=True)
+class Exchange:
+    """The way from chunks to `n_shards` shards, of which each of `n_tasks` tasks gets a range."""
 
-def map_shards(
-    bundles: DataFrame, work: Callable[[int, list[bytes]], pa.RecordBatch], schema: str
-) -> DataFrame:
-    """Bring the bundles of each shard together and apply `work` to its number and them."""
+    n_shards: int
+    n_tasks: int
+    fan_out: int = FAN_OUT
 
-    def over_shard(key, rows):
-        return pa.Table.from_batches([work(key[0].as_py(), rows["bundle"].to_pylist())])
+    @classmethod
+    def to_shards(cls, spark: SparkSession, n_shards: int) -> "Exchange":
+        """An exchange with a task for each shuffle partition."""
+        fan_out = int(spark.conf.get(FAN_OUT_SETTING, str(FAN_OUT)))
+        if fan_out < 2:
+            raise ValueError(f"{FAN_OUT_SETTING} must be at least 2")
+        return cls(n_shards, shuffle_partitions(spark), fan_out)
 
-    dealt = bundles.repartitionById(_shuffle_partitions(bundles.sparkSession), "shard")
-    return dealt.groupBy("shard").applyInArrow(over_shard, schema)
+    @classmethod
+    def sized(
+        cls, spark: SparkSession, amount: float, per_shard: float = RECORDS_PER_SHARD
+    ) -> "Exchange":
+        """An exchange with as many shards as `amount` needs, and equally many for each task."""
+        tasks = shuffle_partitions(spark)
+        return cls.to_shards(spark, tasks * max(1, math.ceil(amount / per_shard / tasks)))
+
+    @functools.cached_property
+    def spans(self) -> list[int]:
+        """For each shuffle on the way, how many shards a bundle is for. The last is 1."""
+        hops = next(n for n in itertools.count(1) if self.fan_out**n >= self.n_shards)
+        ways = next(n for n in itertools.count(1) if n**hops >= self.n_shards)
+        return [ways**left for left in reversed(range(hops))]
+
+    def send(self, records: Records) -> pa.RecordBatch:
+        """The records of a chunk as rows of `BUNDLES`."""
+        return _bundle_rows(records, range(0, self.n_shards, self.spans[0]))
+
+    def relay(
+        self, hop: int, condense: Condense, batches: Iterable[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        """Turn the sorted bundles of one shuffle into those of the next, a portion at a time."""
+        wide, narrow = self.spans[hop : hop + 2]
+        for low, bundles in _by_range(batches, wide):
+            for some in _in_portions(bundles):
+                ranges = range(low, min(low + wide, self.n_shards), narrow)
+                yield _bundle_rows(condense(unpack(some, low)), ranges)
+
+    def map_tasks(
+        self,
+        bundles: DataFrame,
+        condense: Condense,
+        work: Callable[[Iterator[tuple[int, Records]]], Iterable[pa.RecordBatch]],
+        schema: str,
+    ) -> DataFrame:
+        """Deliver what was sent. `work` is given a task's filled shards one by one, rising.
+
+        Relays `condense` the records that they merge, so that a key which is in every chunk does
+        not pile up in its shard. That may change a record's shard only to `ANYWHERE`.
+        """
+        task = F.expr(f"int(shard * {self.n_tasks} div {self.n_shards})")
+        for hop in range(len(self.spans) - 1):
+            # In a full order, so that a relay which runs again merges the same bundles.
+            dealt = bundles.repartitionById(self.n_tasks, task)
+            relay = functools.partial(self.relay, hop, condense)
+            bundles = dealt.sortWithinPartitions("shard", "bundle").mapInArrow(relay, BUNDLES)
+
+        def over_shards(batches):
+            yield from work((at, unpack(list(own), at)) for at, own in _by_range(batches, 1))
+
+        dealt = bundles.repartitionById(self.n_tasks, task)
+        return dealt.sortWithinPartitions("shard").mapInArrow(over_shards, schema)
+
+    def map_shards(
+        self,
+        bundles: DataFrame,
+        condense: Condense,
+        work: Callable[[Records], pa.RecordBatch],
+        schema: str,
+    ) -> DataFrame:
+        """`map_tasks` for `work` that needs only the records of one shard at a time."""
+        return self.map_tasks(
+            bundles, condense, lambda shards: (work(records) for _, records in shards), schema
+        )
+
+
+def _bundle_rows(records: Records, ranges: range) -> pa.RecordBatch:
+    """A bundle for each of these ranges of shards that gets records.
+
+    It is addressed to a shard within its range, and so to that shard's task. Senders differ in
+    which they choose, so that all tasks of a range share the work of relaying it.
+    """
+    spread = np.arange(len(records)) * 0x9E3779B1 % (ranges.stop - ranges.start)
+    place = np.where(records.shard == ANYWHERE, spread, records.shard - ranges.start)
+    number, within = np.divmod(place, ranges.step)
+    order, bounds = grouped(number)
+    lows = ranges.start + number[order[bounds[:-1]]] * ranges.step
+    sender = TaskContext.get().partitionId() if TaskContext.get() else 0
+    fraction = sender * int(GOLDEN) % 2**64 >> 32
+    shards = lows + (np.minimum(ranges.step, ranges.stop - lows) * fraction >> 32)
+    bundles = pack(replace(records, shard=within).take(order), bounds)
+    return pa.record_batch({"shard": shards, "bundle": pa.array(bundles, pa.binary())})
+
+
+def _by_range(batches: Iterable[pa.RecordBatch], span: int) -> Iterator[tuple[int, Iterator]]:
+    """The first shard and the bundles of each range, from rows that are sorted by shard."""
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for number, own in itertools.groupby(rows, lambda row: row[0] // span):
+        yield number * span, (bundle for _, bundle in own)
+
+
+def _in_portions(bundles: Iterable[bytes]) -> Iterator[list[bytes]]:
+    portion, size = [], 0
+    for bundle in bundles:
+        portion.append(bundle)
+        size += unpacked_bytes(bundle)
+        if size >= _RELAYED_BYTES:
+            yield portion
+            portion, size = [], 0
+    if portion:
+        yield portion
 
 
 def records_with_shared_keys(
@@ -112,75 +183,26 @@ def records_with_shared_keys(
     records to the key's shard, and spreads the others, which it knows to be shared, evenly.
     So `rows` must come in the same order if a task runs again: sorted, or from stored files.
     """
-    shards = shard_count(rows.sparkSession, expected)
+    exchange = Exchange.sized(rows.sparkSession, expected)
 
     def send(chunk):
-        records = np.stack([field.astype(np.int64) for field in records_of(chunk)])
-        records = records.take(np.argsort(records[0]), axis=1)
-        follows = ~run_starts(records[0])
-        spread = np.arange(len(follows), dtype=np.uint64) * follows * GOLDEN
-        shard = shard_of(records[0].view(np.uint64) + spread, shards)
-        return bundle(shard, np.vstack([records, follows | np.roll(follows, -1)]))
-
-    def receive(_, bundles):
-        *records, known = unpack(bundles, len(fields) + 1)
-        shared = known.astype(bool) | is_repeated(records[0])
-        return pa.record_batch([field[shared] for field in records], list(fields))
+        given = [field.astype(np.int64) for field in records_of(chunk)]
+        shard = shard_of(given[0].view(np.uint64), exchange.n_shards)
+        return exchange.send(_spread_repeats(Records(shard, np.stack([*given, 0 * shard]))))
 
-    schema = ", ".join(f"{field} long" for field in fields)
-    return map_shards(map_chunks(rows, send, BUNDLES, chunk_bytes), receive, schema)
+    def receive(records):
+        *given, known = records.numbers
+        shared = known.astype(bool) | is_repeated(given[0])
+        return pa.record_batch([field[shared] for field in given], list(fields))
 
-
-@dataclass(frozen=True)
-class Sieve:
-    """A Bloom filter of at most 16 MiB, to keep hopeless rows out of a join.
-
-    It passes every key that it was built from. Given very many, it passes most others too,
-    which costs time in the join behind it and changes no result.
-    """
-
-    words: np.ndarray
-
-    MAX_WORDS = 1 << 21
-
-    @classmethod
-    def of(cls, keys: DataFrame) -> "Sieve":
-        """Build it from a table of one integer column, which is read twice."""
-        size = min(cls.MAX_WORDS, keys.count() // 2 + 1)
-
-        def set_bits(batches):
-            for batch in batches:
-                word, bits = cls._place(batch[0].to_numpy(), size)
-                yield pa.record_batch({"word": word, "bits": bits.view(np.int64)})
-
-        ship_package(keys.sparkSession)
-        placed = keys.mapInArrow(set_bits, "word long, bits long")
-        filled = placed.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
-        words = np.zeros(size, np.uint64)
-        words[filled["word"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
-        return cls(words)
-
-    def passes(self, keys: np.ndarray) -> np.ndarray:
-        """For each key, whether it may be one of the filter's."""
-        word, bits = self._place(keys, len(self.words))
-        return self.words[word] & bits == bits
-
-    @staticmethod
-    def _place(keys: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-        hashes, one = mix(keys), np.uint64(1)
-        bits = one << (hashes & 63) | one << (hashes >> 6 & 63) | one << (hashes >> 12 & 63)
-        return shard_of(hashes, size), bits
-
-
-def join_texts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add ``text`` to the rows of `wanted` by ``doc_id``, shuffling few of the other texts."""
-    sieve = texts.sparkSession.sparkContext.broadcast(Sieve.of(wanted.select("doc_id")))
-
-    def sift(chunk):
-        return chunk.filter(sieve.value.passes(chunk["doc_id"].to_numpy()))
-
-    return wanted.join(map_chunks(texts, sift, "doc_id long, text binary"), "doc_id")
+    bundles = map_chunks(rows, send, BUNDLES, chunk_bytes)
+    schema = ", ".join(f"{field} long" for field in fields)
+    return exchange.map_shards(bundles, _spread_repeats, receive, schema)
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def _spread_repeats(records: Records) -> Records:
+    """Mark repeated keys in the last field, and let one record of each go on to its shard."""
+    records = records.take(np.argsort(records.numbers[0] + records.shard))
+    follows = ~run_starts(records.numbers[0], records.shard)
+    records.numbers[-1] |= follows | np.roll(follows, -1)
+    return replace(records, shard=np.where(follows, ANYWHERE, records.shard))

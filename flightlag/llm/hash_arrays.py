@@ -1,115 +1,164 @@
-"""Counts by 64-bit key as sorted hash arrays, one file per shard, read through memory maps.
+"""Counts by 64-bit key as sorted hash arrays in a few large files, read through memory maps.
 
-A file holds its hashes in order. Their leading bits are kept once, in a directory, and the next
+A shard holds its keys in order. Their leading bits are kept once, in a directory, and the next
 32 or all others per entry. So a lookup touches a few cache lines, and with 32 bits mistakes an
 absent key for a present one about once in 300 million times, however large the table. Each entry
 points to its row in a list of the distinct values, of which counts have few.
+
+A file holds consecutive shards and ends in a table of where their arrays lie. All keys that fall
+into a file are searched for in step and from its front to its back, so a lookup costs the same
+whether the file has one shard or thousands.
 """
 
 import functools
 import os
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyarrow import fs
 from pyspark import SparkFiles
 
-from flightlag.llm.exchange import shard_of, split_by_shard
+from flightlag.llm.corpus import locate
+from flightlag.llm.exchange import grouped, shard_of
 from flightlag.llm.words import bounds_of, mix
 
 _ENTRIES_PER_SLOT = 16
-
-
-def write_shard(path: str, keys: np.ndarray, values: np.ndarray, key_bytes: int) -> None:
-    """Store distinct `keys` with their columns of `values`.
-
-    The file appears whole or not at all, and a task that runs again writes the same one.
-    """
-    hashes = mix(keys)
-    order = np.argsort(hashes)
-    slot_bits = (len(keys) // _ENTRIES_PER_SLOT + 1).bit_length()
-    slots, rests = _split(hashes[order], slot_bits, key_bytes)
-    directory = bounds_of(np.bincount(slots, minlength=1 << slot_bits)).astype("<u4")
-    digest = functools.reduce(lambda so_far, field: mix(so_far) + field, values.view(np.uint64))
-    _, first, codes = np.unique(digest, return_index=True, return_inverse=True)
-    codes = codes[order].astype(np.min_scalar_type(len(first)))
-    header = np.array([len(keys), slot_bits, key_bytes, codes.itemsize, len(first), len(values)])
-
-    file_system, location = fs.FileSystem.from_uri(path)
-    draft = f"{location}.{uuid.uuid4().hex}.draft"
-    with file_system.open_output_stream(draft) as stream:
-        for array in (header, values[:, first].T, directory, rests, codes):
-            stream.write(array.tobytes() + bytes(-array.nbytes % 8))
-    file_system.move(draft, location)
+# A shard's row in the contents: its slot bits, the bytes of a code, and where its arrays start.
+_SIZES, _ARRAYS = 2, 4
+_COPY_BYTES = 1 << 24
 
 
 @dataclass(frozen=True)
 class HashArrays:
-    """A table of `n_fields` numbers by key. Of its `n_shards`, only the `filled` have a file."""
+    """A table of `n_fields` numbers by key. Each of its `files` is named for its first shard."""
 
     prefix: str
     n_fields: int
+    key_bytes: int
     n_shards: int
-    filled: frozenset[int]
+    files: Sequence[int] = ()
 
     def look_up(self, keys: np.ndarray) -> np.ndarray:
         """A column of values for each key, zeros if it is absent."""
-        found, n_found = [np.zeros((1, self.n_fields), np.int64)], 1
-        row, hashes = np.zeros(len(keys), np.int64), mix(keys)
-        for shard, own in split_by_shard(shard_of(keys, self.n_shards)):
-            if shard in self.filled:
-                present, values = _open(f"{self.prefix}-{shard}").find(hashes[own])
-                row[own[present]] = np.arange(n_found, n_found + len(values))
-                found.append(values)
-                n_found += len(values)
-        return np.concatenate(found).take(row, axis=0).T
-
-
-class _Shard:
-    def __init__(self, path: str):
-        content, start = np.memmap(path, mode="r").view(np.ndarray), 0
-
-        def read(kind: str, count: int) -> np.ndarray:
-            nonlocal start
-            array = np.frombuffer(content, kind, count, start)
-            start += array.nbytes + -array.nbytes % 8
-            return array
-
-        n_keys, self._slot_bits, key_bytes, code_bytes, n_values, n_fields = read("<i8", 6).tolist()
-        self._values = read("<i8", n_fields * n_values).reshape(n_values, n_fields)
-        self._directory = read("<u4", (1 << self._slot_bits) + 1)
-        self._rests = read(f"<u{key_bytes}", n_keys)
-        self._codes = read(f"<u{code_bytes}", n_keys)
-
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which hashes are present, and their rows of values. All are searched for in step."""
-        slots, rests = _split(hashes, self._slot_bits, self._rests.itemsize)
-        at = self._directory[slots].astype(np.int64)
-        left = self._directory[slots + 1] - at
+        found = np.zeros((self.n_fields, len(keys)), np.int64)
+        shard = shard_of(keys, self.n_shards)
+        n_begun = np.searchsorted(self.files, shard, side="right")
+        order, bounds = grouped(n_begun)
+        for own in (order[start:end] for start, end in pairwise(bounds)):
+            if n_begun[own[0]]:
+                first = self.files[n_begun[own[0]] - 1]
+                file = _mapped(f"{self.prefix}-{first}")
+                present, values = self._find(file, shard[own] - first, keys[own])
+                found[:, own[present]] = values
+        return found
+
+    @contextmanager
+    def new_file(self, first_shard: int) -> Iterator["FileWriter"]:
+        """Write a file. It appears whole or not at all, so a task may run again and replace it."""
+        file_system, location = locate(f"{self.prefix}-{first_shard}")
+        draft = f"{location}.{uuid.uuid4().hex}.draft"
+        with file_system.open_output_stream(draft) as stream:
+            writer = FileWriter(self, first_shard, stream)
+            yield writer
+            writer.finish()
+        file_system.move(draft, location)
+
+    def split(self, keys: np.ndarray, slot_bits) -> tuple[np.ndarray, np.ndarray]:
+        """The slot of each key in its shard's directory, and the bits that its entry keeps."""
+        within, slot_bits = keys * np.uint64(self.n_shards), np.asarray(slot_bits, np.uint64)
+        rests = within << slot_bits >> 64 - 8 * self.key_bytes
+        return (within >> 64 - slot_bits).view(np.int64), rests.astype(f"<u{self.key_bytes}")
+
+    def _find(
+        self, file: np.ndarray, shard: np.ndarray, keys: np.ndarray
+    ) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The positions of the keys that are in a file, and their values field by field."""
+        numbers, directory, entries = map(file.view, ("<i8", "<u4", f"<u{self.key_bytes}"))
+        slot_bits, code_bytes, values_at, directory_at, rests_at, codes_at = _contents(file)
+        shard = np.minimum(shard, len(slot_bits) - 1)
+        slots, rests = self.split(keys, slot_bits[shard])
+        slots += directory_at[shard] // 4
+        origin, start = rests_at[shard] // self.key_bytes, directory[slots]
+        at, left = origin + start, (directory[slots + 1] - start).astype(np.int64)
         occupied = left > 0
         for _ in range(int(left.max()).bit_length()):
             half = left >> 1
-            at += half * (self._rests.take(at + half, mode="clip") <= rests)
+            at += half * (entries.take(at + half) <= rests)
             left -= half
-        present = occupied & (self._rests.take(at, mode="clip") == rests)
-        return present, self._values.take(self._codes[at[present]], axis=0)
-
-
-def _split(hashes: np.ndarray, slot_bits: int, key_bytes: int) -> tuple[np.ndarray, np.ndarray]:
-    rests = hashes << slot_bits >> 64 - 8 * key_bytes
-    return (hashes >> 64 - slot_bits).astype(np.int64), rests.astype(f"<u{key_bytes}")
-
-
-@functools.lru_cache(maxsize=16_384)
-def _open(path: str) -> _Shard:
+        present = np.flatnonzero(occupied & (entries.take(at) == rests))
+
+        shard, entry = shard[present], (at - origin)[present]
+        width, unaligned = code_bytes[shard], np.ndarray(len(file) - 3, "<u4", file, strides=(1,))
+        code = unaligned[codes_at[shard] + entry * width] & (1 << 8 * width) - 1
+        row = values_at[shard] // 8 + code * self.n_fields
+        return present, [numbers.take(row + field) for field in range(self.n_fields)]
+
+
+class FileWriter:
+    """Appends shards to a file in rising order. Those that are skipped are empty."""
+
+    def __init__(self, table: HashArrays, first_shard: int, stream: pa.NativeFile):
+        self._table, self.first_shard, self._stream = table, first_shard, stream
+        self._contents: dict[int, Sequence[int]] = {}
+        # A row of zeros in the contents leads here, to a directory of one empty slot.
+        stream.write(bytes(8))
+
+    def add(self, shard: int, keys: np.ndarray, values: np.ndarray) -> None:
+        """Store a shard's distinct `keys` with their columns of `values`."""
+        slot_bits = (len(keys) // _ENTRIES_PER_SLOT + 1).bit_length()
+        order = np.argsort(keys * np.uint64(self._table.n_shards), kind="stable")
+        slots, rests = self._table.split(keys[order], slot_bits)
+        directory = bounds_of(np.bincount(slots, minlength=1 << slot_bits)).astype("<u4")
+        digest = functools.reduce(lambda so_far, field: mix(so_far) + field, values.view(np.uint64))
+        _, first, codes = np.unique(digest, return_index=True, return_inverse=True)
+        codes = codes[order].astype(np.min_scalar_type(len(first)))
+        row = self._contents[shard] = [slot_bits, codes.itemsize]
+        for array in (values[:, first].T, directory, rests, codes):
+            row.append(self._stream.tell())
+            self._stream.write(array.tobytes() + bytes(-array.nbytes % 8))
+
+    def add_file(self, source: HashArrays, first_shard: int) -> None:
+        """Copy all shards of a file of `source`, a table with the same settings."""
+        file_system, location = locate(f"{source.prefix}-{first_shard}")
+        with file_system.open_input_file(location) as file:
+            tail = int.from_bytes(file.read_at(8, file.size() - 8), "little")
+            body = file.size() - tail
+            contents = _contents(np.frombuffer(file.read_at(tail, body), np.uint8)).copy()
+            contents[_SIZES:] += self._stream.tell()
+            self._contents.update(enumerate(contents.T[:-1].tolist(), first_shard))
+            for start in range(0, body, _COPY_BYTES):
+                self._stream.write(file.read_at(min(_COPY_BYTES, body - start), start))
+
+    def finish(self) -> None:
+        """Write the contents, with an empty shard that stands for all later ones, and their size."""
+        n_rows = max(self._contents) - self.first_shard + 2
+        contents = np.zeros((_SIZES + _ARRAYS, n_rows), "<i8")
+        for shard, row in self._contents.items():
+            contents[:, shard - self.first_shard] = row
+        self._stream.write(contents.tobytes() + (contents.nbytes + 8).to_bytes(8, "little"))
+
+
+def _contents(file: np.ndarray) -> np.ndarray:
+    numbers = file.view("<i8")
+    return numbers[-numbers[-1] // 8 : -1].reshape(_SIZES + _ARRAYS, -1)
+
+
+@functools.lru_cache(maxsize=4096)
+def _mapped(path: str) -> np.ndarray:
     """Map a file where it lies if its folder is mounted, or else the executor's own copy of it."""
-    file_system, location = fs.FileSystem.from_uri(path)
-    if isinstance(file_system, fs.LocalFileSystem):
-        return _Shard(location)
-    copy = os.path.join(SparkFiles.getRootDirectory(), uuid.uuid5(uuid.NAMESPACE_URL, path).hex)
-    if not os.path.exists(copy):
-        draft = f"{copy}.{uuid.uuid4().hex}.draft"
-        fs.copy_files(location, draft, source_filesystem=file_system)
-        os.replace(draft, copy)
-    return _Shard(copy)
+    file_system, location = locate(path)
+    if not isinstance(file_system, fs.LocalFileSystem):
+        copy = os.path.join(SparkFiles.getRootDirectory(), uuid.uuid5(uuid.NAMESPACE_URL, path).hex)
+        if not os.path.exists(copy):
+            draft = f"{copy}.{uuid.uuid4().hex}.draft"
+            fs.copy_files(location, draft, source_filesystem=file_system)
+            os.replace(draft, copy)
+        location = copy
+    # The buffer keeps the mapping alive, so no file stays open.
+    with pa.memory_map(location) as file:
+        return np.frombuffer(file.read_buffer(), np.uint8)

@@ -1,4 +1,4 @@
-"""Giving rows the totals of their groups, when one group may hold a good part of all rows.
+"""Totals and first rows of groups, when one group may hold a good part of all rows.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle. Totals
 are grouped by the join's own keys already, so a plain join would send each group to one task.
@@ -6,15 +6,17 @@ are grouped by the join's own keys already, so a plain join would send each grou
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightlag.llm.corpus import shuffle_partitions
 from flightlag.session import materialize
 
 ROWS_PER_SALT = 100
 # The largest groups are broadcast. Any other has at most one in this many of all rows.
 MAX_HOT_GROUPS = 100_000
 _SALTS_PER_PARTITION = 4
+_SHARES_MERGED = 16
 
 
 def join_totals(
@@ -31,7 +33,7 @@ def join_totals(
     group's rows are dealt out by their column `spread_by`, and its totals copied to each share.
     """
     keys, totals = list(keys), materialize(totals)
-    most = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     hot = (
         totals.where(F.col(size) > ROWS_PER_SALT)
         .orderBy(F.desc(size), *keys)
@@ -46,3 +48,20 @@ def join_totals(
     dealt = salted(rows, F.pmod(F.xxhash64(spread_by, *keys), salts))
     copied = salted(totals, F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*keys, "_salt"]).drop("_salt")
+
+
+def first_of_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, spread_by: str
+) -> DataFrame:
+    """The first `count` rows of each group in an `order` without ties, and their ``rank``.
+
+    A group is dealt into shares by the column `spread_by`, and the winners of a few shares meet
+    at a time, so no task sorts a whole group.
+    """
+    shares = shuffle_partitions(rows.sparkSession) * _SHARES_MERGED
+    while shares > 1:
+        shares = -(-shares // _SHARES_MERGED)
+        share = Window.partitionBy(*keys, F.pmod(F.xxhash64(spread_by), F.lit(shares)))
+        rows = rows.withColumn("rank", F.row_number().over(share.orderBy(*order)))
+        rows = rows.where(F.col("rank") <= count)
+    return rows

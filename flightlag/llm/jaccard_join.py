@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlag.llm.corpus import identified, map_chunks, texts_of, without
-from flightlag.llm.exchange import Sieve, join_texts, records_with_shared_keys
+from flightlag.llm.exchange import records_with_shared_keys
 from flightlag.llm.hot_groups import join_totals
 from flightlag.llm.shingles import ShingleSets, SizeBands
+from flightlag.llm.sieve import Sieve, join_texts
 from flightlag.llm.verification import TILE_WEIGHT, linked_components
 from flightlag.llm.words import GOLDEN, bounds_of, mix, ranges, run_sums
 from flightlag.session import materialize

@@ -4,43 +4,47 @@ Spark counts the words and numbers them, and then takes one shuffle per order, f
 down. The task that has summed a shard of n-grams stores it, and tells the order below about each
 one's suffix, which is continued once more, and its context, which is followed once more. Nothing
 is pruned. N-grams are sharded by their own hashes, so a frequent word or context is no hot key.
-Scoring shuffles nothing: workers map the stored arrays (Chen and Goodman, 1998; Heafield, 2011).
+Scoring shuffles nothing: workers map the stored arrays, which lie in a bounded number of files
+(Chen and Goodman, 1998; Heafield, 2011).
 """
 
 import functools
-from collections.abc import Iterable
-from dataclasses import asdict, dataclass
+from collections.abc import Iterable, Iterator
+from contextlib import ExitStack
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator, AccumulatorParam
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlag.llm.bundles import Records
 from flightlag.llm.corpus import map_chunks, text_function, total_bytes, utf8
-from flightlag.llm.exchange import BUNDLES, bundle, map_shards, shard_count, shard_of, unpack
-from flightlag.llm.hash_arrays import HashArrays, write_shard
+from flightlag.llm.exchange import BUNDLES, Exchange, shard_of
+from flightlag.llm.hash_arrays import HashArrays
 from flightlag.llm.words import GOLDEN, NOT_SPACE, Words, mix, ranges, run_starts, run_sums
 from flightlag.session import scratch_folder, temporary_settings
 from flightlag.sources import storage
 
+TEXT_BYTES_PER_SHARD = 5 << 20
+MAX_FILES = 512
+
 _START, _UNKNOWN, _FIRST_ID = 1, 0, 2
 _END_HASH = GOLDEN
-_TEXT_BYTES_PER_SHARD = 5 << 20
 _DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 # Below the highest order, an n-gram has a count and, as a context, the sum of the counts that
 # follow it and how many of those are 1, 2, and 3 or more.
 _LOWER_FIELDS = 5
-# A pseudo-shard that carries each stored shard's summary through the remaining shuffles.
-_SUMMARIES = 1 << 30
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
 
 
 @dataclass(frozen=True)
 class _Level:
-    """A stored table: its filled shards, the sum of its counts, and how many are 1 to 4 or any."""
+    """A stored table: its files, the sum of its counts, and how many are 1 to 4 or any."""
 
-    filled: list[int]
+    files: list[int]
     total: int
     counts_of_counts: list[int]
     n_counted: int
@@ -81,7 +85,8 @@ class LanguageModel:
 
         Also adds ``n_tokens``, the ``n_known`` of them that training saw, and ``base_score``,
         the log10 probability by token counts plus a half alone. Every row is kept, repeats too,
-        and columns of the new names are replaced. A null or empty text is just the end token.
+        and columns of the new names are replaced. A null or empty text is just the end token. A
+        very long one is scored whole by one task, in memory of about 40 times its size.
         """
         score_text = text_function(docs.sparkSession, self._score, _SCORES)
         scored = docs.withColumn("score", score_text("text"))
@@ -91,7 +96,10 @@ class LanguageModel:
 
     def _score(self, texts: pa.Array) -> pa.StructArray:
         order = len(self.levels) - 1
-        words = _table(self.folder, 0, 2, self.n_shards, self.levels[0])
+        words, *grams = (
+            replace(_table(self.folder, self.n_shards, order, n), files=level.files)
+            for n, level in enumerate(self.levels)
+        )
         ids, counts, at, bounds = _numbered(texts, words, order)
         n_choices = self.levels[0].n_counted + 1
         base = np.log10((counts + 0.5) / (self.n_tokens + 0.5 * n_choices))
@@ -105,10 +113,9 @@ class LanguageModel:
         keys, asked = np.zeros(len(ids), np.uint64), np.flatnonzero(ids != _UNKNOWN)
         for n, level in enumerate(self.levels[1:], 1):
             keys = _extended(np.roll(keys, 1), ids)
-            n_fields = 1 if n == order else _LOWER_FIELDS
             # Each distinct n-gram is looked up once. The last entry stands for those not asked.
             distinct, number = np.unique(keys[asked], return_inverse=True)
-            found = _table(self.folder, n, n_fields, self.n_shards, level).look_up(distinct)
+            found = grams[n - 1].look_up(distinct)
             entries, entry = np.pad(found, ((0, 0), (0, 1))), np.full(len(ids), len(distinct))
             entry[asked] = number
             kept = entries[0] - level.discounts()[np.minimum(entries[0], 3)]
@@ -131,12 +138,21 @@ class LanguageModel:
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def fit_language_model(docs: DataFrame, order: int = 3, folder: str | None = None) -> LanguageModel:
+def fit_language_model(
+    docs: DataFrame,
+    order: int = 3,
+    folder: str | None = None,
+    shard_bytes: int = TEXT_BYTES_PER_SHARD,
+    max_files: int = MAX_FILES,
+) -> LanguageModel:
     """Count all n-grams of all texts, and store the model in a new `folder` that workers share.
 
     Tokens are the words between ASCII white space, with A-Z in lower case, and then an end
     token. Every row counts, repeats too; a null text is empty. A model of no rows gives every
     token the probability 1. The folder is a mounted path or one that PyArrow can open.
+
+    The other settings change no score. A task sums the n-grams of `shard_bytes` of text at a
+    time, and each order is stored in at most `max_files` files, whatever the size of the corpus.
     """
     if order < 1:
         raise ValueError("order must be at least 1")
@@ -144,35 +160,125 @@ def fit_language_model(docs: DataFrame, order: int = 3, folder: str | None = Non
     folder = storage.qualified(spark, folder or scratch_folder(spark, "language-model"))
     if storage.exists(spark, folder):
         raise FileExistsError(f"{folder} exists; a model needs a new folder")
-    storage.make_folder(spark, folder)
     texts = docs.select(utf8("text").alias("text"))
-    shards = shard_count(spark, total_bytes(docs), _TEXT_BYTES_PER_SHARD)
+    exchange = Exchange.sized(spark, total_bytes(docs), shard_bytes)
+    store, shards = _Store.begin(spark, folder, exchange, order, max_files), exchange.n_shards
 
     def count_words(chunk):
         hashes, counts = np.unique(_token_hashes(chunk["text"])[0], return_counts=True)
-        return bundle(shard_of(hashes, shards), np.stack([hashes.view(np.int64), counts]))
+        numbers = np.stack([hashes.view(np.int64), counts])
+        return exchange.send(Records(shard_of(hashes, shards), numbers))
 
-    store = functools.partial(_store_words, folder, shards)
-    summaries = map_shards(map_chunks(texts, count_words, BUNDLES), store, BUNDLES)
-    (vocabulary,) = _levels(summaries, [0])
-    words = _table(folder, 0, 2, shards, vocabulary)
+    (vocabulary,) = store.finish(store.add(0, map_chunks(texts, count_words, BUNDLES)), [0])
+    words = replace(_table(folder, shards, order, 0), files=vocabulary.files)
 
     def count_grams(chunk):
         ids, _, at, _ = _numbered(chunk["text"], words, order)
         grams = [ids[at - back] for back in reversed(range(order))]
-        return _combined_bundles(np.stack([*grams, np.ones_like(at)]), order, shards)
+        return exchange.send(_routed(np.stack([*grams, np.ones_like(at)]), order, shards))
 
     bundles = map_chunks(texts, count_grams, BUNDLES)
     for n in range(order, 0, -1):
-        store = functools.partial(_store_grams, folder, shards, order, n)
-        bundles = map_shards(bundles, store, BUNDLES)
-    model = LanguageModel(folder, shards, [vocabulary, *_levels(bundles, range(1, order + 1))])
+        bundles = store.add(n, bundles)
+    model = LanguageModel(folder, shards, [vocabulary, *store.finish(bundles, range(1, order + 1))])
     storage.create_json(spark, f"{folder}/model.json", asdict(model))
     return model
 
 
-def _table(folder: str, n: int, n_fields: int, shards: int, level: _Level) -> HashArrays:
-    return HashArrays(f"{folder}/{n}", n_fields, shards, frozenset(level.filled))
+class _ByKey(AccumulatorParam):
+    """Gathers dictionaries. A task that runs twice reports the same entry, which counts once."""
+
+    def zero(self, value: dict) -> dict:
+        return {}
+
+    def addInPlace(self, gathered: dict, more: dict) -> dict:
+        gathered.update(more)
+        return gathered
+
+
+@dataclass(frozen=True)
+class _Store:
+    """Sums the levels of a model and writes them to `folder`.
+
+    A task writes its shards of a level as one file. If that would make more than `max_files`,
+    the tasks write to another folder, `parts`, and their files are joined afterwards.
+    """
+
+    folder: str
+    parts: str
+    exchange: Exchange
+    order: int
+    max_files: int
+    summaries: Accumulator
+
+    @classmethod
+    def begin(
+        cls, spark: SparkSession, folder: str, exchange: Exchange, order: int, max_files: int
+    ) -> "_Store":
+        scratch = storage.qualified(spark, scratch_folder(spark, "language-model-parts"))
+        parts = folder if exchange.n_tasks <= max_files else scratch
+        for path in {folder, parts}:
+            storage.make_folder(spark, path)
+        summaries = spark.sparkContext.accumulator({}, _ByKey())
+        return cls(folder, parts, exchange, order, max_files, summaries)
+
+    def add(self, n: int, bundles: DataFrame) -> DataFrame:
+        """Store level `n` from its bundles, and give the bundles of the order below, if any."""
+        shards = self.exchange.n_shards
+
+        def condense(records):
+            return _routed(records.numbers, n, shards)
+
+        def store(own: Iterator[tuple[int, Records]]):
+            table, file, summary = _table(self.parts, shards, self.order, n), None, 0
+            with ExitStack() as closing:
+                for shard, records in own:
+                    file = file or closing.enter_context(table.new_file(shard))
+                    keys, numbers = _combined(records.numbers, n)
+                    values = numbers[n:] if n else _with_ids(numbers[1], shard, shards)
+                    file.add(shard, keys, values)
+                    summary += _summary(numbers[max(n, 1)])
+                    if n > 1:
+                        yield self.exchange.send(_routed(_below(numbers, n), n - 1, shards))
+            if file:
+                self.summaries.add({(n, file.first_shard): summary})
+
+        return self.exchange.map_tasks(bundles, condense, store, BUNDLES)
+
+    def finish(self, last: DataFrame, levels: Iterable[int]) -> list[_Level]:
+        """Run the job that ends in `last`, and describe the levels that it has stored."""
+        # What was shuffled is stored now, so its files need not wait for a garbage collection.
+        # Spark reads the setting when a DataFrame is made, hence the new one. It has no rows.
+        with temporary_settings(last.sparkSession, _FREE_SHUFFLE_FILES):
+            last.select("shard").collect()
+        described = []
+        for n in levels:
+            by_file = {first: own for (at, first), own in self.summaries.value.items() if at == n}
+            total, n_counted, *counts = sum(by_file.values(), _summary(np.zeros(0, int))).tolist()
+            files = self._joined(last.sparkSession, n, sorted(by_file))
+            described.append(_Level(files, total, counts, n_counted))
+        return described
+
+    def _joined(self, spark: SparkSession, n: int, files: list[int]) -> list[int]:
+        if self.parts == self.folder or not files:
+            return files
+        source = _table(self.parts, self.exchange.n_shards, self.order, n)
+        target = replace(source, prefix=f"{self.folder}/{n}")
+        runs = [run.tolist() for run in np.array_split(files, min(self.max_files, len(files)))]
+
+        def join(row):
+            with target.new_file(runs[row.id][0]) as file:
+                for first in runs[row.id]:
+                    file.add_file(source, first)
+
+        spark.range(len(runs), numPartitions=len(runs)).foreach(join)
+        return [run[0] for run in runs]
+
+
+def _table(folder: str, shards: int, order: int, n: int) -> HashArrays:
+    """The layout of a level. Words keep their whole hash, and have an id and a count."""
+    n_fields, key_bytes = (1 if n == order else _LOWER_FIELDS, 4) if n else (2, 8)
+    return HashArrays(f"{folder}/{n}", n_fields, key_bytes, shards)
 
 
 def _token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -198,70 +304,41 @@ def _extended(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return mix(keys + ids.astype(np.uint64) * GOLDEN)
 
 
-def _combined(records: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of the distinct n-grams in the first `n` fields, and their records, summed."""
-    keys = functools.reduce(_extended, records[:n], np.uint64(0))
-    order = np.argsort(keys)
+def _combined(numbers: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of a level's distinct entries, and their records with the counts summed.
+
+    A record starts with the ids of its `n` words, or at level 0 with the hash of its word.
+    """
+    keys = functools.reduce(_extended, numbers[:n], np.uint64(0)) if n else numbers[0].view("u8")
+    order, width = np.argsort(keys), max(n, 1)
     first = np.flatnonzero(run_starts(keys[order]))
     once, bounds = order[first], np.append(first, len(order))
-    sums = [run_sums(field.take(order), bounds) for field in records[n:]]
-    return keys[once], np.vstack([records[:n].take(once, axis=1), *sums])
+    sums = [run_sums(field.take(order), bounds) for field in numbers[width:]]
+    return keys[once], np.vstack([numbers[:width].take(once, axis=1), *sums])
 
 
-def _combined_bundles(records: np.ndarray, n: int, shards: int) -> pa.RecordBatch:
-    keys, records = _combined(records, n)
+def _routed(numbers: np.ndarray, n: int, shards: int) -> Records:
+    keys, numbers = _combined(numbers, n)
     # Sorted by their first word, the records pack tighter.
-    order = np.argsort(records[0])
-    return bundle(shard_of(keys[order], shards), records.take(order, axis=1))
+    return Records(shard_of(keys, shards), numbers).take(np.argsort(numbers[0]))
 
 
-def _store_words(folder: str, shards: int, shard: int, bundles: list[bytes]) -> pa.RecordBatch:
-    """Store a shard of the vocabulary. Frequent words get small ids, which shuffle cheaply."""
-    _, (hashes, counts) = _combined(unpack(bundles, 2), 1)
+def _with_ids(counts: np.ndarray, shard: int, shards: int) -> np.ndarray:
+    """Ids and counts of a shard's words. Frequent words get small ids, which shuffle cheaply."""
     ids = np.empty_like(counts)
     ids[np.argsort(-counts, kind="stable")] = np.arange(len(counts)) * shards + shard + _FIRST_ID
-    write_shard(f"{folder}/0-{shard}", hashes.view(np.uint64), np.stack([ids, counts]), key_bytes=8)
-    return _summary(0, shard, counts)
-
-
-def _store_grams(
-    folder: str, shards: int, order: int, n: int, shard: int, bundles: list[bytes]
-) -> pa.RecordBatch:
-    """Store a shard of n-grams, and return what the order below needs of them."""
-    if shard == _SUMMARIES:
-        summaries = unpack(bundles, 8)
-        return bundle(np.full(summaries.shape[1], _SUMMARIES), summaries)
-    keys, records = _combined(unpack(bundles, n + (1 if n == order else _LOWER_FIELDS)), n)
-    write_shard(f"{folder}/{n}-{shard}", keys, records[n:], key_bytes=4)
-    summary = _summary(n, shard, records[n])
-    if n == 1:
-        return summary
-    *grams, count = records[: n + 1].compress(records[n] > 0, axis=1)
+    return np.stack([ids, counts])
+
+
+def _below(numbers: np.ndarray, n: int) -> np.ndarray:
+    """What the order below needs of some n-grams: a record for each one's suffix and context."""
+    *grams, count = numbers[: n + 1].compress(numbers[n] > 0, axis=1)
     below = np.zeros((n - 1 + _LOWER_FIELDS, 2, len(count)), np.int64)
     below[: n - 1, 0], below[n - 1, 0] = grams[1:], 1
     below[: n - 1, 1], below[n:, 1] = grams[:-1], [count, count == 1, count == 2, count > 2]
-    return pa.concat_batches(
-        [summary, _combined_bundles(below.reshape(len(below), -1), n - 1, shards)]
-    )
+    return below.reshape(len(below), -1)
 
 
-def _summary(n: int, shard: int, counts: np.ndarray) -> pa.RecordBatch:
+def _summary(counts: np.ndarray) -> np.ndarray:
     counts_of_counts = [np.count_nonzero(counts == k) for k in (1, 2, 3, 4)]
-    fields = [n, shard, counts.sum(), np.count_nonzero(counts), *counts_of_counts]
-    return bundle(np.array([_SUMMARIES]), np.array(fields)[:, None])
-
-
-def _levels(summaries: DataFrame, numbers: Iterable[int]) -> list[_Level]:
-    """Run the job, and add up its summaries: one for each stored shard."""
-    # What was shuffled is stored now, so its files need not wait for a garbage collection.
-    # Spark reads the setting when a DataFrame is made, hence the new one.
-    with temporary_settings(summaries.sparkSession, _FREE_SHUFFLE_FILES):
-        rows = summaries.select("bundle").collect()
-    n, shard, *sums = unpack([row.bundle for row in rows], 8)
-    levels = []
-    for number in numbers:
-        total, n_counted, *counts_of_counts = (int(field[n == number].sum()) for field in sums)
-        levels.append(
-            _Level(sorted(shard[n == number].tolist()), total, counts_of_counts, n_counted)
-        )
-    return levels
+    return np.array([counts.sum(), np.count_nonzero(counts), *counts_of_counts])

@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlag.llm.corpus import identified, map_chunks
-from flightlag.llm.exchange import Sieve, records_with_shared_keys
+from flightlag.llm.exchange import records_with_shared_keys
 from flightlag.llm.hot_groups import join_totals
+from flightlag.llm.sieve import Sieve
 from flightlag.llm.words import GOLDEN, GOLDEN_INVERSE, mix, run_starts
 from flightlag.operators.lookups import probably_among
 from flightlag.session import materialize

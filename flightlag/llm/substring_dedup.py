@@ -8,31 +8,24 @@ sorts its windows by hash and counts those with equal hashes by their text, so n
 
 from collections import Counter
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightlag.llm.bundles import Records
 from flightlag.llm.corpus import (
     identified,
     lists,
     map_chunks,
+    split_by_ids,
     texts_in_order,
     texts_of,
     total_bytes,
 )
-from flightlag.llm.exchange import (
-    BUNDLES,
-    bundle_rows,
-    map_shards,
-    pack,
-    shard_count,
-    shard_of,
-    split_by_shard,
-    unpack,
-)
+from flightlag.llm.exchange import ANYWHERE, BUNDLES, Exchange, shard_of
 from flightlag.llm.words import (
     NOT_SPACE,
     Words,
@@ -45,6 +38,7 @@ from flightlag.llm.words import (
     window_hashes,
     window_minima,
 )
+from flightlag.session import materialize
 
 _TEXT_BYTES_PER_SHARD = 3 << 20
 _MAX_WINDOWS = 4096
@@ -59,7 +53,8 @@ def repeated_spans(
 
     A window is `window` consecutive words between ASCII white space, and is repeated if the same
     words start anywhere else, in its own document too. Spans may overlap. Documents are
-    `identified`; a null text has no words.
+    `identified`; a null text has no words. A very long text is split by one task, in memory of
+    about 40 times its size, and its windows are counted by many.
 
     The other settings change only the plan. A minimiser of `minimiser` words that is met in about
     `heavy_from` different surroundings would overfill its shard, so its windows are dealt out
@@ -68,29 +63,34 @@ def repeated_spans(
     if not 1 <= minimiser <= window:
         raise ValueError("minimiser must lie between 1 and window")
     spark, docs = docs.sparkSession, identified(docs)
-    shards, texts = shard_count(spark, total_bytes(docs), _TEXT_BYTES_PER_SHARD), texts_of(docs)
-    heavy = spark.sparkContext.broadcast(_heavy_minimisers(texts, window, minimiser, heavy_from))
+    exchange = Exchange.sized(spark, total_bytes(docs), _TEXT_BYTES_PER_SHARD)
+    heaviest = _heavy_minimisers(texts_of(docs), window, minimiser, heavy_from)
+    heavy = spark.sparkContext.broadcast(heaviest)
 
     def send(chunk):
         runs = _SuperKmers.of(chunk["text"], window, minimiser, heavy.value)
-        return runs.bundles(chunk["doc_id"].to_numpy(), shards)
+        records = runs.records(chunk["doc_id"].to_numpy(), exchange.n_shards)
+        return exchange.send(_strip_copies(records))
 
     bundles = map_chunks(texts_in_order(docs), send, BUNDLES)
     spans = "doc_id long, start long, end long"
-    return map_shards(bundles, lambda _, own: _count_windows(own, window), spans)
+    return exchange.map_shards(bundles, _strip_copies, partial(_count_windows, window), spans)
 
 
 def remove_repeated_spans(docs: DataFrame, **settings) -> DataFrame:
     """Per document the ``text`` without its `repeated_spans`, ``n_words`` and ``n_removed``.
 
     All occurrences go, the first too, each word with the white space after it. ``removed`` lists
-    the merged spans. A null text becomes empty, and other columns are dropped.
+    the merged spans. A null text becomes empty, and other columns are dropped. Texts without
+    spans pass by the shuffle that brings the others to theirs.
     """
     docs = identified(docs)
     spans = repeated_spans(docs, **settings).groupBy("doc_id")
-    spans = spans.agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = materialize(spans.agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+    touched, untouched = split_by_ids(texts_of(docs), spans)
+    marked = touched.join(spans, "doc_id", "left").unionByName(untouched, allowMissingColumns=True)
     schema = f"doc_id long, text binary, n_words long, n_removed long, removed array<{_SPAN}>"
-    cut = map_chunks(texts_of(docs).join(spans, "doc_id", "left"), _cut, schema)
+    cut = map_chunks(marked, _cut, schema)
     return cut.withColumn("text", F.col("text").cast("string"))
 
 
@@ -117,28 +117,13 @@ class _SuperKmers:
         first = run_starts(keys, starts - number, number // _MAX_WINDOWS)
         return cls(words, hashes, keys[first], starts[first], starts[np.roll(first, -1)] + window)
 
-    def bundles(self, doc_ids: np.ndarray, shards: int) -> pa.RecordBatch:
-        """Records of document, start, words, whether known to repeat and whether sent with text."""
-        strings = self._strings()
-        encoded = pa.array(strings, pa.binary()).dictionary_encode().indices.to_numpy()
-        _, sent, counts = np.unique(encoded, return_index=True, return_counts=True)
-        # Later copies need no counting. They go as bare spans, and may go anywhere.
-        copies = np.setdiff1d(np.arange(len(strings)), sent, assume_unique=True)
-        copy_start, copy_end = _merged(self.start[copies], self.end[copies])
-        start, end = np.append(self.start[sent], copy_start), np.append(self.end[sent], copy_end)
-        text, has_text = self.words.text_of(start), np.arange(len(start)) < len(sent)
-        known = np.append(counts > 1, np.ones(len(copy_start), bool))
-        records = np.stack(
-            [doc_ids[text], start - self.words.bounds[text], end - start, known, has_text]
-        )
-        keys = np.append(self.key[sent], doc_ids[text[~has_text]].astype(np.uint64))
-
-        compressor, bundles = zstandard.ZstdCompressor(level=3), {}
-        for shard, own in split_by_shard(shard_of(mix(keys), shards)):
-            head = pack(records[:, own], compressor)
-            body = b"\n".join([strings[at] for at in sent[own[has_text[own]]].tolist()])
-            bundles[shard] = len(head).to_bytes(4) + head + compressor.compress(body)
-        return bundle_rows(bundles)
+    def records(self, doc_ids: np.ndarray, shards: int) -> Records:
+        """Each run's string with its document, start, words and whether it is known to repeat."""
+        text = self.words.text_of(self.start)
+        start, n_words = self.start - self.words.bounds[text], self.end - self.start
+        numbers = np.stack([doc_ids[text], start, n_words, np.zeros_like(text)])
+        strings = pa.array(self._strings(), pa.binary())
+        return Records(shard_of(mix(self.key), shards), numbers, strings)
 
     def _strings(self) -> list[bytes]:
         """The words of each run with one space between them."""
@@ -169,18 +154,31 @@ def _heavy_minimisers(texts: DataFrame, window: int, minimiser: int, heavy_from:
     return heaviest.toArrow()["key"].to_numpy().view(np.uint64)
 
 
-def _count_windows(bundles: list[bytes], window: int) -> pa.RecordBatch:
+def _strip_copies(records: Records) -> Records:
+    """Keep each string once. Its later copies need no counting: they go anywhere, as bare spans."""
+    number = records.strings.dictionary_encode().indices.to_numpy()
+    _, once, counts = np.unique(number, return_index=True, return_counts=True)
+    sent = records.take(once)
+    sent.numbers[-1] |= counts > 1
+
+    doc_id, start, n_words, _ = np.delete(records.numbers, once, axis=1)
+    end, first = start + n_words, run_starts(doc_id)
+    first[1:] |= (start[1:] < start[:-1]) | (start[1:] > end[:-1]) | (end[1:] < end[:-1])
+    start, known = start[first], np.ones(first.sum(), np.int64)
+    bare = np.stack([doc_id[first], start, end[np.roll(first, -1)] - start, known])
+    return Records(
+        np.append(sent.shard, known * ANYWHERE),
+        np.hstack([sent.numbers, bare]),
+        pa.concat_arrays([sent.strings, pa.repeat(b"", len(known))]),
+    )
+
+
+def _count_windows(window: int, records: Records) -> pa.RecordBatch:
     """The spans of one shard's records whose windows occur twice."""
-    decompressor, heads, strings = zstandard.ZstdDecompressor(), [], []
-    for packed in bundles:
-        body_start = 4 + int.from_bytes(packed[:4])
-        heads.append(packed[4:body_start])
-        strings += decompressor.decompress(packed[body_start:]).splitlines()
-    doc_id, start, n_words, known, has_text = unpack(heads, 5)
-    encoded = pa.array(strings, pa.binary()).dictionary_encode()
-    number, with_text = encoded.indices.to_numpy(), np.flatnonzero(has_text)
-    whole = known.astype(bool)
-    whole[with_text] |= np.bincount(number)[number] > 1
+    doc_id, start, n_words, known = records.numbers
+    encoded = records.strings.dictionary_encode()
+    number = encoded.indices.to_numpy()
+    whole = known.astype(bool) | (np.bincount(number)[number] > 1)
 
     words = Words.split(encoded.dictionary, NOT_SPACE)
     starts = words.windows(window)
@@ -193,7 +191,7 @@ def _count_windows(bundles: list[bytes], window: int) -> pa.RecordBatch:
     first, end = _merged(starts, starts + window)
     string = words.text_of(first)
     record_of = np.empty(len(encoded.dictionary), np.int64)
-    record_of[number] = with_text
+    record_of[number] = np.arange(len(number))
     record = record_of[string]
     part_start = start[record] + first - words.bounds[string]
     return pa.record_batch(

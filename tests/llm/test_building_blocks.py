@@ -1,4 +1,4 @@
-"""Word arrays, the bundle shuffle and connected components."""
+"""Word arrays, sieves, connected components and the ids of documents."""
 
 import random
 
@@ -9,8 +9,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from flightlag.llm.components import LINKS, components
-from flightlag.llm.corpus import identified
-from flightlag.llm.exchange import Sieve, bundle, records_with_shared_keys, unpack
+from flightlag.llm.corpus import identified, split_by_ids, without
+from flightlag.llm.sieve import Sieve
 from flightlag.llm.words import NOT_SPACE, Words, window_minima
 from tests.llm.texts import DOCUMENTS, between_spaces, by_id, corpus
 
@@ -32,25 +32,6 @@ def test_the_last_least_hash_of_a_window_is_chosen(values, width):
         assert chosen[start] == min(range(start, start + width), key=lambda at: (values[at], -at))
 
 
-def test_bundles_hold_any_numbers():
-    records = np.random.default_rng(1).integers(-(2**63), 2**63 - 1, (3, 500))
-    shard = np.arange(500) % 7
-    rows = bundle(shard, records).to_pylist()
-    assert len(rows) == 7
-    for row in rows:
-        assert np.array_equal(unpack([row["bundle"]], 3), records[:, shard == row["shard"]])
-
-
-def test_shared_keys_are_found_within_and_between_chunks(spark):
-    docs = corpus(spark, [str(key) for key in [*range(50), *range(40, 60), *[7] * 30]])
-
-    def records_of(chunk):
-        return chunk["text"].cast(pa.int64()).to_numpy() << 56, chunk["doc_id"].to_numpy()
-
-    shared = records_with_shared_keys(docs, records_of, ["key", "doc_id"], 100, chunk_bytes=16)
-    assert sorted(by_id(shared, "key")) == [7, *range(40, 60), *range(70, 100)]
-
-
 def test_a_sieve_passes_its_keys_and_few_others(spark):
     sieve = Sieve.of(spark.range(-500, 500))
     assert sieve.passes(np.arange(-500, 500)).all()
@@ -67,6 +48,25 @@ def test_components_of_a_path_a_star_and_a_pair(spark, links_per_task):
     assert found == expected | {200: 200, 201: 200}
 
 
-def test_an_id_names_one_document(spark):
+def test_an_id_names_one_document(spark, caplog):
     rows = [(1, "a"), (1, "b"), (1, None), (2, None), (2, None), (None, "c")]
     assert by_id(identified(spark.createDataFrame(rows, DOCUMENTS)), "text") == {1: "b", 2: None}
+    assert "1 rows without doc_id and 3 repeats" in caplog.text
+
+
+@pytest.mark.parametrize("sources", ["abc", "cba", "bca"])
+def test_rows_with_one_id_and_text_are_decided_by_their_other_columns(spark, sources):
+    rows = [(1, "ka", {"from": source}) for source in sources]
+    docs = identified(spark.createDataFrame(rows, f"{DOCUMENTS}, row map<string, string>"))
+    assert by_id(docs, "row") == {1: {"from": "c"}}
+    assert identified(docs) is docs
+
+
+def test_documents_that_are_not_listed_pass_by_the_join(spark):
+    docs = corpus(spark, ["ka"] * 2000).selectExpr("text", "int(doc_id)", "1 AS _word", "2 AS _bits")
+    listed = spark.range(0, 2000, 100).toDF("doc_id")
+    suspected, others = (by_id(part, "text").keys() for part in split_by_ids(docs, listed))
+    assert suspected >= set(range(0, 2000, 100)) and len(suspected) < 25
+    assert sorted([*suspected, *others]) == list(range(2000))
+    kept = without(docs, listed)
+    assert kept.dtypes == docs.dtypes and kept.count() == 1980

@@ -2,6 +2,7 @@
 
 import math
 import random
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -9,9 +10,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightlag.llm import queries
-from flightlag.llm.hash_arrays import HashArrays, write_shard
+from flightlag.llm.exchange import FAN_OUT, shard_of
+from flightlag.llm.hash_arrays import HashArrays
 from flightlag.llm.language_model import LanguageModel, fit_language_model
-from tests.llm.texts import ODD_TEXTS, between_spaces, by_id, corpus, edited, lower, prose, untidy
+from tests.llm.texts import (
+    ODD_TEXTS,
+    between_spaces,
+    book,
+    by_id,
+    corpus,
+    edited,
+    fan_out,
+    lower,
+    prose,
+    untidy,
+)
 
 START, END = ("start",), ("end",)
 
@@ -51,8 +64,16 @@ class Textbook:
         return (count - discounts[min(count, 3)] + spared * shorter) / sum(seen.values())
 
 
-@pytest.mark.parametrize("order", [1, 3, 4])
-def test_scores_are_those_of_the_recursion(spark, tmp_path, order):
+@pytest.mark.parametrize(
+    ("order", "ways", "layout"),
+    [
+        (1, FAN_OUT, {}),
+        (3, FAN_OUT, {}),
+        (4, FAN_OUT, {}),
+        (3, 6, {"shard_bytes": 200, "max_files": 3}),
+    ],
+)
+def test_scores_are_those_of_the_recursion(spark, tmp_path, order, ways, layout):
     rng = random.Random(order)
     passages = [prose(rng, 30) for _ in range(25)]
     training = [
@@ -64,8 +85,11 @@ def test_scores_are_those_of_the_recursion(spark, tmp_path, order):
         *(edited(rng, passage, 5).upper() for passage in passages[:9]),
         "new words",
     ]
-    fit_language_model(corpus(spark, training), order, str(tmp_path / "model"))
-    model, textbook = LanguageModel.load(spark, str(tmp_path / "model")), Textbook(training, order)
+    folder = tmp_path / "my model, 100% new"
+    with fan_out(spark, ways):
+        fit_language_model(corpus(spark, training), order, str(folder), **layout)
+    assert len(list(folder.glob(f"{order}-*"))) == layout.get("max_files", 8)
+    model, textbook = LanguageModel.load(spark, str(folder)), Textbook(training, order)
     found = by_id(model.score(corpus(spark, texts)), "n_tokens", "n_known", "base_score", "score")
 
     assert model.n_tokens == textbook.tokens.total()
@@ -82,13 +106,38 @@ def test_scores_are_those_of_the_recursion(spark, tmp_path, order):
     ) == pytest.approx(1)
 
 
-@pytest.mark.parametrize(("count", "key_bytes"), [(1, 4), (70_000, 4), (5_000, 8)])
-def test_hash_arrays_give_back_what_was_stored(tmp_path, count, key_bytes):
+@pytest.mark.parametrize(
+    ("count", "key_bytes", "n_shards"),
+    [(1, 4, 1), (70_000, 4, 1), (5_000, 8, 1), (5_000, 4, 12), (300, 8, 200_000)],
+)
+def test_hash_arrays_give_back_what_was_stored(tmp_path, count, key_bytes, n_shards):
     keys = np.random.default_rng(count).integers(0, 2**64, 2 * count, np.uint64)
-    values = np.stack([np.arange(count) + 1, np.arange(count) % 3])
-    write_shard(f"{tmp_path}/table-0", keys[:count], values, key_bytes)
-    found = HashArrays(f"{tmp_path}/table", 2, 1, frozenset([0])).look_up(keys)
-    assert np.array_equal(found, np.hstack([values, np.zeros_like(values)]))
+    values, shard = np.stack([np.arange(count) + 1, np.arange(count) % 3]), shard_of(keys, n_shards)
+    runs = [run.tolist() for run in np.array_split(np.unique(shard[:count]), 3) if len(run)]
+    parts = HashArrays(f"file:{tmp_path}/part", 2, key_bytes, n_shards, [run[0] for run in runs])
+    for run in runs:
+        with parts.new_file(run[0]) as file:
+            for own in (np.flatnonzero(shard[:count] == number) for number in run):
+                file.add(int(shard[own[0]]), keys[own], values[:, own])
+    joined = HashArrays(f"file:{tmp_path}/all", 2, key_bytes, n_shards, parts.files[:1])
+    with joined.new_file(parts.files[0]) as file:
+        for first in parts.files:
+            file.add_file(parts, first)
+    for table in (parts, joined):
+        assert np.array_equal(table.look_up(keys), np.hstack([values, np.zeros_like(values)]))
+
+
+def test_the_query_counts_each_document_once_however_long(spark, tmp_path):
+    texts = [book(), *(prose(random.Random(at), 9) for at in range(20)), None]
+    untidy(corpus(spark, texts), "held_out").write.parquet(f"{tmp_path}/documents.parquet")
+    scored = queries.language_model_scores(spark, str(tmp_path))
+    held_out = [zlib.crc32(str(at).encode()) % 5 == 1 for at in range(len(texts))]
+    n_tokens = [len(between_spaces(text)) + 1 for text in texts]
+    trained = sum(n for n, held in zip(n_tokens, held_out) if not held)
+    assert any(held_out) and trained > n_tokens[0]
+    assert by_id(scored, "held_out", "n_tokens", "train_tokens") == {
+        at: (held_out[at], n_tokens[at], trained) for at in range(len(texts))
+    }
 
 
 def test_untidy_and_empty_tables(spark, tmp_path):

@@ -8,7 +8,17 @@ import pytest
 
 from flightlag.llm import queries
 from flightlag.llm.substring_dedup import remove_repeated_spans
-from tests.llm.texts import ODD_TEXTS, between_spaces, by_id, corpus, edited, prose, untidy
+from tests.llm.texts import (
+    ODD_TEXTS,
+    between_spaces,
+    book,
+    by_id,
+    corpus,
+    edited,
+    fan_out,
+    prose,
+    untidy,
+)
 
 
 def kept_words(texts, size):
@@ -23,9 +33,10 @@ def kept_words(texts, size):
 
 
 @pytest.mark.parametrize(
-    ("window", "minimiser", "heavy_from"), [(35, 4, 10_000), (6, 1, 64), (2, 2, 1)]
+    ("window", "minimiser", "heavy_from", "ways"),
+    [(35, 4, 10_000, 512), (6, 1, 64, 512), (2, 2, 1, 512), (9, 3, 64, 2)],
 )
-def test_every_word_of_a_repeated_window_goes(spark, window, minimiser, heavy_from):
+def test_every_word_of_a_repeated_window_goes(spark, window, minimiser, heavy_from, ways):
     rng = random.Random(window)
     passages = [prose(rng, count) for count in (window - 1, window, window + 1, 60, 200)]
     twice = prose(rng, 40)
@@ -36,9 +47,10 @@ def test_every_word_of_a_repeated_window_goes(spark, window, minimiser, heavy_fr
             " ", rng.choice([" ", "\r\n"])
         )
         texts.append(f" {prose(rng, rng.randint(0, 50))} {quoted} {prose(rng, rng.randint(0, 50))}")
-    cut = remove_repeated_spans(
-        corpus(spark, texts), window=window, minimiser=minimiser, heavy_from=heavy_from
-    )
+    with fan_out(spark, ways):
+        cut = remove_repeated_spans(
+            corpus(spark, texts), window=window, minimiser=minimiser, heavy_from=heavy_from
+        )
     found = by_id(cut, "text", "n_words", "n_removed", "removed")
     for doc_id, (words, kept) in enumerate(kept_words(texts, window)):
         text, n_words, n_removed, removed = found[doc_id]
@@ -58,6 +70,16 @@ def test_untidy_and_empty_tables(spark):
     assert remove_repeated_spans(corpus(spark, [])).isEmpty()
 
 
+def test_a_passage_at_the_end_of_a_book_is_found(spark):
+    words = between_spaces(book())
+    cut = remove_repeated_spans(corpus(spark, [book(), " ".join(words[-40:]), "ka lo"]))
+    assert by_id(cut, "n_words", "removed") == {
+        0: (len(words), [(len(words) - 40, len(words))]),
+        1: (40, [(0, 40)]),
+        2: (2, []),
+    }
+
+
 def test_the_query_digests_the_kept_words(spark, small_tables):
     texts = by_id(spark.read.parquet(f"{small_tables}/documents.parquet"), "text")
     expected = [

@@ -1,9 +1,13 @@
 """Small corpora for the tests. All their text is made up."""
 
+import functools
 import random
 import re
 import string
 
+from flightlag.llm.exchange import FAN_OUT_SETTING
+from flightlag.session import temporary_settings
+
 DOCUMENTS = "doc_id long, text string"
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _SYLLABLES = ["ka", "lo", "mi", "ne", "su", "tä", "vo", "ri", "ße", "do", "Pa", "É"]
@@ -20,6 +24,13 @@ def prose(rng: random.Random, count: int) -> str:
     return " ".join(words(rng, count))
 
 
+@functools.cache
+def book() -> str:
+    """A text of over 3 MB, in lines of one sentence."""
+    rng = random.Random(0)
+    return "\n".join(f"{prose(rng, 100)}." for _ in range(4_200))
+
+
 def edited(rng: random.Random, text: str, edits: int) -> str:
     """`text` with some words replaced, added or dropped."""
     parts = text.split(" ")
@@ -49,6 +60,11 @@ def untidy(docs, *clashing: str):
     return rows.selectExpr("*", *(f"'other' AS `{name}`" for name in clashing))
 
 
+def fan_out(spark, ways: int):
+    """A block in which chunks make so few bundles that even a small corpus needs relays."""
+    return temporary_settings(spark, {FAN_OUT_SETTING: str(ways)})
+
+
 def by_id(rows, *columns: str) -> dict:
     """The values of `columns` by ``doc_id``, which must not repeat."""
     collected = rows.select("doc_id", *columns).collect()
