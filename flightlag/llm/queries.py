@@ -1,11 +1,14 @@
 """Each operator applied to a folder of tables, with the settings used in production.
 
-Texts and token ids are reported by their digests, so that two runs are cheap to compare.
+Texts and token ids are reported by their digests, so that two runs are cheap to compare. All
+queries work on the `identified` documents.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlag.llm.collocations import mine_collocations
+from flightlag.llm.corpus import identified
 from flightlag.llm.decontamination import find_contamination
 from flightlag.llm.jaccard_join import similarity_components
 from flightlag.llm.language_model import fit_language_model
@@ -25,6 +28,11 @@ def in_fold(fold: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == fold
 
 
+def documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder's documents, one for each id."""
+    return identified(read_table(spark, folder, "documents"))
+
+
 def training_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The labels that classifiers learn from; fold 0 is held out to judge them."""
     return read_table(spark, folder, "labels").where(~in_fold(0))
@@ -32,7 +40,7 @@ def training_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
-    pieces = pack_documents(read_table(spark, folder, "documents"))
+    pieces = pack_documents(documents(spark, folder))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
@@ -41,7 +49,7 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in ten-word windows of which benchmark items."""
-    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    docs, benchmark = documents(spark, folder), read_table(spark, folder, "benchmark")
     return find_contamination(docs, benchmark).select(
         "doc_id",
         "n_words",
@@ -54,14 +62,14 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's chance of being good text."""
-    docs = read_table(spark, folder, "documents")
+    docs = documents(spark, folder)
     scored = fit_quality(docs, training_labels(spark, folder)).score(docs)
     return scored.select(*_verdict("quality", GOOD_FROM), "size_difference")
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity, and how many of its sentences offend."""
-    docs = read_table(spark, folder, "documents")
+    docs = documents(spark, folder)
     scored = fit_toxicity(docs, training_labels(spark, folder)).score(docs)
     n_offending = F.size("offending").alias("n_offending")
     return scored.select(*_verdict("toxicity", TOXIC_FROM), n_offending)
@@ -69,7 +77,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log10 probability under a trigram model of all folds but fold 1."""
-    docs = read_table(spark, folder, "documents")
+    docs = documents(spark, folder)
     model = fit_language_model(docs.where(~F.coalesce(in_fold(1), F.lit(False))))
     return model.score(docs).select(
         "doc_id",
@@ -85,25 +93,30 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of documents that are linked by 85% of their four-word shingles."""
-    docs = read_table(spark, folder, "documents")
+    docs = documents(spark, folder)
     return similarity_components(docs, shingle_words=4, threshold=0.85)
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each text without the lines that repeat an earlier line up to one edit."""
-    cleaned = drop_repeated_lines(read_table(spark, folder, "documents"))
+    cleaned = drop_repeated_lines(documents(spark, folder))
     return cleaned.select("doc_id", "n_lines_removed", "text")
 
 
 def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each text without the windows of 35 words that occur twice."""
-    cut = remove_repeated_spans(read_table(spark, folder, "documents"))
+    cut = remove_repeated_spans(documents(spark, folder))
     spaced = F.regexp_replace("text", r"[ \x09-\x0D]{2,}|[\x09-\x0D]", " ")
     return cut.select(
         "doc_id", "n_words", "n_removed", F.sha2(F.trim(spaced), 256).alias("kept_sha256")
     )
 
 
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of two or three words that hold together best in each language."""
+    return mine_collocations(documents(spark, folder))
+
+
 def _verdict(score: str, threshold: float) -> list[Column]:
     return [
         F.col("doc_id"),
