@@ -41,6 +41,7 @@ def similarity_components(
     decimal fraction. Words lie between ASCII white space, with A-Z in lower case; a text of fewer
     than `shingle_words` is one shingle. A null or blank text has none and links to nothing.
     Shingles are compared by 64-bit hashes. Documents are `identified` and other columns dropped.
+    A very long text is shingled by one task, and takes eight bytes a word where it is compared.
     """
     exact = Fraction(str(threshold))
     if not 0 < exact <= 1:

@@ -44,6 +44,13 @@ class ShingleSets:
                 sets.append(own[np.append(True, own[1:] != own[:-1])])
         return cls(np.concatenate(sets), bounds_of(np.array([len(own) for own in sets])))
 
+    @classmethod
+    def from_binary(cls, sets: pa.Array | pa.ChunkedArray) -> "ShingleSets":
+        """The sets that `as_binary` gave."""
+        packed = sets.to_pylist()
+        sizes = np.array([len(own) // 8 for own in packed], np.int64)
+        return cls(np.frombuffer(b"".join(packed), np.uint64), bounds_of(sizes))
+
     @property
     def sizes(self) -> np.ndarray:
         """The size of each set."""

@@ -3,10 +3,12 @@
 A group of n near copies shares its lists, and has n * n candidate pairs. Only connectivity is
 wanted, so sets are compared in tiles of bounded size, each of which returns a spanning forest.
 
-1. Sets that meet in a list form a cohort. Each cohort is cut into tiles, and a few of its
-   members are put in all of them. That alone joins nearly all of a large group.
-2. A probe then visits every tile that one of its lists leads to, unless that tile was its own or
-   lies wholly in its component. So no link between two components is missed.
+1. Sets that meet in a list form a cohort. Each cohort is cut into tiles, and its smallest and a
+   few other members are put in all of them. That alone joins nearly all of a large group.
+2. A probe is left open with every part of a cohort that one of its lists leads to, unless it has
+   sat with all of that part or the part lies wholly in its component.
+3. It visits the tiles of such a part in which a set shares one of its `rare_shingles`. So no link
+   is missed, and a large group that shares lists without linking costs no visits.
 """
 
 from collections.abc import Callable
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 
 from flightlag.llm.components import LINKS, components, least_reachable
 from flightlag.llm.hot_groups import join_totals
+from flightlag.llm.rare_shingles import best_partner, can_be_smaller, may_link, rare_prefixes
 from flightlag.llm.words import run_starts
 from flightlag.session import materialize
 
@@ -27,6 +30,8 @@ TILE_WEIGHT = 400_000
 _OVERHEAD = 500
 _SHARED_MEMBERS = 6
 _CELLS_AT_ONCE = 1 << 22
+_PART = ["cohort", "part"]
+_HOME = [*_PART, "home"]
 
 
 def linked_components(
@@ -39,9 +44,9 @@ def linked_components(
 ) -> DataFrame:
     """``node`` and ``component`` of the documents that link to another.
 
-    `probes` and `index` hold ``key`` and ``doc_id``; of any two similar sets, one probes a key
-    under which the other is indexed. `sizes` has each document's set ``size``, and `sets_of`
-    gives the ``shingles`` of a table of ids.
+    `probes` and `index` hold ``key`` and ``doc_id``; a set probes a key of every similar one
+    that is no larger. `sizes` has each document's set ``size``, and `sets_of` gives the
+    ``shingles`` of a table of ids.
     """
     entries = _live_entries(probes, index)
     weight = (F.col("size") + _OVERHEAD).alias("weight")
@@ -50,7 +55,8 @@ def linked_components(
     members = materialize(_in_tiles(members, ["cohort"], tile_weight))
     sets = materialize(sets_of(members.select("doc_id")))
 
-    everywhere = F.pmod(F.xxhash64("doc_id", "cohort"), "n_members") < _SHARED_MEMBERS
+    drawn = F.pmod(F.xxhash64("doc_id", "cohort"), "n_members") < _SHARED_MEMBERS
+    everywhere = drawn | (F.col("doc_id") == F.col("lightest"))
     all_tiles = F.sequence(F.lit(0), F.col("n_tiles") - 1)
     tiles = F.when(everywhere, all_tiles).otherwise(F.array("tile"))
     seats = members.select("doc_id", "cohort", F.explode(tiles).alias("tile"))
@@ -59,7 +65,11 @@ def linked_components(
 
     labelled = members.join(first_pass.toDF("doc_id", "component"), "doc_id", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "doc_id"))
-    seats = _visits(entries, materialize(labelled), tile_weight)
+    placed = _in_parts(materialize(labelled), tile_weight)
+    open_probes = materialize(_open_probes(entries, placed))
+    if open_probes.isEmpty():
+        return first_pass
+    seats = _visits(open_probes, placed, sets, threshold, tile_weight)
     more_links = materialize(_forests(seats, sets, threshold))
     return first_pass if more_links.isEmpty() else components(more_links.union(first_pass))
 
@@ -81,15 +91,18 @@ def _live_entries(probes: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def _in_tiles(rows: DataFrame, group: list[str], tile_weight: int) -> DataFrame:
-    """Add the group's ``n_members`` and ``n_tiles``, and the ``tile`` of each row in it."""
-    n_tiles = F.ceil(F.sum("weight") / tile_weight).alias("n_tiles")
-    totals = rows.groupBy(*group).agg(n_tiles, F.count("*").alias("n_members"))
+    """Add the group's ``n_members``, ``n_tiles`` and ``lightest``, and each row's ``tile``."""
+    totals = rows.groupBy(*group).agg(
+        F.ceil(F.sum("weight") / tile_weight).alias("n_tiles"),
+        F.count("*").alias("n_members"),
+        F.min(F.struct("weight", "doc_id"))["doc_id"].alias("lightest"),
+    )
     counted = join_totals(rows, totals, group, "n_members")
     return counted.withColumn("tile", F.pmod(F.xxhash64("doc_id"), "n_tiles"))
 
 
-def _visits(entries: DataFrame, members: DataFrame, tile_weight: int) -> DataFrame:
-    """Seats that put each probe together with the listed sets that it may still have to join."""
+def _in_parts(members: DataFrame, tile_weight: int) -> DataFrame:
+    """Each member's ``part`` of its cohort, and its ``home``: a tile of that part."""
     # A large component of a cohort gets tiles of its own, which its members need not visit.
     group = ["cohort", "component"]
     weights = members.groupBy(*group).agg(F.sum("weight").alias("total"), F.count("*").alias("n"))
@@ -102,30 +115,65 @@ def _visits(entries: DataFrame, members: DataFrame, tile_weight: int) -> DataFra
         (F.col("n_tiles") == 1).alias("settled"),
         F.when(is_large, F.xxhash64("component")).otherwise(0).alias("part"),
     )
-    part = ["cohort", "part"]
-    placed = materialize(_in_tiles(parted, part, tile_weight).drop("n_members", "n_tiles"))
-    entries = entries.select("key", "doc_id", "probes").join(placed, "doc_id")
+    placed = _in_tiles(parted, _PART, tile_weight)
+    return materialize(placed.select(*parted.columns, F.col("tile").alias("home")))
+
+
+def _sole_component() -> Column:
+    return F.when(F.min("component") == F.max("component"), F.min("component")).alias("only")
+
+
+def _is_stranger() -> Column:
+    return ~F.col("only").eqNullSafe(F.col("component"))
 
-    def sole(column: str) -> Column:
-        return F.when(F.min(column) == F.max(column), F.min(column))
 
-    listed = entries.where(~F.col("probes"))
-    targets = listed.groupBy("key", *part).agg(sole("component").alias("only"))
+def _open_probes(entries: DataFrame, placed: DataFrame) -> DataFrame:
+    """Each ``doc_id`` with the parts where its lists have sets that it may still have to join."""
+    entries = entries.select("key", "doc_id", "probes").join(placed, "doc_id")
+    targets = entries.where(~F.col("probes")).groupBy("key", *_PART).agg(_sole_component())
     seen = F.when(F.col("settled"), F.col("cohort")).alias("seen")
-    asking = entries.where("probes").select("key", "doc_id", "weight", "component", seen)
-    visitors = (
-        asking.join(targets, "key")
-        .where(~F.col("only").eqNullSafe(F.col("component")))
-        .where(~F.col("seen").eqNullSafe(F.col("cohort")))
-        .join(listed.select("key", *part, "tile").distinct(), ["key", *part])
-        .select("doc_id", "weight", *part, F.col("tile").alias("home"))
+    return (
+        entries.where("probes")
+        .select("key", "doc_id", "component", seen)
+        .join(targets, "key")
+        .where(_is_stranger() & ~F.col("seen").eqNullSafe(F.col("cohort")))
+        .select("doc_id", *_PART)
         .distinct()
     )
-    home = [*part, "home"]
-    visitors = materialize(_in_tiles(visitors, home, tile_weight))
-    sittings = visitors.select(*home, "tile").distinct()
-    hosts = placed.withColumnRenamed("tile", "home").join(sittings, home)
-    return visitors.select("doc_id", *home, "tile").union(hosts.select("doc_id", *home, "tile"))
+
+
+def _visits(
+    open_probes: DataFrame,
+    placed: DataFrame,
+    sets: DataFrame,
+    threshold: Fraction,
+    tile_weight: int,
+) -> DataFrame:
+    """Seats that put each open probe with those sets of its parts that pass the exact filter."""
+    asked = placed.join(open_probes.select(*_PART).distinct(), _PART, "semi")
+    involved = asked.select("doc_id").union(open_probes.select("doc_id")).distinct()
+    batches = placed.join(involved, "doc_id").select("doc_id", F.xxhash64(*_HOME).alias("batch"))
+    prefixes = rare_prefixes(sets.join(batches, "doc_id"), threshold)
+    prefixes = materialize(prefixes.join(placed.drop("settled"), "doc_id"))
+
+    # Shingles are judged as a whole before their tiles are listed, for a common one has many.
+    listed, partners = prefixes.where(can_be_smaller()), [*best_partner(), _sole_component()]
+    anywhere = listed.groupBy("shingle", "n_sets").agg(*partners)
+    asking = prefixes.select("doc_id", "weight", "component", "size", "shingle", "reach")
+    leads = materialize(
+        join_totals(asking, anywhere, ["shingle"], "n_sets")
+        .where(may_link() & _is_stranger())
+        .select(*asking.columns)
+        .join(open_probes, "doc_id")
+        .join(listed.groupBy("shingle", *_HOME).agg(*partners), ["shingle", *_PART])
+        .where(may_link() & _is_stranger())
+        .select("doc_id", "weight", "shingle", *_HOME)
+    )
+    visitors = _in_tiles(leads.drop("shingle").distinct(), _HOME, tile_weight)
+    visitors = materialize(visitors.select("doc_id", *_HOME, "tile"))
+    sought = leads.select("shingle", *_HOME).distinct()
+    hosts = listed.join(sought, ["shingle", *_HOME]).select("doc_id", *_HOME).distinct()
+    return visitors.unionByName(hosts.join(visitors.drop("doc_id").distinct(), _HOME))
 
 
 def _forests(seats: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:

@@ -2,12 +2,27 @@
 
 import itertools
 import random
+from collections import Counter
 from fractions import Fraction
 
+import numpy as np
 import pytest
 
+from flightlag.llm import queries, queries_sql, verification
 from flightlag.llm.jaccard_join import drop_near_duplicates, similarity_components
-from tests.llm.texts import ODD_TEXTS, between_spaces, by_id, corpus, edited, lower, prose, untidy
+from flightlag.llm.rare_shingles import rare_prefixes
+from tests.comparing import assert_matches_sql, assert_rows
+from tests.llm.texts import (
+    ODD_TEXTS,
+    between_spaces,
+    book,
+    by_id,
+    corpus,
+    edited,
+    lower,
+    prose,
+    untidy,
+)
 
 
 def all_pairs(texts, size, threshold):
@@ -43,6 +58,56 @@ def test_components_are_those_of_all_pairs(spark, size, threshold, tile_weight):
     assert by_id(found, "n_shingles", "component_id") == all_pairs(texts, size, threshold)
 
 
+@pytest.fixture
+def seats(monkeypatch):
+    """For each pass over the tiles, how many times a set was sent to one."""
+    counts, forests = [], verification._forests
+
+    def counting(taken, *others):
+        counts.append(taken.count())
+        return forests(taken, *others)
+
+    monkeypatch.setattr(verification, "_forests", counting)
+    return counts
+
+
+def test_pages_of_one_template_visit_only_their_twins(spark, seats):
+    rng = random.Random(7)
+    template = prose(rng, 200)
+    texts = [f"{template} {prose(rng, 22)}" for _ in range(3_000)]
+    texts += [f"{text} more" for text in texts[:40]]
+    found = similarity_components(corpus(spark, texts), 4, 0.85, tile_weight=40_000)
+    assert by_id(found, "component_id") == {at: at % 3_000 for at in range(3_040)}
+    # All of the 55 tiles share their lists, so unfiltered visits would take 160,000 seats.
+    assert seats[0] < 1.2 * len(texts) and 40 < seats[1] <= 80
+
+
+def test_prefixes_follow_the_counts_of_all_batches(spark):
+    rng = random.Random(4)
+    drawn = (rng.choices(range(300), range(300, 0, -1), k=rng.randint(1, 40)) for _ in range(60))
+    sets = [sorted(set(own)) for own in drawn]
+    counts, expected = Counter(itertools.chain(*sets)), []
+    for doc_id, own in enumerate(sets):
+        for at, shingle in enumerate(sorted(own, key=counts.get)):
+            most_shared = len(own) - at
+            fits = [n for n in range(99) if 5 * most_shared >= 3 * (len(own) + n - most_shared)]
+            if counts[shingle] > 1 and 5 * max(fits, default=0) >= 3 * len(own):
+                expected.append((doc_id, len(own), shingle, counts[shingle], max(fits)))
+    rows = [(at, np.array(own, np.uint64).tobytes(), at % 7) for at, own in enumerate(sets)]
+    table = spark.createDataFrame(rows, "doc_id long, shingles binary, batch long")
+    assert_rows(rare_prefixes(table, Fraction(3, 5)), expected)
+
+
+def test_a_book_is_compared_whole(spark):
+    texts = [book(), book()[200_000:], book()[:2_000_000]]
+    assert by_id(similarity_components(corpus(spark, texts)), "component_id") == {0: 0, 1: 0, 2: 2}
+
+
+def test_the_query_matches_its_sql(spark, small_tables):
+    found = queries.similar_documents(spark, small_tables)
+    assert_matches_sql(found, queries_sql.SIMILAR_DOCUMENTS, small_tables)
+
+
 def test_a_similarity_right_at_the_threshold_links(spark):
     words = [f"w{number}" for number in range(20)]
     texts = [" ".join(words), " ".join(words[:17]), " ".join(words[4:])]
