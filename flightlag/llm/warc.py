@@ -1,25 +1,32 @@
-"""Web archives (WARC, ISO 28500): reading, writing, and deriving metadata and text records.
+"""Web archives (WARC, ISO 28500): deriving metadata and text records from responses.
 
-A table of records has a binary column ``record`` with a record's headers and block.
+A table of records has a binary column ``record`` with a record's headers and block. See
+`warc_files` for reading and writing them.
 """
 
 import base64
-import gzip
 import hashlib
-import io
 import json
 import uuid
-import zlib
-from collections.abc import Iterator
-from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from flightlag.llm.corpus import CHUNK_BYTES, map_chunks, ship_package
-from flightlag.llm.web_pages import Headers, Page, by_name, decoded, split_message, without_chunks
+from flightlag.llm.corpus import map_chunks
+from flightlag.llm.web_pages import (
+    Headers,
+    Page,
+    by_name,
+    declared_length,
+    decoded,
+    inflated,
+    split_message,
+    without_chunks,
+)
+
+MAX_INFLATED_BYTES = 1 << 28
 
 _TEXT_FIELDS = ("warc_type", "record_id", "refers_to", "target_uri", "date", "block_digest")
 _DERIVED = pa.schema(
@@ -41,7 +48,7 @@ def serialise(headers: Headers, block: bytes) -> bytes:
     return head.encode() + block
 
 
-def derive_records(records: DataFrame) -> DataFrame:
+def derive_records(records: DataFrame, max_inflated_bytes: int = MAX_INFLATED_BYTES) -> DataFrame:
     """For each response a ``metadata`` record and, for HTML or plain text, a ``conversion`` record.
 
     Both refer to the response by its id and keep its address and date. The first holds JSON with
@@ -50,93 +57,49 @@ def derive_records(records: DataFrame) -> DataFrame:
     and a repeated response the same records again.
 
     Other kinds of record give no rows. A null or unreadable record gives one row with only a
-    ``problem``; a wrong digest or an undecodable payload is named there on the derived rows.
-    Other columns are dropped, and nothing is shuffled.
+    ``problem``. Derived rows without one have the page's whole text. On the others it names a
+    wrong digest, a payload that is cut or undecodable, misfit bytes or markup that is never
+    closed. A compressed payload that expands beyond `max_inflated_bytes`, as one made to exhaust
+    memory does, counts as undecodable. Other columns are dropped, and nothing is shuffled.
     """
 
     def derive(chunk):
-        rows = [row for record in chunk["text"].to_pylist() for row in _derived(record)]
-        return pa.RecordBatch.from_pylist(rows, _DERIVED)
+        derived = (_derived(record, max_inflated_bytes) for record in chunk["text"].to_pylist())
+        return pa.RecordBatch.from_pylist([row for rows in derived for row in rows], _DERIVED)
 
     content = F.coalesce(F.col("record").cast("binary"), F.lit(b"")).alias("text")
     return map_chunks(records.select(content), derive, from_arrow_schema(_DERIVED))
 
 
-def write_warc(records: DataFrame, path: str, records_per_file: int = 20_000) -> None:
-    """Write the non-null records into a new folder of gzipped WARC files."""
-    lines = records.where(F.col("record").isNotNull()).select(F.col("record").cast("string"))
-    # Spark's text writer keeps bytes as they are, and commits only the files of finished tasks.
-    writer = lines.write.option("maxRecordsPerFile", records_per_file)
-    writer.text(path, compression="gzip", lineSep="\r\n\r\n")
-
-
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The records of WARC files of under 2 GB each, plain or gzipped whole or record by record.
-
-    Stray bytes between records come as records of their own, and a file that is cut short ends
-    in a cut or null one, so that `derive_records` reports them.
-    """
-
-    def split_files(batches):
-        for content in (value for batch in batches for value in batch["content"]):
-            stream = io.BufferedReader(pa.BufferReader(content.as_buffer()))
-            zipped = stream.peek(2).startswith(b"\x1f\x8b")
-            pending, size = [], 0
-            for record in _records_in(gzip.GzipFile(fileobj=stream) if zipped else stream):
-                pending.append(record)
-                size += len(record or b"")
-                if size > CHUNK_BYTES:
-                    yield pa.record_batch({"record": pa.array(pending, pa.binary())})
-                    pending, size = [], 0
-            yield pa.record_batch({"record": pa.array(pending, pa.binary())})
-
-    ship_package(spark)
-    files = spark.read.format("binaryFile").load(path).select("content")
-    return files.mapInArrow(split_files, "record binary")
-
-
-def _records_in(stream: BinaryIO) -> Iterator[bytes | None]:
-    try:
-        for first in stream:
-            if first.startswith(b"WARC/"):
-                lines = [first]
-                while lines[-1].strip():
-                    lines.append(stream.readline())
-                head = b"".join(lines)
-                length = by_name(split_message(head)[1]).get("content-length", "")
-                yield head + stream.read(int(length) if length.isdecimal() else 0)
-            elif first.strip():
-                yield first
-    except (EOFError, gzip.BadGzipFile, zlib.error, OverflowError, MemoryError):
-        yield None
-
-
-def _derived(record: bytes) -> list[dict]:
+def _derived(record: bytes, max_inflated_bytes: int) -> list[dict]:
     version, headers, rest = split_message(record)
     source = by_name(headers)
-    length = source.get("content-length", "")
-    if not version.startswith("WARC/") or not length.isdecimal() or int(length) > len(rest):
+    length = declared_length(source)
+    if not version.startswith("WARC/") or length is None or length > len(rest):
         return [{"refers_to": source.get("warc-record-id"), "problem": "not a whole WARC record"}]
     if source.get("warc-type") != "response":
         return []
-    block = rest[: int(length)]
+    block = rest[:length]
     is_http = block.startswith(b"HTTP/")
     status_line, http_headers, body = split_message(block) if is_http else (None, [], block)
     fields = by_name(http_headers) if is_http else {"content-type": source.get("content-type", "")}
 
-    payload, page, problem = body, None, None
+    payload, page, problems = body, None, []
+    if "warc-truncated" in source or 0 < len(body) < (declared_length(fields) or 0):
+        problems.append("payload cut short")
     try:
         if "chunked" in fields.get("transfer-encoding", "").lower():
             payload = without_chunks(body)
-        page = _page(payload, fields)
+        page, flaws = _page(payload, fields, max_inflated_bytes)
+        problems += filter(None, flaws)
     except ValueError as error:
-        problem = f"undecodable payload: {error}"
+        problems.append(f"undecodable payload: {error}")
     # Archivers differ on whether the payload's digest is taken before chunks are joined.
     payload_digest = source.get("warc-payload-digest")
     block_digest = source.get("warc-block-digest")
     if not _fits(block_digest, block) or not _fits(payload_digest, payload, body):
-        problem = "digest mismatch"
-    payload_digest = payload_digest or digest(payload)
+        problems.append("digest mismatch")
+    payload_digest, problem = payload_digest or digest(payload), "; ".join(problems) or None
 
     envelope = {
         "warc_headers": headers,
@@ -155,11 +118,15 @@ def _derived(record: bytes) -> list[dict]:
     return [_linked_record(source, origin, *derived) | shared for derived in blocks]
 
 
-def _page(payload: bytes, fields: dict[str, str]) -> Page | None:
-    media_type = fields.get("content-type", "").split(";")[0].strip().lower()
-    if media_type in _HTML_TYPES:
-        return Page.of(decoded(payload, fields))
-    return Page(None, decoded(payload, fields), []) if media_type == "text/plain" else None
+def _page(payload: bytes, fields: dict[str, str], max_bytes: int) -> tuple[Page | None, list]:
+    """The page in a payload, if it has one, and what may have cost it some of its text."""
+    content_type = fields.get("content-type", "")
+    media_type = content_type.split(";")[0].strip().lower()
+    if media_type not in (*_HTML_TYPES, "text/plain"):
+        return None, []
+    text, misfit = decoded(inflated(payload, fields, max_bytes), content_type)
+    page = Page.of(text) if media_type in _HTML_TYPES else Page(None, text, [])
+    return page, [misfit, page.unclosed and f"unclosed {page.unclosed}"]
 
 
 def _fits(declared: str | None, *contents: bytes) -> bool:

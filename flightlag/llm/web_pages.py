@@ -2,11 +2,12 @@
 
 import codecs
 import html
+import io
 import re
 import zlib
 from dataclasses import dataclass
 
-MAX_PAYLOAD_BYTES = 1 << 28
+from flightlag.llm.inflating import GZIP_START, RAW, WRAPPED, Inflating
 
 # The elements that start a new line of text.
 _BLOCKS = (
@@ -15,14 +16,30 @@ _BLOCKS = (
 )
 # Possessive, and content with the end of the page, so that broken markup takes linear time.
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
-_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template)\b.*?(?:</\1\s*>|\Z)", re.I | re.S)
-_BLOCK_TAG = re.compile(rf"</?(?:{_BLOCKS})(?![\w-]){_ATTRIBUTES}(?:>|\Z)", re.I)
+_NAME_END = r"(?![^\s/>])"
+# Where the usual markup does not hold: comments, literal sections, and elements that are not
+# shown, unless they close themselves.
+_SPECIAL = re.compile(
+    r"<(?:!--(?:-?>|.*?(?:--!?>|(?P<comment>\Z)))"
+    r"|!\[CDATA\[(?P<literal>.*?)(?:\]\]>|\Z)"
+    rf"|(?P<name>script|style|template){_NAME_END}{_ATTRIBUTES}"
+    rf"(?:(?<=/)>|.*?(?:</(?P=name){_NAME_END}[^<>]*+>|(?P<element>\Z))))",
+    re.I | re.S,
+)
+_BLOCK_TAG = re.compile(rf"</?(?:{_BLOCKS}){_NAME_END}{_ATTRIBUTES}(?:>|\Z)", re.I)
 _TAG = re.compile(rf"<[a-zA-Z/!?]{_ATTRIBUTES}(?:>|\Z)")
-_TITLE = re.compile(r"<title\b[^<>]*+>([^<]*+)", re.I)
+_TITLE = re.compile(rf"<title{_NAME_END}[^<>]*+>([^<]*+)", re.I)
 _LINKING_TAG = re.compile(rf"<(a|area|link|img|iframe)\s({_ATTRIBUTES})", re.I)
 _TARGET = re.compile(r"""(?<![\w-])(?:href|src)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w-]+)""", re.I)
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
+_LENGTH = re.compile(r"[0-9]{1,18}")
+# Byte order marks and the character sets that they stand for. One begins with a later one.
+_MARKED = (
+    ((codecs.BOM_UTF32_LE, codecs.BOM_UTF32_BE), "utf-32"),
+    ((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE), "utf-16"),
+    (codecs.BOM_UTF8, "utf-8-sig"),
+)
 
 Headers = list[tuple[str, str]]
 
@@ -46,56 +63,108 @@ def by_name(headers: Headers) -> dict[str, str]:
     return {name.lower(): value for name, value in reversed(headers)}
 
 
+def declared_length(fields: dict[str, str]) -> int | None:
+    """The content length that some headers give, if it is a number that a file could have."""
+    length = _LENGTH.fullmatch(fields.get("content-length", ""))
+    return length and int(length[0])
+
+
 def without_chunks(body: bytes) -> bytes:
     """A body that was sent in chunks, put together. Raises `ValueError` if it was not."""
     chunks, at = [], 0
     while True:
         line_end = body.index(b"\n", at)
         size = int(body[at:line_end].split(b";")[0], 16)
-        if size <= 0:
+        if size < 0:
+            raise ValueError("a chunk of negative size")
+        if size == 0:
             return b"".join(chunks)
         chunks.append(body[line_end + 1 : line_end + 1 + size])
         at = body.index(b"\n", line_end + 1 + size) + 1
 
 
-def decoded(payload: bytes, fields: dict[str, str]) -> str:
-    """A payload as text, by its content encoding and its declared character set, else UTF-8.
+def inflated(payload: bytes, fields: dict[str, str], max_bytes: int) -> bytes:
+    """A payload with all its compressions undone.
+
+    Raises `ValueError` if one is unknown, broken or cut short, or expands beyond `max_bytes`.
+    """
+    applied = f"{fields.get('content-encoding', '')},{fields.get('transfer-encoding', '')}"
+    for encoding in reversed(applied.lower().replace(",", " ").split()):
+        if encoding in ("gzip", "x-gzip", "deflate"):
+            payload = _inflate(payload, encoding, max_bytes)
+        elif encoding not in ("identity", "chunked"):
+            raise ValueError(f"unknown content encoding {encoding}")
+    return payload
+
+
+def _inflate(payload: bytes, encoding: str, max_bytes: int) -> bytes:
+    # Many servers leave out the zlib header that "deflate" calls for.
+    start = int.from_bytes(payload[:2])
+    has_header = payload.startswith(GZIP_START) or start & 0x0F00 == 0x0800 and start % 31 == 0
+    stream = Inflating(io.BytesIO(payload), WRAPPED if has_header or encoding != "deflate" else RAW)
+    content = bytearray()
+    try:
+        while len(content) <= max_bytes and (block := stream.read(1 << 16)):
+            content += block
+    except zlib.error as error:
+        raise ValueError(f"broken {encoding} payload") from error
+    if len(content) > max_bytes:
+        raise ValueError("payload too large")
+    return bytes(content)
+
+
+def decoded(payload: bytes, content_type: str) -> tuple[str, str | None]:
+    """A payload as text, and what was wrong with its bytes, if anything.
 
-    Raises `ValueError` if the encoding is unknown or broken, or expands beyond the bound.
+    The character set is that of its byte order mark, else the declared one, else UTF-8.
     """
-    encoding = fields.get("content-encoding", "identity").lower()
-    if encoding in ("gzip", "x-gzip", "deflate"):
-        inflater = zlib.decompressobj(zlib.MAX_WBITS | 32)
-        try:
-            payload = inflater.decompress(payload, MAX_PAYLOAD_BYTES)
-        except zlib.error as error:
-            raise ValueError(f"broken {encoding} payload") from error
-        if inflater.unconsumed_tail:
-            raise ValueError("payload too large")
-    elif encoding not in ("identity", ""):
-        raise ValueError(f"unknown content encoding {encoding}")
-    declared = _CHARSET.search(
-        f"{fields.get('content-type', '')} {payload[:1024].decode('latin-1')}"
-    )
-    charset = declared[1] if declared and not payload.startswith(codecs.BOM_UTF8) else "utf-8-sig"
+    marked = [charset for marks, charset in _MARKED if payload.startswith(marks)]
+    # A page in which the declaration can be read as ASCII is in neither UTF-16 nor UTF-32.
+    in_page = _CHARSET.findall(payload[:1024].decode("latin-1").lower())
+    in_page = [name for name in in_page if not name.startswith(("utf-16", "utf-32"))]
+    named = [*marked, *_CHARSET.findall(content_type), *in_page]
+    charset = next(filter(_is_charset, named), "utf-8")
+    try:
+        text = payload.decode(charset)
+    except UnicodeError:
+        return payload.decode(charset, errors="replace"), f"bytes that are not {charset}"
+    return text, "null characters" if "\0" in text else None
+
+
+def _is_charset(name: str) -> bool:
     try:
-        return payload.decode(charset, errors="replace")
+        b"\xff".decode(name, errors="replace")
     except (LookupError, UnicodeError):
-        return payload.decode(errors="replace")
+        return False
+    return True
 
 
 @dataclass(frozen=True)
 class Page:
-    """What a reader sees of a page, a line per block, and what the page links to."""
+    """What a reader sees of a page, a line per block, and what the page links to.
+
+    If the page ends within a tag, a comment or a hidden element, `unclosed` says in which.
+    """
 
     title: str | None
     text: str
     links: list[dict[str, str]]
+    unclosed: str | None = None
 
     @classmethod
     def of(cls, markup: str) -> "Page":
         """Read HTML, however broken. Scripts, styles and comments are not text."""
-        shown = _HIDDEN.sub("", markup)
+        unclosed = None
+
+        def visible(special: re.Match) -> str:
+            nonlocal unclosed
+            if special.lastgroup in ("comment", "element"):
+                unclosed = (special["name"] or "comment").lower()
+            return html.escape(special["literal"] or "")
+
+        shown = _SPECIAL.sub(visible, markup)
+        if _TAG.search(shown, shown.rfind(">") + 1):
+            unclosed = unclosed or "tag"
         title = _TITLE.search(shown)
         links = [
             {"tag": tag.lower(), "url": html.unescape(target[target.lastindex])}
@@ -103,7 +172,7 @@ class Page:
             if (target := _TARGET.search(attributes))
         ]
         lines = (_plain(_TAG.sub("", block)) for block in _BLOCK_TAG.split(shown))
-        return cls(title and _plain(title[1]), "\n".join(filter(None, lines)), links)
+        return cls(title and _plain(title[1]), "\n".join(filter(None, lines)), links, unclosed)
 
 
 def _plain(fragment: str) -> str:

@@ -1,12 +1,16 @@
-"""Derived records and WARC files. All pages are made up, and some are broken on purpose."""
+"""Derived records. All pages are made up, and some are broken on purpose."""
 
 import gzip
 import json
+import random
+import re
+import zlib
+from html.parser import HTMLParser
 
 import pytest
 from pyspark.sql import functions as F
 
-from flightlag.llm.warc import derive_records, digest, read_warc, serialise, write_warc
+from flightlag.llm.warc import derive_records, digest, serialise
 from flightlag.llm.web_pages import Page, by_name, split_message
 
 PAGE = (
@@ -35,6 +39,40 @@ def table(spark, records):
     return spark.createDataFrame([(record,) for record in records], "record binary")
 
 
+def outcomes(spark, records, **settings):
+    """The text, if there is one, and the problem of each of these numbered responses."""
+    found = {}
+    for row in derive_records(table(spark, records), **settings).collect():
+        text = split_message(row.record)[2].decode() if row.warc_type == "conversion" else None
+        found[int(row.refers_to.strip("<urn:test>"))] = (text, row.problem)
+    return [found[at] for at in range(len(records))]
+
+
+class PlainReader(HTMLParser):
+    """The text of a page by the standard library's parser."""
+
+    INLINE = re.compile("a|b|i|em|strong|span|img|code|small|button|input|label|.*-.*")
+
+    def __init__(self, markup):
+        super().__init__()
+        self.lines, self.hidden = [""], False
+        self.feed(markup)
+        self.close()
+        self.text = "\n".join(filter(None, (" ".join(line.split()) for line in self.lines)))
+
+    def handle_starttag(self, tag, attrs):
+        self.handle_endtag(tag)
+        self.hidden = tag in ("script", "style")
+
+    def handle_endtag(self, tag):
+        self.hidden = False
+        if tag not in ("script", "style") and not self.INLINE.fullmatch(tag):
+            self.lines.append("")
+
+    def handle_data(self, data):
+        self.lines[-1] += "" if self.hidden else data
+
+
 def test_derived_records_refer_to_their_response(spark):
     source = response(1, PAGE.encode(), HTML, "Set-Cookie: a", "Set-Cookie: b,", "  c")
     rows = derive_records(table(spark, [source, source]).withColumn("text", F.lit(1))).collect()
@@ -102,21 +140,65 @@ def test_encodings_and_faults(spark):
 
 
 @pytest.mark.parametrize(
-    "broken", ["<a ", "<script>", "<!--", '<p x="', "<title ", "< ", "<a href "]
+    "broken",
+    ["<a ", "<script>", "<!--", '<p x="', "<title ", "< ", "<a href ", "<style ", "<![CDATA["],
 )
 def test_a_long_broken_page_is_read_in_time(broken):
     assert Page.of(f"start {broken * 100_000}").text.startswith("start")
 
 
-def test_files_give_back_their_records(spark, tmp_path):
-    records = [response(at, bytes(range(256)) * at + b"\r\n\r\nWARC/1.1\r\n") for at in range(12)]
-    write_warc(table(spark, [*records, None]), str(tmp_path / "out"), records_per_file=2)
-    assert sorted(
-        row.record for row in read_warc(spark, str(tmp_path / "out")).collect()
-    ) == sorted(records)
-    members = b"".join(gzip.compress(record + b"\r\n\r\n") for record in records)
-    (tmp_path / "cut.warc.gz").write_bytes(members[:-30])
-    assert [row.record for row in read_warc(spark, str(tmp_path / "cut.warc.gz")).collect()] == [
-        *records[:-1],
-        None,
-    ]
+def test_every_page_gives_its_whole_text_or_a_problem(spark):
+    page, gzipped, deflated = PAGE.encode(), "Content-Encoding: gzip", "Content-Encoding: deflate"
+    whole = {
+        (gzip.compress(page[:99]) + gzip.compress(page[99:]) + b"\0\0", gzipped),
+        (b"".join(gzip.compress(bytes([byte])) for byte in page), gzipped),
+        (zlib.compress(page), deflated),
+        (zlib.compress(page, wbits=-15), deflated),
+        (gzip.compress(zlib.compress(page)), "Content-Encoding: deflate, GZIP"),
+        *((f"\ufeff{PAGE}".encode(kind), HTML) for kind in ("utf-16le", "utf-16be", "utf-32le")),
+        (b'<meta charset="utf-16">' + page, HTML),
+        (page, f"{HTML}; charset=idna"),
+        (b'<script src="a.js"/><style />' + page, "Content-Type: application/xhtml+xml"),
+        (b"<style-guide><!--><script-x>" + page, HTML),
+        (page.replace(b"1 < 2", b"<![CDATA[1 < 2]]>"), HTML),
+    }
+    broken = "undecodable payload: broken gzip payload"
+    cases = dict.fromkeys(whole, (TEXT, None)) | {
+        (gzip.compress(page)[:99], gzipped): (None, broken),
+        (gzip.compress(page) + b"and more", gzipped): (None, broken),
+        (gzip.compress(b" " * 9_001), gzipped): (None, "undecodable payload: payload too large"),
+        (gzip.compress(b" " * 9_000), gzipped): ("", None),
+        (page, "Content-Encoding: br"): (None, "undecodable payload: unknown content encoding br"),
+        (page, "Content-Length: 9000"): (TEXT, "payload cut short"),
+        (b"caf\xe9", HTML): ("caf\ufffd", "bytes that are not utf-8"),
+        ("ka".encode("utf-16le"), HTML): ("k\0a\0", "null characters"),
+        (b"ka<SCRIPT>lo", HTML): ("ka", "unclosed script"),
+        (b"ka<!-- lo", HTML): ("ka", "unclosed comment"),
+        (b"ka<b lo mi", HTML): ("ka", "unclosed tag"),
+    }
+    records = [response(at, *case) for at, case in enumerate(cases)]
+    endless = re.sub(rb"Length: \d+", b"Length: " + b"9" * 5_000, response(len(cases), page))
+    found = outcomes(spark, [*records, endless], max_inflated_bytes=9_000)
+    assert found == [*cases.values(), (None, "not a whole WARC record")]
+
+
+def test_no_damage_to_a_record_stops_the_job(spark):
+    rng, zipped = random.Random(1), gzip.compress(PAGE.encode())
+    chunked = b"%x\r\n%b\r\n0\r\n\r\n" % (len(zipped), zipped)
+    sent = [b"Transfer-Encoding: gzip, chunked\r\n\r\n" + chunked, b"\r\n" + PAGE.encode()]
+    junk = [b"", b"\xff", b"\r\n", b"-", b"f" * 30, b"&#" + b"9" * 5_000, b"charset=utf-7 +2AA-"]
+    records = []
+    for number in range(2_000):
+        message = bytearray(rng.choice(sent))
+        for at in rng.sample(range(len(message)), 2):
+            message[at : at + 1] = rng.choice(junk)
+        headers = [("WARC-Type", "response"), ("WARC-Record-ID", f"<urn:test:{number}>")]
+        records.append(serialise(headers, b"HTTP/1.1 200 OK\r\n" + message))
+    assert all(text is not None or problem for text, problem in outcomes(spark, records))
+
+
+def test_texts_are_those_of_the_standard_parser(spark, small_tables):
+    pages = [row.html for row in spark.read.parquet(f"{small_tables}/pages.parquet").collect()]
+    pages += [PAGE, '<script src="a.js"/>ka<style-guide>lo</style-guide>', PAGE * 20_000]
+    records = [response(at, page.encode(), HTML) for at, page in enumerate(pages)]
+    assert outcomes(spark, records) == [(PlainReader(page).text, None) for page in pages]
