@@ -1,20 +1,24 @@
 """The labelled rows that a classifier is fitted on."""
 
-from pyspark.sql import DataFrame
+import logging
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlag.llm.corpus import texts_of
 from flightlag.session import materialize
 
-MAX_EXAMPLE_BYTES = 1 << 20
+_LOG = logging.getLogger(__name__)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_examples: int) -> DataFrame:
     """At most `max_examples` distinct texts, as bytes, each with a ``label`` of 0 or 1.
 
-    The sample depends on the ids alone and is small enough to broadcast, so the corpus is not
-    shuffled. Labels other than 0 and 1, labels without a document and texts of over
-    `MAX_EXAMPLE_BYTES` are not used. A text with both labels counts as 1.
+    Texts are whole, whatever their size. The sample and the order of its ``draw`` depend on the
+    ids alone, which are few enough to broadcast, so the corpus is not shuffled. Labels other than
+    0 and 1 and labels without a document are not used. A text with both labels counts as 1.
     """
     usable = labels.where(F.col(label).cast("int").isin(0, 1))
     known = (
@@ -22,7 +26,19 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_examples
         .agg(F.max(F.col(label).cast("int")).alias("label"))
         .join(docs.select("doc_id"), "doc_id", "semi")
     )
-    drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    texts = texts_of(docs).where(F.length("text") <= MAX_EXAMPLE_BYTES)
-    examples = texts.join(F.broadcast(drawn), "doc_id")
-    return materialize(examples.groupBy("text").agg(F.max("label").alias("label")))
+    drawn = known.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw").limit(max_examples)
+    examples = texts_of(docs).join(F.broadcast(drawn), "doc_id").groupBy("text")
+    return materialize(examples.agg(F.max("label").alias("label"), F.min("draw").alias("draw")))
+
+
+def collect_within(examples: DataFrame, size: Column, max_bytes: int) -> pa.Table:
+    """Stored `examples` in the order of their ``draw``, until their sizes add up to `max_bytes`.
+
+    No example is cut: the one that reaches the bound is the last, and comes whole.
+    """
+    sizes = examples.select("draw", size.alias("size")).toArrow().sort_by("draw")
+    reached = np.flatnonzero(np.cumsum(sizes["size"].to_numpy(), dtype=np.int64)[:-1] >= max_bytes)
+    if len(reached):
+        _LOG.warning("%d bytes hold only %d of %d examples", max_bytes, reached[0] + 1, len(sizes))
+        examples = examples.where(F.col("draw") <= sizes["draw"][reached[0]].as_py())
+    return examples.toArrow().sort_by("draw")

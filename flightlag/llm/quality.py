@@ -11,12 +11,13 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlag.llm.corpus import text_function
-from flightlag.llm.examples import labelled_sample
+from flightlag.llm.examples import collect_within, labelled_sample
 
 # Texts are compressed in blocks. A long text would otherwise become its own dictionary.
 _BLOCK_BYTES = 1024
@@ -39,7 +40,7 @@ class QualityModel:
         That is ``size_difference``, the bytes that the good dictionary saves over the bad one
         per byte of text, and ``log_ratio``, the logarithm of compressed over plain size. Both are
         0 for a null or empty text. Every row is kept, repeats too, and columns of the new names
-        are replaced.
+        are replaced. A very long text costs time and memory in proportion, in one task.
         """
         model = docs.sparkSession.sparkContext.broadcast(self)
         returns = ", ".join(f"{name} double" for name in _MEASURES)
@@ -67,23 +68,21 @@ def fit_quality(
     labels: DataFrame,
     label: str = "quality",
     max_examples: int = 8_000,
-    excerpt_bytes: int = 4_096,
+    max_bytes: int = 64 << 20,
     dictionary_bytes: int = 65_536,
 ) -> QualityModel:
     """Learn from a sample of at most `max_examples` labelled documents; see `labelled_sample`.
 
-    Half of them give the dictionaries `excerpt_bytes` each at most. The other half are scored
-    whole, to fit the curve. Without examples every text gets 0.5.
+    The whole texts of one half make the dictionaries. The driver holds those, so it takes fewer
+    of them if they would pass `max_bytes`. The other half are scored, to fit the curve. Without
+    examples every text gets 0.5.
     """
     examples = labelled_sample(docs, labels, label, max_examples)
     for_dictionaries = F.xxhash64("text") > 0
-    excerpts = examples.where(for_dictionaries).select(
-        "label", F.substring("text", 1, excerpt_bytes)
-    )
-    excerpts = sorted(excerpts.collect())
+    taught = collect_within(examples.where(for_dictionaries), F.length("text"), max_bytes)
     good, bad = (
-        _dictionary([text for kind, text in excerpts if kind == wanted], dictionary_bytes)
-        for wanted in (1, 0)
+        _dictionary(taught.filter(pc.field("label") == kind)["text"].to_pylist(), dictionary_bytes)
+        for kind in (1, 0)
     )
     model = QualityModel(good, bad)
     measured = model.score(examples.where(~for_dictionaries)).select("label", *_MEASURES)
@@ -98,12 +97,12 @@ def _blocks(text: bytes) -> list[bytes]:
 
 
 def _dictionary(texts: list[bytes], size: int) -> bytes:
-    blocks = [block for text in texts for block in _blocks(bytes(text))]
+    blocks = [block for text in texts for block in _blocks(text)]
     try:
         return zstandard.train_dictionary(size, blocks, k=64, d=6, level=_LEVEL).as_bytes()
     except zstandard.ZstdError:
         # Too little text to choose from. Zstandard takes the text itself as a dictionary too.
-        return b"".join(blocks)[:size]
+        return b"".join(blocks)
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlag.llm.corpus import lists, map_chunks, text_function
-from flightlag.llm.examples import labelled_sample
+from flightlag.llm.examples import collect_within, labelled_sample
 from flightlag.llm.words import ALPHANUMERIC, GOLDEN, Words, mix, run_starts
+from flightlag.session import materialize
 
 _ENDS_SENTENCE = np.array([byte in b".!?\n" for byte in range(256)])
 _STEM_BYTES = (4, 6)
@@ -44,7 +45,8 @@ class ToxicityModel:
 
         Each of those has its ``start`` in characters, the ``sentence`` and its ``score``. Every
         row is kept, repeats too. A null or empty text gets the least score. Columns of the two
-        new names are replaced.
+        new names are replaced. A very long text is judged by one task, in memory of about 20 times
+        its size.
         """
         model = docs.sparkSession.sparkContext.broadcast(self)
         judge = text_function(
@@ -82,14 +84,17 @@ def fit_toxicity(
     max_examples: int = 40_000,
     max_cues: int = 5_000,
     doubt: float = 15.0,
+    max_bytes: int = 32 << 20,
 ) -> ToxicityModel:
     """Learn from a sample of at most `max_examples` labelled documents; see `labelled_sample`.
 
     Spark picks at most `max_cues` candidate words and stems and reduces each example to its
-    sentences that hold one; only those reach the optimiser. A cue's L1 penalty is the cube of
-    `doubt` over its evidence, so chance associations get no weight and sure ones keep theirs even
-    where others explain the same labels. Without toxic examples, or without clean ones, all texts
-    get the same score.
+    sentences that hold one, at four bytes a cue. Only those reach the optimiser on the driver,
+    which takes fewer examples if they would pass `max_bytes`.
+
+    A cue's L1 penalty is the cube of `doubt` over its evidence, so chance associations get no
+    weight and sure ones keep theirs even where others explain the same labels. Without toxic
+    examples, or without clean ones, all texts get the same score.
     """
     examples = labelled_sample(docs, labels, label, max_examples)
     n_examples, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
@@ -103,9 +108,10 @@ def fit_toxicity(
         in_sentence = np.searchsorted(found.sentence, np.arange(len(found.text) + 1))
         sentences = lists(in_sentence, pa.array(found.cue, pa.int32()))
         bags = lists(np.searchsorted(found.text, np.arange(len(chunk) + 1)), sentences)
-        return pa.record_batch({"label": chunk["label"], "bag": bags})
+        return pa.record_batch({"draw": chunk["draw"], "label": chunk["label"], "bag": bags})
 
-    bags = map_chunks(examples, as_bags, "label int, bag array<array<int>>").toArrow()
+    bags = materialize(map_chunks(examples, as_bags, "draw long, label int, bag array<array<int>>"))
+    bags = collect_within(bags, 4 * F.size(F.flatten("bag")).cast("long"), max_bytes)
     weights, leak = _maximise_likelihood(bags, (doubt / evidence) ** 3)
     return ToxicityModel(cues[weights > 0], weights[weights > 0], leak)
 
@@ -171,7 +177,7 @@ def _maximise_likelihood(
     cue = sentences.flatten().flatten().to_numpy()
 
     # The last parameter is the logarithm of the leak.
-    parameters = np.append(np.zeros(n_cues), np.log(toxic.mean()))
+    parameters = np.append(np.zeros(n_cues), np.log(max(toxic.mean(), _MIN_LEAK)))
     least = np.append(np.zeros(n_cues), np.log(_MIN_LEAK))
     mean, square = np.zeros(n_cues + 1), np.zeros(n_cues + 1)
     for step in range(1, steps + 1):

@@ -1,13 +1,15 @@
 """The compression classifier. The junk is made up for the test."""
 
+import math
 import random
 
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from flightlag.llm import queries
 from flightlag.llm.quality import fit_quality
-from tests.llm.texts import ODD_TEXTS, by_id, corpus, prose, untidy
+from tests.llm.texts import ODD_TEXTS, book, by_id, corpus, prose, untidy
 
 LABELS = "doc_id long, quality int"
 
@@ -36,6 +38,29 @@ def test_the_whole_text_counts(spark, model):
     assert min(scores[0], scores[1]) > 0.9 and max(scores[2], scores[3]) < 0.1
 
 
+def test_scores_are_those_of_plain_compression(spark, model):
+    def size(blocks, dictionary):
+        content = zstandard.ZstdCompressionDict(dictionary)
+        coder = zstandard.ZstdCompressor(3, content, write_content_size=False, write_dict_id=False)
+        return sum(len(coder.compress(block)) for block in blocks)
+
+    rng = random.Random(11)
+    texts = [book(), *(f"{prose(rng, 40 * at)} {junk(rng, 400 - 40 * at)}" for at in range(11))]
+    scores = by_id(model.score(corpus(spark, texts)), "quality", "size_difference")
+    for doc_id, text in enumerate(text.encode() for text in texts):
+        n, count = len(text), math.ceil(len(text) / 1024)
+        blocks = [text[n * at // count : n * (at + 1) // count] for at in range(count)]
+        good, bad = size(blocks, model.good), size(blocks, model.bad)
+        margin = math.sumprod(model.weights, [1, (bad - good) / n, math.log(good / n)])
+        assert scores[doc_id] == pytest.approx((1 / (1 + math.exp(-margin)), (bad - good) / n))
+
+
+def test_junk_at_the_end_of_long_examples_is_learned(spark):
+    texts = [f"{at} {book()[:2_000_000]}{' | CLICK HERE $$' * 60_000}" for at in range(4)]
+    labels = spark.createDataFrame([(at, 0) for at in range(4)], LABELS)
+    assert b"CLICK HERE" in fit_quality(corpus(spark, texts), labels, max_bytes=1).bad
+
+
 def test_odd_rows_are_all_scored(spark, model):
     scored = model.score(untidy(corpus(spark, ODD_TEXTS), "quality", "size_difference")).collect()
     assert len(scored) == 2 * len(ODD_TEXTS) + 1 and all(0 <= row.quality <= 1 for row in scored)

@@ -1,13 +1,18 @@
 """Toxicity learned from document labels. The insults are invented words."""
 
+import math
 import random
+import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from flightlag.llm import queries
-from flightlag.llm.toxicity import fit_toxicity
-from tests.llm.texts import ODD_TEXTS, by_id, corpus, prose, untidy
+from flightlag.llm import queries, toxicity
+from flightlag.llm.toxicity import ToxicityModel, fit_toxicity
+from flightlag.llm.words import ALPHANUMERIC, Words
+from tests.llm.texts import ODD_TEXTS, book, by_id, corpus, lower, prose, untidy
 
 INSULTS = ["grobnak", "zilchwort", "fnurdle"]
 LABELS = "doc_id long, toxic int"
@@ -29,12 +34,64 @@ def model(spark):
 
 def test_the_offending_sentence_is_located(spark, model):
     text = "Tä lo ße. Kalo mi!  Su GROBNAK ne? Vori do\nfnurdle"
-    ((toxicity, offending),) = by_id(
+    ((score, offending),) = by_id(
         model.score(corpus(spark, [text])), "toxicity", "offending"
     ).values()
     assert [found.sentence for found in offending] == ["Su GROBNAK ne?", "fnurdle"]
     assert all(text[found.start :].startswith(found.sentence) for found in offending)
-    assert toxicity >= 1 - (1 - offending[0].score) * (1 - offending[1].score) > 0.9
+    assert score >= 1 - (1 - offending[0].score) * (1 - offending[1].score) > 0.9
+
+
+def noisy_or(leak, evidence):
+    """The chance of toxicity, given the summed cue weights of each sentence."""
+    harmless = ((1 + math.exp(-4)) / (1 + math.exp(own - 4)) for own in evidence)
+    return 1 - math.exp(-leak) * math.prod(harmless)
+
+
+def test_scores_are_a_noisy_or_over_the_sentences(spark):
+    # A whole word, the first four bytes of another and the first six of a third.
+    hashes = toxicity._features(Words.split(pa.array([" ".join(INSULTS).encode()]), ALPHANUMERIC))
+    weights, order = {(None, "grobnak"): 3, (4, "zilc"): 2, (6, "fnurdl"): 1}, hashes.diagonal()
+    model = ToxicityModel(np.sort(order), np.array([*weights.values()])[np.argsort(order)], 0.01)
+    rng = random.Random(7)
+    pieces = [*INSULTS, "Grobnak", "grobnaks", "zilc", "zil", "fnurdling", "tä", *" ,. !?\n   "]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(0, 40))) for _ in range(300)]
+    for doc_id, score in by_id(model.score(corpus(spark, texts)), "toxicity").items():
+        sentences = [re.findall(r"\w+", own) for own in re.split("[.!?\n]", lower(texts[doc_id]))]
+        evidence = [
+            sum(w for (n, cue), w in weights.items() if any(word[:n] == cue for word in words))
+            for words in sentences
+        ]
+        assert score == pytest.approx(noisy_or(0.01, evidence))
+
+
+def test_no_step_from_the_fitted_weights_explains_the_labels_better():
+    rng = random.Random(8)
+    bags = [[rng.sample(range(4), 2) for _ in range(rng.randint(0, 3))] for _ in range(500)]
+
+    def chances(weights, leak):
+        return [noisy_or(leak, [sum(weights[cue] for cue in own) for own in bag]) for bag in bags]
+
+    def loss(weights, leak):
+        pairs = zip(chances(weights, leak), labels)
+        return 0.1 * sum(weights) - sum(math.log(p if toxic else 1 - p) for p, toxic in pairs)
+
+    labels = [int(rng.random() < chance) for chance in chances([3, 1, 0, 0], 0.05)]
+    table = pa.table({"label": labels, "bag": bags})
+    weights, leak = toxicity._maximise_likelihood(table, np.full(4, 0.1))
+    nearby = [(np.maximum(weights + step, 0), leak) for step in [*np.eye(4) / 10, *np.eye(4) / -10]]
+    nearby += [(weights, leak * 1.2), (weights, leak / 1.2)]
+    assert all(loss(weights, leak) <= loss(*other) for other in nearby)
+
+
+def test_an_insult_at_the_end_of_long_examples_is_learned(spark):
+    rng = random.Random(9)
+    texts = [f"{at} {'ka lo. ' * 300_000} grobnak" for at in range(4)]
+    texts += [f"ka lo. {prose(rng, 5)}" for _ in range(60)]
+    labels = spark.createDataFrame([(at, int(at < 4)) for at in range(64)], LABELS)
+    scored = fit_toxicity(corpus(spark, texts), labels).score(corpus(spark, [book(), "Grobnak!"]))
+    scores = by_id(scored, "toxicity")
+    assert scores[0] < 0.5 < scores[1]
 
 
 def test_length_neither_makes_nor_hides_toxicity(spark, model):
