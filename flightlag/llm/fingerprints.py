@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightlag.llm.neighbours import PLACE, of_previous
 from flightlag.session import broadcast_if_small, materialize
 
 # Pairs of how many terms a subset keeps one of, and the number of such disjoint subsets.
@@ -43,6 +44,7 @@ def fingerprint(
     no term of. A text without any term of the lexicon, such as a null or empty one, is signed by
     its own hash, and so is like only its equals. Rows with equal keys and texts count once; a
     null key is a key like any other. Rows that are partitioned by some keys are not shuffled.
+    A very long text is split by one task, which holds its words.
     """
     text = F.coalesce("text", F.lit(""))
     key = [f"key_{number}" for number in range(len(keys))]
@@ -72,6 +74,40 @@ def likeness(first: Column | str, second: Column | str) -> Column:
     return F.try_divide(F.array_size(F.array_remove(outcomes, False)), F.array_size(outcomes))
 
 
+def likeness_report(blocks: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """How well fingerprints stand an edit, and how well they tell documents apart.
+
+    `blocks` is a result of `in_blocks` with an ``edited`` version of each text. Per document this
+    gives ``n_chars``, the ``edited_sha256``, both fingerprints, their likeness ``near_edited``,
+    and ``near_next``, the likeness to the document with the next lower id. No text is shuffled.
+    """
+    edited = F.coalesce("edited", F.lit(""))
+    versions = blocks.select(
+        *PLACE,
+        F.length("text").cast("long").alias("n_chars"),
+        F.unhex(F.sha2(edited, 256)).alias("digest"),
+        F.posexplode(F.array("text", edited)).alias("version", "text"),
+    )
+    facts = [*PLACE, "n_chars", "digest"]
+    signed = fingerprint(versions, lexicon, keys=[*facts, "version"])
+    own, changed = (F.max(F.when(F.col("version") == at, F.col("fingerprint"))) for at in (0, 1))
+    return (
+        signed.groupBy(*facts)
+        .agg(own.alias("fingerprint"), changed.alias("edited_fingerprint"))
+        .withColumn("next_fingerprint", of_previous("fingerprint"))
+        .where("is_own")
+        .select(
+            "doc_id",
+            "n_chars",
+            F.lower(F.hex("digest")).alias("edited_sha256"),
+            "fingerprint",
+            "edited_fingerprint",
+            likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
+            likeness("fingerprint", "next_fingerprint").alias("near_next"),
+        )
+    )
+
+
 def _terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0))
 

@@ -1,20 +1,56 @@
 """I-Match fingerprints: the lexicon, and what changes a fingerprint."""
 
+import hashlib
+import itertools
 import math
 import random
 import re
+import statistics
 from collections import Counter
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
-from flightlag.llm.fingerprints import fingerprint, fit_lexicon, likeness
-from tests.llm.texts import ODD_TEXTS, by_id, corpus, edited, prose, untidy
+from flightlag.llm.fingerprints import SUBSETS, fingerprint, fit_lexicon, likeness, likeness_report
+from flightlag.llm.neighbours import in_blocks, of_previous
+from tests.comparing import assert_rows
+from tests.llm.texts import DOCUMENTS, ODD_TEXTS, book, by_id, corpus, edited, prose, untidy
 
 RNG = random.Random(8)
 TEXTS = [f"everywhere {prose(RNG, 300)}" for _ in range(60)]
 
 
+def spark_hash(*values):
+    """Spark's ``xxhash64`` of bytes and longs: each is hashed with the hash so far as its seed."""
+    state = 42
+    for value in values:
+        packed = value if isinstance(value, bytes) else value.to_bytes(8, "little", signed=True)
+        state = xxhash.xxh64_intdigest(packed, state)
+    return state - (state >> 63 << 64)
+
+
+def plain_fingerprints(texts, known):
+    def terms_of(text):
+        return {spark_hash(word.encode()) for word in set(re.findall(r"\w+", (text or "").lower()))}
+
+    counts = Counter(term for text in known for term in terms_of(text))
+    band = {term for term, n in counts.items() if 1.5 <= math.log(len(known) / n) <= 8}
+    for text in texts:
+        terms, signatures = sorted(terms_of(text) & band), []
+        for seed, (one_in, count) in enumerate(SUBSETS):
+            drawn = [spark_hash(term, seed.to_bytes(4, "little")) % one_in for term in terms]
+            for number in range(count):
+                own = [term for term, subset in zip(terms, drawn) if subset == number]
+                signatures.append(f"{spark_hash(*own) % 2**64 >> 32:X}" if own else "")
+        yield ":".join(signatures) if terms else f"{spark_hash((text or '').encode()) % 2**64:X}"
+
+
+def plain_likeness(first, second):
+    pairs = itertools.zip_longest(first.split(":"), second.split(":"), fillvalue="")
+    return statistics.fmean(a == b for a, b in pairs if a or b)
+
+
 @pytest.fixture(scope="module")
 def lexicon(spark):
     return fit_lexicon(corpus(spark, [*TEXTS, None]))
@@ -29,6 +65,31 @@ def test_the_lexicon_is_the_band(spark):
     )
 
 
+def test_the_report_is_that_of_plain_python(spark):
+    texts = [*TEXTS[:20], *ODD_TEXTS, book()]
+    revised = [text and edited(RNG, text, 9) for text in texts]
+    revisions = F.lit(revised)[F.col("doc_id").cast("int")]
+    docs = corpus(spark, texts)
+    report = likeness_report(in_blocks(docs).withColumn("edited", revisions), fit_lexicon(docs))
+    own, changed = (list(plain_fingerprints(version, texts)) for version in (texts, revised))
+    expected = [
+        (at, len(text or ""), hashlib.sha256((revised[at] or "").encode()).hexdigest())
+        + (own[at], changed[at], *(plain_likeness(own[at], b) for b in (changed[at], own[at - 1])))
+        for at, text in enumerate(texts)
+    ]
+    assert_rows(report, expected)
+
+
+@pytest.mark.parametrize("ids", [range(2_000), range(-(2**63), 2**63 - 1, 2**53), [7]])
+def test_blocks_are_even_and_know_the_text_before_however_the_ids_lie(spark, ids):
+    texts = {doc_id: f"{doc_id:>{900 if at < 300 else 30}}" for at, doc_id in enumerate(ids)}
+    blocks = in_blocks(untidy(spark.createDataFrame(texts.items(), DOCUMENTS), "block"), 20_000)
+    sizes = blocks.groupBy(F.spark_partition_id()).agg(F.sum(F.length("text") + 100)).collect()
+    assert len(sizes) < 30 and max(size for _, size in sizes) <= 22_000
+    before = by_id(blocks.withColumn("before", of_previous("text")).where("is_own"), "before")
+    assert before == {doc_id: texts[ids[at - 1]] for at, doc_id in enumerate(ids)}
+
+
 def test_likeness_falls_with_the_edits(spark, lexicon):
     original, words = TEXTS[0], TEXTS[0].split()
     same_terms = ", ".join([*reversed(words[1:]), *words[1:9], "unheard"]).replace("ka", "KA")
@@ -48,7 +109,7 @@ def test_odd_rows_are_like_their_equals_only(spark, lexicon):
     assert found.keys() == {None, *range(len(ODD_TEXTS))}
     assert found[0] == found[1] and len(set(found.values())) == len(found) - 1
     nothing = corpus(spark, [])
-    assert fingerprint(nothing, fit_lexicon(nothing)).isEmpty()
+    assert fingerprint(nothing, fit_lexicon(nothing)).isEmpty() and in_blocks(nothing).isEmpty()
 
 
 def test_no_python_runs_on_the_executors(spark, lexicon, capsys):
