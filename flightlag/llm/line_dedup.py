@@ -16,12 +16,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlag.llm.corpus import identified, map_chunks
+from flightlag.llm.corpus import identified, map_chunks, split_by_ids
 from flightlag.llm.exchange import records_with_shared_keys
 from flightlag.llm.hot_groups import join_totals
 from flightlag.llm.sieve import Sieve
 from flightlag.llm.words import GOLDEN, GOLDEN_INVERSE, mix, run_starts
-from flightlag.operators.lookups import probably_among
 from flightlag.session import materialize
 
 _PLACE = ["doc_id", "line_no"]
@@ -29,13 +28,15 @@ _ANCHOR_CHARS = 24
 _GAP_BITS = 31
 
 
-def repeated_lines(docs: DataFrame, max_edits: int = 1, min_length: int = 10) -> DataFrame:
+def repeated_lines(docs: DataFrame, max_edits: int = 1, min_length: int = 0) -> DataFrame:
     """``doc_id`` and ``line_no``, from 0, of each line within `max_edits` of an earlier line.
 
+    ``source_id`` is the document of the first equal line or, failing that, of the first match.
+
     Lines end at line feeds, and are ordered by ``doc_id`` and then by number. An edit inserts,
-    deletes or replaces a character. Lines of fewer than `min_length` characters match only their
-    equals, and blank lines nothing. Lines are judged on the input, so a match counts even if it
-    goes itself. Documents are `identified`; a null text has no lines. A line of n characters
+    deletes or replaces a character. Blank lines match nothing, and with a `min_length`, lines of
+    fewer characters match only their equals. Lines are judged on the input, so a match counts even
+    if it goes itself. Documents are `identified`; a null text has no lines. A line of n characters
     that shares its beginning or end with another has about n ** `max_edits` variants.
     """
     if max_edits not in (0, 1, 2):
@@ -61,7 +62,7 @@ def repeated_lines(docs: DataFrame, max_edits: int = 1, min_length: int = 10) ->
     copies = (
         join_totals(summaries.select("digest", *_PLACE), originals, ["digest"], "n")
         .where(F.struct(*_PLACE) != F.col("first"))
-        .select(*_PLACE)
+        .select(*_PLACE, F.col("first.doc_id").alias("source_id"))
     )
     if max_edits == 0:
         return copies
@@ -70,18 +71,20 @@ def repeated_lines(docs: DataFrame, max_edits: int = 1, min_length: int = 10) ->
 
 
 def drop_repeated_lines(docs: DataFrame, **settings) -> DataFrame:
-    """The `identified` documents without their `repeated_lines`.
+    """The `identified` documents without their `repeated_lines`; see `cut_lines`."""
+    docs = identified(docs)
+    return cut_lines(docs, repeated_lines(docs, **settings))
+
+
+def cut_lines(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The documents without the lines that `unwanted` names by ``doc_id`` and ``line_no``.
 
     ``text`` is replaced and ``n_lines_removed`` added or replaced; other columns stay as they
     are. A text that loses nothing is unchanged, a null one too; one that loses all is empty.
     """
-    docs = identified(docs)
     removed = F.sort_array(F.collect_list(F.col("line_no").cast("int"))).alias("n_lines_removed")
-    per_document = materialize(repeated_lines(docs, **settings).groupBy("doc_id").agg(removed))
-    others = docs.drop("n_lines_removed")
-    # Texts that surely lose nothing pass by the shuffle.
-    ids = per_document.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType))
-    touched, untouched = (probably_among(others, ids, "doc_id", rest) for rest in (False, True))
+    per_document = materialize(unwanted.groupBy("doc_id").agg(removed))
+    touched, untouched = split_by_ids(docs.drop("n_lines_removed"), per_document)
     gone, lines = F.col("n_lines_removed"), F.split("text", "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
     # The lines are bound to a name, or they would be split anew for each one that is kept.
@@ -150,7 +153,7 @@ def _suspects(distinct: DataFrame, lines: DataFrame, max_edits: int) -> DataFram
 
 
 def _near_copies(suspects: DataFrame, max_edits: int) -> DataFrame:
-    """The places of the suspects that are within `max_edits` of an earlier one."""
+    """The places of the suspects within `max_edits` of an earlier one, and their sources."""
 
     def variants_of(chunk):
         variants = [
@@ -190,12 +193,15 @@ def _near_copies(suspects: DataFrame, max_edits: int) -> DataFrame:
     )
     earlier = suspects.select(F.struct(*_PLACE).alias("earlier"), F.col("text").alias("other"))
     compared = pairs.join(suspects, _PLACE).join(earlier, "earlier")
+    compared = compared.withColumn("source_id", F.col("earlier.doc_id"))
+    kept = [*_PLACE, "source_id"]
 
     def verify(chunk):
         lines = zip(chunk["text"].to_pylist(), chunk["other"].to_pylist())
-        return chunk.filter([_within(a, b, max_edits) for a, b in lines]).select(_PLACE)
+        return chunk.filter([_within(a, b, max_edits) for a, b in lines]).select(kept)
 
-    return map_chunks(compared, verify, "doc_id long, line_no long").distinct()
+    matches = map_chunks(compared, verify, ", ".join(f"{name} long" for name in kept))
+    return matches.groupBy(*_PLACE).agg(F.min("source_id").alias("source_id"))
 
 
 def _within(a: str, b: str, edits: int) -> bool:

@@ -5,8 +5,8 @@ import random
 import duckdb
 import pytest
 
-from flightlag.llm.line_dedup import drop_repeated_lines
-from tests.llm.texts import ODD_TEXTS, by_id, corpus, untidy
+from flightlag.llm.line_dedup import drop_repeated_lines, repeated_lines
+from tests.llm.texts import ODD_TEXTS, book, by_id, corpus, untidy
 
 
 def mistyped(rng, line, edits):
@@ -19,7 +19,8 @@ def mistyped(rng, line, edits):
 def without_repeats(texts, max_edits, min_length):
     seen, results = [], {}
     # The distance is taken over bytes, so each character first becomes one.
-    narrow = str.maketrans("é😀", "12")
+    characters = sorted(set("".join(filter(None, texts))))
+    narrow = {ord(character): ord("0") + at for at, character in enumerate(characters)}
     for doc_id, text in enumerate(texts):
         kept = []
         for line in (text or "").split("\n"):
@@ -30,15 +31,17 @@ def without_repeats(texts, max_edits, min_length):
                 "line": line.translate(narrow),
             }
             least = min(duckdb.execute(distances, given).fetchone()[0], default=99)
-            if not line.strip(" \t\r") or not (line in seen or least <= max_edits):
+            is_blank = not line.strip(" \t\r")
+            if is_blank or not (line in seen or least <= max_edits):
                 kept.append(line)
-            seen.append(line)
+            if not is_blank:
+                seen.append(line)
         results[doc_id] = (text and "\n".join(kept), (text or "").count("\n") + 1 - len(kept))
     return results
 
 
-@pytest.mark.parametrize("max_edits", [0, 1, 2])
-def test_a_line_goes_if_an_earlier_one_is_within_the_bound(spark, max_edits):
+@pytest.mark.parametrize(("max_edits", "min_length"), [(0, 0), (1, 0), (1, 10), (2, 0), (2, 10)])
+def test_a_line_goes_if_an_earlier_one_is_within_the_bound(spark, max_edits, min_length):
     rng = random.Random(max_edits)
     lines = [
         "".join(rng.choices("abé ", k=size)) for size in (3, 9, 11, 30, 49, 51, 53, 55, 70, 120)
@@ -50,15 +53,24 @@ def test_a_line_goes_if_an_earlier_one_is_within_the_bound(spark, max_edits):
         )
         for _ in range(70)
     ] + ODD_TEXTS
-    cleaned = drop_repeated_lines(corpus(spark, texts), max_edits=max_edits)
-    assert by_id(cleaned, "text", "n_lines_removed") == without_repeats(texts, max_edits, 10)
+    cleaned = drop_repeated_lines(corpus(spark, texts), max_edits=max_edits, min_length=min_length)
+    expected = without_repeats(texts, max_edits, min_length)
+    assert by_id(cleaned, "text", "n_lines_removed") == expected
+
+
+def test_each_line_names_its_source_also_in_a_book(spark):
+    last = book().rpartition("\n")[2]
+    texts = ["Page 1234", book(), f"Page 1235\n{last}!", "Page 1235\nPage 99\nPage 99"]
+    found = sorted(repeated_lines(corpus(spark, texts)).collect())
+    assert found == [(2, 0, 0), (2, 1, 1), (3, 0, 2), (3, 2, 3)]
 
 
 def test_untidy_and_empty_tables(spark):
     long_line = "é" * 100_000
     texts = [f"ka\n{long_line}", f"{long_line}!\nlo\nka", None]
-    cleaned = drop_repeated_lines(untidy(corpus(spark, texts), "line", "n_lines_removed"))
-    assert cleaned.columns == ["doc_id", "text", "line", "n_lines_removed"]
+    clashing = ["line", "_word", "_bits", "n_lines_removed"]
+    cleaned = drop_repeated_lines(untidy(corpus(spark, texts), *clashing))
+    assert cleaned.columns == ["doc_id", "text", *clashing]
     assert by_id(cleaned, "text", "n_lines_removed") == {
         0: (texts[0], 0),
         1: ("lo", 2),
