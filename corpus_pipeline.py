@@ -3,24 +3,28 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder with the
 ``labels`` and ``benchmark`` tables. All but the last return the columns that they were given.
 
-In every stage, rows without an id are left out and rows that share an id count once. A null or
-empty text is clean, like no other, and packed as a lone end token. An empty table stays empty.
+Every stage works on the `identified` documents, so rows without an id are left out and rows that
+share an id count once. A null or empty text is clean, like no other, and packed as a lone end
+token. A very long text is judged whole. An empty table stays empty.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlag.functions.values import quoted
-from flightlag.llm.corpus import identified
+from flightlag.llm.corpus import identified, without
 from flightlag.llm.decontamination import drop_contaminated
 from flightlag.llm.jaccard_join import drop_near_duplicates
-from flightlag.llm.line_dedup import drop_repeated_lines
+from flightlag.llm.line_dedup import cut_lines, repeated_lines
 from flightlag.llm.packing import pack_documents
 from flightlag.llm.queries import TOXIC_FROM, training_labels
+from flightlag.llm.suspected_copies import confirm_copies
 from flightlag.llm.toxicity import fit_toxicity
-from flightlag.session import scratch_folder
+from flightlag.session import materialize, scratch_folder
 from flightlag.sources.tables import read_table
 
+NEAR_COPIES = {"shingle_words": 5, "threshold": 0.8}
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn toxicity from the labelled documents, and drop all that are likelier toxic than not."""
@@ -30,19 +34,29 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out lines that repeat an earlier one, and drop the documents that had no others."""
-    cleaned = drop_repeated_lines(_wrapped(docs))
+    """Cut out lines that repeat an earlier one, and drop the documents that had no others.
+
+    A document also goes whole if it is a near copy of one that its repeated lines come from. Only
+    its edited lines would be left: a fragment, which the next stage could no longer recognise.
+    """
+    docs = identified(docs)
+    repeats = materialize(repeated_lines(docs))
+    copies = confirm_copies(docs, repeats, **NEAR_COPIES)
+    cleaned = cut_lines(without(_wrapped(docs), copies), repeats)
     kept = cleaned.where((F.col("n_lines_removed") == 0) | F.col("text").rlike(r"\S"))
     return _unwrapped(kept, docs.columns, n_chars=F.length("text").cast("long"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group that is linked by 80% of its five-word shingles."""
-    return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
+    return drop_near_duplicates(docs, **NEAR_COPIES)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten consecutive words with a benchmark item."""
+    """Drop the documents that share ten consecutive words with a benchmark item.
+
+    A shorter item counts whole, so one of a single word drops every document that has that word.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
