@@ -101,7 +101,8 @@ class SharedLists:
         self.n_scored = 0
         self._anchors, self._same_label = _Vectors.of(anchors), same_label
         bands = anchors["bands"]
-        low, high = (pa.ListArray.from_arrays(bands.offsets, end) for end in bands.values.flatten())
+        ends = map(bands.values.field, ("low", "high"))
+        low, high = (pa.ListArray.from_arrays(bands.offsets, end) for end in ends)
         low, self._high = _padded(low, _NEVER), _padded(high, -_NEVER)
         self._low = np.where(low <= self._high, low, _NEVER)
         self._scores = np.full((*low.shape, count), -_NEVER)

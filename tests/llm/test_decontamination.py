@@ -5,8 +5,10 @@ import re
 
 import pytest
 
+from flightlag.llm import queries, queries_sql
 from flightlag.llm.decontamination import drop_contaminated, find_contamination
-from tests.llm.texts import ODD_TEXTS, by_id, corpus, edited, lower, prose, untidy
+from tests.comparing import assert_matches_sql
+from tests.llm.texts import ODD_TEXTS, book, by_id, corpus, edited, lower, prose, untidy
 
 BENCHMARK = "item_id long, text string"
 
@@ -51,6 +53,18 @@ def test_exactly_the_words_of_shared_windows_are_hit(spark, window, gram):
         assert n_hit == len(hit)
 
 
+def test_an_item_at_the_end_of_a_book_is_found(spark):
+    words = words_of(book())
+    benchmark = spark.createDataFrame([(1, " ".join(words[-12:]))], BENCHMARK)
+    found = find_contamination(corpus(spark, [book()]), benchmark)
+    assert by_id(found, "spans") == {0: [(len(words) - 12, len(words))]}
+
+
+def test_the_query_matches_its_sql(spark, small_tables):
+    found = queries.benchmark_overlap(spark, small_tables)
+    assert_matches_sql(found, queries_sql.BENCHMARK_OVERLAP, small_tables)
+
+
 def test_untidy_and_empty_tables(spark):
     benchmark = spark.createDataFrame([(1, "lo mi")], BENCHMARK)
     docs = untidy(corpus(spark, ["ka lo mi", "ka lo", None]), "n_hit", "prints")

@@ -2,6 +2,7 @@
 
 import os
 import random
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -11,9 +12,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from flightlag.llm import queries
 from flightlag.llm.packing import Piece, SumOfSquaresPacker, assemble_sequences, pack_documents
 from flightlag.llm.tokens import Encoder, default_tokenizer
-from tests.llm.texts import ODD_TEXTS, corpus, prose, untidy
+from tests.llm.texts import ODD_TEXTS, book, corpus, prose, untidy
 
 TRICKY = ["it's", "'", "s", ".", ",", " ", "\n", "É", "é", "́", "Σ", "1", "<|endoftext|>"]
 
@@ -80,5 +82,16 @@ def test_sequences_hold_every_id_once(spark, fill_gaps, max_open):
         assert sum(count < 256 for count in filled.values()) <= 2
 
 
+def test_the_query_checksums_every_piece_also_of_a_book(spark, tmp_path):
+    texts, tokenizer = [book(), "ka lo", None], Tokenizer.from_file(default_tokenizer())
+    corpus(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    ids = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for text in texts]
+    pieces = queries.packed_pieces(spark, str(tmp_path)).collect()
+    assert sum(piece.length for piece in pieces) == sum(map(len, ids))
+    for piece in pieces:
+        own = np.array(ids[piece.doc_id][piece.start : piece.start + piece.length], "<u4")
+        assert piece.ids_crc32 == zlib.crc32(own)
+
+
 def test_no_documents_give_no_pieces(spark):
     assert pack_documents(corpus(spark, [])).isEmpty()

@@ -5,12 +5,13 @@ import random
 import pytest
 
 import corpus_pipeline
-from tests.llm.texts import by_id, corpus, edited, prose, untidy
+from tests.llm.texts import book, by_id, corpus, edited, prose, untidy
 
 RNG = random.Random(12)
 CLEAN = [f"{prose(RNG, 200)}.\n{prose(RNG, 30)}." for _ in range(60)]
 TOXIC = [f"{prose(RNG, 30)}. You grobnak." for _ in range(20)]
 QUESTION, FOOTER = prose(RNG, 20), "All rights reserved by nobody in 2024"
+LINES = [prose(RNG, 15) for _ in range(12)]
 PLANTED = {
     80: CLEAN[0],
     81: "\n".join(f"{edited(RNG, line, 1)} anew" for line in CLEAN[1].split("\n")),
@@ -18,6 +19,10 @@ PLANTED = {
     83: f"{prose(RNG, 40)}\n{FOOTER}",
     84: f"{prose(RNG, 40)}\n{FOOTER.replace('4', '5')}",
     85: None,
+    86: "\n".join(LINES),
+    87: "\n".join([*LINES[:-1], f"{LINES[-1]} and some more"]),
+    88: book(),
+    89: f"{prose(RNG, 40)} Quuxly.",
 }
 TEXTS = [*CLEAN, *TOXIC, *PLANTED.values()]
 
@@ -29,9 +34,8 @@ def folder(spark, tmp_path_factory):
         [(at, int(at >= 60)) for at in range(80)], "doc_id long, toxic int"
     )
     labels.write.parquet(f"{path}/labels.parquet")
-    spark.createDataFrame([(1, QUESTION)], "item_id long, text string").write.parquet(
-        f"{path}/benchmark.parquet"
-    )
+    benchmark = spark.createDataFrame([(1, QUESTION), (2, "quuxly")], "item_id long, text string")
+    benchmark.write.parquet(f"{path}/benchmark.parquet")
     corpus(spark, []).write.parquet(f"{path}/documents.parquet")
     return str(path)
 
@@ -40,7 +44,8 @@ def test_each_stage_removes_its_cases_and_no_others(spark, folder):
     docs = untidy(corpus(spark, TEXTS), "toxicity", "n_lines_removed", "others", "component_id")
     docs = docs.selectExpr("*", "bigint(length(text)) AS n_chars")
     schema, left = docs.dtypes, set(range(len(TEXTS)))
-    for (_, stage), removed in zip(corpus_pipeline.STAGES, [range(60, 80), [80], [81], [82]]):
+    cases = [range(60, 80), [80, 87], [81], [82, 89]]
+    for (_, stage), removed in zip(corpus_pipeline.STAGES, cases):
         result = stage(spark, docs, folder)
         docs = spark.createDataFrame(result.collect(), result.schema)
         left -= set(removed)
