@@ -44,8 +44,11 @@ def write_csv(
     texts = [quoted(name) for name, data_type in rows.dtypes if data_type == "string"]
     all_text = F.concat_ws("", F.lit(""), *texts)
     spans_lines = all_text.contains("\n") | all_text.contains("\r")
-    folders = {f"{_FOLDER_PREFIX}{name}": F.col(name) for name in partition_by}
-    placed = rows.withColumns(folders).hint("rebalance", *folders) if folders else rows
+    prefix = _FOLDER_PREFIX
+    while any(name.lower().startswith(prefix) for name in rows.columns):
+        prefix += "_"
+    folders = {f"{prefix}{name}": F.col(quoted(name)) for name in partition_by}
+    placed = rows.withColumns(folders).hint("rebalance", *map(quoted, folders)) if folders else rows
     writer = placed.observe(seen, F.count_if(spans_lines).alias("n")).write
     writer.options(**_DIALECT, timestampFormat=_TIMESTAMP_FORMAT, partitionOverwriteMode="static")
     if single_file:
@@ -55,7 +58,8 @@ def write_csv(
     else:
         writer.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy(*folders)
         writer.csv(path, mode="overwrite")
-    storage.create_json(spark, f"{path}/{_MARKER}", {"line_breaks": seen.get.get("n", 0) > 0})
+    line_breaks = seen.get.get("n", 0) > 0 or not {"\n", "\r"}.isdisjoint("".join(rows.columns))
+    storage.create_json(spark, f"{path}/{_MARKER}", {"line_breaks": line_breaks})
 
 
 def read_csv(
@@ -86,7 +90,11 @@ def read_csv(
         return spark.read.options(**options, mode="FAILFAST")
 
     headed = reader().csv(path)
-    names = [name for name in headed.columns if not name.startswith(_FOLDER_PREFIX)]
+    # The subfolders of `write_csv` only repeat columns, but a header may have such names too.
+    repeated = {name for name in headed.columns if name.startswith(_FOLDER_PREFIX)}
+    if repeated:
+        repeated -= set(reader().csv(path, recursiveFileLookup=True).columns)
+    names = [name for name in headed.columns if name not in repeated]
     if schema and schema.keys() >= set(names):
         types = [schema[name] for name in names]
     else:

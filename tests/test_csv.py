@@ -159,3 +159,13 @@ def test_an_export_leaves_nothing_of_the_one_before(spark, tmp_path):
     assert sorted(folder.name for folder in tmp_path.glob("*=*")) == ["of_id=2", "of_id=3"]
     contents = {file.read_text() for file in tmp_path.glob("*/*.csv")}
     assert contents == {"id,first,last\n2,a,b\n", "id,first,last\n3,a,b\n"}
+
+
+@pytest.mark.parametrize("layout", [{}, {"single_file": True}, {"partition_by": ["day", "a.b"]}])
+def test_any_header_name_survives_a_round_trip(spark, tmp_path, layout):
+    names = ["#id", "of_day", "OF__day", "day", "of_course", "a.b", "`x`", ' "y", z ', "é\nß", "_c9"]
+    rows = [tuple(f"{row}:{at}" for at in range(len(names))) for row in "ab"]
+    write_csv(spark.createDataFrame(rows).toDF(*names), str(tmp_path / "out"), **layout)
+    read = read_csv(spark, str(tmp_path / "out"))
+    assert read.columns == names
+    assert_rows(read, rows)
