@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightlag.models.boosted import BoostedModel, Boosting, model_paths
 from flightlag.models.inputs import CORRECTED, PRE_DEPARTURE, STANDARD
+from flightlag.models.minutes import COVERAGE_PERCENT, MinutesModel, fit_minutes, minutes_paths
 from flightlag.models.registry import ModelRegistry, load_model
 from flightlag.operators.csv_lines import classify_lines, rejected_lines
 from flightlag.plans import experiments, upkeep
@@ -85,6 +86,20 @@ def _score(spark: SparkSession, args: Arguments) -> None:
     score_table(spark, args.clean, args.model, args.output)
 
 
+def _train_minutes(spark: SparkSession, args: Arguments) -> None:
+    """Train a model of the arrival delay in minutes, with a likely range, and save it."""
+    refuse_overlap(spark, minutes_paths(args.model), [args.clean])
+    model = fit_minutes(read_clean(spark, args.clean), args.coverage)
+    model.save(spark, args.model, args.overwrite)
+
+
+def _estimate(spark: SparkSession, args: Arguments) -> None:
+    """Store a clean table with the minutes and ranges that a model of `train-minutes` gives."""
+    refuse_overlap(spark, [args.output], [args.clean, args.model])
+    model = MinutesModel.load(spark, args.model)
+    replace_table(model.score(read_clean(spark, args.clean)), args.output)
+
+
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """Send each clean flight to a topic as one JSON message."""
     publish(spark, args.clean, open_topic(args.topic), args.log)
@@ -271,6 +286,10 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--balance-classes", action="store_true", help="weigh both classes equally")
     train.add_argument("--overwrite", action="store_true", help="replace a saved model")
     command(_score, "clean model output")
+    minutes = command(_train_minutes, "clean model")
+    minutes.add_argument("--coverage", type=int, default=COVERAGE_PERCENT, help="in percent")
+    minutes.add_argument("--overwrite", action="store_true", help="replace a saved model")
+    command(_estimate, "clean model output")
     command(_publish, "clean topic").add_argument("--log", help="a table to add the sent lines to")
     model_kind = command(_serve, "topic model folder", streamed).add_mutually_exclusive_group()
     model_kind.add_argument("--registry", action="store_true", help="MODEL is a registry to follow")

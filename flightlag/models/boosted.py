@@ -77,7 +77,9 @@ def model_paths(folder: str) -> tuple[str, str]:
     return f"{folder}/{FEATURES_FOLDER}", f"{folder}/{CLASSIFIER_FOLDER}"
 
 
-def training_set(features: FittedFeatures, examples: DataFrame) -> DataFrame:
+def training_set(
+    features: FittedFeatures, examples: DataFrame, label: str = "delayed"
+) -> DataFrame:
     """The vectors, labels and any ``weight`` of `examples`, laid out for boosting.
 
     They are written to the shared folder, so a lost executor reads its rows again instead of
@@ -90,7 +92,7 @@ def training_set(features: FittedFeatures, examples: DataFrame) -> DataFrame:
     worthwhile = min(cores, math.ceil(n_rows / MIN_ROWS_PER_TASK))
     tasks = max(worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK))
     weight = ["weight"] if "weight" in examples.columns else []
-    vectors = features.apply(examples).select("features", "delayed", *weight)
+    vectors = features.apply(examples).select("features", label, *weight)
     return materialize(vectors.repartition(tasks))
 
 

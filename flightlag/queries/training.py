@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlag.functions.clock import wrap_midnight
 from flightlag.models import features
 from flightlag.models.features import FittedFeatures, fit_features
 from flightlag.models.inputs import CORRECTED, DERIVED, PRE_DEPARTURE, STANDARD
+from flightlag.models.minutes import ESTIMATES, MinutesModel, fit_minutes
 from flightlag.models.registry import ModelRegistry, load_model
 from flightlag.models.training import held_out_side, split_by_year, training_side
-from flightlag.operators.sampling import with_side
+from flightlag.operators.sampling import in_latest_year, with_side
 from flightlag.plans import experiments
 from flightlag.plans.end_to_end import run_all
 from flightlag.plans.train import TrainingRun, train_and_save
-from flightlag.schemas import RECORD_FIELDS
 from flightlag.reports.recent_rates import recent_late_rates
+from flightlag.schemas import RECORD_FIELDS
 from flightlag.session import scratch_folder
 from flightlag.sources.tables import read_table, table_path
 
@@ -112,6 +114,28 @@ def backtest_latest_year(spark: SparkSession, tables: str) -> DataFrame:
     return experiments.backtest(_history(spark, tables)).select(*columns)
 
 
+def estimate_delay_minutes(spark: SparkSession, tables: str) -> DataFrame:
+    """The latest year's arrival delays in minutes, with 80% ranges, from a model of earlier years.
+
+    The model is saved and loaded before it scores. A table of one year gives no rows.
+    """
+    flights = _history(spark, tables)
+    is_latest = in_latest_year(flights)
+    earlier, latest = flights.where(~is_latest), flights.where(is_latest)
+    if earlier.isEmpty():
+        scored = latest.withColumns(dict.fromkeys(ESTIMATES, F.lit(0.0))).limit(0)
+    else:
+        folder = scratch_folder(spark, "minutes")
+        fit_minutes(earlier).save(spark, folder)
+        scored = MinutesModel.load(spark, folder).score(latest)
+    return scored.select(
+        "flight_id",
+        wrap_midnight(F.col("DepDelay")).alias("dep_delay"),
+        wrap_midnight(F.col("ArrDelay")).alias("arr_delay"),
+        *ESTIMATES,
+    )
+
+
 def boosting_curve(spark: SparkSession, tables: str) -> DataFrame:
     """Training and held-out loss after each tree, to see when more stop helping."""
     return experiments.boosting_curve(_history(spark, tables))
