@@ -1,18 +1,21 @@
 """A Parquet table with one row per key, which batches insert into and update."""
 
+import operator
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from flightlag.session import persisted
 from flightlag.sources.storage import Journal, list_names
 
 MAX_PARTS = 4096
 _PART = "part"
+_MAX_KEY_RANGES = 16
 
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -28,7 +31,8 @@ class KeyedTable:
     `part` is a whole number that depends on the keys alone. A change writes only its own rows,
     as a new layer over the parts that it touches, and then names them in a journal entry. Until
     that entry exists readers see the earlier state, so a job may stop at any point. Reading takes
-    each key from its newest layer, and a part with `max_layers` is rewritten as one.
+    each key from its newest layer, and a part with `max_layers` is rewritten as one. Layers are
+    sorted by key, so where the first key is an integer a merge reads only around its batch's.
 
     One job may write at a time; readers need neither `keys` nor `part`.
     """
@@ -85,11 +89,17 @@ class KeyedTable:
             self._commit(state, changes)
             return
         with persisted(changes):
-            touched = {str(row[0]) for row in changes.select(self._part).distinct().collect()}
-            stored = self._read(state, touched & state["parts"].keys())
-            earlier = _by_keys(stored, changes, self._keys, "left_semi")
+            earlier = _by_keys(self._read_around(state, changes), changes, self._keys, "left_semi")
             self._commit(state, combine(earlier.unionByName(changes)))
 
+    def _read_around(self, state: dict, changes: DataFrame) -> DataFrame:
+        """The stored rows in the parts and the ranges of keys that `changes` touch."""
+        is_integer = isinstance(changes.schema[self._keys[0]].dataType, IntegralType)
+        key = F.col(self._keys[0]) if is_integer else F.lit(0)
+        spans = changes.groupBy(self._part).agg(F.min(key), F.max(key)).collect()
+        stored = self._read(state, {str(span[0]) for span in spans} & state["parts"].keys())
+        return stored.where(_within(key, [span[1:] for span in spans if span[1] is not None]))
+
     def _state(self, rows: DataFrame) -> dict:
         """The last journal entry, or that of an empty table, with the number that it has."""
         empty = {"schema": rows.schema.jsonValue(), "keys": self._keys, "parts": {}}
@@ -110,7 +120,8 @@ class KeyedTable:
         """Write `rows` to a new folder, and return the subfolder of each part among them."""
         folder, prefix = f"data/{uuid.uuid4().hex}", f"{_PART}="
         placed = rows.withColumn(_PART, self._part).hint("rebalance", _PART)
-        placed.write.partitionBy(_PART).parquet(f"{self._path}/{folder}")
+        in_order = placed.sortWithinPartitions(_PART, *self._keys)
+        in_order.write.partitionBy(_PART).parquet(f"{self._path}/{folder}")
         names = list_names(self._spark, f"{self._path}/{folder}")
         return {n.removeprefix(prefix): f"{folder}/{n}" for n in names if n.startswith(prefix)}
 
@@ -132,6 +143,13 @@ class KeyedTable:
         return _by_keys(layer(0), later, state["keys"], "left_anti").union(changed)
 
 
+def _within(key: Column, ranges: list[tuple[int, int]]) -> Column:
+    """A filter that Parquet can apply to its pages. It passes null and at least these ranges."""
+    runs = batched(sorted(ranges), len(ranges) // _MAX_KEY_RANGES + 1)
+    covering = (key.between(run[0][0], max(high for _, high in run)) for run in runs)
+    return reduce(operator.or_, covering, key.isNull())
+
+
 def _by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """The `rows` whose keys are, or are not, among those of `others`. Null equals null."""
     listed = others.select(F.struct(*keys).alias("_key"))

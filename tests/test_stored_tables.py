@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flightlag.operators.cleaning import prepare
 from flightlag.plans import upkeep
-from flightlag.session import literal_table
+from flightlag.session import literal_table, temporary_settings
 from flightlag.sources.clean_table import CleanTable
 from flightlag.sources.keyed_table import KeyedTable, id_range
 from flightlag.sources.storage import Journal
@@ -61,6 +61,23 @@ def test_a_merge_writes_its_own_rows_until_the_part_is_compacted(spark, tmp_path
     assert_rows(table.read().groupBy("n").count(), [(1, 99_998), (2, 1), (3, 1)])
 
 
+def test_a_small_merge_reads_a_small_share_of_its_part(spark, tmp_path):
+    def bytes_read():
+        stores = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(store.getBytesRead() for store in stores)
+
+    table = KeyedTable(spark, str(tmp_path), ["key"], id_range("key"))
+    rows = spark.range(1_000_000).selectExpr("id AS key", "xxhash64(id) div 2 AS n")
+    table.merge(rows, add_up)
+    stored, before = sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")), bytes_read()
+    # Hadoop does not count what Parquet reads in its vectored way.
+    with temporary_settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+        for _ in range(2):
+            table.merge(counts(spark, (654_321, 1)), add_up)
+    assert 0.01 * stored < bytes_read() - before < 0.1 * stored
+    assert_rows(table.read().where("n != xxhash64(key) div 2").select("key"), [(654_321,)])
+
+
 def test_a_numbered_batch_is_merged_once(spark, keyed):
     for batch_no in (0, 1, 1, 0):
         keyed.merge(counts(spark, (1, 1), (1, 1)), add_up, batch_no)
