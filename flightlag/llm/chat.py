@@ -26,7 +26,8 @@ from flightlag.session import broadcast_if_small, materialize
 PART_BYTES = 1 << 20
 # What a turn weighs besides its text and role, so that a part of empty turns is bounded too.
 _TURN_BYTES = 100
-_ORDER = ["unnumbered", "turn", "role", "text"]
+_TURN = ["turn", "role", "text"]
+_SORTED_CHARS = 256
 _DIGESTS = (
     "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,"
     " formatted_chars long, n_faults long"
@@ -45,8 +46,9 @@ def format_chats(
 
     A conversation of over `part_bytes` gives several rows, to be read by rising ``part``, and is
     not ``whole``. A turn is never cut, however long. Turns without a number come last, those of
-    one number go by role and text, and a repeated row is a repeated turn. A null role or text is
-    empty, and a row without ``conv_id`` is left out. Other columns are ignored.
+    one number go by role and text, or by a hash if both begin alike for 256 characters, and a
+    repeated row is a repeated turn. A null role or text is empty, and a row without ``conv_id``
+    is left out. Other columns are ignored.
     """
     own, before = F.col("turns"), F.col("before")
     steps = F.transform(own, lambda turn: _step(turn, template))
@@ -132,14 +134,14 @@ def _in_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
     """Each part's ``turns`` in order, the turn ``before`` them, and whether it ``is_last``."""
     rows = turns.where(F.isnotnull("conv_id")).select(
         F.col("conv_id").cast("long"),
-        F.isnull("turn").alias("unnumbered"),
         "turn",
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
     )
     weight = F.octet_length("role").cast("long") + F.octet_length("text") + _TURN_BYTES
     weights = rows.groupBy("conv_id").agg(F.sum(weight).alias("weight"))
     large = materialize(weights.where(F.col("weight") > part_bytes).select("conv_id"))
-    gathered = F.sort_array(F.collect_list(F.struct(*_ORDER))).alias("turns")
+    gathered = F.sort_array(F.transform(F.collect_list(F.struct(_TURN)), _with_place))
+    gathered = gathered["own"].alias("turns")
 
     def as_wholes(small: DataFrame) -> DataFrame:
         alone = {"part": F.lit(0).cast("long"), "whole": F.lit(True), "is_last": F.lit(True)}
@@ -150,14 +152,13 @@ def _in_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
         return as_wholes(rows)
     large = broadcast_if_small(large)
     # Copies of a row get an order too, so that even they can be spread over parts.
-    numbered = rows.join(large, "conv_id", "semi").withColumns(
-        {"weight": weight, "copy": F.monotonically_increasing_id()}
-    )
-    placed = running_totals(materialize(numbered), ["conv_id"], [*_ORDER, "copy"], ["weight"])
+    place = F.struct(_with_place(F.struct(_TURN))["place"], F.monotonically_increasing_id())
+    numbered = rows.join(large, "conv_id", "semi").withColumns({"weight": weight, "place": place})
+    placed = running_totals(materialize(numbered), ["conv_id"], ["place"], ["weight"])
     part = F.call_function("div", F.col("weight_before"), F.lit(part_bytes))
     parts = placed.groupBy("conv_id", part.alias("part"))
     in_order = Window.partitionBy("conv_id").orderBy("part")
-    borders = parts.agg(F.max(F.struct(*_ORDER[:-1])).alias("last")).select(
+    borders = parts.agg(F.max_by(F.struct("turn", "role"), "weight_before").alias("last")).select(
         "conv_id",
         "part",
         F.lit(False).alias("whole"),
@@ -168,6 +169,14 @@ def _in_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
     return as_wholes(rows.join(large, "conv_id", "anti")).unionByName(in_parts)
 
 
+def _with_place(own: Column) -> Column:
+    """A turn behind its key in the order. Spark samples such keys, so they are kept short."""
+    number, *said = (own[name] for name in _TURN)
+    beginnings = (F.left(text, F.lit(_SORTED_CHARS)) for text in said)
+    place = F.struct(number.isNull(), number, *beginnings, F.xxhash64(*said))
+    return F.struct(place.alias("place"), own.alias("own"))
+
+
 def _step(turn: Column, template: Template) -> Column:
     """A turn's number, and the state that it leads to: the number of its speaker."""
     position = F.array_position(F.lit(list(template.roles)), turn["role"])

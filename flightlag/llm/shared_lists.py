@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +28,7 @@ from flightlag.llm.words import run_starts
 _SLACK = 1e-6
 _NEVER = np.iinfo(np.int64).max
 _FIRST_STRIDE, _LONGEST_STRIDE = 64, 2048
+_BLOCK_NUMBERS = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -118,10 +120,14 @@ class SharedLists:
                 self._clusters.append((members, centre, _angles(directions[members], centre).max()))
 
     def walk(self, candidates: pa.RecordBatch) -> None:
-        """Sort a block of candidates for each cluster, and let its members go down that list."""
-        anchors = self._anchors
-        block = _Vectors.of(candidates, anchors.values.shape[1])
-        directions = _unit(block.values)
+        """Sort each block of candidates for each cluster, and let its members go down that list."""
+        width = self._anchors.values.shape[1]
+        n_rows = _BLOCK_NUMBERS // width + 1
+        for start in range(0, len(candidates), n_rows):
+            self._walk_block(_Vectors.of(candidates[start : start + n_rows], width))
+
+    def _walk_block(self, block: "_Vectors") -> None:
+        anchors, directions = self._anchors, _unit(block.values)
         for walking, centre, radius in self._clusters:
             own = block.labels == anchors.labels[walking[0]] if self._same_label else slice(None)
             least_angle = np.maximum(_angles(directions[own], centre) - radius, 0)
@@ -182,7 +188,7 @@ class _Vectors:
     @classmethod
     def of(cls, rows: pa.RecordBatch, width: int | None = None) -> "_Vectors":
         """With all vectors cut or filled with zeros to `width`, by default that of the longest."""
-        values = _padded(rows["vector"], 0, width or 0)[:, :width]
+        values = _padded(pc.list_slice(rows["vector"], 0, width), 0, width or 1)
         ids, labels = rows["vec_id"].to_numpy(), rows["label"].to_numpy()
         return cls(ids, labels, values, np.linalg.norm(values, axis=1))
 

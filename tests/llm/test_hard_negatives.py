@@ -62,7 +62,7 @@ def test_both_ends_of_the_band_count(spark):
 
 
 def test_untidy_and_empty_tables(spark):
-    rows = [(0, [1.0], "a"), (1, [1.0], "a"), (2, [0.5], "b")]
+    rows = [(0, [1.0], "a"), (1, [1.0] * 300_000, "a"), (2, [0.5], "b")]
     table = spark.createDataFrame([*rows, *rows, (None, [0.6], "b"), (2, [0.4], "b")], EMBEDDINGS)
     table = table.withColumns(dict.fromkeys(["vector", "bands", "rank", "tile"], F.lit("other")))
     assert_rows(mine_hard_negatives(table, F.lit(True)), all_pairs(rows, 1))
@@ -77,7 +77,8 @@ def test_members_of_tight_clusters_stop_early_and_miss_nothing():
     ids = np.arange(len(vectors))
     rows = pa.record_batch({"vec_id": ids, "label": ids, "vector": list(vectors)})
     bands = pa.array([[{"low": 0, "high": 2**40}]] * 1_000)
-    lists = SharedLists(rows[:1_000].append_column("bands", bands), 10, False, Tiling(cluster_size=16))
+    anchors = rows[:1_000].append_column("bands", bands)
+    lists = SharedLists(anchors, 10, same_label=False, tiling=Tiling(cluster_size=16))
     lists.walk(rows[:10_000])
     lists.walk(rows[10_000:])
     scores = vectors[:1_000] @ vectors.T
