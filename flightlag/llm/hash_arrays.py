@@ -135,7 +135,7 @@ class FileWriter:
                 self._stream.write(file.read_at(min(_COPY_BYTES, body - start), start))
 
     def finish(self) -> None:
-        """Write the contents, with an empty shard that stands for all later ones, and their size."""
+        """Write the contents, with an empty shard for all later ones, and their size."""
         n_rows = max(self._contents) - self.first_shard + 2
         contents = np.zeros((_SIZES + _ARRAYS, n_rows), "<i8")
         for shard, row in self._contents.items():

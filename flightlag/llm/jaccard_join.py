@@ -100,7 +100,8 @@ def _with_representatives(texts: DataFrame, shingle_words: int) -> DataFrame:
 
     digests = materialize(map_chunks(texts, digest, "doc_id long, size long, a long, b long"))
     filled = digests.where(F.col("size") > 0)
-    firsts = filled.groupBy("a", "b").agg(F.min("doc_id").alias("original"), F.count("*").alias("n"))
+    original = F.min("doc_id").alias("original")
+    firsts = filled.groupBy("a", "b").agg(original, F.count("*").alias("n"))
     copied = join_totals(filled, firsts, ["a", "b"], "n").select("doc_id", "size", "original")
     empty = digests.where(F.col("size") == 0).select("doc_id", "size", "doc_id")
     return materialize(copied.union(empty))

@@ -63,7 +63,7 @@ def test_rows_with_one_id_and_text_are_decided_by_their_other_columns(spark, sou
 
 
 def test_documents_that_are_not_listed_pass_by_the_join(spark):
-    docs = corpus(spark, ["ka"] * 2000).selectExpr("text", "int(doc_id)", "1 AS _word", "2 AS _bits")
+    docs = spark.range(2000).selectExpr("'ka' AS text", "int(id) doc_id", "1 _word", "2 _bits")
     listed = spark.range(0, 2000, 100).toDF("doc_id")
     suspected, others = (by_id(part, "text").keys() for part in split_by_ids(docs, listed))
     assert suspected >= set(range(0, 2000, 100)) and len(suspected) < 25

@@ -23,7 +23,7 @@ def test_bundles_hold_any_numbers_and_strings(with_strings):
 
 @pytest.mark.parametrize(("n_shards", "hops"), [(1, 1), (200, 1), (200_000, 2), (20_000_000, 3)])
 def test_a_chunk_makes_few_bundles_for_any_number_of_shards(n_shards, hops):
-    exchange, shard = Exchange(n_shards, 100), np.random.default_rng(2).integers(n_shards, size=2000)
+    exchange, shard = Exchange(n_shards, 100), np.random.default_rng(2).integers(0, n_shards, 2000)
     rows = exchange.send(Records(shard, np.stack([shard])))
     assert len(rows) <= FAN_OUT and len(exchange.spans) == hops
     for hop in range(hops - 1):
