@@ -163,7 +163,7 @@ def test_an_export_leaves_nothing_of_the_one_before(spark, tmp_path):
 
 @pytest.mark.parametrize("layout", [{}, {"single_file": True}, {"partition_by": ["day", "a.b"]}])
 def test_any_header_name_survives_a_round_trip(spark, tmp_path, layout):
-    names = ["#id", "of_day", "OF__day", "day", "of_course", "a.b", "`x`", ' "y", z ', "é\nß", "_c9"]
+    names = ["#id", "of_day", "OF__day", "day", "of_note", "a.b", "`x`", ' "y", z ', "é\nß", "_c9"]
     rows = [tuple(f"{row}:{at}" for at in range(len(names))) for row in "ab"]
     write_csv(spark.createDataFrame(rows).toDF(*names), str(tmp_path / "out"), **layout)
     read = read_csv(spark, str(tmp_path / "out"))

@@ -18,8 +18,8 @@ def estimated(spark, tables):
 def test_estimates_beat_the_departure_delay_and_ranges_hold_four_in_five(estimated):
     rows = estimated.toPandas()
     assert rows.estimate.between(rows.low, rows.high).all()
-    error, plain_error = ((rows.arr_delay - x).abs().mean() for x in (rows.estimate, rows.dep_delay))
-    assert error < 0.9 * plain_error
+    errors = rows[["estimate", "dep_delay"]].sub(rows.arr_delay, axis=0).abs().mean()
+    assert errors.estimate < 0.9 * errors.dep_delay
     assert 0.73 <= rows.arr_delay.between(rows.low, rows.high).mean() <= 0.87
     assert (rows.high - rows.low).mean() <= 35
 
