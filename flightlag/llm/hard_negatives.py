@@ -43,8 +43,9 @@ def mine_hard_negatives(
     """
     if min(n_positives, n_negatives) < 1 or not 0 <= band[0] <= band[1] <= 1:
         raise ValueError("counts must be positive, and the band must lie between 0 and 1")
-    rows = identified(embeddings, "vec_id", "embedding")
-    anchors, candidates = _quantised(rows.where(is_anchor), scale), _quantised(rows, scale)
+    rows = embeddings.select("vec_id", "embedding", "label", is_anchor.alias("is_anchor"))
+    rows = identified(rows, "vec_id", "embedding")
+    anchors, candidates = _quantised(rows.where("is_anchor"), scale), _quantised(rows, scale)
 
     any_score = F.array(_band(F.lit(-_MAX_SCORE), F.lit(_MAX_SCORE)))
     nearest = search(anchors.withColumn("bands", any_score), candidates, n_positives, True, tiling)

@@ -73,9 +73,9 @@ def fit_quality(
 ) -> QualityModel:
     """Learn from a sample of at most `max_examples` labelled documents; see `labelled_sample`.
 
-    The whole texts of one half make the dictionaries. The driver holds those, so it takes fewer
-    of them if they would pass `max_bytes`. The other half are scored, to fit the curve. Without
-    examples every text gets 0.5.
+    The whole texts of one half make the dictionaries. Spark's driver holds those, so it takes
+    fewer of them if they would pass `max_bytes`. The other half are scored, to fit the curve.
+    Without examples every text gets 0.5.
     """
     examples = labelled_sample(docs, labels, label, max_examples)
     for_dictionaries = F.xxhash64("text") > 0

@@ -89,7 +89,7 @@ def fit_toxicity(
     """Learn from a sample of at most `max_examples` labelled documents; see `labelled_sample`.
 
     Spark picks at most `max_cues` candidate words and stems and reduces each example to its
-    sentences that hold one, at four bytes a cue. Only those reach the optimiser on the driver,
+    sentences that hold one, at four bytes a cue. Only those reach the optimiser on Spark's driver,
     which takes fewer examples if they would pass `max_bytes`.
 
     A cue's L1 penalty is the cube of `doubt` over its evidence, so chance associations get no

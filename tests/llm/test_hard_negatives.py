@@ -65,7 +65,7 @@ def test_untidy_and_empty_tables(spark):
     rows = [(0, [1.0], "a"), (1, [1.0] * 300_000, "a"), (2, [0.5], "b")]
     table = spark.createDataFrame([*rows, *rows, (None, [0.6], "b"), (2, [0.4], "b")], EMBEDDINGS)
     table = table.withColumns(dict.fromkeys(["vector", "bands", "rank", "tile"], F.lit("other")))
-    assert_rows(mine_hard_negatives(table, F.lit(True)), all_pairs(rows, 1))
+    assert_rows(mine_hard_negatives(table, table.tile == "other"), all_pairs(rows, 1))
     assert mine_hard_negatives(table, F.lit(False)).isEmpty()
     assert mine_hard_negatives(table.where("false"), F.lit(True)).isEmpty()
 

@@ -4,15 +4,22 @@ import pytest
 
 from flightlag.llm import queries
 from tests.comparing import assert_rows, rows_of
+from tests.llm.texts import fan_out
 from tests.test_losses import repeated_losses
 
 
 @pytest.mark.parametrize(
     "query",
-    [queries.deduplicated_passages, queries.benchmark_overlap, queries.packed_pieces],
+    [
+        queries.deduplicated_passages,
+        queries.benchmark_overlap,
+        queries.packed_pieces,
+        queries.language_model_scores,
+        queries.collocations,
+    ],
     ids=lambda query: query.__name__,
 )
 def test_results_are_unaffected(spark, small_tables, query):
     undisturbed = rows_of(query(spark, small_tables))
-    with repeated_losses(spark, seconds_apart=2.0):
+    with fan_out(spark, 3), repeated_losses(spark, seconds_apart=2.0):
         assert_rows(query(spark, small_tables), undisturbed)
