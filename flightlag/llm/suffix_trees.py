@@ -13,7 +13,7 @@ the plan small at any size of corpus, and changes no count: leaves travel and ar
 
 import functools
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +22,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlag.llm.bundles import Records
-from flightlag.llm.corpus import map_chunks, shuffle_partitions, total_bytes, utf8
+from flightlag.llm.corpus import (
+    map_chunks,
+    ship_package,
+    shuffle_partitions,
+    slices,
+    total_bytes,
+    utf8,
+)
 from flightlag.llm.exchange import BUNDLES, Exchange, shard_of
-from flightlag.llm.words import GOLDEN, NOT_SPACE, Words, mix
+from flightlag.llm.words import GOLDEN, NOT_SPACE, Words, bounds_of, mix
 
 MEMORY_BUDGET = 128 << 20
 UNKNOWN_LANGUAGE = "und"
@@ -91,72 +98,84 @@ class PrefixGroups:
     `loads` has a row for each length of prefix that was weighed, with the bytes of every bucket.
     Buckets of up to `limit` are laid end to end, and a group is those that start within one
     stretch of `limit`, so it weighs less than twice that. The prefixes of a heavier bucket are
-    extended, or at the full `depth`, where each is a single leaf, dealt out over its stretches.
+    extended. Those that outlast all rows are dealt out over further groups by their hashes.
     """
 
-    depth: int
     limit: int
     loads: np.ndarray
 
-    @functools.cached_property
-    def extended(self) -> np.ndarray:
-        """For each bucket, whether its prefixes get another word."""
-        return (self.loads > self.limit) & (np.arange(len(self.loads))[:, None] < self.depth - 1)
-
-    @functools.cached_property
-    def _starts(self) -> np.ndarray:
-        laid = self.loads * ~self.extended
-        return laid.cumsum().reshape(laid.shape) - laid
+    @property
+    def unplaced(self) -> int:
+        """The bytes of the suffixes whose prefixes outlast all rows."""
+        return int(self.loads[-1:].sum(where=self.loads[-1:] > self.limit))
 
     @property
     def count(self) -> int:
         """The number of groups."""
-        return int(self.loads[0].sum()) // self.limit + 1
+        return int(self.loads[:1].sum()) // self.limit + 1
+
+    @functools.cached_property
+    def _bounds(self) -> np.ndarray:
+        return bounds_of(self.loads * (self.loads <= self.limit))
 
     def place(self, prefixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each suffix's group and the words of its prefix; zeros if that is yet to be weighed."""
-        group, n_words = np.zeros((2, prefixes.shape[1]), np.int64)
-        pending = np.arange(len(group))
+        """Each suffix's group, and how many words the prefix has that puts it there."""
+        (n_levels, n_buckets), pending = self.loads.shape, np.arange(prefixes.shape[1])
+        start, n_words = np.empty_like(pending), np.full_like(pending, n_levels + 1)
         for level, loads in enumerate(self.loads):
-            bucket = shard_of(prefixes[level, pending], len(loads))
-            further = self.extended[level, bucket]
-            own, bucket, pending = pending[~further], bucket[~further], pending[further]
-            within = (prefixes[level, own] & 0xFFFFFFFF) / 2**32 * loads[bucket]
-            within = within.astype(np.int64) * (loads[bucket] > self.limit)
-            group[own] = (self._starts[level, bucket] + within) // self.limit
-            n_words[own] = level + 1
-        return group, n_words
+            bucket = shard_of(prefixes[level, pending], n_buckets)
+            fits = loads[bucket] <= self.limit
+            own, pending = pending[fits], pending[~fits]
+            start[own], n_words[own] = self._bounds[level * n_buckets + bucket[fits]], level + 1
+        start[pending] = self._bounds[-1] + prefixes[-1, pending] / 2**64 * self.unplaced
+        return start // self.limit, np.minimum(n_words, len(prefixes))
 
 
 def group_prefixes(texts: DataFrame, depth: int, memory_budget: int) -> PrefixGroups:
-    """Weigh ever longer prefixes, with a pass over the texts for each length that is needed."""
-    spark, limit = texts.sparkSession, max(memory_budget // 2, 1)
+    """Weigh ever longer prefixes, with a pass over the texts for each length that is needed.
+
+    One of the full `depth` needs no weighing: however often it occurs, it is a single leaf.
+    """
+    n_tasks, limit = shuffle_partitions(texts.sparkSession), max(memory_budget // 2, 1)
     # A word of about six bytes starts a suffix.
     expected = total_bytes(texts) * (depth + (depth + 1) * _LEVEL_BYTES / 6)
-    n_groups = max(math.ceil(expected / limit), shuffle_partitions(spark))
-    n_buckets = min(_BUCKETS_PER_GROUP * n_groups, _MAX_BUCKETS)
-    groups = PrefixGroups(depth, limit, np.zeros((0, n_buckets), np.int64))
-    while not len(groups.loads) or groups.extended[-1].any():
-        loads = np.vstack([groups.loads, _weigh_next_level(texts, groups)])
+    n_buckets = min(_BUCKETS_PER_GROUP * max(math.ceil(expected / limit), n_tasks), _MAX_BUCKETS)
+    groups = PrefixGroups(limit, np.zeros((0, n_buckets), np.int64))
+    while not len(groups.loads) or groups.unplaced and len(groups.loads) < depth - 1:
+        loads = np.vstack([groups.loads, _weigh_next_level(texts, depth, groups)])
         # A small corpus gets smaller groups than it must, so that every task has one.
-        even_share = int(loads[0].sum()) // shuffle_partitions(spark) + 1
-        groups = replace(groups, limit=min(limit, even_share), loads=loads)
+        groups = PrefixGroups(min(limit, int(loads[0].sum()) // n_tasks + 1), loads)
     return groups
 
 
-def _weigh_next_level(texts: DataFrame, groups: PrefixGroups) -> np.ndarray:
-    (level, n_buckets), depth = groups.loads.shape, groups.depth
-    shared = texts.sparkSession.sparkContext.broadcast(groups)
+def _weigh_next_level(texts: DataFrame, depth: int, groups: PrefixGroups) -> np.ndarray:
+    spark, (level, n_buckets) = texts.sparkSession, groups.loads.shape
+    exchange = Exchange.to_shards(spark, n_buckets // _BUCKETS_PER_GROUP)
+    shared = spark.sparkContext.broadcast(groups)
 
-    def weigh(chunk):
-        suffixes = _Suffixes.of(chunk, depth)
-        pending = shared.value.place(suffixes.prefixes)[1] == 0
-        bucket = shard_of(suffixes.prefixes[level, pending], n_buckets)
-        loads = np.bincount(bucket, suffixes.weights()[pending]).astype(np.int64)
-        return pa.record_batch({"bucket": np.flatnonzero(loads), "load": loads[loads > 0]})
+    def weigh(batches):
+        loads = np.zeros(n_buckets, np.int64)
+        for chunk in (batch[run] for batch in batches for run in slices(batch["text"])):
+            suffixes = _Suffixes.of(chunk, depth)
+            pending = shared.value.place(suffixes.prefixes)[1] > level
+            bucket = shard_of(suffixes.prefixes[level, pending], n_buckets)
+            np.add.at(loads, bucket, suffixes.weights()[pending])
+        bucket = np.flatnonzero(loads)
+        yield exchange.send(as_records(bucket, loads[bucket]))
+
+    def as_records(bucket: np.ndarray, loads: np.ndarray) -> Records:
+        return Records(bucket // _BUCKETS_PER_GROUP, np.stack([bucket, loads.astype(np.int64)]))
+
+    def add_up(records: Records) -> Records:
+        bucket, number = np.unique(records.numbers[0], return_inverse=True)
+        return as_records(bucket, np.bincount(number, records.numbers[1]))
+
+    def as_rows(records: Records) -> pa.RecordBatch:
+        return pa.record_batch(list(add_up(records).numbers), ["bucket", "load"])
 
-    weighed = map_chunks(texts, weigh, "bucket long, load long")
-    summed = weighed.groupBy("bucket").agg(F.sum("load").alias("load")).toArrow()
+    ship_package(spark)
+    bundles = texts.mapInArrow(weigh, BUNDLES)
+    summed = exchange.map_shards(bundles, add_up, as_rows, "bucket long, load long").toArrow()
     loads = np.zeros(n_buckets, np.int64)
     loads[summed["bucket"].to_numpy()] = summed["load"].to_numpy()
     return loads
