@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from flightlag.llm.chat_templates import BRACKETS, Role, Template, literal
 from flightlag.llm.corpus import ship_package
+from flightlag.operators.lookups import probably_among
 from flightlag.operators.ordering import running_totals
-from flightlag.session import broadcast_if_small, materialize
+from flightlag.session import materialize
 
 PART_BYTES = 1 << 20
 # What a turn weighs besides its text and role, so that a part of empty turns is bounded too.
@@ -44,19 +45,15 @@ def format_chats(
     machine refuses, that has no number or that of the turn before, or that ends the conversation
     too early; see `drop_faulty`.
 
-    A conversation of over `part_bytes` gives several rows, to be read by rising ``part``, and is
-    not ``whole``. A turn is never cut, however long. Turns without a number come last, those of
-    one number go by role and text, or by a hash if both begin alike for 256 characters, and a
-    repeated row is a repeated turn. A null role or text is empty, and a row without ``conv_id``
-    is left out. Other columns are ignored.
+    A conversation of over `part_bytes` may give several rows, which are not ``whole`` and are to
+    be read by rising ``part``. A turn is never cut, however long. Turns without a number come
+    last, those of one number go by role and text, or by a hash if both begin alike for 256
+    characters, and a repeated row is a repeated turn. A null role or text is empty, and a row
+    without ``conv_id`` is left out. Other columns are ignored.
     """
     own, before = F.col("turns"), F.col("before")
     steps = F.transform(own, lambda turn: _step(turn, template))
-    first = F.struct(
-        F.when(F.lit(False), own[0]["turn"]).alias("turn"),
-        F.lit(len(template.speakers)).alias("state"),
-    )
-    entry = F.when(before.isNull(), first).otherwise(_step(before, template))
+    entry = _step(before, template)
     stepped = _in_parts(turns, part_bytes).withColumns({"steps": steps, "entry": entry})
 
     start = F.array(_segment(F.lit(template.start), F.lit(False)))
@@ -143,30 +140,32 @@ def _in_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
     gathered = F.sort_array(F.transform(F.collect_list(F.struct(_TURN)), _with_place))
     gathered = gathered["own"].alias("turns")
 
-    def as_wholes(small: DataFrame) -> DataFrame:
+    def as_wholes(some: DataFrame) -> DataFrame:
         alone = {"part": F.lit(0).cast("long"), "whole": F.lit(True), "is_last": F.lit(True)}
         nothing = F.when(F.lit(False), F.col("turns")[0].dropFields("text"))
-        return small.groupBy("conv_id").agg(gathered).withColumns(alone | {"before": nothing})
+        return some.groupBy("conv_id").agg(gathered).withColumns(alone | {"before": nothing})
 
     if large.isEmpty():
         return as_wholes(rows)
-    large = broadcast_if_small(large)
+    # A small conversation that is taken for a large one still comes out as a single part.
+    to_cut, small = (probably_among(rows, large, "conv_id", rest) for rest in (False, True))
     # Copies of a row get an order too, so that even they can be spread over parts.
     place = F.struct(_with_place(F.struct(_TURN))["place"], F.monotonically_increasing_id())
-    numbered = rows.join(large, "conv_id", "semi").withColumns({"weight": weight, "place": place})
+    numbered = to_cut.withColumns({"weight": weight, "place": place})
     placed = running_totals(materialize(numbered), ["conv_id"], ["place"], ["weight"])
     part = F.call_function("div", F.col("weight_before"), F.lit(part_bytes))
     parts = placed.groupBy("conv_id", part.alias("part"))
     in_order = Window.partitionBy("conv_id").orderBy("part")
+    before, is_last = F.lag("last").over(in_order), F.lead("part").over(in_order).isNull()
     borders = parts.agg(F.max_by(F.struct("turn", "role"), "weight_before").alias("last")).select(
         "conv_id",
         "part",
-        F.lit(False).alias("whole"),
-        F.lead("part").over(in_order).isNull().alias("is_last"),
-        F.lag("last").over(in_order).alias("before"),
+        (before.isNull() & is_last).alias("whole"),
+        is_last.alias("is_last"),
+        before.alias("before"),
     )
     in_parts = parts.agg(gathered).join(borders, ["conv_id", "part"])
-    return as_wholes(rows.join(large, "conv_id", "anti")).unionByName(in_parts)
+    return as_wholes(small).unionByName(in_parts)
 
 
 def _with_place(own: Column) -> Column:
@@ -178,10 +177,11 @@ def _with_place(own: Column) -> Column:
 
 
 def _step(turn: Column, template: Template) -> Column:
-    """A turn's number, and the state that it leads to: the number of its speaker."""
+    """A turn's number, and the state that it leads to. No turn leads to the start."""
     position = F.array_position(F.lit(list(template.roles)), turn["role"])
-    state = F.pmod(position - 1, F.lit(len(template.speakers))).cast("int")
-    return F.struct(turn["turn"].alias("turn"), state.alias("state"))
+    n_speakers = F.lit(len(template.speakers))
+    state = F.when(turn.isNull(), n_speakers).otherwise(F.pmod(position - 1, n_speakers))
+    return F.struct(turn["turn"].alias("turn"), state.cast("int").alias("state"))
 
 
 def _of_speaker(template: Template, state: Column, fact: Callable[[Role], object]) -> Column:

@@ -12,7 +12,7 @@ from flightlag.llm.components import LINKS, components
 from flightlag.llm.corpus import identified, split_by_ids, without
 from flightlag.llm.sieve import Sieve
 from flightlag.llm.words import NOT_SPACE, Words, window_minima
-from tests.llm.texts import DOCUMENTS, between_spaces, by_id, corpus
+from tests.llm.texts import DOCUMENTS, between_spaces, by_id
 
 
 @given(st.lists(st.text("ab \n\0é", max_size=90), min_size=1, max_size=5))
