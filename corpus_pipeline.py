@@ -8,6 +8,9 @@ share an id count once. A null or empty text is clean, like no other, and packed
 token. A very long text is judged whole. An empty table stays empty.
 """
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +27,28 @@ from flightlag.session import materialize, scratch_folder
 from flightlag.sources.tables import read_table
 
 NEAR_COPIES = {"shingle_words": 5, "threshold": 0.8}
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """Have the session hand `BATCH_BYTES` at a time to Python, unless it has a size of its own.
+
+    The operators work on a few MB at a time. Spark's 64 MB only grow buffers outside the heap,
+    on both sides, which executors then keep through all later stages.
+    """
+
+    @functools.wraps(stage)
+    def configured(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        if spark.conf.get(BATCH_SETTING, None) is None:
+            spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+        return stage(spark, docs, sf_dir)
+
+    return configured
 
 
+@_in_small_batches
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn toxicity from the labelled documents, and drop all that are likelier toxic than not."""
     docs = identified(docs)
@@ -33,6 +56,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return _unwrapped(scored.where(F.col("toxicity") < TOXIC_FROM), docs.columns)
 
 
+@_in_small_batches
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out lines that repeat an earlier one, and drop the documents that had no others.
 
@@ -47,11 +71,13 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return _unwrapped(kept, docs.columns, n_chars=F.length("text").cast("long"))
 
 
+@_in_small_batches
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group that is linked by 80% of its five-word shingles."""
     return drop_near_duplicates(docs, **NEAR_COPIES)
 
 
+@_in_small_batches
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that share ten consecutive words with a benchmark item.
 
@@ -60,6 +86,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
+@_in_small_batches
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and place their pieces in sequences of 2,048 tokens."""
     return pack_documents(docs)
