@@ -176,7 +176,7 @@ def _near_copies(suspects: DataFrame, max_edits: int) -> DataFrame:
     expected = suspects.agg(F.sum(per_line)).first()[0] or 0
     as_bytes = suspects.withColumn("text", F.col("text").cast("binary"))
     # A character makes a record, so chunks are smaller than where a word does.
-    chunk_bytes = 1 << (19 if max_edits == 1 else 13)
+    chunk_bytes = 1 << (18 if max_edits == 1 else 12)
     shared = materialize(
         records_with_shared_keys(
             as_bytes, variants_of, ["variant", "gaps", *_PLACE], expected, chunk_bytes
