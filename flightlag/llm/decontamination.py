@@ -2,8 +2,12 @@
 
 Of the k-grams that start within any `window` consecutive words, winnowing keeps the one with the
 least hash. Two texts that share a window therefore share the fingerprint chosen in it. Training
-and test fingerprints are joined, and each hit is extended word by word in both directions, which
+and test fingerprints are joined, and each hit is extended to the windows that chose it, which
 finds exactly the words that lie in shared windows (Schleimer, Wilkerson and Aiken, 2003).
+
+The items of a benchmark often follow one template, so that a k-gram has thousands of different
+surroundings there. A hit is not tried against them one by one: its extensions are looked up by
+their words. So the work grows with the hits, and not with hits times items.
 """
 
 from collections.abc import Sequence
@@ -14,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlag.llm.corpus import identified, lists, map_chunks, texts_of, utf8, without
+from flightlag.llm.hot_groups import join_totals
 from flightlag.llm.sieve import Sieve
 from flightlag.llm.words import (
     ALPHANUMERIC,
@@ -26,11 +31,9 @@ from flightlag.llm.words import (
 )
 from flightlag.session import materialize
 
-# A fingerprint with its own words and its neighbours, the nearest first on either side.
-_PRINTS = (
-    "array<struct<fingerprint long, position long, span long,"
-    " before array<binary>, gram array<binary>, after array<binary>>>"
-)
+# A fingerprint with the run of windows that chose it: where that starts, and all of its words.
+_PRINTS = "array<struct<fingerprint long, position long, span long, words array<binary>>>"
+_EXTENSION = ["fingerprint", "window"]
 
 
 def find_contamination(
@@ -45,26 +48,29 @@ def find_contamination(
     Returns ``doc_id``, ``n_words``, ``n_hit``, the hit ``spans`` (``start`` and exclusive
     ``end``, in words) and the ``item_ids`` met, as sorted strings. Documents are `identified`
     and their other columns dropped. Null and empty texts have no words on either side. An item
-    without an id still hits, but is not listed; repeated items count once.
+    without an id still hits, but is not listed; repeated items count once. A very long text is
+    winnowed by one task, and only its fingerprints that the benchmark may have are shuffled.
     """
     if not 1 <= gram <= window:
         raise ValueError("gram must lie between 1 and window")
-    items = _item_fingerprints(benchmark, window, gram)
+    items = _item_windows(benchmark, window, gram)
     spans = [row.span for row in items.select("span").distinct().collect()]
-    sieve = docs.sparkSession.sparkContext.broadcast(Sieve.of(items.select("fingerprint")))
+    known = materialize(items.select("fingerprint").distinct())
+    sieve = docs.sparkSession.sparkContext.broadcast(Sieve.of(known))
 
     def fingerprint(chunk):
         words = Words.split(chunk["text"], ALPHANUMERIC, lower=True)
         hashes = words.hashes()
         chosen = [_winnow(words, hashes, span, gram, sieve.value) for span in spans]
-        prints = _with_context(words, chosen, gram)
+        prints = _with_words(words, chosen)
         return pa.record_batch(
             {"doc_id": chunk["doc_id"], "n_words": words.counts, "prints": prints}
         )
 
     schema = f"doc_id long, n_words long, prints {_PRINTS}"
     scanned = materialize(map_chunks(texts_of(identified(docs)), fingerprint, schema))
-    found = _extended_hits(scanned.select("doc_id", F.inline("prints")), items)
+    hits = scanned.select("doc_id", F.inline("prints")).join(known, "fingerprint", "semi")
+    found = _per_document(_extended(hits), items)
     hit = F.coalesce("hit", F.array())
     return (
         scanned.select("doc_id", "n_words")
@@ -86,8 +92,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> Data
     return without(docs, hit)
 
 
-def _item_fingerprints(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
-    """Each distinct fingerprint in context, with the items that have it."""
+def _item_windows(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
+    """Each distinct window with its fingerprint, its ``item_ids`` and their digest, ``owners``."""
 
     def fingerprint(chunk):
         words = Words.split(chunk["text"], ALPHANUMERIC, lower=True)
@@ -96,72 +102,76 @@ def _item_fingerprints(benchmark: DataFrame, window: int, gram: int) -> DataFram
         for span in np.unique(span_of_text[span_of_text > 0]):
             prints = _winnow(words, hashes, int(span), gram)
             chosen.append(prints[:, span_of_text[words.text_of(prints[1])] == span])
-        prints = _with_context(words, chosen, gram)
+        prints = _with_words(words, chosen)
         return pa.record_batch({"item_id": chunk["item_id"], "prints": prints})
 
     texts = benchmark.select(F.col("item_id").cast("string"), utf8("text").alias("text"))
     prints = map_chunks(texts, fingerprint, f"item_id string, prints {_PRINTS}")
     return materialize(
-        prints.select("item_id", F.inline("prints"))
-        .groupBy("fingerprint", "span", "gram", "before", "after")
-        .agg(F.collect_set("item_id").alias("item_ids"))
+        _extended(prints.select("item_id", F.inline("prints")))
+        .groupBy(*_EXTENSION, "span")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        .withColumn("owners", F.unhex(F.sha2(F.to_json("item_ids"), 256)))
     )
 
 
 def _winnow(
     words: Words, hashes: np.ndarray, span: int, gram: int, sieve: Sieve | None = None
 ) -> np.ndarray:
-    """Rows of fingerprint, word and span for the least k-gram of every `span` words."""
-    size = min(gram, span)
+    """Rows of fingerprint, first word, words and span for the runs with one least k-gram."""
+    size, starts = min(gram, span), words.windows(span)
     grams = gram_hashes(hashes, size)
-    chosen = window_minima(grams, span - size + 1)[words.windows(span)]
-    chosen = chosen[run_starts(chosen)]
-    fingerprints = grams[chosen].view(np.int64) + span
-    prints = np.stack([fingerprints, chosen, np.full(len(chosen), span)])
+    chosen = window_minima(grams, span - size + 1)[starts]
+    first = np.flatnonzero(run_starts(chosen))
+    fingerprints = grams[chosen[first]].view(np.int64) + span
+    n_words = np.diff(first, append=len(chosen)) + span - 1
+    prints = np.stack([fingerprints, starts[first], n_words, np.full(len(first), span)])
     return prints if sieve is None else prints[:, sieve.passes(fingerprints)]
 
 
-def _with_context(words: Words, chosen: Sequence[np.ndarray], gram: int) -> pa.ListArray:
-    """The fingerprints of each text as `_PRINTS`, with all words that a window around one has."""
-    prints = np.concatenate([np.empty((3, 0), np.int64), *chosen], axis=1)
-    fingerprints, word, span = prints[:, np.argsort(prints[1], kind="stable")]
-    text, size = words.text_of(word), np.minimum(span, gram)
-    position = word - words.bounds[text]
-    n_before = np.minimum(span - size, position)
-    n_after = np.minimum(span - size, words.bounds[text + 1] - word - size)
+def _with_words(words: Words, chosen: Sequence[np.ndarray]) -> pa.ListArray:
+    """The fingerprints of each text as `_PRINTS`."""
+    prints = np.concatenate([np.empty((4, 0), np.int64), *chosen], axis=1)
+    fingerprints, first, n_words, span = prints[:, np.argsort(prints[1], kind="stable")]
     fields = {
         "fingerprint": fingerprints,
-        "position": position,
+        "position": first - words.bounds[words.text_of(first)],
         "span": span,
-        "before": lists(bounds_of(n_before), words.take(-ranges(1 - word, n_before))),
-        "gram": lists(bounds_of(size), words.take(ranges(word, size))),
-        "after": lists(bounds_of(n_after), words.take(ranges(word + size, n_after))),
+        "words": lists(bounds_of(n_words), words.take(ranges(first, n_words))),
     }
     rows = pa.StructArray.from_arrays(list(fields.values()), list(fields))
-    return lists(np.searchsorted(word, words.bounds), rows)
+    return lists(np.searchsorted(first, words.bounds), rows)
 
 
-def _extended_hits(prints: DataFrame, items: DataFrame) -> DataFrame:
-    """Per document with a shared window, the sorted positions ``hit`` and the ``item_ids``."""
+def _extended(prints: DataFrame) -> DataFrame:
+    """A row for each ``window`` that chose a fingerprint, with the ``position`` of that window."""
+    shift, span = F.col("shift"), F.col("span").cast("int")
+    shifted = prints.withColumn("shift", F.explode(F.sequence(F.lit(0), F.size("words") - span)))
+    window = {"window": F.slice("words", shift + 1, span), "position": F.col("position") + shift}
+    return shifted.withColumns(window).drop("words", "shift")
 
-    def agreeing(side: str) -> Column:
-        same = F.zip_with(side, f"item_{side}", lambda a, b: F.coalesce(a == b, F.lit(False)))
-        return F.array_position(F.array_append(same, False), False) - 1
+
+def _per_document(extensions: DataFrame, items: DataFrame) -> DataFrame:
+    """Per document with a shared window, the sorted positions ``hit`` and the ``item_ids``.
+
+    All windows of a template belong to the same long list of items, which a document gets once.
+    """
 
     def union_of(arrays: Column) -> Column:
-        return F.array_sort(F.array_distinct(F.flatten(F.collect_set(arrays))))
+        return F.sort_array(F.array_distinct(F.flatten(F.collect_list(arrays))))
 
-    items = items.withColumnsRenamed({"before": "item_before", "after": "item_after"})
-    first = F.col("position") - agreeing("before")
-    last = F.col("position") + F.size("gram") + agreeing("after") - 1
+    covered = F.sequence("position", F.col("position") + F.col("span") - 1)
+    shared = materialize(
+        extensions.join(items.select(*_EXTENSION, "owners"), _EXTENSION)
+        .groupBy("doc_id", "owners")
+        .agg(union_of(covered).alias("hit"))
+    )
+    listed = items.groupBy("owners").agg(F.first("item_ids").alias("item_ids"))
+    met = listed.join(shared.groupBy("owners").count(), "owners")
     return (
-        prints.join(items, ["fingerprint", "span", "gram"])
-        .where(last - first + 1 >= F.col("span"))
+        join_totals(shared, met, ["owners"], "count")
         .groupBy("doc_id")
-        .agg(
-            union_of(F.sequence(first, last)).alias("hit"),
-            union_of(F.col("item_ids")).alias("item_ids"),
-        )
+        .agg(union_of(F.col("hit")).alias("hit"), union_of(F.col("item_ids")).alias("item_ids"))
     )
 
 

@@ -53,6 +53,20 @@ def test_exactly_the_words_of_shared_windows_are_hit(spark, window, gram):
         assert n_hit == len(hit)
 
 
+def test_items_of_one_template_are_told_apart(spark):
+    rng = random.Random(4)
+    phrase, instruction = prose(rng, 9), prose(rng, 14)
+    items = [(at, f"{prose(rng, 4)} {phrase} {prose(rng, 4)}") for at in range(60)]
+    items += [(at, f"{instruction} {prose(rng, 6)}") for at in range(60, 120)]
+    texts = [f"{prose(rng, 5)} {shared} {prose(rng, 5)}" for shared in (phrase, instruction) * 150]
+    texts += [items[3][1], items[70][1], f"{items[5][1]} {items[6][1]} {items[5][1]}"]
+    found = find_contamination(corpus(spark, texts), spark.createDataFrame(items, BENCHMARK))
+    expected = (every_window(text, items, 10) for text in texts)
+    assert by_id(found, "n_hit", "item_ids") == {
+        doc_id: (len(hit), item_ids) for doc_id, (_, hit, item_ids) in enumerate(expected)
+    }
+
+
 def test_an_item_at_the_end_of_a_book_is_found(spark):
     words = words_of(book())
     benchmark = spark.createDataFrame([(1, " ".join(words[-12:]))], BENCHMARK)
