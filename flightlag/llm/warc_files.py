@@ -1,32 +1,111 @@
 """WARC files of any size as tables of records, and back."""
 
+import gzip
 import io
+import itertools
+import uuid
 import zlib
 from collections.abc import Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from flightlag.llm.corpus import CHUNK_BYTES, locate, ship_package
-from flightlag.llm.inflating import GZIP_START, Inflating
+from flightlag.llm.inflating import GZIP_START, WRAPPED, Inflating
 from flightlag.llm.web_pages import by_name, declared_length, split_message
+from flightlag.sources import storage
 
+FILE_BYTES = 1 << 30
+# Spark passes over names with an underscore, so `read_warc` sees only the finished files.
+INDEX, _DRAFTS = "_index/entries", "_drafts"
 MAX_LOADED_BYTES = 64 << 20
 MAX_RECORD_BYTES = 1 << 30
 _MAX_HEAD_BYTES = 1 << 20
 _RECORDS = pa.schema([("record", pa.binary()), ("file", pa.string())])
+_ENTRIES = pa.schema(
+    {
+        "record_id": pa.string(),
+        "target_uri": pa.string(),
+        "offset": pa.int64(),
+        "length": pa.int64(),
+        "file": pa.string(),
+    }
+)
+_RECORD_END = b"\r\n\r\n"
 
 
 def write_warc(records: DataFrame, path: str, records_per_file: int = 20_000) -> None:
-    """Write the non-null records into a new folder of gzipped WARC files."""
+    """Write the non-null records into a new folder of WARC files that are gzipped whole."""
     lines = records.where(F.col("record").isNotNull()).select(F.col("record").cast("string"))
     # Spark's text writer keeps bytes as they are, and commits only the files of finished tasks.
     writer = lines.write.option("maxRecordsPerFile", records_per_file)
     writer.text(path, compression="gzip", lineSep="\r\n\r\n")
 
 
+def write_indexed_warc(records: DataFrame, path: str, file_bytes: int = FILE_BYTES) -> DataFrame:
+    """Write each non-null ``record`` as a gzip member of its own, so that it can be fetched alone.
+
+    Returns the index, which is also stored under `INDEX` in the new folder `path`: each record's
+    ``record_id``, ``target_uri`` and ``file``, and the ``offset`` and ``length`` of its member.
+    A file ends with the record that takes it past `file_bytes`. Repeated rows are repeated records,
+    other columns are ignored, and an empty table gives an empty index.
+
+    Tasks write drafts, and only those that the committed index names are moved into place, so a
+    task that runs twice adds no record twice. The store is mounted or one that PyArrow can open.
+    """
+    spark = records.sparkSession
+    folder = storage.qualified(spark, path)
+    if storage.exists(spark, folder):
+        raise FileExistsError(f"{folder} exists; an archive needs a new folder")
+    storage.make_folder(spark, f"{folder}/{_DRAFTS}")
+
+    def write(batches):
+        file_system, drafts = locate(f"{folder}/{_DRAFTS}")
+        pending = (record.as_py() for batch in batches for record in batch["record"])
+        for first in pending:
+            name = f"{uuid.uuid4().hex}.warc.gz"
+            with file_system.open_output_stream(f"{drafts}/{name}", compression=None) as file:
+                entries = _written(itertools.chain([first], pending), file, file_bytes)
+                for some in itertools.batched(entries, 10_000):
+                    yield pa.record_batch([*zip(*some), [name] * len(some)], _ENTRIES)
+
+    def publish(row):
+        file_system, location = locate(folder)
+        if file_system.get_file_info(f"{location}/{row.file}").type == fs.FileType.NotFound:
+            file_system.move(f"{location}/{_DRAFTS}/{row.file}", f"{location}/{row.file}")
+
+    ship_package(spark)
+    given = records.where(F.isnotnull("record")).select(F.col("record").cast("binary"))
+    given.mapInArrow(write, from_arrow_schema(_ENTRIES)).write.parquet(f"{folder}/{INDEX}")
+    index = spark.read.parquet(f"{folder}/{INDEX}")
+    index.select("file").distinct().foreach(publish)
+    return index
+
+
+def fetch_records(entries: DataFrame, path: str) -> DataFrame:
+    """The ``record`` and ``file`` for some rows of the index of the archive at `path`.
+
+    Only their own bytes are read. A damaged member gives a null record, as in `read_warc`.
+    """
+    folder = storage.qualified(entries.sparkSession, path)
+
+    def fetch(batches):
+        file_system, location = locate(folder)
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for name, own in itertools.groupby(rows, lambda row: row["file"]):
+            with file_system.open_input_file(f"{location}/{name}") as file:
+                members = (file.read_at(row["length"], row["offset"]) for row in own)
+                yield from _in_batches(map(_record_of, members), f"{folder}/{name}")
+
+    ship_package(entries.sparkSession)
+    places = entries.select("file", "offset", "length").sortWithinPartitions("file", "offset")
+    return places.mapInArrow(fetch, "record binary, file string")
+
+
 def read_warc(
     spark: SparkSession,
     path: str,
@@ -83,6 +162,24 @@ def records_in(file: BinaryIO, max_record_bytes: int = MAX_RECORD_BYTES) -> Iter
             yield None
 
 
+def _written(records: Iterator[bytes], file: pa.NativeFile, file_bytes: int) -> Iterator[tuple]:
+    """Append records until the file is full, and give the id, target, offset and length of each."""
+    for record in records:
+        fields = by_name(split_message(record)[1])
+        member = gzip.compress(record + _RECORD_END, compresslevel=6, mtime=0)
+        yield fields.get("warc-record-id"), fields.get("warc-target-uri"), file.tell(), len(member)
+        file.write(member)
+        if file.tell() >= file_bytes:
+            return
+
+
+def _record_of(member: bytes) -> bytes | None:
+    try:
+        return zlib.decompress(member, WRAPPED).removesuffix(_RECORD_END)
+    except zlib.error:
+        return None
+
+
 def _head(line: bytes, stream: BinaryIO) -> bytes:
     head = bytearray(line)
     while line.strip() and len(head) < _MAX_HEAD_BYTES:

@@ -7,7 +7,14 @@ import tracemalloc
 
 import pytest
 
-from flightlag.llm.warc_files import MAX_LOADED_BYTES, read_warc, records_in, write_warc
+from flightlag.llm.warc_files import (
+    MAX_LOADED_BYTES,
+    fetch_records,
+    read_warc,
+    records_in,
+    write_indexed_warc,
+    write_warc,
+)
 from tests.llm.test_warc import response, table
 
 RECORDS = [response(at, bytes(range(256)) * at + b"\r\n\r\nWARC/1.1\r\n") for at in range(12)]
@@ -32,6 +39,31 @@ def test_files_give_back_their_records(spark, tmp_path, max_loaded_bytes):
     assert rows == [(record, f"file:{cut}") for record in [*RECORDS[:-1], None]]
 
 
+def test_an_indexed_archive_gives_back_single_records(spark, tmp_path):
+    folder, given = tmp_path / "indexed 100%", [*RECORDS, RECORDS[3]]
+    index = write_indexed_warc(table(spark, [*given, None]).coalesce(2), str(folder), 1_200)
+    entries = index.collect()
+    assert 2 < len({entry.file for entry in entries}) < len(entries) == len(given)
+    for entry in entries:
+        member = (folder / entry.file).read_bytes()[entry.offset :][: entry.length]
+        assert f": {entry.record_id}\r\n".encode() in gzip.decompress(member)
+    # What a lost task would have left behind.
+    (folder / "_drafts" / "lost.warc.gz").write_bytes(members(RECORDS)[0])
+    for rows in (read_warc(spark, str(folder)), fetch_records(index, str(folder))):
+        assert sorted(row.record for row in rows.collect()) == sorted(given)
+
+    damaged = folder / next(entry.file for entry in entries if entry.offset)
+    damaged.write_bytes(b"??" + damaged.read_bytes()[2:])
+    first, *others = fetch_records(index.where(index.file == damaged.name), str(folder)).collect()
+    assert first.record is None and others and all(row.record in given for row in others)
+
+
+def test_an_indexed_archive_may_be_empty_and_is_never_replaced(spark, tmp_path):
+    assert write_indexed_warc(table(spark, [None]), f"{tmp_path}/new").isEmpty()
+    with pytest.raises(FileExistsError):
+        write_indexed_warc(table(spark, RECORDS), f"{tmp_path}/new")
+
+
 def test_reading_goes_on_after_a_damaged_member():
     records = [response(at, random.Random(at).randbytes(40_000 * at)) for at in range(6)]
     packed = members(records)
