@@ -7,9 +7,10 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyarrow import fs
 from pyspark.sql import functions as F
 
-from flightlag.llm import queries
+from flightlag.llm import hash_arrays, queries
 from flightlag.llm.exchange import FAN_OUT, shard_of
 from flightlag.llm.hash_arrays import HashArrays
 from flightlag.llm.language_model import LanguageModel, fit_language_model
@@ -127,6 +128,16 @@ def test_hash_arrays_give_back_what_was_stored(tmp_path, count, key_bytes, n_sha
         assert np.array_equal(table.look_up(keys), np.hstack([values, np.zeros_like(values)]))
 
 
+@pytest.mark.usefixtures("spark")
+def test_hash_arrays_are_read_from_a_store_that_is_not_mounted(tmp_path, monkeypatch):
+    store = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    monkeypatch.setattr(hash_arrays, "locate", lambda path: (store, path.removeprefix("store:")))
+    table, keys = HashArrays("store:counts", 1, 8, 1, [0]), np.array([5, 9, 7], np.uint64) << 50
+    with table.new_file(0) as file:
+        file.add(0, keys[:2], np.array([[3, 4]]))
+    assert table.look_up(keys).tolist() == [[3, 4, 0]]
+
+
 def test_the_query_counts_each_document_once_however_long(spark, tmp_path):
     texts = [book(), *(prose(random.Random(at), 9) for at in range(20)), None]
     untidy(corpus(spark, texts), "held_out").write.parquet(f"{tmp_path}/documents.parquet")
