@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from flightlag.models import binned_boosting, boosted, training
 from flightlag.models.boosted import Boosting
 from flightlag.models.inputs import STANDARD
+from flightlag.plans import experiments
 from tests.builders import flights, learnable_flights
 from tests.comparing import assert_rows, rows_of
 
@@ -69,3 +70,10 @@ def test_a_single_class_needs_no_splits(history, in_blocks):
     punctual = training.split_examples(history.withColumn("ArrDelay", F.lit(0.0)))
     model, _ = assert_same_margins(punctual, in_blocks, boosting=Boosting(2, 3))
     assert model.classifier.totalNumNodes == 2
+
+
+def test_settings_that_are_tried_side_by_side_rank_as_with_mllib(many, in_blocks, tmp_path):
+    grid = (Boosting(2, 2), Boosting(3, 1, 0.3))
+    expected = rows_of(experiments.tune(many, f"{tmp_path}/mllib", grid))
+    in_blocks()
+    assert_rows(experiments.tune(many, f"{tmp_path}/blocks", grid), expected)
