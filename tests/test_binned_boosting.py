@@ -77,3 +77,7 @@ def test_settings_that_are_tried_side_by_side_rank_as_with_mllib(many, in_blocks
     expected = rows_of(experiments.tune(many, f"{tmp_path}/mllib", grid))
     in_blocks()
     assert_rows(experiments.tune(many, f"{tmp_path}/blocks", grid), expected)
+
+
+def test_class_weights_count_as_with_mllib(many, in_blocks):
+    assert_same_margins(training.with_class_weights(training.split_examples(many)), in_blocks)
