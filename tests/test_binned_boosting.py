@@ -81,3 +81,9 @@ def test_settings_that_are_tried_side_by_side_rank_as_with_mllib(many, in_blocks
 
 def test_class_weights_count_as_with_mllib(many, in_blocks):
     assert_same_margins(training.with_class_weights(training.split_examples(many)), in_blocks)
+
+
+def test_the_latest_year_is_scored_as_with_mllib(history, in_blocks):
+    expected = rows_of(experiments.backtest(history, Boosting(2, 1)))
+    in_blocks()
+    assert_rows(experiments.backtest(history, Boosting(2, 1)), expected)
