@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from flightlag.functions.values import quoted
 from flightlag.operators import cleaning, csv_lines
 from flightlag.operators.sampling import take_sample
 from flightlag.schemas import REPORT
@@ -75,12 +74,11 @@ def write_sample(flights: DataFrame, path: str, n_rows: int | None = None) -> Da
 def _write_clean(
     reports: DataFrame, clean_path: str, sample_path: str, wrap_midnight: bool, single_file: bool
 ) -> Prepared:
-    """Read and shuffle the reports once; the counts are taken as the rows pass to the writer."""
+    """Shuffle the reports once; the counts are taken as the rows pass to the writer."""
     log.info("Input columns: %s", describe_columns(reports))
     counts = Observation()
-    distinct = reports.groupBy(*map(quoted, reports.columns)).agg(F.count("*").alias("_copies"))
-    counted = distinct.observe(
-        counts, *cleaning.row_counts(F.col("_copies"), cleaning.is_complete(reports))
+    counted = cleaning.count_copies(reports).observe(
+        counts, *cleaning.row_counts(F.col(cleaning.COPIES), cleaning.is_complete(reports))
     )
     flights = cleaning.clean(counted, wrap_midnight)
     # Only a job's last stage counts each task once, so no shuffle may follow the counts.
