@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from flightlag.models import binned_boosting, boosted, training
 from flightlag.models.boosted import Boosting
 from flightlag.models.inputs import STANDARD
+from flightlag.models.registry import load_model
 from flightlag.plans import experiments
 from tests.builders import flights, learnable_flights
 from tests.comparing import assert_rows, rows_of
@@ -87,3 +88,10 @@ def test_the_latest_year_is_scored_as_with_mllib(history, in_blocks):
     expected = rows_of(experiments.backtest(history, Boosting(2, 1)))
     in_blocks()
     assert_rows(experiments.backtest(history, Boosting(2, 1)), expected)
+
+
+def test_trees_from_blocks_score_the_same_after_loading(spark, history, in_blocks, tmp_path):
+    in_blocks()
+    model = training.train(training.split_examples(history), boosting=Boosting(2, 2))
+    model.save(spark, str(tmp_path))
+    assert rows_of(load_model(spark, str(tmp_path)).score(history)) == rows_of(model.score(history))
