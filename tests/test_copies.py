@@ -1,6 +1,7 @@
 """Copies among many wide rows are found in tasks of bounded size."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from flightlag.operators import cleaning
 from flightlag.plans.prepare import prepare_reports
@@ -24,3 +25,11 @@ def test_preparation_counts_and_writes_in_bounded_tasks(spark, raw, tmp_path):
     assert (prepared.raw_rows, prepared.distinct_rows, prepared.clean_rows) == (600, 400, 398)
     assert_rows(prepared.flights, rows_of(cleaning.clean(raw.distinct())))
     assert max(len(f.read_text().splitlines()) for f in tmp_path.glob("clean/*.csv")) <= 40
+
+
+def test_copies_go_in_bounded_tasks_and_frequent_ones_before_the_shuffle(raw):
+    distinct = cleaning.drop_copies(raw)
+    tasks = [row.task for row in distinct.withColumn("task", F.spark_partition_id()).collect()]
+    assert len(tasks) == 400 and max(map(tasks.count, set(tasks))) <= 40
+    assert distinct.columns == raw.columns and raw.exceptAll(distinct).count() == 200
+    assert "Union" in distinct._jdf.queryExecution().optimizedPlan().toString()
