@@ -95,3 +95,9 @@ def test_trees_from_blocks_score_the_same_after_loading(spark, history, in_block
     model = training.train(training.split_examples(history), boosting=Boosting(2, 2))
     model.save(spark, str(tmp_path))
     assert rows_of(load_model(spark, str(tmp_path)).score(history)) == rows_of(model.score(history))
+
+
+def test_the_loss_after_each_tree_is_as_with_mllib(history, in_blocks):
+    expected = rows_of(experiments.boosting_curve(history, Boosting(3, 1)))
+    in_blocks()
+    assert_rows(experiments.boosting_curve(history, Boosting(3, 1)), expected)
