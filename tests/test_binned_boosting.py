@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from flightlag.models import binned_boosting, boosted, training
 from flightlag.models.boosted import Boosting
 from flightlag.models.inputs import STANDARD
-from flightlag.models.registry import load_model
+from flightlag.models.registry import ModelRegistry, load_model
 from flightlag.plans import experiments
 from tests.builders import flights, learnable_flights
 from tests.comparing import assert_rows, rows_of
@@ -101,3 +101,13 @@ def test_the_loss_after_each_tree_is_as_with_mllib(history, in_blocks):
     expected = rows_of(experiments.boosting_curve(history, Boosting(3, 1)))
     in_blocks()
     assert_rows(experiments.boosting_curve(history, Boosting(3, 1)), expected)
+
+
+def test_a_candidate_from_blocks_ties_with_mllibs(spark, history, in_blocks, tmp_path):
+    registry, boosting = ModelRegistry(spark, str(tmp_path)), Boosting(2, 1)
+    examples = training.split_by_year(history)
+    serving = training.train(examples, boosting=boosting, fit_features_on_all=False)
+    registry.put_into_service("mllib", serving)
+    in_blocks()
+    outcome = experiments.retrain_and_promote(history, registry, "blocks", boosting).first()
+    assert outcome.candidate_auc == outcome.saved_auc and not outcome.promoted
