@@ -111,3 +111,7 @@ def test_a_candidate_from_blocks_ties_with_mllibs(spark, history, in_blocks, tmp
     in_blocks()
     outcome = experiments.retrain_and_promote(history, registry, "blocks", boosting).first()
     assert outcome.candidate_auc == outcome.saved_auc and not outcome.promoted
+
+
+def test_trees_of_the_usual_depth_are_mllibs(many, in_blocks):
+    assert_same_margins(training.split_examples(many), in_blocks, boosting=Boosting(n_trees=2))
