@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from flightlag.models import binned_boosting, boosted, training
 from flightlag.models.boosted import Boosting
-from flightlag.models.inputs import STANDARD
+from flightlag.models.inputs import CORRECTED, STANDARD
 from flightlag.models.registry import ModelRegistry, load_model
 from flightlag.plans import experiments
 from tests.builders import flights, learnable_flights
@@ -115,3 +115,7 @@ def test_a_candidate_from_blocks_ties_with_mllibs(spark, history, in_blocks, tmp
 
 def test_trees_of_the_usual_depth_are_mllibs(many, in_blocks):
     assert_same_margins(training.split_examples(many), in_blocks, boosting=Boosting(n_trees=2))
+
+
+def test_corrected_inputs_are_learned_as_with_mllib(history, in_blocks):
+    assert_same_margins(training.split_examples(history, CORRECTED), in_blocks, CORRECTED)
