@@ -1,14 +1,15 @@
-"""Boosting on many rows: MLlib's trees, grown from cached blocks of one byte per input.
+"""Boosting on many rows: MLlib's trees, grown from cached blocks of five bits per input.
 
 MLlib keeps several objects per row and visits them all at every level of every tree. Here a level
 is one Spark job in which tasks sum arrays, and only for the smaller child of each split, since the
 other is the rest of its parent. Every row counts in every tree, and only histograms leave a task.
 Thresholds, gains and leaf scores follow MLlib's rules, so the trees are the same unless two splits
-are equally good.
+are equally good. Models that learn from the same rows share the blocks and the jobs.
 """
 
 import json
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from operator import add
 
 import numpy as np
@@ -20,15 +21,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlag.models import histograms
-from flightlag.models.histograms import COUNT, N_BINS, RESIDUAL, ROOT, WEIGHT, Splits
+from flightlag.models.histograms import COUNT, N_BINS, RESIDUAL, ROOT, WEIGHT, Splits, summed
 from flightlag.schemas import ddl
-from flightlag.session import literal_table, scratch_folder
+from flightlag.session import literal_table, scratch_folder, shared_folder
 
 # A leaf's number must fit into a byte.
 DEPTHS = range(9)
 BLOCK_ROWS = 2**17
-# Margins start afresh this often, so that a lost block is never many steps from its rows.
-RESTART_TREES = 10
+# Caching blocks anew costs more than walking a tree, so their margins catch up only this often.
+CATCH_UP_TREES = 3
+# Blocks are stored this often, so that a lost one restarts from no more than so many trees ago.
+RESTART_TREES = 8 * CATCH_UP_TREES
 # Histograms of more tasks than this are added up on the executors first.
 MAX_DIRECT_TASKS = 256
 
@@ -50,29 +53,46 @@ _SAVED_NODE = (
 cloudpickle.register_pickle_by_value(histograms)
 
 
-def fit_binned(vectors: DataFrame, classifier: GBTClassifier) -> GBTClassificationModel:
-    """Boost on a `training_set` with the classifier's number of trees, depth, step and seed."""
+def fit_binned(
+    vectors: DataFrame, classifiers: Sequence[GBTClassifier]
+) -> list[GBTClassificationModel]:
+    """Boost on a `training_set` with each classifier's number of trees, depth and step.
+
+    They must have one seed, which decides the thresholds.
+    """
+    spark = vectors.sparkSession
+    shared_folder(spark)
+    (seed,) = {classifier.getSeed() for classifier in classifiers}
     weight = F.col("weight") if "weight" in vectors.columns else F.lit(1.0)
     rows = vectors.select("features", "delayed", weight.cast("double").alias("weight"))
-    thresholds = _thresholds(rows, classifier.getSeed())
-    start = blocks = _blocks(rows, thresholds, "weight" in vectors.columns).persist(_CACHED)
-    weights = [1.0, *[classifier.getStepSize()] * (classifier.getMaxIter() - 1)]
-    trees, saved_nodes, earlier = [], [], start
+    thresholds = _thresholds(rows, seed)
+    earlier = blocks = _blocks(rows, thresholds, "weight" in vectors.columns).persist(_CACHED)
+    weights = [[1.0, *[own.getStepSize()] * (own.getMaxIter() - 1)] for own in classifiers]
+    recent, saved_nodes = defaultdict(list), [[] for _ in classifiers]
     try:
-        for tree_no, tree_weight in enumerate(weights):
-            if trees:
-                source, new = (blocks, trees[-1:]) if tree_no % RESTART_TREES else (start, trees[:])
-                earlier, blocks = blocks, _with_trees(source, new).persist(_CACHED)
-            splits, totals = _grow(blocks, len(thresholds), classifier.getMaxDepth())
-            if earlier is not start:
+        for tree_no in range(max(map(len, weights))):
+            unfinished = [model for model, own in enumerate(weights) if tree_no < len(own)]
+            restarts = tree_no % RESTART_TREES == 0
+            if tree_no and (restarts or tree_no % CATCH_UP_TREES == 0):
+                lacking = {model: recent.pop(model) for model in unfinished}
+                earlier, blocks = blocks, _with_trees(blocks, lacking).persist(_CACHED)
+            if restarts:
+                blocks.checkpoint()
+            depths = {model: classifiers[model].getMaxDepth() for model in unfinished}
+            for model, (splits, totals) in _grow(blocks, recent, len(thresholds), depths).items():
+                leaves = [node for node in totals if node not in splits]
+                step = weights[model][tree_no]
+                scores = {leaf: float(step * _score(totals[leaf])) for leaf in leaves}
+                recent[model].append((splits, scores))
+                nodes = _saved_nodes(splits, totals, thresholds)
+                saved_nodes[model] += [(tree_no, node) for node in nodes]
+            if earlier is not blocks:
                 earlier.unpersist()
-            leaves = [node for node in totals if node not in splits]
-            trees.append((splits, {leaf: tree_weight * _score(totals[leaf]) for leaf in leaves}))
-            saved_nodes += [(tree_no, node) for node in _saved_nodes(splits, totals, thresholds)]
     finally:
-        for cached in (start, earlier, blocks):
+        for cached in (earlier, blocks):
             cached.unpersist()
-    return _as_model(vectors.sparkSession, classifier, saved_nodes, weights, len(thresholds))
+    fitted = zip(classifiers, saved_nodes, weights)
+    return [_as_model(spark, *parts, len(thresholds)) for parts in fitted]
 
 
 def _thresholds(rows: DataFrame, seed: int) -> list[np.ndarray]:
@@ -122,14 +142,14 @@ def _blocks(rows: DataFrame, thresholds: Sequence[np.ndarray], weighted: bool) -
             yield pa.record_batch([[part.tobytes()] for part in parts], list(_PACKED))
 
     def joined(pieces: list) -> tuple:
-        bins = np.hstack([np.frombuffer(p.bins, np.uint8).reshape(n_slots, -1) for p in pieces])
+        bins = [np.frombuffer(p.bins, np.uint16).reshape(-1, len(p.labels)) for p in pieces]
         labels = np.hstack([np.frombuffer(p.labels, np.int8) for p in pieces])
         weights = np.hstack([np.frombuffer(p.weights) for p in pieces]) if weighted else None
-        return bins, labels, weights, None
+        return np.hstack(bins), labels, weights, {}
 
     def gather(packed: Iterator) -> Iterator[tuple]:
         pieces, n_rows = [], 0
-        for piece in packed:
+        for piece in filter(lambda piece: piece.labels, packed):
             pieces.append(piece)
             n_rows += len(piece.labels)
             if n_rows >= block_rows:
@@ -142,50 +162,68 @@ def _blocks(rows: DataFrame, thresholds: Sequence[np.ndarray], weighted: bool) -
     return arrays.mapInArrow(pack, ddl(_PACKED)).rdd.mapPartitions(gather)
 
 
-def _with_trees(blocks: RDD, trees: Sequence[histograms.Tree]) -> RDD:
+def _with_trees(blocks: RDD, trees: Mapping[int, Sequence[histograms.Tree]]) -> RDD:
     def advance(own: Iterator[tuple]) -> Iterator[tuple]:
-        histograms.spare_collector()
+        histograms.prepare_worker()
         return (histograms.with_trees(block, trees) for block in own)
 
     return blocks.mapPartitions(advance)
 
 
-def _grow(blocks: RDD, n_slots: int, max_depth: int) -> tuple[Splits, dict[int, np.ndarray]]:
-    """One tree's splits, and the count, weight and residual of each node, parents first."""
-    splits, depth = {}, 1 if blocks.getNumPartitions() <= MAX_DIRECT_TASKS else 2
-
-    def sum_up(nodes: list[int]) -> dict[int, np.ndarray]:
-        sums = blocks.mapPartitions(lambda own: [histograms.summed(own, splits, nodes, n_slots)])
-        return dict(zip(nodes, sums.treeReduce(add, depth)))
+def _grow(
+    blocks: RDD, recent: Mapping[int, list], n_slots: int, max_depths: Mapping[int, int]
+) -> dict[int, tuple[Splits, dict[int, np.ndarray]]]:
+    """A tree for each model: its splits, and the sums of each node, parents first.
 
-    level = sum_up([ROOT])
-    totals = {ROOT: level[ROOT][:, 0].sum(axis=1)}
-    for levels_left in reversed(range(max_depth)):
-        smaller = []
-        for node, histogram in level.items():
-            if best := _best_split(histogram):
-                splits[node], totals[2 * node], totals[2 * node + 1] = best
-                smaller.append(min(2 * node, 2 * node + 1, key=lambda child: totals[child][COUNT]))
-        if not (smaller and levels_left):
+    `recent` has each model's trees that are not yet in the margins of `blocks`.
+    """
+    splits = {model: {} for model in max_depths}
+    is_direct = blocks.getNumPartitions() <= MAX_DIRECT_TASKS
+
+    def sum_up(wanted: dict[int, list[int]]) -> dict[int, dict[int, np.ndarray]]:
+        requests = {model: (recent[model], splits[model], nodes) for model, nodes in wanted.items()}
+        sums = blocks.mapPartitions(lambda own: [summed(own, requests, n_slots)])
+        in_order = iter(sum(sums.collect()) if is_direct else sums.treeReduce(add))
+        return {model: dict(zip(nodes, in_order)) for model, nodes in wanted.items()}
+
+    levels = sum_up({model: [ROOT] for model in max_depths})
+    totals = {model: {ROOT: level[ROOT][:, 0].sum(axis=1)} for model, level in levels.items()}
+    for depth in range(1, max(max_depths.values()) + 1):
+        wanted = {}
+        for model, level in levels.items():
+            if depth <= max_depths[model]:
+                smaller = _split_level(level, splits[model], totals[model])
+                if smaller and depth < max_depths[model]:
+                    wanted[model] = smaller
+        if not wanted:
             break
-        parents, level = level, sum_up(smaller)
-        for node in smaller:
-            rest = parents[node // 2] - level[node]
-            level[node ^ 1] = np.where(rest[COUNT] > 0, rest, 0.0)
-    return splits, totals
+        parents, levels = levels, sum_up(wanted)
+        for model, smaller in wanted.items():
+            for node in smaller:
+                rest = parents[model][node // 2] - levels[model][node]
+                levels[model][node ^ 1] = np.where(rest[COUNT] > 0, rest, 0.0)
+    return {model: (splits[model], totals[model]) for model in max_depths}
+
 
+def _split_level(level: Mapping[int, np.ndarray], splits: Splits, totals: dict) -> list[int]:
+    """Give each node the first split that lowers its variance most, if any does.
 
-def _best_split(histogram: np.ndarray) -> tuple[tuple[int, int], np.ndarray, np.ndarray] | None:
-    """The first split that lowers the variance most and the totals on its sides, if any does."""
-    left = histogram.cumsum(axis=2)
-    right = left[:, :, -1:] - left
+    Adds to `splits` and `totals`, and returns the smaller child of each new split.
+    """
+    left = np.stack(list(level.values()), axis=1).cumsum(axis=3)
+    right = left[..., -1:] - left
     possible = (np.minimum(left, right)[[COUNT, WEIGHT]] > 0).all(axis=0)
     with np.errstate(divide="ignore", invalid="ignore"):
         gains = np.where(possible, _gain(left, right), 0.0)
-    slot, last_left = map(int, np.unravel_index(gains.argmax(), gains.shape))
-    if gains[slot, last_left] <= _ROUNDING_GAIN:
-        return None
-    return (slot, last_left), left[:, slot, last_left], right[:, slot, last_left]
+    smaller = []
+    for place, (node, own) in enumerate(zip(level, gains)):
+        slot, last_left = divmod(int(own.argmax()), N_BINS)
+        if own[slot, last_left] > _ROUNDING_GAIN:
+            splits[node], children = (slot, last_left), (2 * node, 2 * node + 1)
+            for child, side in zip(children, (left, right)):
+                totals[child] = side[:, place, slot, last_left]
+            smaller.append(min(children, key=lambda child: totals[child][COUNT]))
+    return smaller
 
 
 def _score(totals: np.ndarray) -> np.ndarray:

@@ -1,85 +1,145 @@
 """What a task does to its rows while trees are boosted: bin them, sum them and move their margins.
 
-A block is a tuple of arrays: the bin of each input and row, the labels as -1 and 1, the weights
-or None, and the margins or None before the first tree. A tree's root is node 1, and node n has
-the children 2n and 2n + 1. Its splits name, for a node, an input and the last bin that goes left.
+A block is a tuple: the bins of each row, three inputs to a number, the labels as -1 and 1, the
+weights or None, and the margins of each model that has a tree yet. A tree's root is node 1, and
+node n has the children 2n and 2n + 1. Its splits name, for a node, an input and the last bin that
+goes left.
 
 This module runs inside tasks and must import nothing from the package.
 """
 
 import gc
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
 
-N_BINS = 32
+_BITS = 5
+N_BINS = 2**_BITS
 ROOT = 1
 _MANY_OBJECTS = 20_000
+_REUSED_BYTES = 30 * 2**20
 # What a histogram holds for each input and bin.
 COUNT, WEIGHT, RESIDUAL = range(3)
 
 Splits = dict[int, tuple[int, int]]
 # The splits, and what each leaf adds to a margin.
 Tree = tuple[Splits, dict[int, float]]
+# The trees that a model's margins lack, the splits of its next, and the nodes to be summed.
+Request = tuple[Sequence[Tree], Splits, Sequence[int]]
 
 
-def spare_collector() -> None:
-    """Exempt a worker's imports from the garbage collection that follows each of its tasks.
+def prepare_worker() -> None:
+    """Spare a worker two chores that would take longer than a level of a tree does.
 
-    Walking through them would take longer than a level of a tree does.
+    Its imports are exempted from the garbage collection that follows each task. And once a large
+    buffer has been freed, the allocator reuses smaller ones instead of mapping each anew.
     """
     if len(gc.get_objects()) > _MANY_OBJECTS:
         gc.collect()
         gc.freeze()
+    np.empty(_REUSED_BYTES, np.uint8)
 
 
 def binned(slots: np.ndarray, thresholds: Sequence[np.ndarray]) -> np.ndarray:
     """For each input and row, how many of that input's thresholds lie below the value."""
-    return np.array([own.searchsorted(values) for own, values in zip(thresholds, slots)], np.uint8)
+    bins = np.zeros((-(-len(thresholds) // 3), slots.shape[1]), np.uint16)
+    for slot, (own, values) in enumerate(zip(thresholds, slots)):
+        bins[slot // 3] |= own.searchsorted(values).astype(np.uint16) << _BITS * (slot % 3)
+    return bins
 
 
-def with_trees(block: tuple, trees: Sequence[Tree]) -> tuple:
-    """The block with the scores of `trees`, of at most 256 leaves each, added to its margins."""
+def with_trees(block: tuple, trees: Mapping[int, Sequence[Tree]]) -> tuple:
+    """The block with each model's `trees`, of at most 256 leaves each, added to its margins.
+
+    Other models are finished, and their margins are dropped.
+    """
     bins, labels, weights, margins = block
+    slots = _unpacked(bins)
+    moved = {model: _moved(margins.get(model), slots, own) for model, own in trees.items()}
+    return bins, labels, weights, moved
+
+
+def summed(blocks: Iterable[tuple], requests: Mapping[int, Request], n_slots: int) -> np.ndarray:
+    """The histogram of each requested node of each model, in that order.
+
+    Inputs are summed in pairs, and counts as the imaginary part of residuals, which visits a row
+    a quarter as often as summing each by itself.
+    """
+    prepare_worker()
+    sizes = [len(nodes) for *_, nodes in requests.values()]
+    shape = (-(-n_slots // 2), sum(sizes), N_BINS, N_BINS)
+    sums, weighed = np.zeros(shape, complex), None
+    for bins, labels, weights, margins in blocks:
+        if weights is not None and weighed is None:
+            weighed = np.zeros(shape)
+        slots = _unpacked(bins)
+        for first, (model, (trees, splits, nodes)) in zip(np.cumsum([0, *sizes]), requests.items()):
+            rows, starts, own = slice(None), first * N_BINS**2, slots
+            if ROOT not in nodes:
+                places = _places(slots, splits, {node: n for n, node in enumerate(nodes, 1)})
+                rows = (places > 0).nonzero()[0]
+                starts = (places[rows].astype(np.intp) + (first - 1)) * N_BINS**2
+                own = _unpacked(bins.take(rows, axis=1))
+            current = _moved(margins[model][rows] if margins else None, own, trees)
+            residuals = _residuals(labels[rows], current)
+            if weights is not None:
+                row_weights = weights[rows]
+                residuals *= row_weights
+            amounts = residuals + 1j
+            for pair in range(len(sums)):
+                cells = own[2 * pair].astype(np.uint16) * N_BINS
+                if 2 * pair + 1 < n_slots:
+                    cells += own[2 * pair + 1]
+                cells = np.add(cells, starts, dtype=np.intp)
+                np.add.at(sums[pair].reshape(-1), cells, amounts)
+                if weights is not None:
+                    np.add.at(weighed[pair].reshape(-1), cells, row_weights)
+    sums = _by_input(sums, n_slots)
+    weighed = sums.imag if weighed is None else _by_input(weighed, n_slots)
+    return np.stack([sums.imag, weighed, sums.real], axis=1)
+
+
+def _moved(
+    margins: np.ndarray | None, slots: Sequence[np.ndarray], trees: Sequence[Tree]
+) -> np.ndarray | None:
+    """`margins`, which are None before the first tree, with the scores of `trees` added."""
     for splits, scores in trees:
-        leaves, masks = np.zeros(len(labels), np.uint8), {}
-        for number, leaf in enumerate(scores):
-            leaves += _reaches(leaf, bins, splits, masks).view(np.uint8) * np.uint8(number)
-        step = np.array(list(scores.values())).take(leaves)
-        margins = step if margins is None else margins + step
-    return bins, labels, weights, margins
+        leaves = _places(slots, splits, {leaf: number for number, leaf in enumerate(scores)})
+        step = np.array(list(scores.values())).take(leaves.astype(np.intp))
+        margins = step if margins is None else np.add(margins, step, out=step)
+    return margins
+
 
+def _residuals(labels: np.ndarray, margins: np.ndarray | None) -> np.ndarray:
+    """What a tree learns: the first one the labels, later ones the gradient."""
+    labels = labels.astype(np.float64)
+    return labels if margins is None else 4 * labels / (1 + np.exp(2 * labels * margins))
 
-def summed(
-    blocks: Iterable[tuple], splits: Splits, nodes: Sequence[int], n_slots: int
+
+def _unpacked(bins: np.ndarray) -> list[np.ndarray]:
+    """A byte for each input and row."""
+    return [(own >> _BITS * n).astype(np.uint8) & N_BINS - 1 for own in bins for n in range(3)]
+
+
+def _by_input(pairs: np.ndarray, n_slots: int) -> np.ndarray:
+    """Sums by pair of inputs, node and two bins as sums by node, input and bin."""
+    ones = np.ones(N_BINS, pairs.dtype)
+    singles = np.stack([pairs @ ones, ones @ pairs], axis=1).reshape(-1, pairs.shape[1], N_BINS)
+    return singles[:n_slots].swapaxes(0, 1)
+
+
+def _places(slots: Sequence[np.ndarray], splits: Splits, numbers: Mapping[int, int]) -> np.ndarray:
+    """For each row, the byte that `numbers` gives the node in which it ends, or else 0."""
+    return np.broadcast_to(_below(ROOT, slots, splits, numbers), slots[0].shape)
+
+
+def _below(
+    node: int, slots: Sequence[np.ndarray], splits: Splits, numbers: Mapping[int, int]
 ) -> np.ndarray:
-    """The histogram of each of `nodes`. The first tree learns labels, later ones the gradient."""
-    spare_collector()
-    sums = np.zeros((len(nodes), 3, n_slots, N_BINS))
-    for bins, labels, weights, margins in blocks:
-        masks = {}
-        for node, histogram in zip(nodes, sums):
-            rows = slice(None) if node == ROOT else _reaches(node, bins, splits, masks).nonzero()[0]
-            residuals = labels[rows].astype(np.float64)
-            if margins is not None:
-                residuals = 4 * residuals / (1 + np.exp(2 * residuals * margins[rows]))
-            own = None if weights is None else weights[rows]
-            if own is not None:
-                residuals *= own
-            for slot in range(n_slots):
-                cells = bins[slot][rows].astype(np.intp)
-                counts = np.bincount(cells, None, N_BINS)
-                weighed = counts if own is None else np.bincount(cells, own, N_BINS)
-                histogram[:, slot] += counts, weighed, np.bincount(cells, residuals, N_BINS)
-    return sums
-
-
-def _reaches(node: int, bins: np.ndarray, splits: Splits, masks: dict) -> np.ndarray:
-    """True for the rows that reach `node`. `masks` remembers the answers on the way there."""
-    if node == ROOT:
-        return np.ones(bins.shape[1], bool)
-    if node not in masks:
-        slot, last_left = splits[node // 2]
-        turns = bins[slot] > last_left if node % 2 else bins[slot] <= last_left
-        masks[node] = turns & _reaches(node // 2, bins, splits, masks)
-    return masks[node]
+    """`_places` for rows that start at `node`, as one number if they all get the same."""
+    if node not in splits:
+        return np.array([numbers.get(node, 0)], np.uint8)
+    slot, last_left = splits[node]
+    left, right = (_below(2 * node + side, slots, splits, numbers) for side in (0, 1))
+    # Bytes wrap around, so this picks a side without a branch per row.
+    return left + (slots[slot] > last_left).view(np.uint8) * (right - left)

@@ -16,10 +16,11 @@ from flightlag.models.boosted import (
     BoostedModel,
     Boosting,
     fit_classifier,
+    fit_classifiers,
     model_paths,
     training_set,
 )
-from flightlag.models.features import fit_features, refuse_to_replace
+from flightlag.models.features import FittedFeatures, fit_features, refuse_to_replace
 from flightlag.models.registry import Model, ModelRegistry
 from flightlag.models.training import (
     held_out_side,
@@ -123,19 +124,20 @@ def tune(
     tuning = training_side(examples)
     tuning = with_side(tuning, is_held_out(tuning, seed=VALIDATION_SEED))
 
-    features = fit_features(training_side(tuning))
-    vectors = training_set(features, training_side(tuning))
+    def prepare(learned: DataFrame) -> tuple[FittedFeatures, DataFrame]:
+        features = fit_features(learned)
+        return features, training_set(features, learned)
 
-    # Boosting leaves executors idle between the levels of a tree, so the fits run side by side.
-    @inheritable_thread_target(spark)
-    def fit(boosting: Boosting) -> BoostedModel:
-        return BoostedModel(features, fit_classifier(vectors, boosting))
-
-    with ThreadPoolExecutor(len(grid)) as pool:
-        areas = areas_under_curve(list(pool.map(fit, grid)), held_out_side(tuning))
+    # The rows of the refit do not depend on the winner, and fill the gaps between the trials' jobs.
+    with ThreadPoolExecutor(1) as pool:
+        features, vectors = prepare(training_side(tuning))
+        refit = pool.submit(inheritable_thread_target(spark)(prepare), training_side(examples))
+        models = [BoostedModel(features, own) for own in fit_classifiers(vectors, grid)]
+        areas = areas_under_curve(models, held_out_side(tuning))
     best = max(range(len(grid)), key=lambda number: areas[number] or 0.0)
 
-    winner = train(examples, boosting=grid[best], fit_features_on_all=False)
+    features, vectors = refit.result()
+    winner = BoostedModel(features, fit_classifier(vectors, grid[best]))
     winner.save(spark, model_folder, overwrite)
     (test_auc,) = areas_under_curve([winner], held_out_side(examples))
 

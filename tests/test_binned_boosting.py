@@ -1,11 +1,14 @@
 """Large training sets are boosted in blocks, which must give the trees that MLlib gives."""
 
+import uuid
+
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from flightlag.models import binned_boosting, boosted, training
 from flightlag.models.boosted import Boosting
+from flightlag.models.features import fit_features
 from flightlag.models.inputs import CORRECTED, STANDARD
 from flightlag.models.registry import ModelRegistry, load_model
 from flightlag.plans import experiments
@@ -47,6 +50,17 @@ def many(spark, history):
     return history.crossJoin(shifts).withColumns(changes).drop("shift")
 
 
+def count_jobs(spark, work):
+    """What `work` returns, and the number of Spark jobs that it ran."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return result, len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def assert_same_margins(examples, in_blocks, inputs=STANDARD, boosting=FEW_TREES):
     """Judged on training rows, which equally good splits of a few rows treat alike."""
     learned = training.training_side(examples)
@@ -119,3 +133,31 @@ def test_trees_of_the_usual_depth_are_mllibs(many, in_blocks):
 
 def test_corrected_inputs_are_learned_as_with_mllib(history, in_blocks):
     assert_same_margins(training.split_examples(history, CORRECTED), in_blocks, CORRECTED)
+
+
+def test_further_settings_share_the_passes_of_the_largest(spark, history, in_blocks, tmp_path):
+    in_blocks()
+    one, two = [Boosting(10, 4)], [Boosting(10, 4), Boosting(9, 4, 0.3)]
+    _, alone = count_jobs(spark, lambda: experiments.tune(history, f"{tmp_path}/one", one))
+    _, together = count_jobs(spark, lambda: experiments.tune(history, f"{tmp_path}/two", two))
+    assert together - alone < 9 * 4 / 2
+
+
+def test_settings_of_any_size_and_seed_learn_together_as_alone(many, in_blocks):
+    learned = training.training_side(training.split_examples(many))
+    features = fit_features(learned)
+    vectors = boosted.training_set(features, learned)
+    grid = [Boosting(2, 3), Boosting(2, 1, seed=7), Boosting(3, 2, 0.3), Boosting(1, 0)]
+    expected = boosted.fit_classifiers(vectors, grid)
+    in_blocks()
+    for pair in zip(boosted.fit_classifiers(vectors, grid), expected, strict=True):
+        losses = [model.evaluateEachIteration(vectors) for model in pair]
+        assert losses[0] == pytest.approx(losses[1], rel=1e-9)
+
+
+def test_margins_that_catch_up_late_give_mllibs_trees(many, in_blocks, monkeypatch):
+    def switch():
+        in_blocks()
+        monkeypatch.setattr(binned_boosting, "RESTART_TREES", 6)
+
+    assert_same_margins(training.split_examples(many), switch, boosting=Boosting(8, 2))
