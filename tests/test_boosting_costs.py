@@ -36,3 +36,10 @@ def test_a_long_fit_restarts_from_stored_blocks(history, monkeypatch):
     stored = calls_of(monkeypatch, RDD, "checkpoint")
     training.train(training.split_examples(history), boosting=Boosting(5, 1))
     assert [blocks.isCheckpointed() for blocks, _ in stored] == [True] * 3
+
+
+def test_a_backtest_adds_no_tree_to_the_cached_margins_twice(history, monkeypatch):
+    monkeypatch.setattr(binned_boosting, "RESTART_TREES", 2)
+    updates = calls_of(monkeypatch, binned_boosting, "_with_trees")
+    experiments.backtest(history, Boosting(7, 1))
+    assert sum(len(trees[0]) for _, trees, _ in updates) == 6
