@@ -43,3 +43,10 @@ def test_a_backtest_adds_no_tree_to_the_cached_margins_twice(history, monkeypatc
     updates = calls_of(monkeypatch, binned_boosting, "_with_trees")
     experiments.backtest(history, Boosting(7, 1))
     assert sum(len(trees[0]) for _, trees, _ in updates) == 6
+
+
+def test_a_curve_has_every_tree_though_few_are_cached(history, monkeypatch):
+    updates = calls_of(monkeypatch, binned_boosting, "_with_trees")
+    curve = sorted(experiments.boosting_curve(history, Boosting(7, 1)).collect())
+    assert [row.n_trees for row in curve] == [*range(1, 8)]
+    assert len(updates) == 2
