@@ -50,3 +50,13 @@ def test_a_curve_has_every_tree_though_few_are_cached(history, monkeypatch):
     curve = sorted(experiments.boosting_curve(history, Boosting(7, 1)).collect())
     assert [row.n_trees for row in curve] == [*range(1, 8)]
     assert len(updates) == 2
+
+
+def test_a_candidate_is_the_same_however_often_it_is_cached(spark, history, monkeypatch, tmp_path):
+    registry, boosting = ModelRegistry(spark, str(tmp_path)), Boosting(5, 2)
+    examples = training.split_by_year(history)
+    serving = training.train(examples, boosting=boosting, fit_features_on_all=False)
+    registry.put_into_service("seldom", serving)
+    monkeypatch.setattr(binned_boosting, "CATCH_UP_TREES", 1)
+    outcome = experiments.retrain_and_promote(history, registry, "always", boosting).first()
+    assert outcome.candidate_auc == outcome.saved_auc and not outcome.promoted
