@@ -60,3 +60,16 @@ def test_a_candidate_is_the_same_however_often_it_is_cached(spark, history, monk
     monkeypatch.setattr(binned_boosting, "CATCH_UP_TREES", 1)
     outcome = experiments.retrain_and_promote(history, registry, "always", boosting).first()
     assert outcome.candidate_auc == outcome.saved_auc and not outcome.promoted
+
+
+@pytest.mark.parametrize("n_slots", [1, 4, len(STANDARD.names)])
+def test_packed_inputs_sum_as_each_would_by_itself(n_slots):
+    random = np.random.default_rng(0)
+    values = random.integers(0, 32, (n_slots, 500))
+    labels, margins = random.choice(np.int8([-1, 1]), 500), random.normal(size=500)
+    block = histograms.binned(values, [np.arange(31) + 0.5] * n_slots), labels, None, {0: margins}
+    (right,) = histograms.summed([block], {0: ([], {1: (0, 9)}, [3])}, n_slots)
+    rows, residuals = values[0] > 9, 4 * labels / (1 + np.exp(2 * labels * margins))
+    for slot, own in enumerate(values):
+        counts, sums = np.bincount(own[rows], None, 32), np.bincount(own[rows], residuals[rows], 32)
+        assert right[:, slot] == pytest.approx(np.array([counts, counts, sums]))
