@@ -73,3 +73,10 @@ def test_packed_inputs_sum_as_each_would_by_itself(n_slots):
     for slot, own in enumerate(values):
         counts, sums = np.bincount(own[rows], None, 32), np.bincount(own[rows], residuals[rows], 32)
         assert right[:, slot] == pytest.approx(np.array([counts, counts, sums]))
+
+
+def test_the_twelve_corrected_inputs_take_eight_bytes_a_row(history, monkeypatch):
+    made = calls_of(monkeypatch, binned_boosting, "_blocks")
+    training.train(training.split_examples(history, CORRECTED), CORRECTED, Boosting(1, 1))
+    bins, labels, *_ = made[0][-1].first()
+    assert bins.nbytes == 8 * len(labels)
