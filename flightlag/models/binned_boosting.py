@@ -144,8 +144,8 @@ def _blocks(rows: DataFrame, thresholds: Sequence[np.ndarray], weighted: bool) -
     def joined(pieces: list) -> tuple:
         bins = [np.frombuffer(p.bins, np.uint16).reshape(-1, len(p.labels)) for p in pieces]
         labels = np.hstack([np.frombuffer(p.labels, np.int8) for p in pieces])
-        weights = np.hstack([np.frombuffer(p.weights) for p in pieces]) if weighted else None
-        return np.hstack(bins), labels, weights, {}
+        weights = np.hstack([np.frombuffer(p.weights) for p in pieces])
+        return np.hstack(bins), labels, histograms.coded(weights) if weighted else None, {}
 
     def gather(packed: Iterator) -> Iterator[tuple]:
         pieces, n_rows = [], 0

@@ -1,9 +1,9 @@
 """What a task does to its rows while trees are boosted: bin them, sum them and move their margins.
 
 A block is a tuple: the bins of each row, three inputs to a number, the labels as -1 and 1, the
-weights or None, and the margins of each model that has a tree yet. A tree's root is node 1, and
-node n has the children 2n and 2n + 1. Its splits name, for a node, an input and the last bin that
-goes left.
+`coded` weights or None, and the margins of each model that has a tree yet. A tree's root is node 1,
+and node n has the children 2n and 2n + 1. Its splits name, for a node, an input and the last bin
+that goes left.
 
 This module runs inside tasks and must import nothing from the package.
 """
@@ -48,6 +48,12 @@ def binned(slots: np.ndarray, thresholds: Sequence[np.ndarray]) -> np.ndarray:
     return bins
 
 
+def coded(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct weights, and each row's place among them: a byte, if they go by class."""
+    distinct, places = np.unique(weights, return_inverse=True)
+    return distinct, places.astype(np.min_scalar_type(len(distinct) - 1))
+
+
 def with_trees(block: tuple, trees: Mapping[int, Sequence[Tree]]) -> tuple:
     """The block with each model's `trees`, of at most 256 leaves each, added to its margins.
 
@@ -83,7 +89,8 @@ def summed(blocks: Iterable[tuple], requests: Mapping[int, Request], n_slots: in
             current = _moved(margins[model][rows] if margins else None, own, trees)
             residuals = _residuals(labels[rows], current)
             if weights is not None:
-                row_weights = weights[rows]
+                # An unpickled array has its own dtype object, on which `add.at` is far slower.
+                row_weights = weights[0].astype(np.float64).take(weights[1][rows].astype(np.intp))
                 residuals *= row_weights
             amounts = residuals + 1j
             for pair in range(len(sums)):

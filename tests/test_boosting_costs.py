@@ -80,3 +80,18 @@ def test_the_twelve_corrected_inputs_take_eight_bytes_a_row(history, monkeypatch
     training.train(training.split_examples(history, CORRECTED), CORRECTED, Boosting(1, 1))
     bins, labels, *_ = made[0][-1].first()
     assert bins.nbytes == 8 * len(labels)
+
+
+def test_class_weights_take_a_byte_a_row(history, monkeypatch):
+    made = calls_of(monkeypatch, binned_boosting, "_blocks")
+    examples = training.with_class_weights(training.split_examples(history))
+    training.train(examples, boosting=Boosting(1, 1))
+    _, labels, (distinct, places), _ = made[0][-1].first()
+    assert places.nbytes == len(labels)
+    assert distinct[places][labels > 0].sum() == pytest.approx(len(labels) / 2)
+
+
+def test_weights_stay_exact_when_every_row_has_its_own():
+    weights = np.random.default_rng(0).random(1000)
+    distinct, places = histograms.coded(weights)
+    assert (distinct[places] == weights).all()
