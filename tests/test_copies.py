@@ -33,3 +33,20 @@ def test_copies_go_in_bounded_tasks_and_frequent_ones_before_the_shuffle(raw):
     assert len(tasks) == 400 and max(map(tasks.count, set(tasks))) <= 40
     assert distinct.columns == raw.columns and raw.exceptAll(distinct).count() == 200
     assert "Union" in distinct._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("first_field", ["id % 3000", "0"])
+def test_whole_rows_are_sampled_only_if_their_first_fields_repeat(spark, monkeypatch, first_field):
+    monkeypatch.setattr(cleaning, "FIELDS_PER_TASK", 10_000)
+    fields = [*[first_field] * 19, "id % 3000"]
+    rows = spark.range(6000).selectExpr(*(f"{own} AS c{n}" for n, own in enumerate(fields)))
+    widths, sample = [], type(rows).sample
+
+    def noted(self, *arguments, **options):
+        widths.append(len(self.columns))
+        return sample(self, *arguments, **options)
+
+    monkeypatch.setattr(type(rows), "sample", noted)
+    counted = cleaning.count_copies(rows).select("c19", cleaning.COPIES).collect()
+    assert sorted(map(tuple, counted)) == [(n, 2) for n in range(3000)]
+    assert widths == ([8, 20] if first_field == "0" else [8])
