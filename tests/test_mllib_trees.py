@@ -55,3 +55,14 @@ def test_splits_on_categories_are_left_to_mllib(noise):
     coded = VectorIndexer(inputCol="features", outputCol="codes").fit(noise).transform(noise)
     classifier = GBTClassifier(featuresCol="codes", labelCol="delayed", maxIter=1, maxDepth=2)
     assert as_leaf_masks(classifier.fit(coded)) is None
+
+
+def test_a_curve_has_mllibs_losses_without_walking_trees(history, monkeypatch):
+    examples = training.split_examples(history)
+    model = training.train(examples, boosting=FEW_TREES, fit_features_on_all=False)
+    sides = training.training_side(examples), training.held_out_side(examples)
+    deviances = [model.classifier.evaluateEachIteration(model.features.apply(s)) for s in sides]
+    monkeypatch.setattr(GBTClassificationModel, "evaluateEachIteration", None)
+    curve = sorted(experiments.boosting_curve(history, FEW_TREES).collect())
+    losses = np.array([(row.train_loss, row.holdout_loss) for row in curve])
+    assert 2 * losses.T == pytest.approx(np.array(deviances), rel=1e-12)
