@@ -8,6 +8,7 @@ are equally good. Models that learn from the same rows share the blocks and the
 """
 
 import json
+import pickle
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from operator import add
@@ -51,6 +52,8 @@ _SAVED_NODE = (
 
 # The array code travels with each job, so executors need not have the package.
 cloudpickle.register_pickle_by_value(histograms)
+# A fit runs hundreds of jobs, during whose pickling all executors would wait.
+_PICKLED_SUMMED = cloudpickle.dumps(summed)
 
 
 def fit_binned(
@@ -178,11 +181,12 @@ def _grow(
     `recent` has each model's trees that are not yet in the margins of `blocks`.
     """
     splits = {model: {} for model in max_depths}
+    code = _PICKLED_SUMMED
     is_direct = blocks.getNumPartitions() <= MAX_DIRECT_TASKS
 
     def sum_up(wanted: dict[int, list[int]]) -> dict[int, dict[int, np.ndarray]]:
         requests = {model: (recent[model], splits[model], nodes) for model, nodes in wanted.items()}
-        sums = blocks.mapPartitions(lambda own: [summed(own, requests, n_slots)])
+        sums = blocks.mapPartitions(lambda own: [pickle.loads(code)(own, requests, n_slots)])
         in_order = iter(sum(sums.collect()) if is_direct else sums.treeReduce(add))
         return {model: dict(zip(nodes, in_order)) for model, nodes in wanted.items()}
 

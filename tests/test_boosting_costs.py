@@ -2,7 +2,7 @@
 
 import numpy as np
 import pytest
-from pyspark import RDD
+from pyspark import RDD, cloudpickle
 
 from flightlag.models import binned_boosting, boosted, histograms, training
 from flightlag.models.boosted import Boosting
@@ -95,3 +95,14 @@ def test_weights_stay_exact_when_every_row_has_its_own():
     weights = np.random.default_rng(0).random(1000)
     distinct, places = histograms.coded(weights)
     assert (distinct[places] == weights).all()
+
+
+def test_the_code_of_a_pass_is_not_pickled_anew_for_each(history, monkeypatch):
+    pickled = calls_of(monkeypatch, cloudpickle.Pickler, "reducer_override")
+    examples = training.split_by_year(history)
+    times = []
+    for depth in (1, 4):
+        pickled.clear()
+        training.train(examples, boosting=Boosting(2, depth), fit_features_on_all=False)
+        times.append(sum(own is histograms.summed for _, own, _ in pickled))
+    assert pickled and times[0] == times[1]
