@@ -28,6 +28,17 @@ Tree = tuple[Splits, dict[int, float]]
 Request = tuple[Sequence[Tree], Splits, Sequence[int]]
 
 
+class _Unpacked(dict):
+    """A byte for each row, by input. An input is unpacked only when it is asked for."""
+
+    def __init__(self, bins: np.ndarray):
+        self._bins, self.n_rows = bins, bins.shape[1]
+
+    def __missing__(self, slot: int) -> np.ndarray:
+        self[slot] = (self._bins[slot // 3] >> _BITS * (slot % 3)).astype(np.uint8) & N_BINS - 1
+        return self[slot]
+
+
 def prepare_worker() -> None:
     """Spare a worker two chores that would take longer than a level of a tree does.
 
@@ -60,7 +71,7 @@ def with_trees(block: tuple, trees: Mapping[int, Sequence[Tree]]) -> tuple:
     Other models are finished, and their margins are dropped.
     """
     bins, labels, weights, margins = block
-    slots = _unpacked(bins)
+    slots = _Unpacked(bins)
     moved = {model: _moved(margins.get(model), slots, own) for model, own in trees.items()}
     return bins, labels, weights, moved
 
@@ -78,26 +89,28 @@ def summed(blocks: Iterable[tuple], requests: Mapping[int, Request], n_slots: in
     for bins, labels, weights, margins in blocks:
         if weights is not None and weighed is None:
             weighed = np.zeros(shape)
-        slots = _unpacked(bins)
+        slots = _Unpacked(bins)
         for first, (model, (trees, splits, nodes)) in zip(np.cumsum([0, *sizes]), requests.items()):
             rows, starts, own = slice(None), first * N_BINS**2, slots
             if ROOT not in nodes:
                 places = _places(slots, splits, {node: n for n, node in enumerate(nodes, 1)})
                 rows = (places > 0).nonzero()[0]
-                starts = (places[rows].astype(np.intp) + (first - 1)) * N_BINS**2
-                own = _unpacked(bins.take(rows, axis=1))
+                starts = (places.take(rows).astype(np.intp) + (first - 1)) * N_BINS**2
+                own = _Unpacked(bins.take(rows, axis=1))
             current = _moved(margins[model][rows] if margins else None, own, trees)
             residuals = _residuals(labels[rows], current)
             if weights is not None:
                 # An unpickled array has its own dtype object, on which `add.at` is far slower.
                 row_weights = weights[0].astype(np.float64).take(weights[1][rows].astype(np.intp))
                 residuals *= row_weights
-            amounts = residuals + 1j
+            amounts, cells = residuals + 1j, np.empty(own.n_rows, np.intp)
             for pair in range(len(sums)):
-                cells = own[2 * pair].astype(np.uint16) * N_BINS
+                both = own[2 * pair].astype(np.uint16) * N_BINS
                 if 2 * pair + 1 < n_slots:
-                    cells += own[2 * pair + 1]
-                cells = np.add(cells, starts, dtype=np.intp)
+                    both += own[2 * pair + 1]
+                cells[:] = both
+                if first or ROOT not in nodes:
+                    cells += starts
                 np.add.at(sums[pair].reshape(-1), cells, amounts)
                 if weights is not None:
                     np.add.at(weighed[pair].reshape(-1), cells, row_weights)
@@ -107,12 +120,12 @@ def summed(blocks: Iterable[tuple], requests: Mapping[int, Request], n_slots: in
 
 
 def _moved(
-    margins: np.ndarray | None, slots: Sequence[np.ndarray], trees: Sequence[Tree]
+    margins: np.ndarray | None, slots: _Unpacked, trees: Sequence[Tree]
 ) -> np.ndarray | None:
     """`margins`, which are None before the first tree, with the scores of `trees` added."""
     for splits, scores in trees:
         leaves = _places(slots, splits, {leaf: number for number, leaf in enumerate(scores)})
-        step = np.array(list(scores.values())).take(leaves.astype(np.intp))
+        step = np.array(list(scores.values())).take(leaves.astype(np.intp), mode="clip")
         margins = step if margins is None else np.add(margins, step, out=step)
     return margins
 
@@ -120,12 +133,14 @@ def _moved(
 def _residuals(labels: np.ndarray, margins: np.ndarray | None) -> np.ndarray:
     """What a tree learns: the first one the labels, later ones the gradient."""
     labels = labels.astype(np.float64)
-    return labels if margins is None else 4 * labels / (1 + np.exp(2 * labels * margins))
-
-
-def _unpacked(bins: np.ndarray) -> list[np.ndarray]:
-    """A byte for each input and row."""
-    return [(own >> _BITS * n).astype(np.uint8) & N_BINS - 1 for own in bins for n in range(3)]
+    if margins is None:
+        return labels
+    labels *= 2
+    odds = labels * margins
+    np.exp(odds, out=odds)
+    odds += 1
+    labels *= 2
+    return np.divide(labels, odds, out=odds)
 
 
 def _by_input(pairs: np.ndarray, n_slots: int) -> np.ndarray:
@@ -135,18 +150,28 @@ def _by_input(pairs: np.ndarray, n_slots: int) -> np.ndarray:
     return singles[:n_slots].swapaxes(0, 1)
 
 
-def _places(slots: Sequence[np.ndarray], splits: Splits, numbers: Mapping[int, int]) -> np.ndarray:
+def _places(slots: _Unpacked, splits: Splits, numbers: Mapping[int, int]) -> np.ndarray:
     """For each row, the byte that `numbers` gives the node in which it ends, or else 0."""
-    return np.broadcast_to(_below(ROOT, slots, splits, numbers), slots[0].shape)
+    return np.broadcast_to(np.asarray(_below(ROOT, slots, splits, numbers), np.uint8), slots.n_rows)
 
 
 def _below(
-    node: int, slots: Sequence[np.ndarray], splits: Splits, numbers: Mapping[int, int]
-) -> np.ndarray:
+    node: int, slots: _Unpacked, splits: Splits, numbers: Mapping[int, int]
+) -> np.ndarray | int:
     """`_places` for rows that start at `node`, as one number if they all get the same."""
     if node not in splits:
-        return np.array([numbers.get(node, 0)], np.uint8)
+        return numbers.get(node, 0)
     slot, last_left = splits[node]
-    left, right = (_below(2 * node + side, slots, splits, numbers) for side in (0, 1))
-    # Bytes wrap around, so this picks a side without a branch per row.
-    return left + (slots[slot] > last_left).view(np.uint8) * (right - left)
+    left = _below(2 * node, slots, splits, numbers)
+    right = _below(2 * node + 1, slots, splits, numbers)
+    # Bytes wrap around, so left + goes_right * (right - left) needs no branch per row.
+    right -= left
+    if isinstance(right, int) and right == 0:
+        return left
+    places = (slots[slot] > last_left).view(np.uint8)
+    if not isinstance(right, int):
+        places *= right
+    elif right != 1:
+        places *= right % 256
+    places += left
+    return places

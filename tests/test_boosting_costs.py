@@ -106,3 +106,14 @@ def test_the_code_of_a_pass_is_not_pickled_anew_for_each(history, monkeypatch):
         training.train(examples, boosting=Boosting(2, depth), fit_features_on_all=False)
         times.append(sum(own is histograms.summed for _, own, _ in pickled))
     assert pickled and times[0] == times[1]
+
+
+def test_a_tree_unpacks_only_the_inputs_that_it_splits_on(monkeypatch):
+    values = np.random.default_rng(0).integers(0, 32, (9, 500))
+    bins = histograms.binned(values, [np.arange(31) + 0.5] * 9)
+    tree = {1: (4, 9), 2: (7, 20), 3: (4, 15)}, {7: 0.5, 4: -1.0, 6: 2.0, 5: 0.25}
+    unpacked = calls_of(monkeypatch, histograms._Unpacked, "__missing__")
+    *_, margins = histograms.with_trees((bins, np.ones(500, np.int8), None, {}), {0: [tree]})
+    cases = [values[4] > 15, values[4] > 9, values[7] > 20]
+    assert (margins[0] == np.select(cases, [0.5, 2.0, 0.25], -1.0)).all()
+    assert sorted(slot for _, slot, _ in unpacked) == [4, 7]
