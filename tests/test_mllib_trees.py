@@ -9,7 +9,9 @@ from pyspark.ml.linalg import Vectors
 
 from flightlag.models import training
 from flightlag.models.boosted import BoostedModel, Boosting
+from flightlag.models.inputs import CORRECTED
 from flightlag.models.mllib_trees import as_leaf_masks
+from flightlag.models.registry import load_model
 from flightlag.plans import experiments
 from tests.builders import flights, learnable_flights
 from tests.comparing import assert_rows, rows_of
@@ -66,3 +68,13 @@ def test_a_curve_has_mllibs_losses_without_walking_trees(history, monkeypatch):
     curve = sorted(experiments.boosting_curve(history, FEW_TREES).collect())
     losses = np.array([(row.train_loss, row.holdout_loss) for row in curve])
     assert 2 * losses.T == pytest.approx(np.array(deviances), rel=1e-12)
+
+
+def test_a_reloaded_corrected_model_scores_without_walking_trees(history, monkeypatch, tmp_path):
+    spark, examples = history.sparkSession, training.split_examples(history, CORRECTED)
+    model = training.train(examples, CORRECTED, FEW_TREES)
+    expected = mllibs_margins(model, examples)
+    model.save(spark, str(tmp_path))
+    monkeypatch.setattr(GBTClassificationModel, "transform", None)
+    scored = load_model(spark, str(tmp_path)).score(examples)
+    assert_rows(scored.select("flight_id", "margin"), expected)
