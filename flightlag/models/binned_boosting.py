@@ -8,6 +8,7 @@ are equally good. Models that learn from the same rows share the blocks and the
 """
 
 import json
+import math
 import pickle
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
@@ -132,7 +133,11 @@ def _quantiles(values: np.ndarray, weights: np.ndarray, total: float, n_bins: in
 
 
 def _blocks(rows: DataFrame, thresholds: Sequence[np.ndarray], weighted: bool) -> RDD:
-    """All rows as the blocks of `histograms`, in the tasks that they are in."""
+    """All rows as the blocks of `histograms`.
+
+    Tasks that outnumber the cores are made a multiple of them. Otherwise some cores would wait
+    for a whole task at the end of every pass.
+    """
     n_slots, block_rows = len(thresholds), BLOCK_ROWS
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,7 +167,11 @@ def _blocks(rows: DataFrame, thresholds: Sequence[np.ndarray], weighted: bool) -
             yield joined(pieces)
 
     arrays = rows.select(vector_to_array("features"), "delayed", "weight")
-    return arrays.mapInArrow(pack, ddl(_PACKED)).rdd.mapPartitions(gather)
+    packed = arrays.mapInArrow(pack, ddl(_PACKED))
+    tasks, cores = packed.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism
+    if tasks > cores and tasks % cores:
+        packed = packed.repartition(math.ceil(tasks / cores) * cores)
+    return packed.rdd.mapPartitions(gather)
 
 
 def _with_trees(blocks: RDD, trees: Mapping[int, Sequence[histograms.Tree]]) -> RDD:

@@ -15,6 +15,7 @@ import numpy as np
 
 _BITS = 5
 N_BINS = 2**_BITS
+_SHIFTS = (2 * _BITS, _BITS, 0)
 ROOT = 1
 _MANY_OBJECTS = 20_000
 _REUSED_BYTES = 30 * 2**20
@@ -35,9 +36,25 @@ class _Unpacked(dict):
         self._bins, self.n_rows = bins, bins.shape[1]
 
     def __missing__(self, slot: int) -> np.ndarray:
-        self[slot] = (self._bins[slot // 3] >> _BITS * (slot % 3)).astype(np.uint8) & N_BINS - 1
+        number, shift = self._bins[slot // 3], _SHIFTS[slot % 3]
+        self[slot] = (number >> shift if shift else number).astype(np.uint8)
+        if slot % 3:
+            self[slot] &= N_BINS - 1
         return self[slot]
 
+    def pair(self, slot: int) -> np.ndarray:
+        """For each row, the bins of this input and the next as one number, with no unpacking."""
+        number, following = self._bins[slot // 3], slot // 3 + 1
+        if slot % 3 == 0:
+            return number >> _BITS
+        if slot % 3 == 1:
+            return number & N_BINS**2 - 1
+        both = number & N_BINS - 1
+        both *= N_BINS
+        if following < len(self._bins):
+            both |= self._bins[following] >> 2 * _BITS
+        return both
+
 
 def prepare_worker() -> None:
     """Spare a worker two chores that would take longer than a level of a tree does.
@@ -55,7 +72,7 @@ def binned(slots: np.ndarray, thresholds: Sequence[np.ndarray]) -> np.ndarray:
     """For each input and row, how many of that input's thresholds lie below the value."""
     bins = np.zeros((-(-len(thresholds) // 3), slots.shape[1]), np.uint16)
     for slot, (own, values) in enumerate(zip(thresholds, slots)):
-        bins[slot // 3] |= own.searchsorted(values).astype(np.uint16) << _BITS * (slot % 3)
+        bins[slot // 3] |= own.searchsorted(values).astype(np.uint16) << _SHIFTS[slot % 3]
     return bins
 
 
@@ -91,34 +108,36 @@ def summed(blocks: Iterable[tuple], requests: Mapping[int, Request], n_slots: in
             weighed = np.zeros(shape)
         slots = _Unpacked(bins)
         for first, (model, (trees, splits, nodes)) in zip(np.cumsum([0, *sizes]), requests.items()):
-            rows, starts, own = slice(None), first * N_BINS**2, slots
+            rows, starts, own = None, None, slots
             if ROOT not in nodes:
                 places = _places(slots, splits, {node: n for n, node in enumerate(nodes, 1)})
                 rows = (places > 0).nonzero()[0]
-                starts = (places.take(rows).astype(np.intp) + (first - 1)) * N_BINS**2
-                own = _Unpacked(bins.take(rows, axis=1))
-            current = _moved(margins[model][rows] if margins else None, own, trees)
-            residuals = _residuals(labels[rows], current)
+                starts = (_at(places, rows) - 1).astype(np.min_scalar_type(len(nodes) * N_BINS**2))
+                starts *= N_BINS**2
+                own = _Unpacked(_at(bins, rows))
+            current = _moved(_at(margins[model], rows) if margins else None, own, trees)
+            residuals = _residuals(_at(labels, rows), current)
             if weights is not None:
                 # An unpickled array has its own dtype object, on which `add.at` is far slower.
-                row_weights = weights[0].astype(np.float64).take(weights[1][rows].astype(np.intp))
+                row_weights = weights[0].astype(np.float64).take(_at(weights[1], rows))
                 residuals *= row_weights
             amounts, cells = residuals + 1j, np.empty(own.n_rows, np.intp)
             for pair in range(len(sums)):
-                both = own[2 * pair].astype(np.uint16) * N_BINS
-                if 2 * pair + 1 < n_slots:
-                    both += own[2 * pair + 1]
-                cells[:] = both
-                if first or ROOT not in nodes:
-                    cells += starts
-                np.add.at(sums[pair].reshape(-1), cells, amounts)
+                both = own.pair(2 * pair)
+                cells[:] = both if starts is None else both + starts
+                np.add.at(sums[pair, first:].reshape(-1), cells, amounts)
                 if weights is not None:
-                    np.add.at(weighed[pair].reshape(-1), cells, row_weights)
+                    np.add.at(weighed[pair, first:].reshape(-1), cells, row_weights)
     sums = _by_input(sums, n_slots)
     weighed = sums.imag if weighed is None else _by_input(weighed, n_slots)
     return np.stack([sums.imag, weighed, sums.real], axis=1)
 
 
+def _at(values: np.ndarray, rows: np.ndarray | None) -> np.ndarray:
+    """The `values` of some rows, or of all."""
+    return values if rows is None else values.take(rows, axis=-1, mode="clip")
+
+
 def _moved(
     margins: np.ndarray | None, slots: _Unpacked, trees: Sequence[Tree]
 ) -> np.ndarray | None:
@@ -132,10 +151,9 @@ def _moved(
 
 def _residuals(labels: np.ndarray, margins: np.ndarray | None) -> np.ndarray:
     """What a tree learns: the first one the labels, later ones the gradient."""
-    labels = labels.astype(np.float64)
     if margins is None:
-        return labels
-    labels *= 2
+        return labels.astype(np.float64)
+    labels = (labels + labels).astype(np.float64)
     odds = labels * margins
     np.exp(odds, out=odds)
     odds += 1

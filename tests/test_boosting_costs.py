@@ -6,6 +6,7 @@ from pyspark import RDD, cloudpickle
 
 from flightlag.models import binned_boosting, boosted, histograms, training
 from flightlag.models.boosted import Boosting
+from flightlag.models.features import fit_features
 from flightlag.models.inputs import CORRECTED, STANDARD
 from flightlag.models.registry import ModelRegistry
 from flightlag.plans import experiments
@@ -117,3 +118,33 @@ def test_a_tree_unpacks_only_the_inputs_that_it_splits_on(monkeypatch):
     cases = [values[4] > 15, values[4] > 9, values[7] > 20]
     assert (margins[0] == np.select(cases, [0.5, 2.0, 0.25], -1.0)).all()
     assert sorted(slot for _, slot, _ in unpacked) == [4, 7]
+
+
+@pytest.mark.parametrize("n_slots", [3, 5, len(CORRECTED.names)])
+def test_a_pass_over_many_nodes_unpacks_only_the_inputs_of_their_splits(monkeypatch, n_slots):
+    values = np.random.default_rng(0).integers(0, 32, (n_slots, 2000))
+    bins = histograms.binned(values, [np.arange(31) + 0.5] * n_slots)
+    splits, ends = {}, np.ones(2000, int)
+    for node in range(1, 128):
+        slot, here = node.bit_length() % 2, ends == node
+        splits[node] = slot, int(np.median(values[slot, here])) if here.any() else 0
+        ends[here] = 2 * node + (values[slot, here] > splits[node][1])
+    unpacked = calls_of(monkeypatch, histograms._Unpacked, "__missing__")
+    block, nodes = (bins, np.ones(2000, np.int8), None, {}), range(128, 256)
+    for node, sums in zip(nodes, histograms.summed([block], {0: ([], splits, nodes)}, n_slots)):
+        counts = [np.bincount(own[ends == node], None, 32) for own in values]
+        assert (sums == counts).all()
+    assert sorted(slot for _, slot, _ in unpacked) == [0, 1]
+
+
+def test_blocks_keep_every_core_busy_when_tasks_outnumber_them(spark, history, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    examples = training.split_examples(history, CORRECTED)
+    vectors = boosted.training_set(fit_features(examples, CORRECTED), examples)
+    made = calls_of(monkeypatch, binned_boosting, "_blocks")
+    losses = [
+        boosted.fit_classifier(own, Boosting(2, 2)).evaluateEachIteration(vectors)
+        for own in (vectors.repartition(cores), vectors.repartition(cores + 1))
+    ]
+    assert [blocks.getNumPartitions() for *_, blocks in made] == [cores, 2 * cores]
+    assert losses[1] == pytest.approx(losses[0], rel=1e-12)
